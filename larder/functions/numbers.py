@@ -8,14 +8,13 @@ from larder.functions.sql import literal, quoted
 INFINITY = literal(math.inf)
 ID_LIMIT = 2**53
 
+# A bare cast also takes '1.0d', '0x1p3' and 'NaN'. Without these characters it takes just decimals.
+_NOT_DECIMAL = literal("[^0-9eE+. -]")
 
-def _decimal(text: str) -> str:
-    """The value of ASCII decimal text, with optional sign, fraction, exponent and outer spaces.
 
-    A bare cast would also take '1.0d', '0x1p3' and 'NaN'; ruling out their characters leaves it
-    exactly the decimal grammar.
-    """
-    return f"try_cast(IF({text} RLIKE '[^0-9eE+. -]', NULL, {text}) AS DOUBLE)"
+def _decimal(text: str) -> str:
+    """The value of ASCII decimal text, with optional sign, fraction, exponent and outer spaces."""
+    return f"try_cast(IF({text} RLIKE {_NOT_DECIMAL}, NULL, {text}) AS DOUBLE)"
 
 
 def finite_number(text: str) -> str:
@@ -32,8 +31,10 @@ def number_or_infinity(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """The id that the text holds ('12', '12.0', '1.2e1'), if whole and exact in a double, else null."""
-    value = _decimal(text)
-    return f"IF({value} = rint({value}) AND abs({value}) < {ID_LIMIT}, try_cast({value} AS BIGINT), NULL)"
+    value, few_digits = f"try_cast({text} AS DOUBLE)", literal(r"\A[0-9]{1,15}\z")
+    return f"""CASE WHEN {text} RLIKE {few_digits} THEN try_cast({text} AS BIGINT)
+                    WHEN {text} RLIKE {_NOT_DECIMAL} THEN NULL
+                    WHEN {value} % 1 = 0 AND abs({value}) < {ID_LIMIT} THEN try_cast({value} AS BIGINT) END"""
 
 
 def all_finite(columns: Iterable[str]) -> str:

@@ -5,6 +5,7 @@ the Column API needs several calls per operator.
 """
 
 import math
+import re
 from collections.abc import Iterable
 from numbers import Integral, Real
 
@@ -17,7 +18,8 @@ def literal(value: object) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or the parser would substitute a setting for ${name}.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, Integral):
         return str(value)
     if isinstance(value, Real):

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.learning.passes import Batch, PointSet, as_lists, as_numpy, uniforms
 from larder.learning.training_set import TrainingSet, softmax
-from larder.learning.trees import (
-    BINS,
-    NO_CUT,
-    Trees,
-    accumulate_bins,
-    best_splits,
-    bin_edges,
-    binned,
-    descend,
-    shares_of_gain,
-)
+from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, bin_edges, binned, descend, shares_of_gain
 from larder.sources.scratch import cached
 
 # Each row's score under the finished trees is cached anew after this many passes.
@@ -63,45 +52,54 @@ class GradientBoosting:
     def fit(self, training: TrainingSet) -> list[BoostedTrees]:
         """One ensemble per left-out fold."""
         edges = bin_edges(training.points)
-        ensembles = [_Ensemble(self, edges, training.classes) for _ in training.left_out]
+        ensembles = [_Ensemble(self, edges, training.classes, fold) for fold in training.left_out]
         passes = self.tree_count + self.max_depth
         for first in range(0, passes, _PASSES_PER_REFRESH):
             scored = max(first - self.max_depth, 0)
             with _with_scores(training.points, [ensemble.model(0, scored) for ensemble in ensembles]) as points:
                 for newest in range(first, min(first + _PASSES_PER_REFRESH, passes)):
-                    self._advance(points, training, ensembles, scored, newest)
+                    self._advance(points, ensembles, scored, newest)
         return [ensemble.model(0, self.tree_count) for ensemble in ensembles]
 
-    def _advance(self, points: PointSet, training: TrainingSet, ensembles: list[_Ensemble], scored: int, newest: int) -> None:
+    def _advance(self, points: PointSet, ensembles: list[_Ensemble], scored: int, newest: int) -> None:
         """One pass, in which tree ``newest - depth`` is ``depth`` levels deep."""
         finished, end = max(newest - self.max_depth, 0), min(newest + 1, self.tree_count)
-        depths = {tree: newest - tree for tree in range(finished, end)}
         views = [
-            _View(fit, fold, ensemble.model(scored, finished), ensemble.model(finished, end), depths, self.max_depth, self.subsample)
-            for fit, (fold, ensemble) in enumerate(zip(training.left_out, ensembles))
+            _View(
+                fit=fit,
+                left_out=ensemble.left_out,
+                unscored=ensemble.model(scored, finished),
+                growing=ensemble.model(finished, end),
+                growing_numbers=np.arange(finished, end),
+                inner_nodes=ensemble.inner,
+                subsample=self.subsample,
+            )
+            for fit, ensemble in enumerate(ensembles)
         ]
         totals = points.total(lambda batch: np.stack([_gradient_sums(batch, view) for view in views]))
         for ensemble, sums in zip(ensembles, totals):
-            ensemble.absorb(sums, depths)
+            ensemble.absorb(sums, depths={tree: newest - tree for tree in range(finished, end)})
 
 
-class _View(NamedTuple):
-    """What tasks need to know of one ensemble during a pass."""
+@dataclass(frozen=True)
+class _View:
+    """What tasks need to know of one ensemble in a pass; ``unscored`` trees are not in the cached scores yet."""
 
     fit: int
     left_out: int
     unscored: BoostedTrees
     growing: BoostedTrees
-    depths: dict[int, int]
-    max_depth: int
+    growing_numbers: np.ndarray
+    inner_nodes: int
     subsample: float
 
 
 class _Ensemble:
     """Complete binary trees in heap order. A node without a split passes its rows to its left child."""
 
-    def __init__(self, settings: GradientBoosting, edges: np.ndarray, classes: int) -> None:
-        self.settings, self.edges, self.inner = settings, edges, 2**settings.max_depth - 1
+    def __init__(self, settings: GradientBoosting, edges: np.ndarray, classes: int, left_out: int) -> None:
+        self.settings, self.edges, self.left_out = settings, edges, left_out
+        self.inner = 2**settings.max_depth - 1
         shape = (settings.tree_count, 2 * self.inner + 1)
         self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.uint8)
         self.child = np.tile(np.arange(shape[1], dtype=np.int32), (shape[0], 1))
@@ -111,21 +109,21 @@ class _Ensemble:
         """A run of the trees as a model."""
         run, roots = slice(start, stop), np.arange(stop - start, dtype=np.int32) * self.child.shape[1]
         return BoostedTrees(
-            self.edges,
-            roots,
-            self.feature[run].ravel(),
-            self.cut[run].ravel(),
-            (self.child[run] + roots[:, None]).ravel(),
-            self.values[run].reshape(-1, self.values.shape[2]),
-            shares_of_gain(self.feature[run], self.gain[run], len(self.edges)),
+            edges=self.edges,
+            roots=roots,
+            feature=self.feature[run].ravel(),
+            cut=self.cut[run].ravel(),
+            child=(self.child[run] + roots[:, None]).ravel(),
+            values=self.values[run].reshape(-1, self.values.shape[2]),
+            importances=shares_of_gain(self.feature[run], self.gain[run], len(self.edges)),
         )
 
     def absorb(self, sums: np.ndarray, depths: dict[int, int]) -> None:
         """Use a pass's sums to split the deepest level of each growing tree, or to set its leaves."""
         classes = self.values.shape[2]
         leaf_sums, histograms = np.split(sums, [2 * classes * (self.inner + 1)])
-        running = accumulate_bins(histograms.reshape(BINS, classes + 1, self.inner, -1))
-        feature, cut, gain = best_splits(running[:, 1:], running[:, 0], min_leaf=1)
+        histograms = histograms.reshape(classes + 1, BINS, self.inner, -1)
+        feature, cut, gain = best_splits(histograms[1:].swapaxes(0, 1), histograms[0], min_leaf=1)
         for tree, depth in depths.items():
             level = np.arange(2**depth - 1, 2 ** (depth + 1) - 1)
             if depth < self.settings.max_depth:
@@ -134,7 +132,8 @@ class _Ensemble:
                 self.gain[tree, split], self.child[tree, level] = gain[split], 2 * level + 1
             else:
                 residual, curvature = leaf_sums.reshape(2, classes, -1)
-                self.values[tree, level] = (self.settings.learning_rate * residual / (curvature + self.settings.leaf_penalty)).T
+                newton_step = residual / (curvature + self.settings.leaf_penalty)
+                self.values[tree, level] = self.settings.learning_rate * newton_step.T
 
 
 @contextmanager
@@ -154,14 +153,14 @@ def _gradient_sums(batch: Batch, view: _View) -> np.ndarray:
 
     The growing trees are all of different depths, so their deepest levels fill one heap.
     """
-    used, growing = batch["fold"] != view.left_out, view.growing
-    points, classes = batch["point"][used], growing.values.shape[1]
-    scores = batch["scores"][used, view.fit * classes : (view.fit + 1) * classes] + view.unscored.leaf_sums(points)
-    chances = softmax(scores).T
-    residuals = (batch["label"][used] == np.arange(classes)[:, None]) - chances
-
-    bins, inner = binned(points, growing.edges), 2**view.max_depth - 1
-    tree, rows = np.nonzero(uniforms(batch["draw"][used], np.array(list(view.depths))[:, None]) < view.subsample)
+    batch = {name: column[batch["fold"] != view.left_out] for name, column in batch.items()}
+    growing, inner, classes = view.growing, view.inner_nodes, view.growing.values.shape[1]
+    cached_scores = batch["scores"][:, view.fit * classes : (view.fit + 1) * classes]
+    chances = softmax(cached_scores + view.unscored.leaf_sums(batch["point"])).T
+    residuals = (batch["label"] == np.arange(classes)[:, None]) - chances
+
+    bins = binned(batch["point"], growing.edges)
+    tree, rows = np.nonzero(uniforms(batch["draw"], view.growing_numbers[:, None]) < view.subsample)
     roots = growing.roots[tree]
     nodes = descend(growing.feature, growing.cut, growing.child, roots, bins, rows) - roots
 
@@ -171,7 +170,6 @@ def _gradient_sums(batch: Batch, view: _View) -> np.ndarray:
 
     rows, nodes, width = rows[~at_leaf], nodes[~at_leaf], bins.shape[1]
     cells = ((bins.T[:, rows].astype(np.intp) * inner + nodes) * width + np.arange(width)[:, None]).ravel()
-    histograms = np.empty((BINS, classes + 1, inner * width), np.float32)
-    for index, terms in enumerate([None, *(np.tile(residual[rows], width) for residual in residuals)]):
-        histograms[:, index] = np.bincount(cells, terms, BINS * inner * width).reshape(BINS, -1)
-    return np.concatenate([*leaf_sums, histograms.ravel()], dtype=np.float32)
+    counts = np.bincount(cells, minlength=BINS * inner * width)
+    sums = [np.bincount(cells, np.tile(residual[rows], width), len(counts)) for residual in residuals]
+    return np.concatenate([*leaf_sums, counts, *sums], dtype=np.float32)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import io
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
+from larder.functions.sql import literal, rows_of
 from larder.learning.boosting import BoostedTrees
 from larder.learning.forest import Forest
 from larder.learning.logistic import LinearModel
@@ -44,20 +46,24 @@ class Classifier:
     description: str
     scaler: Scaler
     classes: list[int]
-    split: Stratification | None
+    split: Stratification
     model: Model
 
-    def score(self, foods: DataFrame) -> DataFrame:
-        """Add ``predicted_cluster`` and ``confidence`` to complete foods, in batches or streams."""
+    def prediction(self) -> Column:
+        """A struct of ``predicted_cluster``, the lowest class on ties, and its probability as ``confidence``."""
         model, classes = self.model, np.array(self.classes, np.int32)
 
         @F.arrow_udf("predicted_cluster int, confidence double")
         def predict(point: pa.Array) -> pa.Array:
-            likeliest, confidence = likeliest_classes(model, as_numpy(point))
-            return pa.StructArray.from_arrays([classes[likeliest], confidence], ["predicted_cluster", "confidence"])
+            chances = model.probabilities(as_numpy(point)).round(_PROBABILITY_DECIMALS)
+            columns = [classes[chances.argmax(axis=1)], chances.max(axis=1).clip(1 / len(classes), 1)]
+            return pa.StructArray.from_arrays(columns, ["predicted_cluster", "confidence"])
+
+        return predict(F.expr(self.scaler.point()))
 
-        scored = foods.withColumn("_prediction", predict(F.expr(self.scaler.point())))
-        return scored.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
+    def score(self, foods: DataFrame) -> DataFrame:
+        """Add ``predicted_cluster`` and ``confidence`` to complete foods, in batches or streams."""
+        return foods.withColumn("_prediction", self.prediction()).selectExpr("* EXCEPT (_prediction)", "_prediction.*")
 
     def save(self, folder: Folder) -> None:
         """Save the arrays as Parquet and, last, all else as JSON. Nothing is pickled."""
@@ -73,7 +79,7 @@ class Classifier:
             "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
             "classes": self.classes,
             "scaler": asdict(self.scaler),
-            "split": self.split and asdict(self.split),
+            "split": asdict(self.split),
         }
         folder.write_text(DESCRIPTION_FILE, json.dumps(description, indent=2, ensure_ascii=False))
 
@@ -91,11 +97,16 @@ class Classifier:
         parts = folder.spark.read.schema(_PARAMETERS_SCHEMA).parquet(folder.path_of(PARAMETERS_TABLE))
         arrays = np.load(io.BytesIO(b"".join(parts.toArrow().sort_by("part")["npz"].to_pylist())))
         model = _MODEL_TYPES[saved["model_type"]](**arrays)
-        split = saved["split"] and Stratification(**saved["split"])
+        split = Stratification(**saved["split"])
         return cls(saved["name"], saved["description"], Scaler(**saved["scaler"]), saved["classes"], split, model)
 
 
-def likeliest_classes(model: Model, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per point, the index of the likeliest class, the lowest on ties, and its probability."""
-    chances = model.probabilities(points).round(_PROBABILITY_DECIMALS)
-    return chances.argmax(axis=1), chances.max(axis=1).clip(1 / chances.shape[1], 1)
+def predictions_of(classifiers: Sequence[Classifier], foods: DataFrame) -> DataFrame:
+    """Score foods with several classifiers in one scan: one row per food and ``model_name``."""
+    columns = {f"_prediction_{index}": classifier.prediction() for index, classifier in enumerate(classifiers)}
+    per_model = rows_of({"model_name": literal(each.name), "_prediction": name} for each, name in zip(classifiers, columns))
+    return (
+        foods.withColumns(columns)
+        .selectExpr(f"* EXCEPT ({', '.join(columns)})", per_model)
+        .selectExpr("* EXCEPT (_prediction)", "_prediction.*")
+    )

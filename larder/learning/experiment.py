@@ -4,30 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import InputError
-from larder.functions.sql import literal, named, rows_of
+from larder.functions.sql import literal, named
 from larder.learning.boosting import GradientBoosting
-from larder.learning.classifier import Classifier, likeliest_classes
+from larder.learning.classifier import Classifier, predictions_of
 from larder.learning.forest import DecisionTree, RandomForest
 from larder.learning.logistic import LogisticRegression
 from larder.learning.network import NeuralNetwork
-from larder.learning.passes import as_numpy, point_set
+from larder.learning.passes import point_set
 from larder.learning.svm import SupportVectorMachine
-from larder.learning.training_set import NO_FOLD, Learner, Model, TrainingSet
+from larder.learning.training_set import NO_FOLD, Learner, TrainingSet
 from larder.learning.trees import Trees
+from larder.operators.evaluation import IS_CORRECT
 from larder.operators.features import Scaler
 from larder.operators.sampling import SEED
 from larder.operators.splits import TRAIN, Stratification, fit_folds, fit_split
 from larder.session import concurrently
 from larder.sources.schemas import FEATURES, LABEL
-from larder.sources.scratch import checkpointed
 from larder.sources.small_tables import collect_per_class, small_table
 
 # The candidate classifiers with their standard settings. An earlier one wins a tie.
@@ -43,10 +41,34 @@ LEARNERS = (
 
 @dataclass(frozen=True)
 class Fits:
-    """Per learner, the classifier fitted on all train rows; and, if asked for, the results by fold."""
+    """The train rows with their ``fold``, and per left-out fold a classifier of each learner."""
 
-    classifiers: list[Classifier]
-    fold_results: DataFrame | None
+    train: DataFrame
+    by_left_out: dict[int, list[Classifier]]
+
+    @property
+    def classifiers(self) -> list[Classifier]:
+        """The classifiers that learnt from all train rows."""
+        return self.by_left_out[NO_FOLD]
+
+    def fold_results(self) -> DataFrame:
+        """Per learner and fold, the accuracy of the classifier that did not see it, with mean and spread."""
+        held_out = (
+            predictions_of(classifiers, self.train.where(f"fold = {fold}"))
+            for fold, classifiers in self.by_left_out.items()
+            if fold != NO_FOLD
+        )
+        return (
+            reduce(DataFrame.union, held_out)
+            .groupBy(*named(model="model_name"), "fold")
+            .agg(*named(foods="count(*)", correct=f"count_if({IS_CORRECT})"))
+            .selectExpr("*", "correct / foods AS accuracy")
+            .selectExpr(
+                "*",
+                "avg(accuracy) OVER (PARTITION BY model) AS cv_mean",
+                "stddev_pop(accuracy) OVER (PARTITION BY model) AS cv_std",
+            )
+        )
 
 
 @dataclass(frozen=True)
@@ -54,7 +76,7 @@ class Experiment:
     """Labelled foods with their ``data_split``, and the scaler and classes of the train rows alone."""
 
     foods: DataFrame
-    split: Stratification | None
+    split: Stratification
     scaler: Scaler
     classes: list[int]
     seed: int
@@ -64,18 +86,17 @@ class Experiment:
         cls, labelled: DataFrame, features: Sequence[str] = FEATURES, hold_out: bool = True, seed: int = SEED
     ) -> Experiment:
         """Split complete, labelled foods 70/10/20 or, without ``hold_out``, train on all of them."""
-        split = fit_split(labelled, seed=seed) if hold_out else None
-        foods = split.assign(labelled, "data_split") if split else labelled.withColumn("data_split", F.lit(TRAIN))
+        split = fit_split(labelled, seed=seed) if hold_out else Stratification([TRAIN])
+        foods = split.assign(labelled, "data_split")
         train = foods.where(f"data_split = '{TRAIN}'")
         classes = sorted(label for (label,) in collect_per_class(train.select(LABEL).distinct()))
         if not classes:
             raise InputError("there are too few labelled foods with all features to train on")
         return cls(foods, split, Scaler.fit(train, features), classes, seed)
 
-    @property
-    def train(self) -> DataFrame:
-        """The rows that models may learn from."""
-        return self.foods.where(f"data_split = '{TRAIN}'")
+    def rows_of(self, split: str) -> DataFrame:
+        """The foods of one ``data_split``."""
+        return self.foods.where(f"data_split = {literal(split)}")
 
     def classifier(self, learner: Learner) -> Classifier:
         """Fit one learner on the train rows."""
@@ -83,21 +104,18 @@ class Experiment:
 
     def fit(self, learners: Sequence[Learner] = LEARNERS, folds: int = 0, on_all_rows: bool = True) -> Fits:
         """Fit the learners side by side: on all train rows, and without each of ``folds`` stratified folds."""
-        train = self.train
-        train = fit_folds(train, folds, self.seed).assign(train, "fold") if folds else train.selectExpr("*", "0 AS fold")
+        train = self.rows_of(TRAIN)
+        train = (fit_folds(train, folds, self.seed) if folds else Stratification([0])).assign(train, "fold")
         label = f"int(array_position({literal(self.classes)}, {LABEL})) - 1 AS label"
-        left_out = np.array([*range(folds), *([NO_FOLD] if on_all_rows else [])])
+        left_out = [*range(folds), NO_FOLD] if on_all_rows else list(range(folds))
         with point_set(train, self.scaler, label, "fold", seed=self.seed) as points:
-            training = TrainingSet(points, len(self.classes), left_out, self.seed)
-            fitted = concurrently(train.sparkSession, [partial(learner.fit, training) for learner in learners])
-            by_fold = {learner.name: models[:folds] for learner, models in zip(learners, fitted)}
-            fold_results = checkpointed(_fold_results(points.rows, by_fold)) if folds else None
-        classifiers = [
-            Classifier(learner.name, learner.description, self.scaler, self.classes, self.split, model)
-            for learner, models in zip(learners, fitted)
-            for model in models[folds:]
-        ]
-        return Fits(classifiers, fold_results)
+            training = TrainingSet(points, len(self.classes), np.array(left_out), self.seed)
+            by_learner = concurrently(train.sparkSession, [partial(self._fit, each, training) for each in learners])
+        return Fits(train, dict(zip(left_out, map(list, zip(*by_learner)))))
+
+    def _fit(self, learner: Learner, training: TrainingSet) -> list[Classifier]:
+        classifier = partial(Classifier, learner.name, learner.description, self.scaler, self.classes, self.split)
+        return [classifier(model) for model in learner.fit(training)]
 
 
 def importance_table(spark: SparkSession, classifiers: Sequence[Classifier]) -> DataFrame:
@@ -109,33 +127,3 @@ def importance_table(spark: SparkSession, classifiers: Sequence[Classifier]) ->
             ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
             rows += [(classifier.name, *pair, place) for place, pair in enumerate(ranked, 1)]
     return small_table(spark, rows, "model string, feature string, importance double, place int")
-
-
-def _fold_results(rows: DataFrame, models: dict[str, list[Model]]) -> DataFrame:
-    """Per learner and fold, the accuracy of the model that did not see it, with their mean and spread."""
-    guesses = {f"guess_{index}": _out_of_fold_guess(by_fold) for index, by_fold in enumerate(models.values())}
-    per_learner = rows_of({"model": literal(name), "guess": guess} for name, guess in zip(models, guesses))
-    return (
-        rows.withColumns(guesses)
-        .selectExpr(per_learner, "fold", "label")
-        .groupBy("model", "fold")
-        .agg(*named(foods="count(*)", correct="count_if(guess = label)"))
-        .selectExpr("*", "correct / foods AS accuracy")
-        .selectExpr(
-            "*",
-            "avg(accuracy) OVER (PARTITION BY model) AS cv_mean",
-            "stddev_pop(accuracy) OVER (PARTITION BY model) AS cv_std",
-        )
-    )
-
-
-def _out_of_fold_guess(models: list[Model]) -> Column:
-    @F.arrow_udf("bigint")
-    def guess(point: pa.Array, fold: pa.Array) -> pa.Array:
-        points, folds = as_numpy(point), as_numpy(fold)
-        guesses = np.empty(len(points), np.int64)
-        for number, model in enumerate(models):
-            guesses[folds == number] = likeliest_classes(model, points[folds == number])[0]
-        return pa.array(guesses)
-
-    return guess("point", "fold")

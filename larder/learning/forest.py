@@ -2,42 +2,33 @@
 
 One Spark job grows a level of all trees of all folds. Tasks count their rows by open node, feature,
 bin and class; the non-zero counts are shuffled by range of nodes, and the receiving tasks choose the
-splits. MLlib's forest works alike, but it has no minimum size for a node that splits and sends a
-dense histogram per node and task, which makes deep trees slow.
+splits. MLlib's forest has no minimum size for a node that splits, and it shuffles a dense histogram
+per node and task, which makes it several times slower on deep trees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, factorial, isqrt
-from typing import NamedTuple
+from math import ceil, exp, factorial, isqrt, prod
 
 import numpy as np
 import pyarrow as pa
 
-from larder.learning.passes import Batch, as_batch, as_lists, as_numpy, uniforms
+from larder.learning.passes import Batch, PointSet, as_batch, as_lists, as_numpy, uniforms
 from larder.learning.training_set import TrainingSet
-from larder.learning.trees import (
-    BINS,
-    NO_CUT,
-    Trees,
-    accumulate_bins,
-    best_splits,
-    bin_edges,
-    binned,
-    descend,
-    shares_of_gain,
-)
+from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, bin_edges, binned, descend, shares_of_gain
 
 # A bootstrap sample holds each row a Poisson-distributed number of times, with mean 1.
 _POISSON_STEPS = np.cumsum([exp(-1) / factorial(copies) for copies in range(7)])
 
+_NODES_PER_JOB = 1_000_000
 _NODES_PER_RANGE = 1_024
-_VISITS_PER_STEP = 131_072
+_RANGES_PER_TASK = 4
+_VISITS_PER_STEP = 65_536
 _MIN_GAIN = 1e-9
 
-_COUNTS_SCHEMA = "node_range int, cells binary, counts binary"
+_COUNTS_SCHEMA = "node_range bigint, cells binary, counts binary"
 _SPLITS_SCHEMA = "slot bigint, candidate bigint, cut bigint, gain double, left array<double>, all array<double>"
 
 
@@ -51,12 +42,17 @@ class Forest(Trees):
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Gini trees on bootstrap samples, each split chosen among the square root of the features."""
+    """Gini trees on bootstrap samples, each split chosen among the square root of the features.
+
+    ``max_leaves`` bounds the model that scoring tasks receive, at some 250 MB. It takes about a
+    million rows to reach; a tree then makes only its most useful splits, still chosen on all rows.
+    """
 
     tree_count: int = 200
     max_depth: int = 20
     min_split: int = 5
     min_leaf: int = 2
+    max_leaves: int = 16_384
     randomised: bool = True
 
     name = "Random Forest"
@@ -64,49 +60,38 @@ class RandomForest:
 
     def fit(self, training: TrainingSet) -> list[Forest]:
         """One forest per left-out fold."""
-        points, random = training.points, np.random.default_rng(training.seed)
-        edges = bin_edges(points)
-        nodes = _Nodes(len(training.left_out) * self.tree_count, training.classes)
-        frontier = np.arange(len(nodes.tree))
+        fits, random = len(training.left_out), np.random.default_rng(training.seed)
+        nodes = _Nodes(fits * self.tree_count, training.classes, bin_edges(training.points))
+        open_nodes = np.arange(fits * self.tree_count, dtype=np.int32)
         for _ in range(self.max_depth):
-            candidates = np.tile(np.arange(points.width, dtype=np.int16), (len(frontier), 1))
-            if self.randomised:
-                candidates = random.permuted(candidates, axis=1)[:, : isqrt(points.width)]
-            level = _Level(
-                edges,
-                nodes.feature,
-                nodes.cut,
-                nodes.child,
-                frontier.astype(np.int32),
-                candidates,
-                np.unique(nodes.tree[frontier]),
-                training.left_out.repeat(self.tree_count),
-                training.classes,
-                self.randomised,
-            )
-            children, class_counts = nodes.split(frontier, candidates, self._choose_splits(training, level))
-            frontier = children[(class_counts.sum(axis=1) >= self.min_split) & (np.count_nonzero(class_counts, axis=1) > 1)]
-            if not len(frontier):
+            jobs = np.array_split(open_nodes, ceil(len(open_nodes) / _NODES_PER_JOB))
+            open_nodes = np.concatenate([self._grow(nodes, job, training, random) for job in jobs])
+            if not len(open_nodes):
                 break
-        return [nodes.forest(nodes.tree // self.tree_count == fit, self.tree_count, edges) for fit in range(len(training.left_out))]
-
-    def _choose_splits(self, training: TrainingSet, level: _Level) -> Batch:
-        """The best split of every open node that holds rows."""
-        shape, min_leaf = (BINS, level.classes, _NODES_PER_RANGE, level.candidates.shape[1]), self.min_leaf
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _sparse_counts(as_batch(batch), level)
-
-        def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _splits_of_range(key[0].as_py(), batches, shape, min_leaf)
-
-        counts = training.points.rows.mapInArrow(count, _COUNTS_SCHEMA)
-        cores = counts.sparkSession.sparkContext.defaultParallelism
-        choosers = min(len(level.frontier) // (4 * _NODES_PER_RANGE) + 1, max(cores, training.points.partitions))
-        splits = counts.repartition(choosers, "node_range").groupBy("node_range").applyInArrow(choose, _SPLITS_SCHEMA)
-        table = splits.toArrow().sort_by("slot")
-        return {name: as_numpy(table[name].combine_chunks()) for name in table.column_names}
+        return [nodes.forest(range(fit * self.tree_count, (fit + 1) * self.tree_count)) for fit in range(fits)]
+
+    def _grow(self, nodes: _Nodes, parents: np.ndarray, training: TrainingSet, random: np.random.Generator):
+        """Split open nodes in one Spark job, and return those of their children that may split in turn."""
+        width = training.points.width
+        candidates = np.tile(np.arange(width, dtype=np.int16), (len(parents), 1))
+        if self.randomised:
+            candidates = random.permuted(candidates, axis=1)[:, : isqrt(width)]
+        level = _Level(
+            edges=nodes.edges,
+            links=(nodes.feature, nodes.cut, nodes.child),
+            open_nodes=parents,
+            candidates=candidates,
+            growing_trees=np.unique(nodes.tree[parents]),
+            left_out_by_tree=training.left_out.repeat(self.tree_count),
+            bootstrap=self.randomised,
+            histogram_shape=(BINS, training.classes, _NODES_PER_RANGE, candidates.shape[1]),
+        )
+        splits = _choose_splits(training.points, level, self.min_leaf)
+        splits |= {"node": parents[splits["slot"]], "feature": candidates[splits["slot"], splits["candidate"]]}
+        children, class_counts = nodes.split(splits, self.max_leaves)
+        is_mixed = np.count_nonzero(class_counts, axis=1) > 1
+        has_room = nodes.leaves_per_tree()[nodes.tree[children]] < self.max_leaves
+        return children[is_mixed & has_room & (class_counts.sum(axis=1) >= self.min_split)]
 
 
 @dataclass(frozen=True)
@@ -117,53 +102,56 @@ class DecisionTree(RandomForest):
     max_depth: int = 15
     min_split: int = 10
     min_leaf: int = 1
+    max_leaves: int = 2**20
     randomised: bool = False
 
     name = "Decision Tree"
     description = f"one Gini tree; splits lie on {BINS} quantile bins per feature"
 
 
-class _Level(NamedTuple):
-    """What tasks need to count one level: the trees so far, the open nodes and their candidate features."""
-
-    edges: np.ndarray
-    feature: np.ndarray
-    cut: np.ndarray
-    child: np.ndarray
-    frontier: np.ndarray
-    candidates: np.ndarray
-    growing_trees: np.ndarray
-    left_out_by_tree: np.ndarray
-    classes: int
-    bootstrap: bool
-
-
 class _Nodes:
     """The nodes of all growing trees in order of creation, so that node ``t`` is the root of tree ``t``."""
 
-    def __init__(self, tree_count: int, classes: int) -> None:
-        self.tree = self.child = np.empty(0, np.int32)
+    def __init__(self, tree_count: int, classes: int, edges: np.ndarray) -> None:
+        self.edges = edges
+        self.tree, self.child = np.empty(0, np.int32), np.empty(0, np.int32)
         self.feature, self.cut = np.empty(0, np.int16), np.empty(0, np.uint8)
-        self.gain, self.shares = np.empty(0), np.empty((0, classes), np.float32)
+        self.gain, self.shares = np.empty(0, np.float32), np.empty((0, classes), np.float32)
         self._add_leaves(np.arange(tree_count, dtype=np.int32), np.ones((tree_count, classes)))
 
-    def split(self, frontier: np.ndarray, candidates: np.ndarray, splits: Batch) -> tuple[np.ndarray, np.ndarray]:
-        """Make the splits that gain anything; return the new leaves and their class counts."""
-        self.shares[frontier[splits["slot"]]] = _shares(splits["all"])
-        splits = {name: column[splits["gain"] > _MIN_GAIN] for name, column in splits.items()}
-        parents = frontier[splits["slot"]]
-        class_counts = np.hstack([splits["left"], splits["all"] - splits["left"]]).reshape(-1, self.shares.shape[1])
-        children = self._add_leaves(self.tree[parents].repeat(2), class_counts)
-        self.feature[parents] = candidates[splits["slot"], splits["candidate"]]
-        self.cut[parents], self.gain[parents], self.child[parents] = splits["cut"], splits["gain"], children[::2]
+    def leaves_per_tree(self) -> np.ndarray:
+        """The number of leaves that each tree has so far."""
+        return (np.bincount(self.tree) + 1) // 2
+
+    def split(self, splits: Batch, max_leaves: int) -> tuple[np.ndarray, np.ndarray]:
+        """Make the splits that gain anything and that their tree has room for.
+
+        ``splits`` must be in order of their trees. Returns the new leaves and their class counts.
+        """
+        self.shares[splits["node"]] = _shares(splits["all"])
+        tree = self.tree[splits["node"]]
+        rank_in_tree = np.lexsort((-splits["gain"], tree)).argsort() - tree.searchsorted(tree)
+        made = (splits["gain"] > _MIN_GAIN) & (self.leaves_per_tree()[tree] + rank_in_tree < max_leaves)
+        parents, left, total = splits["node"][made], splits["left"][made], splits["all"][made]
+        class_counts = np.hstack([left, total - left]).reshape(-1, self.shares.shape[1])
+        children = self._add_leaves(tree[made].repeat(2), class_counts)
+        self.child[parents], self.gain[parents] = children[::2], splits["gain"][made]
+        self.feature[parents], self.cut[parents] = splits["feature"][made], splits["cut"][made]
         return children, class_counts
 
-    def forest(self, chosen: np.ndarray, tree_count: int, edges: np.ndarray) -> Forest:
-        """The chosen nodes, which must make up whole trees, as a model."""
-        renumbered = (np.cumsum(chosen) - 1).astype(np.int32)
-        feature, child = self.feature[chosen], renumbered[self.child[chosen]]
-        importances = shares_of_gain(feature, self.gain[chosen], len(edges))
-        return Forest(edges, np.arange(tree_count), feature, self.cut[chosen], child, self.shares[chosen], importances)
+    def forest(self, trees: range) -> Forest:
+        """Some of the trees as a model."""
+        chosen = (self.tree >= trees.start) & (self.tree < trees.stop)
+        renumbered = np.cumsum(chosen, dtype=np.int32) - 1
+        return Forest(
+            edges=self.edges,
+            roots=renumbered[trees],
+            feature=self.feature[chosen],
+            cut=self.cut[chosen],
+            child=renumbered[self.child[chosen]],
+            values=self.shares[chosen],
+            importances=shares_of_gain(self.feature[chosen], self.gain[chosen], len(self.edges)),
+        )
 
     def _add_leaves(self, tree: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
         leaves = np.arange(len(self.tree), len(self.tree) + len(tree), dtype=np.int32)
@@ -178,33 +166,71 @@ def _shares(class_counts: np.ndarray) -> np.ndarray:
     return (class_counts / class_counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _sparse_counts(batch: Batch, level: _Level) -> Iterator[pa.RecordBatch]:
-    """The batch's non-zero histogram cells, as one row per range of open nodes."""
-    bins, tried = binned(batch["point"], level.edges), level.candidates.shape[1]
-    cells_per_range = BINS * level.classes * _NODES_PER_RANGE * tried
-    slot_of = np.full(len(level.child), -1, np.int32)
-    slot_of[level.frontier] = np.arange(len(level.frontier))
-    step = max(1, _VISITS_PER_STEP // len(bins))
+@dataclass(frozen=True)
+class _Level:
+    """What tasks need to count a level. An open node's *slot* is its place in ``open_nodes``."""
+
+    edges: np.ndarray
+    links: tuple[np.ndarray, np.ndarray, np.ndarray]
+    open_nodes: np.ndarray
+    candidates: np.ndarray
+    growing_trees: np.ndarray
+    left_out_by_tree: np.ndarray
+    bootstrap: bool
+    histogram_shape: tuple[int, int, int, int]
+
+
+def _choose_splits(points: PointSet, level: _Level, min_leaf: int) -> Batch:
+    """The best split of every open node that holds rows, in order of slot."""
+    shape = level.histogram_shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [{"bins": binned(batch.pop("point"), level.edges), **batch} for batch in map(as_batch, batches)]
+        if parts:
+            yield from _sparse_counts({name: np.concatenate([p[name] for p in parts]) for name in parts[0]}, level)
+
+    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _splits_of_range(key[0].as_py(), batches, shape, min_leaf)
+
+    choosers = min(ceil(len(level.open_nodes) / (_RANGES_PER_TASK * _NODES_PER_RANGE)), 4 * points.partitions)
+    counts = points.rows.mapInArrow(count, _COUNTS_SCHEMA).repartition(choosers, "node_range")
+    splits = counts.groupBy("node_range").applyInArrow(choose, _SPLITS_SCHEMA).toArrow().sort_by("slot")
+    return {name: as_numpy(splits[name].combine_chunks()) for name in splits.column_names}
+
+
+def _open_visits(partition: Batch, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few trees at a time, the rows that reach an open node, once per copy, and that node's slot."""
+    slot_of = np.full(len(level.links[0]), -1, np.int32)
+    slot_of[level.open_nodes] = np.arange(len(level.open_nodes))
+    step = max(1, _VISITS_PER_STEP // len(partition["bins"]))
     for first in range(0, len(level.growing_trees), step):
         roots = level.growing_trees[first : first + step]
-        copies = (batch["fold"] != level.left_out_by_tree[roots, None]).astype(np.int8)
+        copies = (partition["fold"] != level.left_out_by_tree[roots, None]).astype(np.int8)
         if level.bootstrap:
-            chance = uniforms(batch["draw"], roots[:, None])
+            chance = uniforms(partition["draw"], roots[:, None])
             copies *= sum((chance > limit).view(np.int8) for limit in _POISSON_STEPS)
         tree, rows = np.nonzero(copies)
-        slots = slot_of.take(descend(level.feature, level.cut, level.child, roots[tree], bins, rows))
+        slots = slot_of.take(descend(*level.links, roots[tree], partition["bins"], rows))
         repeats = np.where(slots >= 0, copies[tree, rows], 0)
-        rows, slots = rows.repeat(repeats), slots.repeat(repeats).astype(np.int64)
-        if not len(rows):
-            continue
-        node_range, node = np.divmod(slots, _NODES_PER_RANGE)
-        row_bins = bins[rows[:, None], level.candidates[slots]].astype(np.int64)
-        start = node_range * cells_per_range + (batch["label"][rows] * _NODES_PER_RANGE + node) * tried
-        cells, counts = np.unique(start[:, None] + np.arange(tried) + row_bins * (cells_per_range // BINS), return_counts=True)
+        if repeats.any():
+            yield rows.repeat(repeats), slots.repeat(repeats)
+
+
+def _sparse_counts(partition: Batch, level: _Level) -> Iterator[pa.RecordBatch]:
+    """A partition's non-zero histogram cells and their counts, packed by range of open nodes."""
+    cells_per_range, tried = prod(level.histogram_shape), level.candidates.shape[1]
+    for rows, slots in _open_visits(partition, level):
+        node_range, node = np.divmod(slots.astype(np.int64), _NODES_PER_RANGE)
+        first_cell = node_range * cells_per_range + (partition["label"][rows] * _NODES_PER_RANGE + node) * tried
+        bins = partition["bins"][rows, level.candidates[slots].T].astype(np.int64)
+        hits = first_cell + np.arange(tried)[:, None] + bins * (cells_per_range // BINS)
+        cells, counts = np.unique(hits, return_counts=True)
         ranges, starts = np.unique(cells // cells_per_range, return_index=True)
-        columns = {"cells": cells % cells_per_range, "counts": counts}
-        parts = {name: [part.tobytes() for part in np.split(c.astype(np.int32), starts[1:])] for name, c in columns.items()}
-        yield pa.record_batch({"node_range": ranges.astype(np.int32), **parts})
+        packed = {
+            name: [part.tobytes() for part in np.split(column.astype(np.int32), starts[1:])]
+            for name, column in (("cells", cells % cells_per_range), ("counts", counts))
+        }
+        yield pa.record_batch({"node_range": ranges, **packed})
 
 
 def _splits_of_range(node_range: int, batches: Iterator[pa.RecordBatch], shape: tuple, min_leaf: int) -> pa.RecordBatch:
@@ -214,15 +240,17 @@ def _splits_of_range(node_range: int, batches: Iterator[pa.RecordBatch], shape:
         for part in batch.to_pylist():
             histograms.ravel()[np.frombuffer(part["cells"], np.int32)] += np.frombuffer(part["counts"], np.int32)
     (nodes,) = np.nonzero(histograms.sum(axis=(0, 1))[:, 0])
-    sums = accumulate_bins(histograms[:, :, : nodes[-1] + 1])
-    candidate, cut, gain = (found[nodes] for found in best_splits(sums, sums.sum(axis=1), min_leaf))
+    histograms = histograms.take(nodes, axis=2)
+    candidate, cut, gain = best_splits(histograms, histograms.sum(axis=1), min_leaf)
+    chosen = histograms[:, :, np.arange(len(nodes)), candidate]
+    goes_left = np.arange(BINS)[:, None, None] <= cut
     return pa.record_batch(
         {
             "slot": node_range * _NODES_PER_RANGE + nodes,
             "candidate": candidate,
             "cut": cut,
             "gain": gain,
-            "left": as_lists(sums[cut, :, nodes, candidate]),
-            "all": as_lists(sums[-1, :, nodes, candidate]),
+            "left": as_lists((chosen * goes_left).sum(axis=0).T),
+            "all": as_lists(chosen.sum(axis=0).T),
         }
     )

@@ -5,6 +5,7 @@ are averaged (iterative parameter mixing, McDonald et al. 2010). The same pass m
 weights on a held-back share of the rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,8 +17,10 @@ from larder.learning.training_set import TrainingSet, softmax
 # Adam's decay rates for the mean and the square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
-_MIN_STEP_ROWS, _MAX_STEP_ROWS = 16, 200
+# Small partitions take smaller steps, so that a pass still makes this many.
 _STEPS_PER_PASS = 64
+_MIN_STEP_ROWS, _MAX_STEP_ROWS = 16, 200
+
 _MIN_IMPROVEMENT = 1e-4
 
 
@@ -30,7 +33,30 @@ class Network:
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The softmax of the last layer."""
-        return softmax(_activations(_layers(self.parameters, self.widths), points)[-1])
+        return softmax(_activations(self._layers(), points)[-1])
+
+    def log_loss(self, points: np.ndarray, labels: np.ndarray) -> float:
+        """The summed negative logarithm of the probabilities of the true classes."""
+        return -np.log(self.probabilities(points)[np.arange(len(points)), labels] + 1e-12).sum()
+
+    def gradient(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of ``log_loss`` by the parameters."""
+        layers, parts = self._layers(), []
+        *inputs, scores = _activations(layers, points)
+        error = softmax(scores)
+        error[np.arange(len(points)), labels] -= 1
+        for layer, layer_input in zip(reversed(layers), reversed(inputs)):
+            parts = [(layer_input.T @ error).ravel(), error.sum(axis=0), *parts]
+            error = (error @ layer[:-1].T) * (layer_input > 0)
+        return np.concatenate(parts)
+
+    def _layers(self) -> list[np.ndarray]:
+        """The parameters as one matrix per layer, whose last row is the bias."""
+        layers, start = [], 0
+        for inputs, units in pairwise(self.widths):
+            layers.append(self.parameters[start : start + (inputs + 1) * units].reshape(-1, units))
+            start += layers[-1].size
+        return layers
 
 
 @dataclass(frozen=True)
@@ -49,29 +75,20 @@ class NeuralNetwork:
 
     def fit(self, training: TrainingSet) -> list[Network]:
         """Per left-out fold, the network with the lowest held-back loss."""
-        points, left_out = training.points, training.left_out
+        points = training.points
         widths = np.array([points.width, *self.hidden, training.classes])
         step_rows = int(np.clip(points.count // points.partitions // _STEPS_PER_PASS, _MIN_STEP_ROWS, _MAX_STEP_ROWS))
         recipe = _Recipe(widths, step_rows, self.held_back, self.learning_rate, self.weight_penalty, training.seed)
-        start = _initial_parameters(widths, training.seed)
-        states = {fit: np.pad(start, (0, 2 * len(start) + 1)) for fit in range(len(left_out))}
-        best = {fit: (np.inf, 0, start) for fit in states}
+        runs = active = [_Run(fold, _initial_parameters(widths, training.seed)) for fold in training.left_out]
         for number in range(self.max_passes):
-            runs = [(left_out[fit], state) for fit, state in states.items()]
-            totals = points.total_of_partitions(lambda batches: _train_partition(batches, runs, recipe, number))
-            for (fit, state), total in zip(list(states.items()), totals):
-                trained, checked, loss = total[:3]
-                # With too few rows to hold any back, the latest weights count as the best.
-                loss = loss / checked if checked else -number
-                if loss < best[fit][0] - _MIN_IMPROVEMENT:
-                    best[fit] = (loss, number if checked else 0, state[: len(start)])
-                if trained and number - best[fit][1] < self.patience:
-                    states[fit] = (total[3:] / trained).astype(np.float32)
-                else:
-                    del states[fit]
-            if not states:
+            starts = [(run.left_out, run.state) for run in active]
+            totals = points.total_of_partitions(lambda batches: _train_partition(batches, starts, recipe, number))
+            for run, total in zip(active, totals):
+                run.absorb(total)
+            active = [run for run in active if run.stale_passes < self.patience]
+            if not active:
                 break
-        return [Network(widths, parameters) for _, _, parameters in best.values()]
+        return [Network(widths, run.best_parameters) for run in runs]
 
 
 @dataclass(frozen=True)
@@ -86,19 +103,34 @@ class _Recipe:
     seed: int
 
 
+class _Run:
+    """One network in training. Its state is the parameters, Adam's two moments and the number of steps."""
+
+    def __init__(self, left_out: int, parameters: np.ndarray) -> None:
+        self.left_out, self.state = left_out, np.pad(parameters, (0, 2 * len(parameters) + 1))
+        self.best_parameters, self.best_loss, self.stale_passes = parameters, np.inf, 0
+
+    def absorb(self, total: np.ndarray) -> None:
+        """Judge the weights that went into a pass, and go on with the average of those that came out."""
+        trained, checked, summed_loss = total[:3]
+        loss = summed_loss / checked if checked else np.inf
+        self.stale_passes = 0 if loss < self.best_loss - _MIN_IMPROVEMENT else self.stale_passes + 1
+        if loss <= self.best_loss:
+            self.best_parameters, self.best_loss = self.state[: len(self.best_parameters)], loss
+        if trained:
+            self.state = (total[3:] / trained).astype(np.float32)
+
+
 def _initial_parameters(widths: np.ndarray, seed: int) -> np.ndarray:
     """Uniform weights and biases, scaled by the width of both adjoining layers (Glorot and Bengio 2010)."""
     random = np.random.default_rng(seed)
-    parts = [random.uniform(-1, 1, (inputs + 1) * units) * np.sqrt(6 / (inputs + units)) for inputs, units in pairwise(widths)]
+    parts = [
+        random.uniform(-1, 1, (inputs + 1) * units) * np.sqrt(6 / (inputs + units))
+        for inputs, units in pairwise(widths)
+    ]
     return np.concatenate(parts, dtype=np.float32)
 
 
-def _layers(vector: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
-    """Views of a parameter vector as one matrix per layer, whose last row is the bias."""
-    ends = np.cumsum((widths[:-1] + 1) * widths[1:])
-    return [part.reshape(-1, units) for part, units in zip(np.split(vector, ends[:-1]), widths[1:])]
-
-
 def _activations(layers: list[np.ndarray], points: np.ndarray) -> list[np.ndarray]:
     """The input, every hidden layer's output, and the class scores."""
     outputs = [points]
@@ -107,39 +139,31 @@ def _activations(layers: list[np.ndarray], points: np.ndarray) -> list[np.ndarra
     return [*outputs, outputs[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
 
-def _train_partition(batches, runs: list[tuple[int, np.ndarray]], recipe: _Recipe, number: int) -> np.ndarray:
-    """Per run: rows trained on, rows held back, their summed loss, and the new state times the rows trained on.
-
-    A state is the parameters, Adam's two moments, and its number of steps.
-    """
+def _train_partition(
+    batches: Iterator[Batch], starts: list[tuple[int, np.ndarray]], recipe: _Recipe, number: int
+) -> np.ndarray:
+    """Per run: rows trained on, rows held back, their summed loss, and the new state times the rows trained on."""
     random = np.random.default_rng([recipe.seed, number])
-    tallies, states = np.zeros((len(runs), 3)), np.array([state for _, state in runs])
+    tallies, states = np.zeros((len(starts), 3)), np.array([state for _, state in starts])
     for batch in batches:
+        points, labels = batch["point"].astype(np.float32), batch["label"]
         held_back = uniforms(batch["draw"], 0) < recipe.held_back
-        for (fold, shared), state, tally in zip(runs, states, tallies):
+        for (fold, shared), state, tally in zip(starts, states, tallies):
             used = batch["fold"] != fold
-            trained, checked = np.flatnonzero(used & ~held_back), np.flatnonzero(used & held_back)
-            chances = Network(recipe.widths, shared[: len(shared) // 3]).probabilities(batch["point"][checked])
-            loss = -np.log(chances[np.arange(len(checked)), batch["label"][checked]] + 1e-7).sum()
+            trained, checked = random.permutation(np.flatnonzero(used & ~held_back)), np.flatnonzero(used & held_back)
+            loss = Network(recipe.widths, shared[: len(shared) // 3]).log_loss(points[checked], labels[checked])
             tally += len(trained), len(checked), loss
-            _run_adam(state, batch, random.permutation(trained), recipe)
+            _run_adam(state, points[trained], labels[trained], recipe)
     return np.hstack([tallies, states * tallies[:, :1]])
 
 
-def _run_adam(state: np.ndarray, batch: Batch, rows: np.ndarray, recipe: _Recipe) -> None:
-    """Update a state in place with one sweep over some rows of a batch."""
+def _run_adam(state: np.ndarray, points: np.ndarray, labels: np.ndarray, recipe: _Recipe) -> None:
+    """Update a state in place with one sweep over some rows."""
     parameters, mean, square = state[:-1].reshape(3, -1)
-    gradient = np.empty_like(parameters)
-    layers, layer_gradients = _layers(parameters, recipe.widths), _layers(gradient, recipe.widths)
-    for start in range(0, len(rows), recipe.step_rows):
-        step = rows[start : start + recipe.step_rows]
-        *inputs, scores = _activations(layers, batch["point"][step].astype(np.float32))
-        error = softmax(scores)
-        error[np.arange(len(step)), batch["label"][step]] -= 1
-        for layer, layer_gradient, layer_input in reversed(list(zip(layers, layer_gradients, inputs))):
-            layer_gradient[:-1] = layer_input.T @ error + recipe.weight_penalty * layer[:-1]
-            layer_gradient[-1] = error.sum(axis=0)
-            error = (error @ layer[:-1].T) * (layer_input > 0)
+    network = Network(recipe.widths, parameters)
+    for start in range(0, len(points), recipe.step_rows):
+        rows = slice(start, start + recipe.step_rows)
+        gradient = network.gradient(points[rows], labels[rows]) + recipe.weight_penalty * parameters
         gradient /= recipe.step_rows
         state[-1] += 1
         mean += (1 - _MEAN_DECAY) * (gradient - mean)

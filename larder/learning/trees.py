@@ -46,7 +46,9 @@ def bin_edges(points: PointSet) -> np.ndarray:
     """Per feature, the quantiles that part its values into ``BINS`` bins. Labels play no role."""
     shares = literal([step / BINS for step in range(1, BINS)])
     quantiles = (f"percentile_approx(point[{axis}], {shares}, {32 * BINS})" for axis in range(points.width))
-    return np.array(points.rows.selectExpr(*quantiles).first())
+    edges = np.array(points.rows.selectExpr(*quantiles).first())
+    # A quantile is a value that occurs; a hair above it, rounding cannot move that value to the next bin.
+    return edges + 1e-12 * (1 + np.abs(edges))
 
 
 def binned(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -69,27 +71,23 @@ def descend(
 def best_splits(sums: np.ndarray, counts: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node, the candidate feature, cut and gain of the split that most reduces squared error.
 
-    ``counts[bin, node, candidate]`` holds the rows up to and including a bin, and
-    ``sums[bin, class, node, candidate]`` their summed targets. With class indicators as targets,
-    the gain is the drop in Gini impurity times the node's rows. It is 0 if no split is allowed.
+    ``counts[bin, node, candidate]`` holds the rows in a bin, and ``sums[bin, class, node, candidate]``
+    their summed targets. With class indicators as targets, the gain is the drop in Gini impurity
+    times the node's rows. It is 0 if no split leaves ``min_leaf`` rows on both sides.
     """
-    left, total = counts[:-1], counts[-1]
-    right = total - left
-    surplus = sums[:-1] - left[:, None] * (sums[-1] / np.maximum(total, 1))
-    spread = np.einsum("bknc,bknc->bnc", surplus, surplus) * total
-    gains = np.divide(spread, left * right, out=np.zeros_like(spread), where=np.minimum(left, right) >= min_leaf)
-    gains = gains.transpose(1, 2, 0).reshape(len(total), -1)
-    candidate, cut = np.divmod(gains.argmax(axis=1), len(left))
+    total = counts.sum(axis=0, dtype=np.float64)
+    mean = sums.sum(axis=0, dtype=np.float64) / np.maximum(total, 1)
+    left, surplus, gains = np.zeros_like(total), np.zeros_like(mean), np.zeros((*total.shape, BINS - 1))
+    for cut in range(BINS - 1):
+        left += counts[cut]
+        surplus += sums[cut] - counts[cut] * mean
+        spread = np.einsum("knc,knc->nc", surplus, surplus) * total
+        np.divide(spread, left * (total - left), out=gains[..., cut], where=np.minimum(left, total - left) >= min_leaf)
+    gains = gains.reshape(len(total), -1)
+    candidate, cut = np.divmod(gains.argmax(axis=1), BINS - 1)
     return candidate, cut, gains.max(axis=1)
 
 
-def accumulate_bins(histograms: np.ndarray) -> np.ndarray:
-    """Running totals along the first axis, in place."""
-    for index in range(1, len(histograms)):
-        histograms[index] += histograms[index - 1]
-    return histograms
-
-
 def shares_of_gain(feature: np.ndarray, gain: np.ndarray, width: int) -> np.ndarray:
     """Each feature's share of the gain of all splits; zeros if there is none."""
     totals = np.bincount(feature.ravel(), gain.ravel(), width)

@@ -99,7 +99,7 @@ def sample_documents(heads: DataFrame) -> DataFrame:
     """Each readable file's header and sample as the ``text`` of a comma-separated file."""
     lines = f"transform(array_prepend(sample, column_names), record -> {delimited.csv_line('record')})"
     return heads.where("sample IS NOT NULL").selectExpr(
-        "folder", "file_name", "sample_name", rf"array_join({lines}, '\n') AS text"
+        "folder", "right(file_name, 3) AS suffix", "sample_name", rf"array_join({lines}, '\n') AS text"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions import keywords, vocabulary
 from larder.functions.sql import named
-from larder.operators.joins import fan_out_join
+from larder.operators.joins import fan_out_join, semi_join
 from larder.sources.schemas import BRAND_COLUMNS
 
 IS_SERVABLE = keywords.is_servable("description")
@@ -39,7 +39,7 @@ def of_restaurant_foods(rows: DataFrame, food: DataFrame, branded_food: DataFram
         .join(chain_owned, "fdc_id", "left")
         .where("admitted OR branded AND chain_owned")
     )
-    return rows.join(kept.select("fdc_id"), "fdc_id", "left_semi")
+    return semi_join(rows, kept.select("fdc_id"), ["fdc_id"])
 
 
 def with_cooking_method(foods: DataFrame) -> DataFrame:

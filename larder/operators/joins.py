@@ -1,50 +1,74 @@
-"""A left join that stays parallel when one key owns a large share of the right side."""
+"""Joins that stay parallel when one key owns a large share of a table.
+
+Adaptive execution splits a hot key only on the left of a left join, and only if both sides come
+straight from a shuffle. So these joins count the keys of the side that may be skewed, and salt the
+hottest into pieces that each meet a copy of the other side's rows. All other keys take the ordinary
+join, and without hot keys the plan is the ordinary one. Null keys match nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.sources.scratch import staged
 from larder.sources.small_tables import small_table
 
-ROWS_PER_PIECE = 250_000
-MAX_SALTED_KEYS = 10_000
+ROWS_PER_PIECE = 100_000
+MAX_PIECES = 10_000
+MAX_BROADCAST_ROWS = 10_000
+
+
+def fan_out_join(left: DataFrame, many: DataFrame, keys: Sequence[str], piece_rows: int = ROWS_PER_PIECE) -> DataFrame:
+    """Pair each left row with all its rows in ``many``, or with nulls."""
+    pieces = _pieces_of_hot_keys(many, keys, piece_rows)
+    if pieces is None:
+        return left.join(many, list(keys), "left")
+    return (
+        _copied(left, pieces, keys)
+        .join(_salted(many, pieces, keys).selectExpr("*", "true AS _matched"), [*keys, "_salt"], "left")
+        .where("_matched OR _pieces IS NULL")
+        .drop("_pieces", "_salt", "_matched")
+    )
+
 
+def semi_join(many: DataFrame, wanted: DataFrame, keys: Sequence[str], piece_rows: int = ROWS_PER_PIECE) -> DataFrame:
+    """The rows of ``many`` whose key is in ``wanted``."""
+    pieces = _pieces_of_hot_keys(many, keys, piece_rows)
+    if pieces is None:
+        return many.join(wanted, list(keys), "left_semi")
+    return _salted(many, pieces, keys).join(_copied(wanted, pieces, keys), [*keys, "_salt"], "left_semi").drop("_salt")
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
-    """Pair each left row with all its right rows, or with nulls. Null keys match nothing.
 
-    Adaptive execution can split a hot key only on the left of a left join. So the right side's keys
-    are counted first, and the hottest are salted into pieces that each meet a copy of the left row.
-    All other keys, however many, take the ordinary join.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary that is to be joined back to its rows, and broadcast it if it proves small.
+
+    Spark cannot foresee how small an aggregate is, and would shuffle all the rows by its few groups.
     """
-    keys = list(keys)
-    right = right.dropna(subset=keys)
+    rows = summary.take(MAX_BROADCAST_ROWS + 1)
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return staged(summary)
+    return F.broadcast(small_table(summary.sparkSession, rows, summary.schema))
+
+
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
     hottest = (
-        right.groupBy(keys)
+        rows.dropna(subset=list(keys))
+        .groupBy(*keys)
         .count()
-        .where(f"count > {rows_per_piece}")
-        .selectExpr(*keys, f"int(ceil(count / {rows_per_piece})) AS _pieces")
+        .where(f"count > {piece_rows}")
+        .selectExpr(*keys, f"int(least(ceil(count / {piece_rows}), {MAX_PIECES})) AS _pieces")
         .orderBy(F.desc("_pieces"))
-        .limit(MAX_SALTED_KEYS)
     )
-    hot_keys = hottest.collect()
-    if not hot_keys:
-        return left.join(right, keys, "left")
+    hot_keys = hottest.take(MAX_BROADCAST_ROWS)
+    return F.broadcast(small_table(rows.sparkSession, hot_keys, hottest.schema)) if hot_keys else None
+
 
-    pieces = F.broadcast(small_table(left.sparkSession, hot_keys, hottest.schema))
+def _salted(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The input partition separates identical rows, and unlike a random salt it is the same on a retry.
-    salted = (
-        right.selectExpr("*", "xxhash64(*, spark_partition_id()) AS _draw")
-        .join(pieces, keys, "left")
-        .selectExpr("* EXCEPT (_draw, _pieces)", "int(pmod(_draw, coalesce(_pieces, 1))) AS _salt", "true AS _matched")
-    )
-    return (
-        left.join(pieces, keys, "left")
-        .selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
-        .join(salted, [*keys, "_salt"], "left")
-        .where("_matched OR _pieces IS NULL")
-        .drop("_pieces", "_salt", "_matched")
-    )
+    salt = "IF(_pieces IS NULL, 0, pmod(hash(*, spark_partition_id()), _pieces))"
+    return rows.join(pieces, list(keys), "left").selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
+
+
+def _copied(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(pieces, list(keys), "left").selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")

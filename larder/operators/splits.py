@@ -39,19 +39,17 @@ class Stratification:
     """
 
     parts: Sequence[str | int]
-    classes: Sequence[int]
-    cuts: Sequence[Sequence[int]]
-    seed: int
+    classes: Sequence[int] = ()
+    cuts: Sequence[Sequence[int]] = ()
+    seed: int = SEED
 
-    def part(self) -> str:
-        """The SQL expression of a row's part. A class that was not fitted goes to the first."""
+    def assign(self, rows: DataFrame, column: str) -> DataFrame:
+        """Set ``column`` to each row's part. A class that was not fitted goes to the first part."""
         passed = (" + ".join(["0", *(f"int(_draw >= {cut}L)" for cut in cuts)]) for cuts in self.cuts)
         branches = " ".join(f"WHEN {label} THEN {count}" for label, count in zip(self.classes, passed))
-        return f"{literal(self.parts)}[{f'CASE {LABEL} {branches} ELSE 0 END' if branches else 0}]"
-
-    def assign(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add each row's part as ``column``."""
-        return _with_draw(rows, self.seed).selectExpr("* EXCEPT (_draw)", f"{self.part()} AS {column}")
+        index = f"CASE {LABEL} {branches} ELSE 0 END" if branches else "0"
+        drawn = _with_draw(rows.drop(column), self.seed)
+        return drawn.selectExpr("* EXCEPT (_draw)", f"{literal(self.parts)}[{index}] AS {column}")
 
 
 def fit_split(
@@ -108,7 +106,10 @@ def _fit(rows: DataFrame, parts: list, leading_sizes: PartSizes, seed: int) -> S
     histograms = _histograms(draws.selectExpr("*", "0L AS parent"), shift, ranges=1)
     counts = {label: sum(bucket.size for bucket in buckets) for (label, _), buckets in histograms.items()}
     open_cuts = [
-        (label, 0, rank) for label, sizes in leading_sizes(counts).items() for rank in accumulate(sizes) if rank < counts[label]
+        (label, 0, rank)
+        for label, sizes in leading_sizes(counts).items()
+        for rank in accumulate(sizes)
+        if rank < counts[label]
     ]
     cuts = {label: [] for label in counts}
     while True:
@@ -122,9 +123,9 @@ def _fit(rows: DataFrame, parts: list, leading_sizes: PartSizes, seed: int) -> S
         if not undecided:
             return Stratification(parts, list(cuts), [sorted(found) for found in cuts.values()], seed)
         wanted = ", ".join(f"({label}L, {parent}L)" for label, parent, _ in undecided)
-        narrowed = draws.selectExpr("*", f"shiftright(_draw, {shift}) AS parent").where(f"(label, parent) IN ({wanted})")
-        shift = max(shift - _BITS_PER_PASS, 0)
-        open_cuts, histograms = undecided, _histograms(narrowed, shift, ranges=len(parts))
+        bucketed = draws.selectExpr("*", f"shiftright(_draw, {shift}) AS parent")
+        open_cuts, shift = undecided, max(shift - _BITS_PER_PASS, 0)
+        histograms = _histograms(bucketed.where(f"(label, parent) IN ({wanted})"), shift, ranges=len(parts))
 
 
 def _histograms(draws: DataFrame, shift: int, ranges: int) -> dict[tuple[int, int], list[Row]]:

@@ -54,7 +54,7 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of all six classifiers on each of five stratified folds of the train rows."""
-    return Experiment.prepare(given_clusters(spark, data_dir)).fit(folds=FOLDS, on_all_rows=False).fold_results
+    return Experiment.prepare(given_clusters(spark, data_dir)).fit(folds=FOLDS, on_all_rows=False).fold_results()
 
 
 def feature_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,11 +97,14 @@ def source_to_validated_model(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def saved_classifier(spark: SparkSession, data_dir: str, output: Folder, hold_out: bool) -> Folder:
-    """The folder of the classifier saved under ``output``. Without one, a logistic regression is fitted first."""
+    """The folder of the classifier saved under ``output``.
+
+    If there is none yet, a support vector machine is fitted and saved, as it needs the fewest passes.
+    """
     folder = output.child(BEST_CLASSIFIER)
     if not Classifier.is_saved(folder):
         experiment = Experiment.prepare(given_clusters(spark, data_dir), hold_out=hold_out)
-        experiment.classifier(LogisticRegression()).save(folder)
+        experiment.classifier(SupportVectorMachine()).save(folder)
     return folder
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.learning import cluster_quality
 from larder.learning.cluster_model import ClusterModel
+from larder.learning.silhouette import silhouettes
 from larder.operators import cluster_reports
 from larder.operators.features import Scaler, complete_foods, labelled_foods
 from larder.operators.measurements import with_derived_metrics
@@ -67,8 +68,8 @@ def cluster_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Euclidean silhouette of the given clustering, per cluster and overall."""
-    silhouettes = cluster_quality.silhouettes(*_given_members(spark, data_dir), len(FEATURES))
-    return silhouettes.selectExpr(f"cluster AS {LABEL}", "foods", "cluster_silhouette", "silhouette_score")
+    scores = silhouettes(*_given_members(spark, data_dir), len(FEATURES))
+    return scores.selectExpr(f"cluster AS {LABEL}", "foods", "cluster_silhouette", "silhouette_score")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         lines = lines.selectExpr("_order", "decode(binary(line), 'ISO-8859-1') AS line")
     if spans_lines:
         lines = _rejoined(lines, path)
-    record = f"regexp_replace(line, {literal(r'\r\z')}, '')"
-    return lines.selectExpr("_order", f"{record} AS record").where("record != ''")
+    carriage_return = literal(r"\r\z")
+    return lines.selectExpr("_order", f"regexp_replace(line, {carriage_return}, '') AS record").where("record != ''")
 
 
 def _rejoined(lines: DataFrame, path: str) -> DataFrame:

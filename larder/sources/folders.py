@@ -30,6 +30,11 @@ class Folder:
         """The full path of an entry."""
         return f"{str(self.path).rstrip('/')}/{name}"
 
+    def qualified_path(self) -> str:
+        """The folder's absolute path, with its file system's scheme."""
+        file_system, path = _resolve(self.spark, self.path)
+        return file_system.makeQualified(path).toString()
+
     def child(self, name: str) -> Folder:
         """A subfolder, which need not exist yet."""
         return Folder(self.spark, self.path_of(name))

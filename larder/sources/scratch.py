@@ -20,9 +20,8 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise InputError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
-    root = tempfile.mkdtemp(prefix="larder-")
-    spark.conf.set(SCRATCH_SETTING, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.errors import InputError
@@ -15,8 +16,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A local relation of a few rows. Going through Arrow spares a round trip to the Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    columns = [[row[index] for row in rows] for index in range(len(schema))]
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
 def collect_per_class(summary: DataFrame, rows_per_class: int = 1) -> list[Row]:

@@ -87,7 +87,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table as Parquet or CSV, by its suffix.
 
     A folder of CSV parts, as the jobs write it, comes back exactly as written, but for empty text.
-    A single CSV file may be messy. Columns that the jobs publish get their types; others stay text.
+    A single CSV file may be messy. Columns that the jobs publish get their declared types; any other
+    is read as numbers if it holds nothing else.
     """
     path = str(path).rstrip("/")
     if not path.endswith((".parquet", ".csv")):
@@ -98,12 +99,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
     else:
         text = read_csv_file(spark, path).drop("_order")
-    return text.selectExpr(*(f"{_published_value(name)} AS {quoted(name)}" for name in text.columns))
+    kinds = _inferred_types(text.drop(*schemas.PUBLISHED_TYPES)) | schemas.PUBLISHED_TYPES
+    return text.selectExpr(*(f"{_parsed(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns))
 
 
-def preview(spark: SparkSession, path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview(spark: SparkSession, table_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few rows of a Parquet or CSV table, for a first look."""
-    return read_table(spark, path).limit(rows)
+    return read_table(spark, table_path).limit(rows)
 
 
 def existing_columns(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -125,8 +127,17 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _published_value(name: str) -> str:
-    kind = schemas.PUBLISHED_TYPES.get(name, "string")
+def _inferred_types(text: DataFrame) -> dict[str, str]:
+    if not text.columns:
+        return {}
+    columns = map(quoted, text.columns)
+    numeric = text.selectExpr(*(f"count({number_or_infinity(c)}) >= greatest(count({c}), 1)" for c in columns)).first()
+    return {name: "double" if is_numeric else "string" for name, is_numeric in zip(text.columns, numeric)}
+
+
+def _parsed(text: str, kind: str) -> str:
     if kind == "string":
-        return quoted(name)
-    return number_or_infinity(name) if kind == "double" else f"try_cast(try_cast({name} AS DECIMAL(20)) AS {kind})"
+        return text
+    if kind == "double":
+        return number_or_infinity(text)
+    return f"coalesce(try_cast({text} AS {kind}), try_cast({whole_number(text)} AS {kind}))"

@@ -72,7 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     add("build", build_nutrition, "build the nutrition table and its reports", "source_dir", "output_dir")
     cluster = add("cluster", _cluster, "group foods into named clusters", "table_path", "output_dir")
     cluster.add_argument(
-        "--clusters", type=_cluster_count, default=ClusterSettings.clusters, help="a number, or 'auto' for the best silhouette"
+        "--clusters",
+        type=_cluster_count,
+        default=ClusterSettings.clusters,
+        help="how many to form, or 'auto' for the number with the best silhouette",
     )
     add("train", train_and_select, "compare six classifiers and save the best", "table_path", "output_dir")
     add("validate", validate_classifier, "report on a saved classifier", "model_dir", "table_path", "output_dir")

@@ -23,20 +23,22 @@ COMMA = literal(",")
 TAB = literal("\t")
 
 _BYTE_ORDER_MARK = "X'EFBBBF'"
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:\r?\n|\z)"
 _NEXT_RECORD = rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
+# A record is sound if it closes its quotes and has no more fields than the header.
+_HEADER_WIDTH = "<header width>"
+_SOUND_RECORD = rf"{_FIELD}(?:,{_FIELD}){_HEADER_WIDTH}{_RECORD_END}{_EMPTY_LINES}"
 
-def _pattern(template: str, separator: str) -> str:
-    return f"replace({literal(template)}, ',', {separator})"
 
-
-def _fitting_records(header: str, repeat: str, separator: str) -> str:
-    """A pattern for leading records that have no more fields than the header."""
-    before = _pattern(rf"\A(?:{_EMPTY_LINES}{_FIELD}(?:,{_FIELD})", separator)
-    return f"concat({before}, '{{0,', array_size({header}) - 1, '}}+', {literal(f'{_RECORD_END}){repeat}')})"
+def _pattern(template: str, separator: str, header: str | None = None) -> str:
+    """A pattern, written for commas, as SQL for any separator and for the width of a header."""
+    pattern = f"replace({literal(template)}, ',', {separator})"
+    if header is None:
+        return pattern
+    return f"replace({pattern}, '{_HEADER_WIDTH}', concat('{{0,', array_size({header}) - 1, '}}+'))"
 
 
 def encoding_of(content: str) -> str:
@@ -51,13 +53,16 @@ def decoded(content: str, encoding: str) -> str:
 
 
 def records(text: str, separator: str = COMMA) -> str:
-    """The array of a text's records, header first, up to any record that leaves a quote open."""
-    return f"regexp_extract_all({text}, {_pattern(_NEXT_RECORD, separator)}, 1)"
+    """The array of a text's records, up to any that leaves a quote open."""
+    matched = f"regexp_extract_all({text}, {_pattern(_NEXT_RECORD, separator)}, 1)"
+    lines = rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
+    return f"""IF(contains({text}, '"'), {matched}, {lines})"""
 
 
 def raw_fields(record: str, separator: str = COMMA) -> str:
     """The array of a record's fields, still in their quotes."""
-    return f"regexp_extract_all(concat({separator}, {record}), {_pattern(f',({_FIELD})', separator)}, 1)"
+    matched = f"regexp_extract_all(concat({separator}, {record}), {_pattern(f',({_FIELD})', separator)}, 1)"
+    return f"""IF(contains({record}, '"'), {matched}, split({record}, {separator}))"""
 
 
 def unquoted(field: str) -> str:
@@ -77,15 +82,22 @@ def header_names(text: str, separator: str = COMMA) -> str:
     return f"transform({raw_fields(record, separator)}, field -> {unquoted('field')})"
 
 
-def is_readable(text: str, header: str) -> str:
-    """True where a text has a header, closes all its quotes and has no record longer than the header."""
-    pattern = _fitting_records(header, r"*+\z", COMMA)
-    return f"coalesce({text} RLIKE {pattern}, false)"
+def is_sound(record: str, header: str) -> str:
+    """True where a comma-separated record closes its quotes and is no longer than the header."""
+    pattern = _pattern(rf"\A{_SOUND_RECORD}\z", COMMA, header)
+    return f"{record} RLIKE {pattern}"
+
+
+def sound_blocks(text: str, header: str, size: int) -> str:
+    """A comma-separated text cut into pieces of ``size`` records, up to the first that is not sound."""
+    pattern = _pattern(rf"\G{_EMPTY_LINES}(?:(?!\z){_SOUND_RECORD}){{1,{size}}}+", COMMA, header)
+    return f"regexp_extract_all({text}, {pattern}, 0)"
 
 
-def readable_start(text: str, header: str, count: int, separator: str = COMMA) -> str:
-    """The text of the first ``count`` records, or of all if fewer; null if one of them is faulty."""
-    return f"nullif(regexp_extract({text}, {_fitting_records(header, f'{{{count}}}+', separator)}, 0), '')"
+def sound_start(text: str, header: str, count: int, separator: str = COMMA) -> str:
+    """The text of the first ``count`` records, or of all if fewer; null if one of them is not sound."""
+    pattern = _pattern(rf"\A{_EMPTY_LINES}(?:{_SOUND_RECORD}){{{count}}}+", separator, header)
+    return f"nullif(regexp_extract({text}, {pattern}, 0), '')"
 
 
 def csv_line(values: str) -> str:

@@ -63,7 +63,8 @@ class Classifier:
 
     def score(self, foods: DataFrame) -> DataFrame:
         """Add ``predicted_cluster`` and ``confidence`` to complete foods, in batches or streams."""
-        return foods.withColumn("_prediction", self.prediction()).selectExpr("* EXCEPT (_prediction)", "_prediction.*")
+        scored = foods.withColumn("_prediction", self.prediction()).drop("predicted_cluster", "confidence")
+        return scored.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
 
     def save(self, folder: Folder) -> None:
         """Save the arrays as Parquet and, last, all else as JSON. Nothing is pickled."""
@@ -104,7 +105,10 @@ class Classifier:
 def predictions_of(classifiers: Sequence[Classifier], foods: DataFrame) -> DataFrame:
     """Score foods with several classifiers in one scan: one row per food and ``model_name``."""
     columns = {f"_prediction_{index}": classifier.prediction() for index, classifier in enumerate(classifiers)}
-    per_model = rows_of({"model_name": literal(each.name), "_prediction": name} for each, name in zip(classifiers, columns))
+    per_model = rows_of(
+        {"model_name": literal(classifier.name), "_prediction": column}
+        for classifier, column in zip(classifiers, columns)
+    )
     return (
         foods.withColumns(columns)
         .selectExpr(f"* EXCEPT ({', '.join(columns)})", per_model)

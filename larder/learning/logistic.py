@@ -44,7 +44,8 @@ class LogisticRegression:
         if training.classes == 1 or count == 0:
             return LinearModel(np.zeros((training.points.width, training.classes)), np.zeros(training.classes))
         # Declaring the classes keeps a fold that lacks the last one from shrinking the model.
-        label = F.expr("double(label)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": training.classes}})
+        declared = {"ml_attr": {"type": "nominal", "num_vals": training.classes}}
+        label = F.expr("double(label)").alias("label", metadata=declared)
         estimator = classification.LogisticRegression(
             family="multinomial", maxIter=self.max_iterations, regParam=1 / count, standardization=False
         )

@@ -6,7 +6,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 from math import ceil
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators.features import Scaler
 from larder.operators.sampling import SEED, random_draw
-from larder.sources.scratch import cached
+from larder.sources.scratch import cached, checkpointed
 
 Batch = dict[str, np.ndarray]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -39,27 +39,32 @@ class PointSet:
         """Merge a statistic, whose size must not depend on the rows, over all batches."""
         return self.total_of_partitions(lambda batches: reduce(merge, map(statistic, batches)), merge)
 
-    def total_of_partitions(self, statistic: Callable[[Iterator[Batch]], np.ndarray], merge: Merge = np.add) -> np.ndarray:
+    def total_of_partitions(
+        self, statistic: Callable[[Iterator[Batch]], np.ndarray], merge: Merge = np.add
+    ) -> np.ndarray:
         """Merge one statistic per partition, in a tree, so that no step receives more than a few."""
+        merged = partial(_merged, merge=merge)
         partials = _one_array_per_partition(self.rows, lambda batches: statistic(map(as_batch, batches)))
         partitions = self.partitions
         while partitions > MERGE_FAN_IN:
             partitions = ceil(partitions / MERGE_FAN_IN)
-            partials = _one_array_per_partition(partials.repartition(partitions), lambda batches: _merged(batches, merge))
-        return _merged(partials.toArrow().to_batches(), merge)
+            partials = _one_array_per_partition(partials.repartition(partitions), merged)
+        return merged(partials.toArrow().to_batches())
 
 
 @contextmanager
 def point_set(foods: DataFrame, scaler: Scaler, *columns: str, seed: int = SEED) -> Iterator[PointSet]:
     """Standardise the foods that a scaler was fitted on, with any further SQL ``columns``, and cache them.
 
-    The rows are dealt out evenly, so not even a food with many copies makes one task longer.
+    The rows are dealt out evenly, so not even a food with many copies makes one task longer. They are
+    checkpointed under the cache, so a lost executor costs only the re-reading of its own partitions.
     """
     count, cores = scaler.fitted_rows, foods.sparkSession.sparkContext.defaultParallelism
     partitions = max(2, min(cores, ceil(count / MIN_PARTITION_ROWS)), ceil(count / MAX_PARTITION_ROWS))
-    rows = foods.selectExpr(f"{scaler.point()} AS point", f"{random_draw('fdc_id', 'learning', seed)} AS draw", *columns)
-    with cached(rows.repartition(partitions).sortWithinPartitions("draw")) as spread:
-        yield PointSet(spread, spread.count(), len(scaler.features), partitions)
+    draw = random_draw("fdc_id", "learning", seed)
+    rows = foods.selectExpr(f"{scaler.point()} AS point", f"{draw} AS draw", *columns)
+    with cached(checkpointed(rows.repartition(partitions).sortWithinPartitions("draw"))) as spread:
+        yield PointSet(spread, count, len(scaler.features), partitions)
 
 
 def as_batch(batch: pa.RecordBatch) -> Batch:

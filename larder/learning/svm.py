@@ -44,6 +44,13 @@ class _FeatureMap:
     gamma: np.ndarray
     whitening: np.ndarray
 
+    @classmethod
+    def through(cls, landmarks: np.ndarray, gamma: float) -> "_FeatureMap":
+        """The map that is exact on the landmarks. Directions that repeated landmarks add are dropped."""
+        strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
+        whitening = directions / np.sqrt(np.where(strengths > _MIN_EIGENVALUE, strengths, np.inf))
+        return cls(landmarks, np.array(gamma), whitening)
+
     def __call__(self, points: np.ndarray) -> np.ndarray:
         return np.column_stack([_kernel(points, self.landmarks, self.gamma) @ self.whitening, np.ones(len(points))])
 
@@ -61,38 +68,13 @@ class SupportVectorMachine:
     def fit(self, training: TrainingSet) -> list[KernelMachine]:
         """One set of machines per left-out fold."""
         log.warning("The radial kernel is approximated through %d landmark rows", self.landmark_count)
-        maps = self._feature_maps(training)
+        maps = list(map(_FeatureMap.through, _landmarks(training, self.landmark_count), _gammas(training)))
         weights = self._minimise(training, maps)
         return [
             KernelMachine(features.landmarks, features.gamma, features.whitening @ fitted[:, :-1].T, fitted[:, -1])
             for features, fitted in zip(maps, weights)
         ]
 
-    def _feature_maps(self, training: TrainingSet) -> list[_FeatureMap]:
-        """Per fit, gamma and landmarks from its own rows; the landmarks are those with the lowest draws."""
-        left_out, count, width = training.left_out, self.landmark_count, training.points.width
-
-        def moments(batch: Batch) -> np.ndarray:
-            powers = np.column_stack([(batch["point"] ** power).sum(axis=1) for power in range(3)])
-            return (batch["fold"] != left_out[:, None]) @ powers
-
-        def lowest_per_fold(*parts: np.ndarray) -> np.ndarray:
-            rows = np.vstack(parts)
-            rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
-            return np.vstack([rows[rows[:, 1] == fold][:count] for fold in np.unique(rows[:, 1])])
-
-        sums = training.points.total(moments)
-        drawn = training.points.total(
-            lambda batch: lowest_per_fold(np.column_stack([batch["draw"], batch["fold"], batch["point"]])), lowest_per_fold
-        )
-        drawn, maps = drawn[drawn[:, 0].argsort()], []
-        for fold, (_, mean, mean_square) in zip(left_out, sums / np.maximum(sums[:, :1], 1)):
-            gamma = np.array(1 / (width * (mean_square - mean**2) or 1))
-            landmarks = np.resize(drawn[drawn[:, 1] != fold, 2:], (count, width))
-            strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
-            maps.append(_FeatureMap(landmarks, gamma, directions / np.sqrt(np.where(strengths > _MIN_EIGENVALUE, strengths, np.inf))))
-        return maps
-
     def _minimise(self, training: TrainingSet, maps: list[_FeatureMap]) -> np.ndarray:
         """The weights by fit and class. A step that raises a machine's objective is halved."""
         size, left_out = self.landmark_count + 1, training.left_out
@@ -113,6 +95,35 @@ class SupportVectorMachine:
         return best
 
 
+def _gammas(training: TrainingSet) -> list[float]:
+    """Per fit, one over the number of features times the variance of all its values."""
+    left_out = training.left_out
+
+    def power_sums(batch: Batch) -> np.ndarray:
+        powers = np.column_stack([(batch["point"] ** power).sum(axis=1) for power in range(3)])
+        return (batch["fold"] != left_out[:, None]) @ powers
+
+    sums = training.points.total(power_sums)
+    variances = (mean_square - mean**2 for _, mean, mean_square in sums / np.maximum(sums[:, :1], 1))
+    return [1 / (training.points.width * variance) if variance > 1e-12 else 1.0 for variance in variances]
+
+
+def _landmarks(training: TrainingSet, count: int) -> list[np.ndarray]:
+    """Per fit, the ``count`` of its own rows with the lowest draws, repeated if it has fewer."""
+
+    def lowest_per_fold(*parts: np.ndarray) -> np.ndarray:
+        rows = np.vstack(parts)
+        rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
+        return np.vstack([rows[rows[:, 1] == fold][:count] for fold in np.unique(rows[:, 1])])
+
+    def of_batch(batch: Batch) -> np.ndarray:
+        return lowest_per_fold(np.column_stack([batch["draw"], batch["fold"], batch["point"]]))
+
+    drawn = training.points.total(of_batch, merge=lowest_per_fold)
+    drawn = drawn[drawn[:, 0].argsort()]
+    return [np.resize(drawn[drawn[:, 1] != fold, 2:], (count, training.points.width)) for fold in training.left_out]
+
+
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: np.ndarray) -> np.ndarray:
     squares = np.square(points).sum(axis=1)[:, None] - 2 * points @ landmarks.T + np.square(landmarks).sum(axis=1)
     return np.exp(-gamma * squares)

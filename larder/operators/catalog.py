@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions import delimited
 from larder.functions.sql import literal, named
+from larder.operators.ranking import with_row_number
 from larder.sources.deliveries import with_text
 from larder.sources.schemas import SOURCE_COLUMNS
 
@@ -19,17 +20,13 @@ _SEPARATOR = f"IF(endswith(file_name, '.tsv'), {delimited.TAB}, {delimited.COMMA
 
 def tabular_files(files: DataFrame) -> DataFrame:
     """The delimited files at the top of each folder, numbered by name, with size and encoding."""
-    return (
-        files.where(IS_TABULAR)
-        .selectExpr("folder", "file_name", "length(file_bytes) AS size", f"{delimited.encoding_of('file_bytes')} AS encoding")
-        .selectExpr(
-            "folder",
-            "file_name",
-            "row_number() OVER (PARTITION BY folder ORDER BY file_name) AS file_no",
-            "bigint(size) AS size_bytes",
-            "encoding",
-        )
+    described = files.where(IS_TABULAR).select(
+        "folder",
+        "file_name",
+        *named(size_bytes="bigint(length(file_bytes))", encoding=delimited.encoding_of("file_bytes")),
     )
+    numbered = with_row_number(described, group="folder", order="file_name", name="file_no")
+    return numbered.select("folder", "file_name", "file_no", "size_bytes", "encoding")
 
 
 def file_heads(files: DataFrame, sample_records: int = SAMPLE_RECORDS) -> DataFrame:
@@ -38,14 +35,15 @@ def file_heads(files: DataFrame, sample_records: int = SAMPLE_RECORDS) -> DataFr
     ``column_names`` is null without a readable header. ``sample`` holds one array of values per
     record; it is null if the header or a sampled record is faulty, whatever follows them.
     """
-    start = delimited.readable_start("text", "column_names", sample_records + 1, "separator")
-    lines = f"slice({delimited.records(start, 'separator')}, 2, {sample_records})"
+    start = delimited.sound_start("text", "column_names", sample_records + 1, "separator")
+    lines = f"slice({delimited.records('start', 'separator')}, 2, {sample_records})"
     fields = f"transform({delimited.raw_fields('line', 'separator')}, field -> {delimited.unquoted('field')})"
     values = f"zip_with(column_names, {fields}, (name, value) -> {delimited.unless_missing('value')})"
     suffix = literal(r"\.[a-z]+\z")
     return (
         with_text(files.selectExpr("*", f"{IS_TABULAR} AS tabular", f"{_SEPARATOR} AS separator"), "tabular")
         .selectExpr("*", f"{delimited.header_names('text', 'separator')} AS column_names")
+        .selectExpr("*", f"{start} AS start")
         .selectExpr(
             "folder",
             "file_name",

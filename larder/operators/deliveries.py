@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.numbers import number_or_infinity, whole_number
 from larder.functions.sql import literal, named, rows_of
-from larder.sources.deliveries import LOADED, MISSING, data_records, open_files
+from larder.sources.deliveries import LOADED, MISSING, table_records
 from larder.sources.schemas import REQUIRED_TABLES, SOURCE_COLUMNS
 
 FOOD_TEXTS = tuple(name for name in SOURCE_COLUMNS["food"] if name != "fdc_id")
@@ -46,7 +46,7 @@ def typed_measurements(files: DataFrame) -> DataFrame:
     parsers = {"fdc_id": whole_number, "nutrient_id": whole_number, "amount": number_or_infinity}
     lost = " + ".join(f"int(text.{name} IS NOT NULL AND {name} IS NULL)" for name in parsers)
     return (
-        data_records(open_files(files.where("file_name = 'food_nutrient.csv'"), ["food_nutrient"]), list(parsers))
+        table_records(files, "food_nutrient", list(parsers))
         .selectExpr(
             "folder",
             "record_no",
@@ -73,7 +73,7 @@ def stored_food_versions(food: DataFrame) -> DataFrame:
 def delivered_food_versions(files: DataFrame) -> DataFrame:
     """The delivered food records that have a valid id, each with where and when it came."""
     return (
-        data_records(open_files(files.where("file_name = 'food.csv'"), ["food"]), SOURCE_COLUMNS["food"])
+        table_records(files, "food", SOURCE_COLUMNS["food"])
         .selectExpr(
             f"{whole_number('fdc_id')} AS fdc_id",
             "false AS in_food",

@@ -21,6 +21,16 @@ TOP_PATTERNS = 10
 OVERFITTING_MARGIN = 0.1
 GOOD_FIT_MARGIN = 0.05
 
+# The summary metrics as published, and the column of ``model_scores`` that holds each.
+SUMMARY_METRICS = {
+    "Accuracy": "accuracy",
+    "Precision": "precision",
+    "Recall": "recall",
+    "F1-Score": "f1_score",
+    "Cohen's Kappa": "kappa",
+    "Matthews Correlation": "matthews",
+}
+
 IS_CORRECT = f"predicted_cluster = {LABEL}"
 
 _SCORES = ("precision", "recall", "f1_score")
@@ -100,17 +110,6 @@ def model_scores(pairs: DataFrame) -> DataFrame:
     return class_scores(pairs).groupBy("model_name").agg(*scores)
 
 
-# The summary metrics as published, and the column of ``model_scores`` that holds each.
-SUMMARY_METRICS = {
-    "Accuracy": "accuracy",
-    "Precision": "precision",
-    "Recall": "recall",
-    "F1-Score": "f1_score",
-    "Cohen's Kappa": "kappa",
-    "Matthews Correlation": "matthews",
-}
-
-
 def metrics_summary(pairs: DataFrame) -> DataFrame:
     """Six rows per model, each a ``metric`` and its ``value``."""
     metrics = rows_of({"metric": literal(name), "value": column} for name, column in SUMMARY_METRICS.items())
@@ -123,7 +122,7 @@ def report_lines(summary: DataFrame) -> DataFrame:
     return summary.selectExpr(
         "model_name",
         f"int(array_position({literal(SUMMARY_METRICS)}, metric)) AS line_no",
-        f"concat(metric, ': ', {value}) AS text",
+        f"concat(model_name, ' - ', metric, ': ', {value}) AS text",
     )
 
 
@@ -138,7 +137,7 @@ def class_report(pairs: DataFrame) -> DataFrame:
             "weighted avg": [*_SCORES, "double(predictions)"],
         }.items()
     )
-    per_class = class_scores(pairs).selectExpr("model_name", "string(cluster) AS label", *_SCORES, "double(support) AS support")
+    per_class = class_scores(pairs).selectExpr("model_name", "string(cluster) AS label", *columns)
     return per_class.unionByName(model_scores(pairs).selectExpr("model_name", overall))
 
 

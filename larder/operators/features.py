@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from larder.errors import InputError
 from larder.functions.numbers import all_finite, steady_deviation, steady_mean
@@ -15,12 +16,11 @@ from larder.sources.schemas import FEATURES, ID_COLUMNS, LABEL
 # Numeric columns that identify, label or merely plot a food.
 NOT_FEATURES = (*ID_COLUMNS, LABEL, "pca_1", "pca_2")
 
-_NUMERIC_TYPES = ("double", "float", "bigint", "int", "smallint", "tinyint", "decimal")
-
 
 def feature_columns(table: DataFrame) -> list[str]:
     """All columns but ids, texts and labels, in table order."""
-    features = [name for name, kind in table.dtypes if kind.partition("(")[0] in _NUMERIC_TYPES and name not in NOT_FEATURES]
+    numeric = (column.name for column in table.schema if isinstance(column.dataType, NumericType))
+    features = [name for name in numeric if name not in NOT_FEATURES]
     if not features:
         raise InputError("the table has no feature column")
     return features

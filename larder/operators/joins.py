@@ -71,4 +71,5 @@ def _salted(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _copied(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(pieces, list(keys), "left").selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
+    salts = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
+    return rows.join(pieces, list(keys), "left").selectExpr("*", f"{salts} AS _salt")

@@ -67,9 +67,12 @@ def with_derived_metrics(wide: DataFrame) -> DataFrame:
     """
     energy = {name: f"coalesce({name}, 0) * {kcal}" for name, kcal in KCAL_PER_GRAM.items()}
     shares = {
-        share: rounded(f"try_divide({energy[name]}, calories_final) * 100", 1) for share, name in _ENERGY_SHARES.items()
+        column: rounded(f"try_divide({energy[nutrient]}, calories_final) * 100", 1)
+        for column, nutrient in _ENERGY_SHARES.items()
+    }
+    densities = {
+        column: rounded(f"try_divide({nutrient}, calories_final / 100)", 2) for column, nutrient in _DENSITIES.items()
     }
-    densities = {density: rounded(f"try_divide({name}, calories_final / 100)", 2) for density, name in _DENSITIES.items()}
     return (
         wide.dropna(how="all", subset=list(KCAL_PER_GRAM))
         .selectExpr("*", f"{' + '.join(energy.values())} AS calculated_calories")

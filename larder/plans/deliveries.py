@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators import deliveries
 from larder.operators.nutrition import nutrition_table
-from larder.sources.deliveries import LOADED, data_records, open_files
+from larder.sources.deliveries import LOADED, file_records, open_files
 from larder.sources.folders import Folder
 from larder.sources.schemas import SOURCE_COLUMNS
 from larder.sources.tables import SourceTables, source_from_text
@@ -16,7 +16,7 @@ from larder.sources.upserts import UpsertTable
 log = logging.getLogger(__name__)
 
 _SCOPE = ("folder",)
-_ONE_ROW_PER_FILE = "record_no IS NULL OR record_no = 1"
+_ONE_ROW_PER_FILE = "record_no = 0"
 
 
 def scan_delivered_table(files: DataFrame, table: str, output_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def merge_delivered_foods(food: DataFrame, files: DataFrame, table_dir: str) ->
 def _land(files: DataFrame, tables: Sequence[str], output: Folder) -> DataFrame:
     """Parse the files once, into Parquet partitioned by table, with at least one row per file."""
     columns = list(dict.fromkeys(column for table in tables for column in SOURCE_COLUMNS[table]))
-    records = data_records(open_files(files.select("folder", "file_name", "file_bytes"), tables), columns, keep_files=True)
+    records = file_records(open_files(files.select("folder", "file_name", "file_bytes"), tables), columns)
     return output.write_parquet("delivered_records.parquet", records, partition_by=["table_name"])
 
 
 def _records_of(landed: DataFrame, table: str) -> DataFrame:
-    return landed.where(f"table_name = '{table}' AND record_no IS NOT NULL")
+    return landed.where(f"table_name = '{table}' AND record_no > 0")

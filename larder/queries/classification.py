@@ -10,13 +10,13 @@ from larder.learning.logistic import LogisticRegression
 from larder.learning.network import NeuralNetwork
 from larder.learning.svm import SupportVectorMachine
 from larder.learning.training_set import Learner
-from larder.operators import cluster_reports
+from larder.operators.cluster_reports import with_cluster_name
 from larder.operators.confidence import IS_UNSURE
 from larder.operators.splits import FOLDS
 from larder.plans.training import BEST_CLASSIFIER, publish_importances, train_and_select
 from larder.plans.validation import validate_classifier
 from larder.plans.workflow import Workflow
-from larder.queries.clustering import given_clusters, new_foods
+from larder.queries.clustering import given_clusters, given_names, new_foods
 from larder.sources.folders import Folder
 from larder.sources.schemas import FEATURES, LABEL
 from larder.sources.scratch import output_folder
@@ -80,9 +80,10 @@ def validate_saved_model(spark: SparkSession, data_dir: str, output_dir: str | N
 def classify_new_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Newly built foods labelled by a reloaded classifier, with the uncertain ones flagged."""
     classifier = Classifier.load(saved_classifier(spark, data_dir, output_folder(spark, output_dir), hold_out=False))
-    names = cluster_reports.name_lookup(cluster_reports.names(cluster_reports.profiles(given_clusters(spark, data_dir))))
-    scored = cluster_reports.with_cluster_name(classifier.score(new_foods(spark, data_dir)), names, "predicted_cluster")
-    return scored.selectExpr("fdc_id", "predicted_cluster", "cluster_name", "confidence", f"{IS_UNSURE} AS low_confidence")
+    scored = classifier.score(new_foods(spark, data_dir))
+    return with_cluster_name(scored, given_names(spark, data_dir), "predicted_cluster").selectExpr(
+        "fdc_id", "predicted_cluster", "cluster_name", "confidence", f"{IS_UNSURE} AS low_confidence"
+    )
 
 
 def source_to_validated_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

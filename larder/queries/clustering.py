@@ -17,7 +17,9 @@ from larder.sources.scratch import output_folder
 from larder.sources.small_tables import small_table
 from larder.sources.tables import read_stored
 
-_QUALITY_SCHEMA = "foods bigint, clusters int, inertia double, calinski_harabasz_score double, davies_bouldin_score double"
+_QUALITY_SCHEMA = (
+    "foods bigint, clusters int, inertia double, calinski_harabasz_score double, davies_bouldin_score double"
+)
 
 
 def given_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,12 @@ def given_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_foods(read_stored(spark, data_dir, "labelled_food"))
 
 
+def given_names(spark: SparkSession, data_dir: str) -> dict[int, str]:
+    """The names of the given clusters."""
+    profiles = cluster_reports.profiles(given_clusters(spark, data_dir))
+    return cluster_reports.name_lookup(cluster_reports.names(profiles))
+
+
 def new_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured foods that have all features, for a saved model to place."""
     return complete_foods(with_derived_metrics(nutrient_wide_table(spark, data_dir)))
@@ -95,9 +103,8 @@ def cluster_method_mix(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def cluster_sample_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Up to ten example foods of each cluster, with the cluster's name."""
-    foods = given_clusters(spark, data_dir)
-    names = cluster_reports.name_lookup(cluster_reports.names(cluster_reports.profiles(foods)))
-    return job.publish_examples(cluster_reports.with_cluster_name(foods, names), output_folder(spark, output_dir))
+    foods = cluster_reports.with_cluster_name(given_clusters(spark, data_dir), given_names(spark, data_dir))
+    return job.publish_examples(foods, output_folder(spark, output_dir))
 
 
 def _given_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, cluster_quality.Geometry]]:

@@ -38,7 +38,8 @@ RADAR_PROFILE = f"""
 
 METHOD_MIX = f"""
     WITH cooked AS (SELECT fdc_id, nutritional_cluster, {COOKING_METHOD} AS cooking_method FROM ({LABELLED_FOODS})),
-         cells AS (SELECT nutritional_cluster, unnest((SELECT list(DISTINCT cooking_method) FROM cooked)) AS cooking_method
+         cells AS (SELECT nutritional_cluster,
+                          unnest((SELECT list(DISTINCT cooking_method) FROM cooked)) AS cooking_method
                    FROM (SELECT DISTINCT nutritional_cluster FROM cooked))
     SELECT *, 100 * foods / sum(foods) OVER alike AS percentage,
            100 * max(foods) OVER alike / sum(foods) OVER alike AS purity_pct
@@ -46,22 +47,22 @@ METHOD_MIX = f"""
           FROM cells LEFT JOIN cooked USING (nutritional_cluster, cooking_method) GROUP BY ALL)
     WINDOW alike AS (PARTITION BY nutritional_cluster)"""
 
-_POINT = "[{}]".format(
-    ", ".join(f"({f} - (SELECT avg({f}) FROM used)) / (SELECT coalesce(nullif(stddev_pop({f}), 0), 1) FROM used)" for f in FEATURES)
-)
+_SCALED = "({0} - (SELECT avg({0}) FROM used)) / (SELECT coalesce(nullif(stddev_pop({0}), 0), 1) FROM used)"
+_POINT = f"[{', '.join(map(_SCALED.format, FEATURES))}]"
+_MEAN_POINT = f"[{', '.join(f'avg(point[{axis + 1}])' for axis in range(len(FEATURES)))}]"
 
 _CENTRES = f"""
     WITH used AS MATERIALIZED ({LABELLED_FOODS}),
          points AS MATERIALIZED (SELECT nutritional_cluster, {_POINT} AS point FROM used),
          centres AS MATERIALIZED (
-             SELECT nutritional_cluster, [{", ".join(f"avg(point[{axis + 1}])" for axis in range(len(FEATURES)))}] AS centre
-             FROM points GROUP BY nutritional_cluster)"""
+             SELECT nutritional_cluster, {_MEAN_POINT} AS centre FROM points GROUP BY nutritional_cluster)"""
 
 QUALITY_SCORES = f"""{_CENTRES},
          shapes AS (SELECT nutritional_cluster, centre, count(*) AS size, avg(list_distance(point, centre)) AS spread,
                            sum(list_distance(point, centre) ** 2) AS squares
                     FROM points JOIN centres USING (nutritional_cluster) GROUP BY ALL),
-         worst AS (SELECT max(coalesce((a.spread + b.spread) / nullif(list_distance(a.centre, b.centre), 0), 0)) AS ratio
+         worst AS (SELECT max(coalesce((a.spread + b.spread)
+                                       / nullif(list_distance(a.centre, b.centre), 0), 0)) AS ratio
                    FROM shapes AS a JOIN shapes AS b ON a.nutritional_cluster != b.nutritional_cluster
                    GROUP BY a.nutritional_cluster)
     SELECT foods, clusters, inertia,
@@ -69,11 +70,13 @@ QUALITY_SCORES = f"""{_CENTRES},
                 CASE WHEN inertia = 0 THEN 1 ELSE apart / (clusters - 1) / (inertia / (foods - clusters)) END
            END AS calinski_harabasz_score,
            CASE WHEN 1 < clusters AND clusters < foods THEN (SELECT avg(ratio) FROM worst) END AS davies_bouldin_score
-    FROM (SELECT coalesce(sum(size), 0)::BIGINT AS foods, count(*)::INT AS clusters, coalesce(sum(squares), 0) AS inertia,
-                 sum(size * list_dot_product(centre, centre)) AS apart FROM shapes)"""
+    FROM (SELECT coalesce(sum(size), 0)::BIGINT AS foods, count(*)::INT AS clusters,
+                 coalesce(sum(squares), 0) AS inertia, sum(size * list_dot_product(centre, centre)) AS apart
+          FROM shapes)"""
 
 NEAREST_CLUSTERS = f"""{_CENTRES}
-    SELECT fdc_id, c.nutritional_cluster AS nutritional_cluster, cluster_name, list_distance(point, c.centre) AS distance
+    SELECT fdc_id, c.nutritional_cluster AS nutritional_cluster, cluster_name,
+           list_distance(point, c.centre) AS distance
     FROM (SELECT fdc_id, {_POINT} AS point, unnest((SELECT list(centres) FROM centres)) AS c
           FROM ({WIDE_WITH_METRICS}) WHERE {IS_COMPLETE})
     JOIN ({CLUSTER_NAMES}) ON cluster_id = c.nutritional_cluster

@@ -44,6 +44,11 @@ def catalog_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.run_statistics(catalog.file_heads(_files(spark, data_dir)))
 
 
+def unreadable_tabular_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delimited files that cannot be previewed, and why: the list to send back to the suppliers."""
+    return catalog.unreadable_files(catalog.file_heads(_files(spark, data_dir)))
+
+
 def missing_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the expected columns that each delivered source file has and lacks, and its others."""
     return catalog.schema_drift(_files(spark, data_dir))

@@ -33,17 +33,18 @@ _OUTLIER_STEPS = f"WITH kept_0 AS MATERIALIZED ({COMPLETE_FOODS})" + "".join(
                stddev_samp({feature}) AS std, mean - 3 * std AS lower_bound, mean + 3 * std AS upper_bound
         FROM kept_{step - 1}),
     kept_{step} AS MATERIALIZED (
-        SELECT * FROM kept_{step - 1} SEMI JOIN bounds_{step} ON std = 0 OR {feature} BETWEEN lower_bound AND upper_bound)"""
+        SELECT * FROM kept_{step - 1}
+        SEMI JOIN bounds_{step} ON std = 0 OR {feature} BETWEEN lower_bound AND upper_bound)"""
     for step, feature in enumerate(FEATURES, 1)
 )
 
 FOODS_WITHOUT_OUTLIERS = f"{_OUTLIER_STEPS} SELECT fdc_id, {', '.join(FEATURES)} FROM kept_{len(FEATURES)}"
 
 OUTLIER_BOUNDS = _OUTLIER_STEPS + " UNION ALL ".join(
-    f" SELECT *, (SELECT count(*) FROM kept_{step}) AS rows_out FROM bounds_{step}" for step in range(1, len(FEATURES) + 1)
+    f" SELECT *, (SELECT count(*) FROM kept_{step}) AS rows_out FROM bounds_{step}"
+    for step in range(1, len(FEATURES) + 1)
 )
 
-STANDARDISED_FEATURES = f"""
-    SELECT fdc_id,
-           {", ".join(f"({f} - avg({f}) OVER ()) / coalesce(nullif(stddev_pop({f}) OVER (), 0), 1) AS z_{f}" for f in FEATURES)}
-    FROM ({COMPLETE_FOODS})"""
+_STANDARDISED = "({0} - avg({0}) OVER ()) / coalesce(nullif(stddev_pop({0}) OVER (), 0), 1) AS z_{0}"
+
+STANDARDISED_FEATURES = f"SELECT fdc_id, {', '.join(map(_STANDARDISED.format, FEATURES))} FROM ({COMPLETE_FOODS})"

@@ -31,7 +31,10 @@ def _id(column: str) -> str:
 
 COOKING_METHOD = (
     "CASE "
-    + " ".join(f"WHEN {_mentions('description', w)} THEN '{method}'" for method, w in vocabulary.COOKING_METHODS.items())
+    + " ".join(
+        f"WHEN {_mentions('description', words)} THEN '{method}'"
+        for method, words in vocabulary.COOKING_METHODS.items()
+    )
     + " ELSE 'unknown' END"
 )
 
@@ -45,7 +48,8 @@ _NUTRIENT_CATEGORY = (
     + " END"
 )
 
-_BRAND_PAIRS = "SELECT food.*, brand_owner, brand_name, branded_food_category FROM food LEFT JOIN branded_food USING (fdc_id)"
+_BRAND_PAIRS = """
+    SELECT food.*, brand_owner, brand_name, branded_food_category FROM food LEFT JOIN branded_food USING (fdc_id)"""
 
 KEPT_PAIRS = f"""
     SELECT * FROM (

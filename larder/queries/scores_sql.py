@@ -29,11 +29,13 @@ METRICS_SUMMARY = f"""{_SCORES}
            unnest([sum(c) / sum(t), sum(exactness * t) / sum(t), sum(recall * t) / sum(t), sum(f1_score * t) / sum(t),
                    (sum(c) * sum(t) - sum(t * p)) / nullif(sum(t) * sum(t) - sum(t * p), 0),
                    coalesce((sum(c) * sum(t) - sum(t * p))
-                            / nullif(sqrt((sum(t) * sum(t) - sum(p * p)) * (sum(t) * sum(t) - sum(t * t))), 0), 0)]) AS value
+                            / nullif(sqrt((sum(t) * sum(t) - sum(p * p)) * (sum(t) * sum(t) - sum(t * t))), 0), 0)
+           ]) AS value
     FROM by_class GROUP BY model_name"""
 
 CLASS_REPORT = f"""{_SCORES}
-    SELECT model_name, class::VARCHAR AS label, exactness AS "precision", recall, f1_score, t::DOUBLE AS support FROM by_class
+    SELECT model_name, class::VARCHAR AS label, exactness AS "precision", recall, f1_score, t::DOUBLE AS support
+    FROM by_class
     UNION ALL SELECT model_name, 'macro avg', avg(exactness), avg(recall), avg(f1_score), sum(t)
               FROM by_class GROUP BY model_name
     UNION ALL SELECT model_name, 'weighted avg', sum(exactness * t) / sum(t), sum(recall * t) / sum(t),
@@ -54,7 +56,8 @@ MISCLASSIFIED_PAIRS = f"""{_SCORES}
 
 ERROR_PATTERNS = f"""{_SCORES}
     SELECT model_name, true_cluster, predicted_cluster,
-           row_number() OVER (PARTITION BY model_name ORDER BY count DESC, true_cluster, predicted_cluster)::INT AS place,
+           row_number() OVER (PARTITION BY model_name
+                              ORDER BY count DESC, true_cluster, predicted_cluster)::INT AS place,
            count AS errors, 100 * count / sum(count) OVER (PARTITION BY model_name) AS pct_of_errors
     FROM pairs WHERE true_cluster != predicted_cluster QUALIFY place <= 10"""
 
@@ -74,8 +77,8 @@ CONFIDENCE_HISTOGRAMS = f"""{_SCORES},
          binned AS (SELECT model_name, outcome, confidence,
                            least(floor((confidence - lo) / (hi - lo) * bins), bins - 1)::INT AS bin
                     FROM outcomes JOIN axes USING (model_name, outcome))
-    SELECT model_name, outcome, bin, lo + bin * (hi - lo) / bins AS bin_start, lo + (bin + 1) * (hi - lo) / bins AS bin_end,
-           count(confidence) AS predictions
+    SELECT model_name, outcome, bin, lo + bin * (hi - lo) / bins AS bin_start,
+           lo + (bin + 1) * (hi - lo) / bins AS bin_end, count(confidence) AS predictions
     FROM (SELECT *, unnest(range(bins))::INT AS bin FROM axes) LEFT JOIN binned USING (model_name, outcome, bin)
     GROUP BY ALL"""
 

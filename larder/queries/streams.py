@@ -27,7 +27,8 @@ def stream_nutrient_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_delivery_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per delivery, whether and how soon its three required tables became usable."""
-    return jobs.keep_delivery_readiness(read_stream(spark, data_dir, "delivered_file"), output_folder(spark, output_dir))
+    files = read_stream(spark, data_dir, "delivered_file")
+    return jobs.keep_delivery_readiness(files, output_folder(spark, output_dir))
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

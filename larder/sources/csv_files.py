@@ -15,6 +15,7 @@ from larder.errors import InputError
 from larder.functions import delimited
 from larder.functions.sql import literal, named
 from larder.sources.deliveries import with_fields
+from larder.sources.folders import CSV_DIALECT
 from larder.sources.scratch import staged
 from larder.sources.small_tables import small_table
 
@@ -34,7 +35,7 @@ def read_csv_file(spark: SparkSession, path: str, columns: Sequence[str] | None
     if header is None:
         raise InputError(f"{path} has no header")
     places = {name: str(header.index(name) if name in header else -1) for name in columns or header}
-    checked = records.selectExpr("*", f"{delimited.is_readable('record', literal(header))} AS _fits")
+    checked = records.selectExpr("*", f"{delimited.is_sound('record', literal(header))} AS _fits")
     table = staged(with_fields(checked, places))
     fits, header_order = table.selectExpr("every(_fits)", "min(_order)").first()
     if not fits:
@@ -42,6 +43,11 @@ def read_csv_file(spark: SparkSession, path: str, columns: Sequence[str] | None
     return table.where(f"_order > {header_order}").drop("_fits")
 
 
+def read_csv_parts(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of well-formed UTF-8 parts, as Spark writes them, with text columns and a task per part."""
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """The decoded, non-empty records of a file, header included."""
     lines = spark.read.text(path, lineSep="\n").selectExpr("monotonically_increasing_id() AS _order", "value AS line")

@@ -1,7 +1,8 @@
 """Raw deliveries: folders of CSV files, held as one row per file with its whole content.
 
-A *files* table has ``file_id``, ``folder``, ``file_name``, ``arrived_at`` and ``file_bytes``. Each
-file is decoded and judged within its own row, so reading needs no shuffle and works on streams.
+A *files* table has ``file_id``, ``folder``, ``file_name``, ``arrived_at`` and ``file_bytes``. Within
+its row, a file is only decoded, judged and cut into blocks of records, all in one pass. The blocks
+are then spread over the cluster, so the fields of one huge file are parsed by many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from larder.functions.sql import literal, quoted
 
 MISSING, UNREADABLE, EMPTY, LOADED = "missing", "unreadable", "empty", "loaded"
 
+RECORDS_PER_BLOCK = 10_000
+
 
 def with_text(files: DataFrame, wanted: str) -> DataFrame:
     """Replace ``file_bytes`` by ``encoding`` and ``text``; both are null where ``wanted`` does not hold."""
@@ -24,55 +27,62 @@ def with_text(files: DataFrame, wanted: str) -> DataFrame:
 
 
 def open_files(files: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Read the files named ``<table>.csv``. Other files stay, unread, with nulls in the new columns.
+    """Read the files named ``<table>.csv``, in batches or streams. Other files stay, unread.
 
-    Adds ``table_name``, ``encoding``, ``header``, the data ``records`` and their ``row_count``, and a
-    ``status``. A file without a header, with an unclosed quote or with a record longer than its
-    header is unreadable as a whole and has no records.
+    Adds ``table_name`` (null for other files), ``encoding``, ``header``, ``blocks``, the ``row_count``
+    of data records and a ``status``. A file without a header, with an unclosed quote or with a record
+    longer than its header is unreadable as a whole and has no blocks.
     """
     file_names = ", ".join(literal(f"{table}.csv") for table in tables)
     table_name = f"IF(file_name IN ({file_names}), substring_index(file_name, '.', 1), NULL)"
-    records = f"IF({delimited.is_readable('text', 'header')}, {delimited.records('text')}, NULL)"
-    status = f"""CASE WHEN table_name IS NULL THEN NULL WHEN lines IS NULL THEN '{UNREADABLE}'
-                      WHEN array_size(lines) = 1 THEN '{EMPTY}' ELSE '{LOADED}' END"""
+    covers_text = "aggregate(found, 0, (size, block) -> size + octet_length(block)) = octet_length(text)"
+    in_last_block = f"array_size({delimited.records('element_at(blocks, -1)')})"
+    row_count = f"coalesce((array_size(blocks) - 1L) * {RECORDS_PER_BLOCK} + {in_last_block} - 1, 0)"
+    status = f"""CASE WHEN table_name IS NULL THEN NULL WHEN blocks IS NULL THEN '{UNREADABLE}'
+                      WHEN row_count = 0 THEN '{EMPTY}' ELSE '{LOADED}' END"""
     return (
         with_text(files.selectExpr("*", f"{table_name} AS table_name"), "table_name IS NOT NULL")
         .selectExpr("*", f"{delimited.header_names('text')} AS header")
-        .selectExpr("*", f"{records} AS lines")
-        .selectExpr(
-            "* EXCEPT (text, lines)",
-            "slice(lines, 2, array_size(lines)) AS records",
-            "bigint(coalesce(array_size(lines) - 1, 0)) AS row_count",
-            f"{status} AS status",
-        )
+        .selectExpr("*", f"{delimited.sound_blocks('text', 'header', RECORDS_PER_BLOCK)} AS found")
+        .selectExpr("* EXCEPT (text, found)", f"IF({covers_text}, found, NULL) AS blocks")
+        .selectExpr("*", f"{row_count} AS row_count")
+        .selectExpr("*", f"{status} AS status")
     )
 
 
-def data_records(opened: DataFrame, columns: Sequence[str], keep_files: bool = False) -> DataFrame:
-    """One row per data record of opened files: the file's columns, ``record_no`` and the named fields.
+def file_records(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of opened files, each with its file's columns, a ``record_no`` and the named fields.
 
-    Fields are found by header name (the first if repeated) and are null if absent or marked as
-    missing. With ``keep_files``, a file without records leaves one row with a null ``record_no``.
+    Data records count from 1. Every file, read or not, also has one row numbered 0 that stands for
+    the file itself. Fields are found by header name, the first if repeated, and are null if absent
+    or marked as missing.
     """
     places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
-    # Exploding an expression, not the bare column, stops Spark from inferring a filter on the array
-    # and parsing every file a second time to evaluate it.
-    explode = "posexplode_outer" if keep_files else "posexplode"
+    record_no = f"coalesce(bigint(block_no) * {RECORDS_PER_BLOCK} + position, 0)"
     numbered = (
         opened.selectExpr("* EXCEPT (header)", f"array({places}) AS places")
-        .selectExpr("* EXCEPT (records)", f"{explode}(coalesce(records, array())) AS (position, record)")
-        .selectExpr("* EXCEPT (position)", "bigint(position) + 1 AS record_no")
+        .selectExpr("* EXCEPT (blocks)", "posexplode_outer(blocks) AS (block_no, block)")
+        .repartition("folder", "file_name", "block_no")
+        .selectExpr("* EXCEPT (block)", f"posexplode_outer({delimited.records('block')}) AS (position, record)")
+        .selectExpr("* EXCEPT (block_no, position)", f"{record_no} AS record_no")
     )
     return with_fields(numbered, {name: f"places[{index}]" for index, name in enumerate(columns)}).drop("places")
 
 
+def table_records(files: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """The data records of one table over all deliveries."""
+    opened = open_files(files.where(f"file_name = {literal(f'{table}.csv')}"), [table])
+    return file_records(opened, columns).where("record_no > 0")
+
+
 def with_fields(records: DataFrame, places: dict[str, str]) -> DataFrame:
     """Replace ``record`` by one text column per entry of ``places``, which gives its index in the record."""
     names = [quoted(name) for name in places]
+    picked = (f"get(raw_fields, {place}) AS {name}" for name, place in zip(names, places.values()))
     others = f"* EXCEPT ({', '.join(names)})"
     return (
         records.selectExpr("* EXCEPT (record)", f"{delimited.raw_fields('record')} AS raw_fields")
-        .selectExpr("* EXCEPT (raw_fields)", *(f"get(raw_fields, {at}) AS {quoted(n)}" for n, at in places.items()))
+        .selectExpr("* EXCEPT (raw_fields)", *picked)
         .selectExpr(others, *(f"{delimited.unquoted(name)} AS {name}" for name in names))
         .selectExpr(others, *(f"{delimited.unless_missing(name)} AS {name}" for name in names))
     )

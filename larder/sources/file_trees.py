@@ -18,8 +18,8 @@ _PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its content; each subfolder of ``root`` is one delivery."""
     files = _reader(spark, root).format("binaryFile").load(str(root))
-    named_files = _with_names(files.selectExpr(f"{_PATH} AS path", "modificationTime", "content"), _depth(spark, root) + 1)
-    return named_files.where("file_name != ''").selectExpr(
+    files = files.selectExpr(f"{_PATH} AS path", "modificationTime", "content")
+    return _with_names(files, _depth(spark, root) + 1).where("file_name != ''").selectExpr(
         "xxhash64(folder, file_name) AS file_id",
         "folder",
         "file_name",

@@ -69,6 +69,11 @@ class Folder:
         single = summary.repartition(1)
         self.write_csv(name, single.sortWithinPartitions(*order) if order else single)
 
+    def write_lines(self, name: str, lines: DataFrame, *order: str) -> None:
+        """Write a summary's column ``text`` as a single sorted part of plain text."""
+        text = lines.repartition(1).sortWithinPartitions(*order).select("text")
+        text.write.mode("overwrite").text(self.path_of(name))
+
     def write_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON record per line."""
         rows.write.json(self.path_of(name), mode="overwrite")

@@ -34,12 +34,13 @@ def staged(rows: DataFrame) -> DataFrame:
     return output_folder(rows.sparkSession).write_parquet("staged.parquet", rows)
 
 
-def checkpointed(summary: DataFrame) -> DataFrame:
-    """Compute a small result once, so that writing and returning it do not each scan the input."""
-    spark = summary.sparkSession
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping their partitions as they are."""
+    spark = rows.sparkSession
+    root = scratch_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
-    return summary.checkpoint()
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
 
 
 @contextmanager

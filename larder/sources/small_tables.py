@@ -13,7 +13,7 @@ MAX_CLASSES = 256
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A local relation of a few rows. Going through Arrow spares a round trip to the Python workers."""
+    """A local relation of a few rows. Going through Arrow spares starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = [[row[index] for row in rows] for index in range(len(schema))]

@@ -5,13 +5,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.errors import InputError
+from larder.functions.delimited import unless_missing
 from larder.functions.numbers import finite_number, number_or_infinity, whole_number
 from larder.functions.sql import quoted
 from larder.sources import schemas
-from larder.sources.csv_files import read_csv_file
-from larder.sources.folders import CSV_DIALECT, Folder, path_exists
+from larder.sources.csv_files import read_csv_file, read_csv_parts
+from larder.sources.folders import Folder, path_exists
 from larder.sources.small_tables import small_table
 
 log = logging.getLogger(__name__)
@@ -51,8 +53,7 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if folder.has(f"{table}.parquet"):
         return with_typed_numbers(read_stored(spark, data_dir, table))
     try:
-        text = read_csv_file(spark, _existing(spark, folder.path_of(f"{table}.csv")), schemas.SOURCE_COLUMNS[table])
-        return source_from_text(text, table, order="_order")
+        return _read_csv_source(spark, _existing(spark, folder.path_of(f"{table}.csv")), table)
     except InputError as error:
         log.warning("Table %s is taken as empty: %s", table, error)
         return with_typed_numbers(small_table(spark, [], schemas.STORED_SCHEMAS[table]))
@@ -95,10 +96,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"{path} is neither a .parquet nor a .csv table")
     if path.endswith(".parquet"):
         return spark.read.parquet(_existing(spark, path))
-    if Folder(spark, _existing(spark, path)).exists():
-        text = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
-    else:
-        text = read_csv_file(spark, path).drop("_order")
+    in_parts = Folder(spark, _existing(spark, path)).exists()
+    text = read_csv_parts(spark, path) if in_parts else read_csv_file(spark, path).drop("_order")
     kinds = _inferred_types(text.drop(*schemas.PUBLISHED_TYPES)) | schemas.PUBLISHED_TYPES
     return text.selectExpr(*(f"{_parsed(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns))
 
@@ -127,6 +126,18 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One file is ordered by its records. A folder of parts has no such order, so its ``id`` column decides."""
+    columns = schemas.SOURCE_COLUMNS[table]
+    if not Folder(spark, path).exists():
+        return source_from_text(read_csv_file(spark, path, columns), table, order="_order")
+    parts = read_csv_parts(spark, path)
+    if table in schemas.ORDERED_TABLES:
+        require_columns(parts, ["id"])
+    fields = {name: F.expr(unless_missing(name) if name in parts.columns else "string(NULL)") for name in columns}
+    return source_from_text(parts.withColumns(fields), table, order="id")
+
+
 def _inferred_types(text: DataFrame) -> dict[str, str]:
     if not text.columns:
         return {}

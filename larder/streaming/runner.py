@@ -54,7 +54,8 @@ def mirror_aggregate(aggregate: DataFrame, keys: list[str], output: Folder) -> D
         return rows.withColumn("batch", F.lit(batch).cast("bigint"))
 
     def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(keys).agg(*named(latest=f"max_by(struct({values}, batch), batch)")).select(*keys, "latest.*")
+        newest = named(latest=f"max_by(struct({values}, batch), batch)")
+        return rows.groupBy(keys).agg(*newest).select(*keys, "latest.*")
 
     def upsert(rows: DataFrame, batch: int) -> None:
         if batch > table.last_batch():

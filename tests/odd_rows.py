@@ -21,9 +21,9 @@ _FILLED = {
 _MAY_REPEAT = ("food_nutrient", "food_portion", "survey_fndds_food", "branded_food", "score_log")
 
 ODD_NUMBERS = (
-    "12.0", " 12 ", "+3", ".5", "5.", "007", "1e3", "-0.25", "1E-2", "0", "9007199254740991", "9007199254740992", "1e999",
-    "", " ", ".", "-", "1e", "e1", "1 2", "+-1", "1.2.3", "NA", "NaN", "inf", "-Infinity", "trace", "<0.1", "1,5", "12 g",
-    "1.0d", "1f", "0x1A", "0x1p3", "1_000", "12\n", "\t12", "١٢",
+    "12.0", " 12 ", "+3", ".5", "5.", "007", "1e3", "-0.25", "1E-2", "0", "9007199254740991", "9007199254740992",
+    "1e999", "", " ", ".", "-", "1e", "e1", "1 2", "+-1", "1.2.3", "NA", "NaN", "inf", "-Infinity", "trace", "<0.1",
+    "1,5", "12 g", "1.0d", "1f", "0x1A", "0x1p3", "1_000", "12\n", "\t12", "١٢",
 )
 
 _NOON = datetime(2025, 3, 9, 12)
@@ -35,7 +35,9 @@ ODD_DELIVERIES = {
             'description,fdc_id,description,data_type,food_category_id\r\n\r\n"Café ""soup"",\r\nhot",1,other,NA,3\r\n'
             'Stew,1.0,,x,3e0\r\n"null",2\r\nDip 5" wide,3,,branded\r\nTaco,none\r\n"Wrap"s "x",4'
         ).encode("latin-1"),
-        "food_nutrient.csv": b"id,amount,nutrient_id,fdc_id\n9,inf,1,1\n8,5,1,1\n1,6,1,1\n2,0,2,1\n3,2,1, 3 \n4,1,,4\n5,1,1\n",
+        "food_nutrient.csv": (
+            b"id,amount,nutrient_id,fdc_id\n9,inf,1,1\n8,5,1,1\n1,6,1,1\n2,0,2,1\n3,2,1, 3 \n4,1,,4\n5,1,1\n"
+        ),
         "nutrient.csv": b"\xef\xbb\xbf" + _NUTRIENTS,
         "food_category.csv": b"id,description\n3,Soups\n3.0,Stews\n,Nothing\n",
         "branded_food.csv": b"fdc_id,brand_owner\n3,KFC\n3,KFC\n3,Acme\n,KFC\n",
@@ -65,8 +67,9 @@ def roughen(data_dir: str, target: Path) -> str:
     chance = random.Random(7)
     tables = {table: stored_rows(data_dir, table) for table in STORED_SCHEMAS}
     for table, rows in tables.items():
+        filled = _FILLED.get(table, ["id"])
         for row in rows:
-            row.update({name: None for name in row if name not in _FILLED.get(table, ["id"]) and chance.random() < 0.015})
+            row.update({name: None for name in row if name not in filled and chance.random() < 0.015})
         if table in _MAY_REPEAT:
             rows += chance.sample(rows, len(rows) // 10)
     for table, rows in _odd_rows().items():
@@ -79,9 +82,10 @@ def roughen(data_dir: str, target: Path) -> str:
 
 
 def _odd_rows() -> dict[str, list]:
-    descriptions = ["", "NA", " SAUTÉED \\", "sautéed", 'soup\r\n"a",b\rc\n', "#İ STEW", "﻿soup\x00\t", "Dip"]
+    descriptions = ["", "NA", " SAUTÉED \\", "saute\u0301ed", 'soup\r\n"a",b\rc\n', "#İ STEW", "\ufeffsoup\x00\t", "Dip"]
     files = [(folder, *file) for folder, files in ODD_DELIVERIES.items() for file in files.items()]
-    chances = [[], None, [0.5, 0.5], [0.1, math.nan], [0.2, None], [math.inf, 0.0], [-math.inf, 0.3], [0.0] * 11 + [0.4]]
+    chances = [[], None, [0.5, 0.5], [0.0] * 11 + [0.4], *([0.2, odd] for odd in (None, math.nan, math.inf, -math.inf))]
+    servings = ["", None, "a", "A", "a ", "x | y"]
     return {
         "food": [(n, "Branded", text, ODD_NUMBERS[n], "3/4/2021") for n, text in enumerate(descriptions)]
         + [(20, "SURVEY", "", "1e1", None), (21, "fndds", "None", "10", "")],
@@ -89,10 +93,13 @@ def _odd_rows() -> dict[str, list]:
         "food_category": [("10", "Twin"), ("1.5", "Fraction")],
         "food_nutrient": [(-n, n % 22, 1 + n % 3 // 2, ODD_NUMBERS[n % len(ODD_NUMBERS)]) for n in range(1, 500)]
         + [(-1000 - n, 7, 1, "4") for n in range(5000)],
-        "food_portion": [(-n, n % 5, 1, text, ["", None, "a", "A", "a ", "x | y"][n % 6]) for n, text in enumerate(ODD_NUMBERS, 1)],
+        "food_portion": [(-n, n % 5, 1, text, servings[n % 6]) for n, text in enumerate(ODD_NUMBERS, 1)],
         "branded_food": [(7, "KFC" if n % 2 else "Acme", f"brand {n % 50}", None, None, None, "") for n in range(200)],
         "survey_fndds_food": [(7, "1", None)] * 3,
-        "delivered_file": [(-n, folder, name, _NOON - timedelta(seconds=59.5 * n), content) for n, (folder, name, content) in enumerate(files, 1)],
+        "delivered_file": [
+            (-n, folder, name, _NOON - timedelta(seconds=59.5 * n), content)
+            for n, (folder, name, content) in enumerate(files, 1)
+        ],
         "labelled_food": [
             {"fdc_id": -n, "nutritional_cluster": 3, **dict.fromkeys(FEATURES, 1.0), FEATURES[n - 1]: value}
             for n, value in enumerate([math.inf, -math.inf, math.nan, -5.0], 1)

@@ -59,7 +59,8 @@ def read(content: bytes, separator: str = ",", limit: float = math.inf) -> tuple
             elif len(fields) > len(header):
                 return header, None
             else:
-                rows.append([None if field in MISSING_MARKERS else field for field in fields + [""] * (len(header) - len(fields))])
+                padding = [None] * (len(header) - len(fields))
+                rows.append([None if field in MISSING_MARKERS else field for field in fields] + padding)
             if len(rows) >= limit:
                 break
     except OpenQuote:

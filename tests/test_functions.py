@@ -27,10 +27,12 @@ def test_literals_come_back_unchanged(spark, value):
 
 def test_numbers_follow_the_decimal_grammar(spark):
     chance = random.Random(1)
-    texts = [None, *ODD_NUMBERS, *("".join(chance.choices("0129.eE+- df", k=chance.randint(1, 6))) for _ in range(3000))]
+    jumbles = ("".join(chance.choices("0129.eE+- df", k=chance.randint(1, 6))) for _ in range(3000))
+    texts = [None, *ODD_NUMBERS, *jumbles]
     parsed = [plain_csv.number(text) for text in texts]
+    finite = [None if value in (math.inf, -math.inf) else value for value in parsed]
     assert evaluate(spark, numbers.number_or_infinity("x"), texts) == parsed
-    assert evaluate(spark, numbers.finite_number("x"), texts) == [v if v is None or math.isfinite(v) else None for v in parsed]
+    assert evaluate(spark, numbers.finite_number("x"), texts) == finite
     assert evaluate(spark, numbers.whole_number("x"), texts) == [plain_csv.whole(text) for text in texts]
 
 
@@ -52,7 +54,7 @@ def test_restaurant_rule_and_cooking_method(spark):
         ("Strawberry pie, baked", "survey_fndds_food", None, None, "baked"),
         ("Egg, cooked, poached", "sr_legacy_food", None, "dish", "prepared"),
         ("Spinach, SAUTÉED", "sr_legacy_food", None, "dish", "sauteed"),
-        ("Entrée", "sr_legacy_food", None, None, "unknown"),
+        ("Entre\u0301e", "sr_legacy_food", None, None, "unknown"),
         ("Oatmeal", "foundation_food", None, "dish", "unknown"),
         ("Milk, whole", "SURVEY (FNDDS)", None, "survey", "unknown"),
         ("Milk, whole", "foundation_food", None, None, "unknown"),
@@ -64,9 +66,8 @@ def test_restaurant_rule_and_cooking_method(spark):
         ("Pizza mix, unprepared", "branded_food", None, None, "prepared"),
         ("x" * 50_000 + "\nsoup", None, None, "dish", "unknown"),
     ]
-    rows = small_table(
-        spark, ((n, *case[:3]) for n, case in enumerate(cases)), "fdc_id bigint, description string, data_type string, brand_owner string"
-    )
+    schema = "fdc_id bigint, description string, data_type string, brand_owner string"
+    rows = small_table(spark, ((n, *case[:3]) for n, case in enumerate(cases)), schema)
     brands = rows.selectExpr("fdc_id", "brand_owner", "'KFC' AS brand_name", "'' AS branded_food_category")
     kept = restaurant_foods(rows.drop("brand_owner"), brands)
     assert_same_rows(kept.select("fdc_id", "reason"), [(n, case[3]) for n, case in enumerate(cases) if case[3]])
@@ -96,7 +97,12 @@ def test_nutrient_names_map_to_standard_nutrients(spark):
 def test_derived_metrics_handle_gaps_and_zero_calories(spark):
     wide = small_table(
         spark,
-        [(None, 10.0, 5.0, 20.0, 2.0), (200.0, 10.0, None, None, None), (200.0, None, None, None, 3.0), (0.0, 1.0, 0.0, 0.0, 0.0)],
+        [
+            (None, 10.0, 5.0, 20.0, 2.0),
+            (200.0, 10.0, None, None, None),
+            (200.0, None, None, None, 3.0),
+            (0.0, 1.0, 0.0, 0.0, 0.0),
+        ],
         "calories double, protein double, fat double, carbohydrate double, fiber double",
     )
     assert_same_rows(

@@ -46,7 +46,8 @@ def test_the_build_publishes_everything_and_a_rerun_replaces_it(spark, data, sma
     assert written.equals(written.round(2))
     units = run_sql(f"{nutrition_sql.NUTRIENT_UNITS} ORDER BY nutrient", small_data).to_pandas()
     assert read_csv_output(tmp_path / "nutrient_units.csv").fillna("").equals(units.fillna(""))
-    assert_same_rows(read_csv_output(tmp_path / "rows_per_stage.csv").values, run_sql(nutrition_sql.ROWS_PER_STAGE, small_data))
+    stages = read_csv_output(tmp_path / "rows_per_stage.csv")
+    assert_same_rows(stages.values, run_sql(nutrition_sql.ROWS_PER_STAGE, small_data))
     assert read_csv_output(tmp_path / "food_breakdowns.csv").query("dimension == 'cooking_method'").foods.sum() == rows
     assert read_csv_output(tmp_path / "nutrient_coverage.csv").total_rows.tolist() == [rows] * 8
     assert read_csv_output(tmp_path / "calorie_statistics.csv").foods.item() == rows
@@ -108,7 +109,8 @@ def test_training_reports_agree_with_the_comparison(trained):
     sizes = read_csv_output(output / "split_sizes.csv").set_index("data_split").foods
     assert read_csv_output(output / "model_comparison.csv").val_accuracy.is_monotonic_decreasing
     assert read_csv_output(output / "class_balance.csv").imbalanced.all()
-    assert read_csv_output(output / "test_set_results.csv").test_accuracy.item() == pytest.approx(comparison.test_accuracy.max())
+    tested = read_csv_output(output / "test_set_results.csv")
+    assert tested.test_accuracy.item() == pytest.approx(comparison.test_accuracy.max())
     for model, row in comparison.iterrows():
         folds = read_csv_output(output / "cross_validation.csv").set_index("model").loc[model]
         assert folds.foods.sum() == sizes["train"] and np.ptp(folds.foods) <= 1
@@ -131,7 +133,8 @@ def test_validation_reproduces_the_accuracies_of_training(spark, trained, data,
     assert accuracies.tolist() == pytest.approx([winner.test_accuracy, winner.train_accuracy, winner.val_accuracy])
 
     errors = np.sum(~scored.correct_prediction)
-    assert f"Accuracy: {scored.correct_prediction.mean():.4f}" in (tmp_path / "validation_report.txt").read_text()
+    report = next(tmp_path.glob("validation_report.txt/part-*")).read_text().splitlines()
+    assert len(report) == 6 and report[0] == f"{winner.name} - Accuracy: {scored.correct_prediction.mean():.4f}"
     assert len(read_csv_output(tmp_path / "validation_metrics_summary.csv")) == 6
     assert len(read_csv_output(tmp_path / "validation_detailed_report.csv")) == 8 + 3
     assert read_csv_output(tmp_path / "confusion_matrix.csv")["count"].sum() == len(scored)
@@ -146,7 +149,7 @@ def test_validation_reproduces_the_accuracies_of_training(spark, trained, data,
 
 
 def test_test_rows_influence_no_fit_and_no_choice(spark, small_data, tmp_path):
-    held_out = {row.fdc_id for row in features.stratified_split(spark, small_data).where("data_split = 'test'").collect()}
+    held_out = {food for food, _, split in rows_in(features.stratified_split(spark, small_data)) if split == "test"}
     foods = stored_rows(small_data, "labelled_food")
     spoilt = (food | dict.fromkeys(FEATURES, 1e6) if food["fdc_id"] in held_out else food for food in foods)
     before, after = (
@@ -180,7 +183,8 @@ def finished_runs(output):
 
 
 def test_the_chain_resumes_after_a_stop_and_redoes_only_what_is_stale(spark, small_data, tmp_path, monkeypatch):
-    chain = workflow.Workflow(spark, small_data, str(tmp_path), ClusterSettings(swept=(2,), starts=2), BRIEF_LEARNERS[2:3])
+    short_sweep = ClusterSettings(swept=(2,), starts=2)
+    chain = workflow.Workflow(spark, small_data, str(tmp_path), short_sweep, BRIEF_LEARNERS[2:3])
     with pytest.raises(InputError, match="needs the outputs of stage clustering"):
         chain.run_stage("training")
 
@@ -208,5 +212,5 @@ def test_the_chain_resumes_after_a_stop_and_redoes_only_what_is_stale(spark, sma
     nutrition = f"{tmp_path}/nutrition/restaurant_foods_nutrition.csv"
     assert cli.main(["assign", f"{tmp_path}/clustering", nutrition, f"{tmp_path}/new"]) == 0
     assert cli.main(["classify", f"{tmp_path}/training/best_classifier", nutrition, f"{tmp_path}/new"]) == 0
-    assigned, classified = (read_table(spark, f"{tmp_path}/new/{name}_foods.parquet") for name in ("assigned", "classified"))
+    assigned, classified = (read_table(spark, str(path)) for path in sorted(tmp_path.glob("new/*.parquet")))
     assert assigned.count() == classified.count() > len(rows)

@@ -12,6 +12,7 @@ import pytest
 from larder.operators import evaluation, joins, outliers
 from larder.operators.features import Scaler, feature_columns
 from larder.operators.medians import with_median_input
+from larder.operators.ranking import with_row_number
 from larder.operators.sampling import sample_per_group
 from larder.operators.splits import fit_folds, fit_split
 from larder.queries import clustering, clustering_sql, features, nutrition, nutrition_sql, scores, scores_sql
@@ -91,6 +92,14 @@ def test_a_single_median_needs_no_groups(spark):
     assert with_median_input(rows, [], "value", 100).selectExpr("median(median_input)").first()[0] == 25_000**2
 
 
+def test_a_hot_group_is_numbered_by_many_tasks(spark):
+    rows = spark.range(6_000).selectExpr("IF(id % 3 > 0, 0, id % 50) AS folder", "string(id) AS name")
+    with settings(spark, SHUFFLED_JOINS):
+        in_ranges, in_one = (with_row_number(rows, "folder", "name", "number", limit) for limit in (100, 6_000))
+        assert_same_rows(in_ranges, in_one)
+        assert largest_task_share(in_ranges.where("number > 0")) < 0.4 < largest_task_share(in_one.where("number > 0"))
+
+
 def classes_of(spark, sizes):
     labels = np.repeat(np.arange(len(sizes)) * 3, sizes).tolist()
     return small_table(spark, enumerate(labels), f"fdc_id bigint, {LABEL} int")
@@ -109,7 +118,8 @@ def test_split_sizes_are_exact_and_proportional(spark, sizes):
     rows = classes_of(spark, sizes)
     parts = part_sizes(fit_split(rows).assign(rows, "part"), "part", ["train", "validation", "test"])
     assert parts.sum(axis=1).tolist() == sizes
-    for taken, pool, divisor in [(parts.test, parts.sum(axis=1), 5), (parts.validation, parts.train + parts.validation, 8)]:
+    untested = parts.train + parts.validation
+    for taken, pool, divisor in [(parts.test, untested + parts.test, 5), (parts.validation, untested, 8)]:
         assert taken.sum() == math.ceil(pool.sum() / divisor)
         assert (taken - pool * taken.sum() / max(pool.sum(), 1)).abs().max() < 1
 
@@ -131,7 +141,12 @@ def test_a_split_ignores_id_order_and_keeps_copies_together(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [features.stratified_split, features.stratified_folds, clustering.cluster_sample_foods, scores.prediction_error_sample],
+    [
+        features.stratified_split,
+        features.stratified_folds,
+        clustering.cluster_sample_foods,
+        scores.prediction_error_sample,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_random_choices_do_not_depend_on_storage(spark, data, tmp_path, query):
@@ -143,7 +158,8 @@ def test_random_choices_do_not_depend_on_storage(spark, data, tmp_path, query):
 
 def test_only_train_rows_shape_the_scaler(spark, any_data, tmp_path):
     scaled = features.train_only_scaling(spark, any_data, str(tmp_path))
-    assert_same_rows(scaled.select("fdc_id", LABEL, "data_split"), features.stratified_split(spark, any_data, str(tmp_path)))
+    split = features.stratified_split(spark, any_data, str(tmp_path))
+    assert_same_rows(scaled.select(split.columns), split)
     scaled, values = scaled.toPandas().sort_values("fdc_id"), plain.features_of(plain.complete_foods(any_data))
     expected = plain.standardised(values, fitted_on=values[scaled.data_split == "train"])
     assert scaled.filter(like="z_").to_numpy() == pytest.approx(expected)
@@ -166,7 +182,7 @@ def test_a_constant_feature_scales_to_zero_and_has_no_outliers(spark):
 
 
 def test_outlier_bounds_follow_from_the_survivors_of_earlier_features(spark):
-    rows = small_table(spark, [(0.0, float(n % 2)) for n in range(40)] + [(99.0, 1e6), (0.0, 50.0)], "x double, y double")
+    rows = small_table(spark, [(0.0, 0.0), (0.0, 1.0)] * 20 + [(99.0, 1e6), (0.0, 50.0)], "x double, y double")
     assert [bounds.rows_out for bounds in outliers.sequential_bounds(rows, ["x", "y"])] == [41, 40]
     assert [bounds.rows_out for bounds in outliers.sequential_bounds(rows, ["y", "x"])] == [41, 41]
 
@@ -235,7 +251,8 @@ def test_estimated_medians_are_within_one_percent_of_rank(spark, any_data):
 
 def test_estimated_foods_are_close_and_unmoved_by_repeats(spark, tmp_path):
     sizes = {1: 1, 2: 300, 3: 90_000}
-    rows = [(1, None, 4, "1"), (2, 1, None, "1"), *((3, food, n, None) for n, size in sizes.items() for food in range(size))]
+    rows = [(1, None, 4, "1"), (2, 1, None, "1")]
+    rows += [(10 * food + n + 2, food, n, None) for n, size in sizes.items() for food in range(size)]
     once = sorted(rows_in(nutrition.approx_foods_per_nutrient(spark, store(tmp_path, "food_nutrient", rows, "a"))))
     twice = nutrition.approx_foods_per_nutrient(spark, store(tmp_path, "food_nutrient", rows[::-1], "b"))
     assert once == [(nutrient, size, pytest.approx(size, rel=0.03)) for nutrient, size in sizes.items()]

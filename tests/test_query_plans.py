@@ -32,19 +32,23 @@ def test_the_joins_of_the_build_share_one_partitioning_by_food(spark, small_data
 
 
 def test_portion_descriptions_are_cut_to_three_before_they_are_shuffled_by_food(spark, small_data):
-    assert re.search(r"WindowGroupLimit .*row_number\(\), 3, Partial", executed_plan(nutrition.portion_summary(spark, small_data)))
+    plan = executed_plan(nutrition.portion_summary(spark, small_data))
+    assert re.search(r"WindowGroupLimit .*row_number\(\), 3, Partial", plan)
 
 
-@pytest.mark.parametrize("query", [features.stratified_split, features.stratified_folds, features.sequential_outlier_filter])
+@pytest.mark.parametrize(
+    "query", [features.stratified_split, features.stratified_folds, features.sequential_outlier_filter]
+)
 def test_splits_and_outlier_removal_move_no_rows(spark, small_data, query):
     plan = executed_plan(query(spark, small_data))
     assert "Exchange" not in plan and "description" not in plan
     assert re.search(r"PushedFilters: \[.*LessThan\w*\(potassium", plan)
 
 
-def test_delivered_files_are_decoded_and_split_once(spark, small_data):
+def test_delivered_files_are_decoded_once_and_spread_by_block(spark, small_data):
     typed = executed_plan(typed_measurements(read_stored(spark, small_data, "delivered_file")))
-    assert typed.count("isValid") == 1 and "Exchange" not in typed
+    assert typed.count("isValid") == typed.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(.*block_no", typed)
     assert "EqualTo(file_name,food_nutrient.csv)" in typed
     gate = executed_plan(deliveries.delivery_load_gate(spark, small_data))
     assert gate.count("isValid") == gate.count("Exchange") == 1

@@ -40,7 +40,8 @@ def test_a_file_in_many_splits_reads_as_in_one(spark, tmp_path, encoding, line_b
     chance = random.Random(4)
     fields = ["", "NA", " x ", '5" wide', '"a,""b"""', '"x"y', "\\", "1.5"]
     fields += ['"\n"', '"a\r\n""\n\n,b"', '"""\n"""', '"' + "long\n" * 80 + '"'] * line_breaks
-    lines = (",".join(chance.choices(fields, k=chance.randint(1, 3))) + chance.choice(["\n", "\r\n"]) for _ in range(60))
+    records = (",".join(chance.choices(fields, k=chance.randint(1, 3))) for _ in range(60))
+    lines = (record + chance.choice(["\n", "\r\n"]) for record in records)
     content = ("\na,b c,d.e\n" + "".join(lines) + "café").encode(encoding)
     with settings(spark, TINY_SPLITS):
         assert in_file_order(spark, written(tmp_path / "table.csv", content)) == plain_csv.read(content)[1]
@@ -48,7 +49,12 @@ def test_a_file_in_many_splits_reads_as_in_one(spark, tmp_path, encoding, line_b
 
 @pytest.mark.parametrize(
     ("content", "problem"),
-    [(b"", "no header"), (b"\r\n\n", "no header"), (b'id\n"1\n2\n', "inside a quoted"), (b"id\n1\n2,\n", "longer than")],
+    [
+        (b"", "no header"),
+        (b"\r\n\n", "no header"),
+        (b'id\n"1\n2\n', "inside a quoted field"),
+        (b"id\n1\n2,\n", "longer than its header"),
+    ],
 )
 def test_an_unreadable_source_file_counts_as_empty(spark, tmp_path, caplog, content, problem):
     written(tmp_path / "measure_unit.csv", content)
@@ -63,6 +69,13 @@ def test_source_files_are_typed_and_ordered_by_record(spark, tmp_path):
     assert rows_in(rows) == [(12, None, 1000.0), (None, None, None)]
 
 
+def test_a_source_table_in_parts_is_ordered_by_its_ids(spark, tmp_path):
+    written(tmp_path / "food_portion.csv" / "a.csv", b"id,fdc_id,portion_description\n9,12.0,NA\n")
+    written(tmp_path / "food_portion.csv" / "b.csv", b'id,fdc_id,portion_description\n1,x,"a\n""b"""\n')
+    rows = read_source(spark, str(tmp_path), "food_portion")
+    assert_same_rows(rows, [(9, 12, None, None, None), (1, None, None, None, 'a\n"b"')])
+
+
 def test_a_table_survives_being_written_as_csv(spark, tmp_path):
     texts = [None, "NA", " pad ", 'a,"b"', '"', "back\\", "\\n", "x\ny", "x\r\ny", "x\r", "#", "豆腐", "\x00", "\t"]
     values = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, float("inf"), None]
@@ -107,7 +120,7 @@ def test_deliveries_are_read_from_a_tree_of_folders(spark, tmp_path):
 
 def test_large_files_are_profiled_like_small_ones(spark, tmp_path):
     written(tmp_path / "late byte.csv", "é,b\n".encode() + b'"1\n",2\n' * 2000 + b"\xe9")
-    written(tmp_path / "marked.tsv", "﻿é\tb\r\n".encode() + b"1\t2\r\n" * 2000)
+    written(tmp_path / "marked.tsv", "\ufeffé\tb\r\n".encode() + b"1\t2\r\n" * 2000)
     written(tmp_path / "old" / "ignored.csv", b"a\n" * 2000)
     whole = rows_in(catalog.file_heads(read_for_profiling(spark, str(tmp_path))))
     assert sorted(row[3] for row in whole if row[2]) == [["Ã©", "b"], ["é", "b"]]

@@ -33,7 +33,7 @@ class BoostedTrees(Trees):
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The softmax of the summed leaf values."""
-        return softmax(self.leaf_sums(points))
+        return softmax(self.leaf_sums(binned(points, self.edges)))
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class _Ensemble:
         self.settings, self.edges, self.left_out = settings, edges, left_out
         self.inner = 2**settings.max_depth - 1
         shape = (settings.tree_count, 2 * self.inner + 1)
-        self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.uint8)
+        self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.int8)
         self.child = np.tile(np.arange(shape[1], dtype=np.int32), (shape[0], 1))
         self.gain, self.values = np.zeros(shape), np.zeros((*shape, classes), np.float32)
 
@@ -138,13 +138,16 @@ class _Ensemble:
 
 @contextmanager
 def _with_scores(points: PointSet, models: list[BoostedTrees]) -> Iterator[PointSet]:
-    """The points with the class ``scores`` of each model, derived afresh so that lineage stays short."""
+    """The rows with their ``bins`` and each model's class ``scores``, derived afresh so that lineage stays short."""
 
-    @F.arrow_udf("array<float>")
-    def scores(point: pa.Array) -> pa.Array:
-        return as_lists(np.hstack([model.leaf_sums(as_numpy(point)) for model in models], dtype=np.float32))
+    @F.arrow_udf("bins array<tinyint>, scores array<float>")
+    def scored(point: pa.Array) -> pa.Array:
+        bins = binned(as_numpy(point), models[0].edges)
+        scores = np.hstack([model.leaf_sums(bins) for model in models], dtype=np.float32)
+        return pa.StructArray.from_arrays([as_lists(bins), as_lists(scores)], ["bins", "scores"])
 
-    with cached(points.rows.withColumn("scores", scores("point"))) as rows:
+    rows = points.rows.withColumn("scored", scored("point")).select("label", "fold", "draw", "scored.*")
+    with cached(rows):
         yield replace(points, rows=rows)
 
 
@@ -154,12 +157,11 @@ def _gradient_sums(batch: Batch, view: _View) -> np.ndarray:
     The growing trees are all of different depths, so their deepest levels fill one heap.
     """
     batch = {name: column[batch["fold"] != view.left_out] for name, column in batch.items()}
-    growing, inner, classes = view.growing, view.inner_nodes, view.growing.values.shape[1]
+    bins, growing, inner, classes = batch["bins"], view.growing, view.inner_nodes, view.growing.values.shape[1]
     cached_scores = batch["scores"][:, view.fit * classes : (view.fit + 1) * classes]
-    chances = softmax(cached_scores + view.unscored.leaf_sums(batch["point"])).T
+    chances = softmax(cached_scores + view.unscored.leaf_sums(bins)).T
     residuals = (batch["label"] == np.arange(classes)[:, None]) - chances
 
-    bins = binned(batch["point"], growing.edges)
     tree, rows = np.nonzero(uniforms(batch["draw"], view.growing_numbers[:, None]) < view.subsample)
     roots = growing.roots[tree]
     nodes = descend(growing.feature, growing.cut, growing.child, roots, bins, rows) - roots

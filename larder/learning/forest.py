@@ -37,7 +37,7 @@ class Forest(Trees):
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The mean of the class shares in the leaves that a point reaches."""
-        return self.leaf_sums(points) / len(self.roots)
+        return self.leaf_sums(binned(points, self.edges)) / len(self.roots)
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,11 @@ class RandomForest:
             open_nodes = np.concatenate([self._grow(nodes, job, training, random) for job in jobs])
             if not len(open_nodes):
                 break
-        return [nodes.forest(range(fit * self.tree_count, (fit + 1) * self.tree_count)) for fit in range(fits)]
+        return list(nodes.forests(fits))
 
-    def _grow(self, nodes: _Nodes, parents: np.ndarray, training: TrainingSet, random: np.random.Generator):
+    def _grow(
+        self, nodes: _Nodes, parents: np.ndarray, training: TrainingSet, random: np.random.Generator
+    ) -> np.ndarray:
         """Split open nodes in one Spark job, and return those of their children that may split in turn."""
         width = training.points.width
         candidates = np.tile(np.arange(width, dtype=np.int16), (len(parents), 1))
@@ -115,8 +117,8 @@ class _Nodes:
     def __init__(self, tree_count: int, classes: int, edges: np.ndarray) -> None:
         self.edges = edges
         self.tree, self.child = np.empty(0, np.int32), np.empty(0, np.int32)
-        self.feature, self.cut = np.empty(0, np.int16), np.empty(0, np.uint8)
-        self.gain, self.shares = np.empty(0, np.float32), np.empty((0, classes), np.float32)
+        self.feature, self.cut = np.empty(0, np.int16), np.empty(0, np.int8)
+        self.gain, self.shares_by_step = np.empty(0, np.float32), []
         self._add_leaves(np.arange(tree_count, dtype=np.int32), np.ones((tree_count, classes)))
 
     def leaves_per_tree(self) -> np.ndarray:
@@ -128,37 +130,40 @@ class _Nodes:
 
         ``splits`` must be in order of their trees. Returns the new leaves and their class counts.
         """
-        self.shares[splits["node"]] = _shares(splits["all"])
         tree = self.tree[splits["node"]]
+        is_root = splits["node"] == tree
+        self.shares_by_step[0][tree[is_root]] = _shares(splits["all"][is_root])
         rank_in_tree = np.lexsort((-splits["gain"], tree)).argsort() - tree.searchsorted(tree)
         made = (splits["gain"] > _MIN_GAIN) & (self.leaves_per_tree()[tree] + rank_in_tree < max_leaves)
         parents, left, total = splits["node"][made], splits["left"][made], splits["all"][made]
-        class_counts = np.hstack([left, total - left]).reshape(-1, self.shares.shape[1])
+        class_counts = np.hstack([left, total - left]).reshape(-1, total.shape[1])
         children = self._add_leaves(tree[made].repeat(2), class_counts)
         self.child[parents], self.gain[parents] = children[::2], splits["gain"][made]
         self.feature[parents], self.cut[parents] = splits["feature"][made], splits["cut"][made]
         return children, class_counts
 
-    def forest(self, trees: range) -> Forest:
-        """Some of the trees as a model."""
-        chosen = (self.tree >= trees.start) & (self.tree < trees.stop)
-        renumbered = np.cumsum(chosen, dtype=np.int32) - 1
-        return Forest(
-            edges=self.edges,
-            roots=renumbered[trees],
-            feature=self.feature[chosen],
-            cut=self.cut[chosen],
-            child=renumbered[self.child[chosen]],
-            values=self.shares[chosen],
-            importances=shares_of_gain(self.feature[chosen], self.gain[chosen], len(self.edges)),
-        )
+    def forests(self, count: int) -> Iterator[Forest]:
+        """The trees, in order, as ``count`` models of equally many."""
+        shares = np.vstack(self.shares_by_step)
+        for trees in np.arange(len(self.shares_by_step[0])).reshape(count, -1):
+            chosen = (self.tree >= trees[0]) & (self.tree <= trees[-1])
+            renumbered = np.cumsum(chosen, dtype=np.int32) - 1
+            yield Forest(
+                edges=self.edges,
+                roots=renumbered[trees],
+                feature=self.feature[chosen],
+                cut=self.cut[chosen],
+                child=renumbered[self.child[chosen]],
+                values=shares[chosen],
+                importances=shares_of_gain(self.feature[chosen], self.gain[chosen], len(self.edges)),
+            )
 
     def _add_leaves(self, tree: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
         leaves = np.arange(len(self.tree), len(self.tree) + len(tree), dtype=np.int32)
         self.tree, self.child = np.append(self.tree, tree), np.append(self.child, leaves)
         self.feature, self.gain = np.pad(self.feature, (0, len(tree))), np.pad(self.gain, (0, len(tree)))
         self.cut = np.pad(self.cut, (0, len(tree)), constant_values=NO_CUT)
-        self.shares = np.vstack([self.shares, _shares(class_counts)])
+        self.shares_by_step.append(_shares(class_counts))
         return leaves
 
 

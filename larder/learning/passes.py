@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
-from math import ceil
+from math import ceil, prod
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
 MERGE_FAN_IN = 32
 
+_ARRAY_SCHEMA = "dtype string, shape array<bigint>, values binary"
+
 
 @dataclass(frozen=True)
 class PointSet:
@@ -35,12 +37,12 @@ class PointSet:
     width: int
     partitions: int
 
-    def total(self, statistic: Callable[[Batch], np.ndarray], merge: Merge = np.add) -> np.ndarray:
+    def total(self, statistic: Callable[[Batch], np.ndarray], merge: Merge = iadd) -> np.ndarray:
         """Merge a statistic, whose size must not depend on the rows, over all batches."""
         return self.total_of_partitions(lambda batches: reduce(merge, map(statistic, batches)), merge)
 
     def total_of_partitions(
-        self, statistic: Callable[[Iterator[Batch]], np.ndarray], merge: Merge = np.add
+        self, statistic: Callable[[Iterator[Batch]], np.ndarray], merge: Merge = iadd
     ) -> np.ndarray:
         """Merge one statistic per partition, in a tree, so that no step receives more than a few."""
         merged = partial(_merged, merge=merge)
@@ -97,16 +99,21 @@ def uniforms(draws: np.ndarray, streams: np.ndarray | int) -> np.ndarray:
 
 
 def _one_array_per_partition(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
+    """One row per non-empty partition. Histograms are mostly zeros, so the array travels compressed."""
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            plain = io.BytesIO()
-            np.save(plain, summarise(chain([first], batches)), allow_pickle=False)
-            yield pa.record_batch({"size": [plain.tell()], "array": [pa.compress(plain.getbuffer(), asbytes=True)]})
+            array = np.ascontiguousarray(summarise(chain([first], batches)))
+            values = pa.compress(array, asbytes=True)
+            yield pa.record_batch({"dtype": [array.dtype.str], "shape": [array.shape], "values": [values]})
 
-    return rows.mapInArrow(task, "size bigint, array binary")
+    return rows.mapInArrow(task, _ARRAY_SCHEMA)
 
 
 def _merged(batches: Iterable[pa.RecordBatch], merge: Merge) -> np.ndarray:
-    packed = (row for batch in batches for row in batch.to_pylist())
-    return reduce(merge, (np.load(io.BytesIO(pa.decompress(row["array"], row["size"]))) for row in packed))
+    return reduce(merge, (_unpacked(**row) for batch in batches for row in batch.to_pylist()))
+
+
+def _unpacked(dtype: str, shape: list[int], values: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(values, prod(shape) * np.dtype(dtype).itemsize), dtype).reshape(shape)

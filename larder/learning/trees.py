@@ -10,7 +10,7 @@ from larder.learning.passes import PointSet
 BINS = 32
 
 # A cut that no bin exceeds, so that every row goes left.
-NO_CUT = 255
+NO_CUT = BINS
 
 _VISITS_PER_STEP = 65_536
 
@@ -31,12 +31,12 @@ class Trees:
     values: np.ndarray
     importances: np.ndarray
 
-    def leaf_sums(self, points: np.ndarray) -> np.ndarray:
-        """Per point, the sum over all trees of its leaf's values."""
-        bins, step = binned(points, self.edges), max(1, _VISITS_PER_STEP // max(1, len(self.roots)))
-        sums = np.empty((len(points), self.values.shape[1]))
-        for start in range(0, len(points), step):
-            rows = np.arange(start, min(start + step, len(points)))
+    def leaf_sums(self, bins: np.ndarray) -> np.ndarray:
+        """Per binned point, the sum over all trees of its leaf's values."""
+        step = max(1, _VISITS_PER_STEP // max(1, len(self.roots)))
+        sums = np.empty((len(bins), self.values.shape[1]))
+        for start in range(0, len(bins), step):
+            rows = np.arange(start, min(start + step, len(bins)))
             leaves = descend(self.feature, self.cut, self.child, self.roots[:, None], bins, rows)
             sums[rows] = self.values.take(leaves, axis=0).sum(axis=0, dtype=np.float64)
         return sums
@@ -53,7 +53,7 @@ def bin_edges(points: PointSet) -> np.ndarray:
 
 def binned(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each coordinate's bin."""
-    return np.column_stack([cuts.searchsorted(axis) for cuts, axis in zip(edges, points.T)]).astype(np.uint8)
+    return np.column_stack([cuts.searchsorted(axis) for cuts, axis in zip(edges, points.T)]).astype(np.int8)
 
 
 def descend(

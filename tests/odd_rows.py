@@ -82,7 +82,8 @@ def roughen(data_dir: str, target: Path) -> str:
 
 
 def _odd_rows() -> dict[str, list]:
-    descriptions = ["", "NA", " SAUTÉED \\", "saute\u0301ed", 'soup\r\n"a",b\rc\n', "#İ STEW", "\ufeffsoup\x00\t", "Dip"]
+    descriptions = ["", "NA", " SAUTÉED \\", "saute\u0301ed", 'soup\r\n"a",b\rc\n', "#İ STEW"]
+    descriptions += ["\ufeffsoup\x00\t", "Dip"]
     files = [(folder, *file) for folder, files in ODD_DELIVERIES.items() for file in files.items()]
     chances = [[], None, [0.5, 0.5], [0.0] * 11 + [0.4], *([0.2, odd] for odd in (None, math.nan, math.inf, -math.inf))]
     servings = ["", None, "a", "A", "a ", "x | y"]

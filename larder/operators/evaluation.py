@@ -36,29 +36,30 @@ IS_CORRECT = f"predicted_cluster = {LABEL}"
 _SCORES = ("precision", "recall", "f1_score")
 
 
-def logged_predictions(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The log's usable scores as predictions, with ``score_id`` and the ``keep`` columns; copies count once.
+def usable_scores(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The logged scores that have a true class and finite probabilities, as predictions.
 
-    A score is usable with a true class and finite probabilities. The prediction is the position of
-    the largest, the lowest on ties. Rows are narrowed before the shuffle that removes the copies.
+    The prediction is the position of the largest probability, the lowest on ties. Of the other
+    columns, only ``score_id`` and ``keep`` stay.
     """
     # An empty array has no extremes, and array_contains is null if an element is.
     finite = f"""array_min(probabilities) > -{INFINITY} AND array_max(probabilities) < {INFINITY}
                  AND NOT array_contains(probabilities, double('NaN'))"""
-    return (
-        score_log.where(f"{LABEL} IS NOT NULL AND {finite}")
-        .selectExpr(
-            "score_id",
-            "model_name",
-            *keep,
-            LABEL,
-            "int(array_position(probabilities, array_max(probabilities))) - 1 AS predicted_cluster",
-            "array_max(probabilities) AS confidence",
-        )
-        .distinct()
+    return score_log.where(f"{LABEL} IS NOT NULL AND {finite}").selectExpr(
+        "score_id",
+        "model_name",
+        *keep,
+        LABEL,
+        "int(array_position(probabilities, array_max(probabilities))) - 1 AS predicted_cluster",
+        "array_max(probabilities) AS confidence",
     )
 
 
+def logged_predictions(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The usable scores with copies counted once. Rows are narrowed before the shuffle that removes them."""
+    return usable_scores(score_log, keep).distinct()
+
+
 def pair_counts(predictions: DataFrame) -> DataFrame:
     """Per model, the ``count`` of each pair of ``true_cluster`` and ``predicted_cluster`` that occurs."""
     return predictions.groupBy("model_name", *named(true_cluster=LABEL), "predicted_cluster").count()

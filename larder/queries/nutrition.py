@@ -137,4 +137,5 @@ def build_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, orphaned and repeated food ids in each table that is joined to the foods."""
-    return audits.key_audit(read_sources(spark, data_dir))
+    side_tables = {table: read_source(spark, data_dir, table) for table in audits.SIDE_TABLES}
+    return audits.key_audit(read_source(spark, data_dir, "food"), side_tables)

@@ -104,6 +104,6 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 
 
 def _resolve(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, with the session's credentials."""
+    """The Hadoop file system and path of a location, under the application's Hadoop settings."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -48,13 +48,18 @@ def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One typed source table from ``<table>.parquet`` or ``<table>.csv``; empty if missing or unreadable."""
+    """One typed source table from ``<table>.parquet`` or ``<table>.csv``.
+
+    If it is missing or unreadable, a required table raises ``InputError`` and any other is empty.
+    """
     folder = Folder(spark, data_dir)
     if folder.has(f"{table}.parquet"):
         return with_typed_numbers(read_stored(spark, data_dir, table))
     try:
         return _read_csv_source(spark, _existing(spark, folder.path_of(f"{table}.csv")), table)
     except InputError as error:
+        if table in schemas.REQUIRED_TABLES:
+            raise InputError(f"required source table {table} cannot be read: {error}") from error
         log.warning("Table %s is taken as empty: %s", table, error)
         return with_typed_numbers(small_table(spark, [], schemas.STORED_SCHEMAS[table]))
 
@@ -65,10 +70,10 @@ def read_sources(spark: SparkSession, data_dir: str) -> SourceTables:
 
 
 def require_core_tables(tables: SourceTables) -> None:
-    """Refuse a database that lacks foods, measurements or the nutrient dictionary."""
+    """Refuse a database without any foods, measurements or nutrients."""
     lacking = [name for name in schemas.REQUIRED_TABLES if getattr(tables, name).isEmpty()]
     if lacking:
-        raise InputError(f"required source tables are missing or empty: {', '.join(lacking)}")
+        raise InputError(f"required source tables are empty: {', '.join(lacking)}")
 
 
 def source_from_text(records: DataFrame, table: str, order: str, scope: Iterable[str] = ()) -> DataFrame:

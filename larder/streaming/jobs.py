@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from larder.functions.sql import named
 from larder.learning.classifier import Classifier
 from larder.operators.confidence import IS_UNSURE
-from larder.operators.evaluation import IS_CORRECT, logged_predictions
+from larder.operators.evaluation import IS_CORRECT, usable_scores
 from larder.operators.features import complete_foods
 from larder.operators.foods import restaurant_foods, with_cooking_method
 from larder.operators.measurements import standard_nutrients
@@ -16,7 +16,7 @@ from larder.sources.deliveries import LOADED, open_files
 from larder.sources.folders import Folder
 from larder.sources.schemas import LABEL, REQUIRED_TABLES
 from larder.sources.tables import existing_columns
-from larder.streaming.runner import append_to_table, merge_into_table, mirror_aggregate
+from larder.streaming.runner import append_to_table, merge_into_table, mirror_aggregate, without_copies
 
 
 def append_restaurant_foods(food_stream: DataFrame, branded_food: DataFrame, output: Folder) -> DataFrame:
@@ -81,5 +81,5 @@ def keep_daily_accuracy(score_stream: DataFrame, output: Folder) -> DataFrame:
         mean_confidence="avg(confidence)",
     )
     keys = ["model_name", "score_date"]
-    predictions = logged_predictions(score_stream.selectExpr("*", "date(scored_at) AS score_date"), keep=["score_date"])
-    return mirror_aggregate(predictions.groupBy(keys).agg(*figures), keys, output)
+    scores = usable_scores(score_stream.selectExpr("*", "date(scored_at) AS score_date"), keep=["score_date"])
+    return mirror_aggregate(without_copies(scores).groupBy(keys).agg(*figures), keys, output)

@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +34,19 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(Folder(spark, escaped_dir).path_of(f"{{{table}.parquet}}"))
 
 
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Pass on each row once, however far apart its copies arrive.
+
+    On a stream, ``distinct`` sends all copies of a row to one task, so tasks first drop their own.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).distinct()
+
+
 def append_to_table(rows: DataFrame, output: Folder) -> DataFrame:
     """Append all available rows to a Parquet table, each exactly once, and return the table."""
     _run(rows.writeStream.format("parquet").option("path", output.path_of(TABLE)), output)

@@ -16,7 +16,12 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny jobs run fastest with quick compilation and small allocations.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.python.unix.domain.socket.enabled": "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -63,10 +63,14 @@ def test_the_build_needs_only_the_three_core_tables(spark, small_data, tmp_path)
 
 
 def test_the_build_writes_nothing_without_its_core_tables(spark, small_data, tmp_path, capsys):
+    build = ["build", str(tmp_path), str(tmp_path / "out")]
     store(tmp_path, "food", stored_rows(small_data, "food"))
     store(tmp_path, "nutrient", [])
-    assert cli.main(["build", str(tmp_path), str(tmp_path / "out")]) == 1
-    assert "missing or empty: food_nutrient, nutrient" in capsys.readouterr().err
+    assert cli.main(build) == 1
+    assert "food_nutrient cannot be read" in capsys.readouterr().err
+    store(tmp_path, "food_nutrient", stored_rows(small_data, "food_nutrient"))
+    assert cli.main(build) == 1
+    assert "tables are empty: nutrient" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.errors import InputError
+from larder.errors import InputError, SetupError
 from larder.operators.catalog import SAMPLE_RECORDS
 from larder.plans.clustering import ClusterSettings, cluster_table
 from larder.plans.deliveries import build_delivered_nutrition, merge_delivered_foods
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, spark = options.pop("job"), start_session(options.pop("master"))
     try:
         job(spark, **options).show(PREVIEW_ROWS * 2)
-    except InputError as error:
+    except (InputError, SetupError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1
     return 0

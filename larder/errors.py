@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A job's input is missing, empty or of a kind that the job cannot use."""
+
+
+class SetupError(RuntimeError):
+    """The Spark session lacks a setting that the jobs need."""

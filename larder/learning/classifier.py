@@ -7,6 +7,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class Classifier:
         return scored.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
 
     def save(self, folder: Folder) -> None:
-        """Save the arrays as Parquet and, last, all else as JSON. Nothing is pickled."""
+        """Save the arrays as Parquet and, last, all else as JSON, with their checksum. Nothing is pickled."""
         archive = io.BytesIO()
         np.savez(archive, allow_pickle=False, **vars(self.model))
         packed = archive.getvalue()
@@ -78,6 +79,7 @@ class Classifier:
             "description": self.description,
             "model_type": type(self.model).__name__,
             "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
+            "parameters_sha256": sha256(packed).hexdigest(),
             "classes": self.classes,
             "scaler": asdict(self.scaler),
             "split": asdict(self.split),
@@ -96,8 +98,10 @@ class Classifier:
             raise InputError(f"there is no saved classifier in {folder.path}")
         saved = json.loads(folder.read_text(DESCRIPTION_FILE))
         parts = folder.spark.read.schema(_PARAMETERS_SCHEMA).parquet(folder.path_of(PARAMETERS_TABLE))
-        arrays = np.load(io.BytesIO(b"".join(parts.toArrow().sort_by("part")["npz"].to_pylist())))
-        model = _MODEL_TYPES[saved["model_type"]](**arrays)
+        packed = b"".join(parts.toArrow().sort_by("part")["npz"].to_pylist())
+        if sha256(packed).hexdigest() != saved["parameters_sha256"]:
+            raise InputError(f"the classifier in {folder.path} was only partly saved")
+        model = _MODEL_TYPES[saved["model_type"]](**np.load(io.BytesIO(packed)))
         split = Stratification(**saved["split"])
         return cls(saved["name"], saved["description"], Scaler(**saved["scaler"]), saved["classes"], split, model)
 

@@ -21,7 +21,8 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _STEPS_PER_PASS = 64
 _MIN_STEP_ROWS, _MAX_STEP_ROWS = 16, 200
 
-_MIN_IMPROVEMENT = 1e-4
+# The drop in mean log loss that counts as progress.
+_MIN_IMPROVEMENT = 1e-3
 
 
 @dataclass(frozen=True)

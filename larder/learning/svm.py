@@ -5,6 +5,8 @@ landmark rows (the Nyström method), which makes the machine linear in as many f
 per class minimises the squared hinge loss by Newton's method (Chapelle 2007), in about a dozen passes.
 """
 
+from __future__ import annotations
+
 import logging
 from dataclasses import dataclass
 
@@ -45,7 +47,7 @@ class _FeatureMap:
     whitening: np.ndarray
 
     @classmethod
-    def through(cls, landmarks: np.ndarray, gamma: float) -> "_FeatureMap":
+    def through(cls, landmarks: np.ndarray, gamma: float) -> _FeatureMap:
         """The map that is exact on the landmarks. Directions that repeated landmarks add are dropped."""
         strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         whitening = directions / np.sqrt(np.where(strengths > _MIN_EIGENVALUE, strengths, np.inf))
@@ -76,7 +78,12 @@ class SupportVectorMachine:
         ]
 
     def _minimise(self, training: TrainingSet, maps: list[_FeatureMap]) -> np.ndarray:
-        """The weights by fit and class. A step that raises a machine's objective is halved."""
+        """The weights by fit and class, the intercept last.
+
+        Over the rows inside its margin, a machine's objective is a ridge regression. So one Gram
+        matrix gives the objective, the Newton step, and the least value attainable with these rows.
+        A step that raises the objective is halved.
+        """
         size, left_out = self.landmark_count + 1, training.left_out
         penalty = np.diag(np.r_[np.ones(size - 1), 1e-6]) / (2 * self.cost)
         best = trial = np.zeros((len(maps), training.classes, size))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.errors import InputError
+from larder.errors import SetupError
 from larder.sources.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -19,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
     if root:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise InputError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
+        raise SetupError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return spark.sparkContext.getCheckpointDir()
 

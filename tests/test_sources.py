@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from larder.errors import InputError
+from larder.errors import InputError, SetupError
 from larder.operators import catalog
 from larder.sources import scratch
 from larder.sources.csv_files import read_csv_file
@@ -170,7 +170,7 @@ def session_without_shared_folder(master):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
         scratch.scratch_root(session_without_shared_folder(master))
 
 

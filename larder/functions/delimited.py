@@ -82,12 +82,6 @@ def header_names(text: str, separator: str = COMMA) -> str:
     return f"transform({raw_fields(record, separator)}, field -> {unquoted('field')})"
 
 
-def is_sound(record: str, header: str) -> str:
-    """True where a comma-separated record closes its quotes and is no longer than the header."""
-    pattern = _pattern(rf"\A{_SOUND_RECORD}\z", COMMA, header)
-    return f"{record} RLIKE {pattern}"
-
-
 def sound_blocks(text: str, header: str, size: int) -> str:
     """A comma-separated text cut into pieces of ``size`` records, up to the first that is not sound."""
     pattern = _pattern(rf"\G{_EMPTY_LINES}(?:(?!\z){_SOUND_RECORD}){{1,{size}}}+", COMMA, header)

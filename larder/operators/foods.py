@@ -30,16 +30,21 @@ def restaurant_foods(food: DataFrame, branded_food: DataFrame, scope: Sequence[s
     return pairs.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def of_restaurant_foods(rows: DataFrame, food: DataFrame, branded_food: DataFrame) -> DataFrame:
-    """The rows whose ``fdc_id`` is a restaurant-style food, never multiplied by its brand rows."""
+def restaurant_food_ids(food: DataFrame, branded_food: DataFrame) -> DataFrame:
+    """The ``fdc_id`` of each food that has a restaurant-style pair, not multiplied by its brand rows."""
     chain_owned = branded_food.where(CHAIN_OWNED).selectExpr("fdc_id", "true AS chain_owned").distinct()
-    kept = (
+    return (
         food.where(IS_SERVABLE)
         .selectExpr("fdc_id", f"{OWN_ADMISSION} IS NOT NULL AS admitted", f"{IS_BRANDED} AS branded")
         .join(chain_owned, "fdc_id", "left")
         .where("admitted OR branded AND chain_owned")
+        .select("fdc_id")
     )
-    return semi_join(rows, kept.select("fdc_id"), ["fdc_id"])
+
+
+def of_restaurant_foods(rows: DataFrame, food: DataFrame, branded_food: DataFrame) -> DataFrame:
+    """The rows, such as measurements or portions, that belong to a restaurant-style food."""
+    return semi_join(rows, restaurant_food_ids(food, branded_food), ["fdc_id"])
 
 
 def with_cooking_method(foods: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from larder.functions.keywords import nutrient_category
 from larder.functions.numbers import rounded
 from larder.functions.sql import named
+from larder.operators.joins import broadcast_if_small
 from larder.sources.schemas import NUTRIENTS
 
 # Energy in kcal per gram of each macronutrient.
@@ -20,6 +21,7 @@ KCAL_PER_GRAM = {"protein": 4, "fat": 9, "carbohydrate": 4}
 _ENERGY_SHARES = {"protein_pct": "protein", "fat_pct": "fat", "carb_pct": "carbohydrate"}
 _DENSITIES = {"protein_per_100cal": "protein", "fiber_per_100cal": "fiber"}
 
+_EARLY_BUCKETS = 256
 _MEDIAN_SKETCH_ACCURACY = 1_000
 _DISTINCT_SKETCH_BITS = 14
 
@@ -81,11 +83,30 @@ def with_derived_metrics(wide: DataFrame) -> DataFrame:
     )
 
 
-def first_units(measurements: DataFrame, nutrient: DataFrame) -> DataFrame:
-    """Per measured standard ``nutrient``, the ``unit`` of its first measurement that has one."""
-    return (
-        measurements.groupBy("nutrient_id")
+def first_units(measurements: DataFrame, nutrient: DataFrame, food_ids: DataFrame) -> DataFrame:
+    """Per standard ``nutrient`` measured in the given foods, the ``unit`` of its first measurement with one.
+
+    Joining all measurements to the foods would shuffle the largest table for sixteen rows. But any
+    measurement of a given food bounds the first one. So a few early ones are joined to get bounds,
+    and then all that could still beat them. ``food_ids`` is read twice.
+    """
+
+    def first_of_given_foods(rows: DataFrame) -> DataFrame:
+        return rows.join(food_ids, "fdc_id").groupBy("nutrient_id").agg(*named(id="min(id)"))
+
+    standard = measurements.join(standard_nutrients(nutrient), "nutrient_id", "left_semi")
+    early = standard.groupBy("nutrient_id", *named(bucket=f"pmod(hash(fdc_id), {_EARLY_BUCKETS})")).agg(
+        *named(id="min(id)", fdc_id="min_by(fdc_id, id)")
+    )
+    bounds = broadcast_if_small(first_of_given_foods(early).withColumnRenamed("id", "bound"))
+    rivals = (
+        standard.join(bounds, "nutrient_id", "left")
+        .where("bound IS NULL OR id <= bound")
+        .groupBy("nutrient_id", "fdc_id")
         .agg(*named(id="min(id)"))
+    )
+    return (
+        first_of_given_foods(rivals)
         .join(standard_nutrients(nutrient), "nutrient_id")
         .groupBy(*named(nutrient="nutrient_category"))
         .agg(*named(unit="min_by(unit_name, id) FILTER (WHERE unit_name IS NOT NULL)"))

@@ -6,15 +6,15 @@ picks the encoding, and only a file with line breaks inside quotes pays for the
 its records together again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import InputError
 from larder.functions import delimited
-from larder.functions.sql import literal, named
-from larder.sources.deliveries import with_fields
+from larder.functions.sql import named
+from larder.sources.deliveries import with_named_fields, with_raw_fields
 from larder.sources.folders import CSV_DIALECT
 from larder.sources.scratch import staged
 from larder.sources.small_tables import small_table
@@ -23,24 +23,32 @@ from larder.sources.small_tables import small_table
 _LINE_BITS = 33
 
 
-def read_csv_file(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Parse one file into a staged table of text columns, plus ``_order``, which rises in file order.
+def read_csv_file(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda text: text,
+) -> DataFrame:
+    """Parse one file into a staged table, with a column ``_order`` that rises in file order.
 
-    ``columns`` picks fields by header name, null where absent; by default all are read. Raises
-    ``InputError`` if the file has no header, an unclosed quote or a record longer than its header.
+    ``columns`` picks fields by header name, null where absent; by default all are read. They are text
+    unless ``convert`` types them before they are staged. Raises ``InputError`` if the file has no
+    header, an unclosed quote or a record longer than its header.
     """
-    records = _records(spark, path)
-    first = records.selectExpr("min_by(record, _order) AS record")
-    header = first.selectExpr(delimited.header_names("record")).first()[0]
+    lines, spans_lines = _decoded_lines(spark, path)
+    records = _as_records(_rejoined(lines, path) if spans_lines else lines)
+    # The first line is nearly always the whole header, and finding it takes no scan.
+    header = _header(_as_records(lines)) or _header(records.selectExpr("min_by(record, _order) AS record"))
     if header is None:
         raise InputError(f"{path} has no header")
+
     places = {name: str(header.index(name) if name in header else -1) for name in columns or header}
-    checked = records.selectExpr("*", f"{delimited.is_sound('record', literal(header))} AS _fits")
-    table = staged(with_fields(checked, places))
-    fits, header_order = table.selectExpr("every(_fits)", "min(_order)").first()
-    if not fits:
+    split = with_raw_fields(records).selectExpr("*", "array_size(raw_fields) AS _width")
+    table = staged(convert(with_named_fields(split, places)))
+    widest, header_order = table.selectExpr("max(_width)", "min(_order)").first()
+    if widest > len(header):
         raise InputError(f"{path} has a record that is longer than its header")
-    return table.where(f"_order > {header_order}").drop("_fits")
+    return table.where(f"_order > {header_order}").drop("_width")
 
 
 def read_csv_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -48,18 +56,26 @@ def read_csv_parts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The decoded, non-empty records of a file, header included."""
+def _decoded_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """A file's lines as text, and whether any of them ends inside a quoted field."""
     lines = spark.read.text(path, lineSep="\n").selectExpr("monotonically_increasing_id() AS _order", "value AS line")
     is_latin, spans_lines = lines.selectExpr(
         "any(NOT is_valid_utf8(line))", f"any({delimited.leaves_quote_open('line')})"
     ).first()
     if is_latin:
         lines = lines.selectExpr("_order", "decode(binary(line), 'ISO-8859-1') AS line")
-    if spans_lines:
-        lines = _rejoined(lines, path)
-    carriage_return = literal(r"\r\z")
-    return lines.selectExpr("_order", f"regexp_replace(line, {carriage_return}, '') AS record").where("record != ''")
+    return lines, bool(spans_lines)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    """The lines that are not empty, without the CR of a CRLF."""
+    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return lines.where(r"line NOT IN ('', '\r')").selectExpr("_order", f"{record} AS record")
+
+
+def _header(records: DataFrame) -> list[str] | None:
+    first = records.selectExpr(delimited.header_names("record")).first()
+    return first[0] if first else None
 
 
 def _rejoined(lines: DataFrame, path: str) -> DataFrame:

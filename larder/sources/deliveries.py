@@ -66,7 +66,8 @@ def file_records(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
         .selectExpr("* EXCEPT (block)", f"posexplode_outer({delimited.records('block')}) AS (position, record)")
         .selectExpr("* EXCEPT (block_no, position)", f"{record_no} AS record_no")
     )
-    return with_fields(numbered, {name: f"places[{index}]" for index, name in enumerate(columns)}).drop("places")
+    place_of = {name: f"places[{index}]" for index, name in enumerate(columns)}
+    return with_named_fields(with_raw_fields(numbered), place_of).drop("places")
 
 
 def table_records(files: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -75,14 +76,18 @@ def table_records(files: DataFrame, table: str, columns: Sequence[str]) -> DataF
     return file_records(opened, columns).where("record_no > 0")
 
 
-def with_fields(records: DataFrame, places: dict[str, str]) -> DataFrame:
-    """Replace ``record`` by one text column per entry of ``places``, which gives its index in the record."""
+def with_raw_fields(records: DataFrame) -> DataFrame:
+    """Replace the comma-separated ``record`` by the array of its ``raw_fields``."""
+    return records.selectExpr("* EXCEPT (record)", f"{delimited.raw_fields('record')} AS raw_fields")
+
+
+def with_named_fields(records: DataFrame, places: dict[str, str]) -> DataFrame:
+    """Replace ``raw_fields`` by one text column per entry of ``places``, which gives its index as SQL."""
     names = [quoted(name) for name in places]
     picked = (f"get(raw_fields, {place}) AS {name}" for name, place in zip(names, places.values()))
     others = f"* EXCEPT ({', '.join(names)})"
     return (
-        records.selectExpr("* EXCEPT (record)", f"{delimited.raw_fields('record')} AS raw_fields")
-        .selectExpr("* EXCEPT (raw_fields)", *picked)
+        records.selectExpr("* EXCEPT (raw_fields)", *picked)
         .selectExpr(others, *(f"{delimited.unquoted(name)} AS {name}" for name in names))
         .selectExpr(others, *(f"{delimited.unless_missing(name)} AS {name}" for name in names))
     )

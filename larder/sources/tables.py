@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from larder.errors import InputError
 from larder.functions.delimited import unless_missing
 from larder.functions.numbers import finite_number, number_or_infinity, whole_number
 from larder.functions.sql import quoted
+from larder.session import concurrently
 from larder.sources import schemas
 from larder.sources.csv_files import read_csv_file, read_csv_parts
 from larder.sources.folders import Folder, path_exists
@@ -66,7 +68,8 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, data_dir: str) -> SourceTables:
     """All nine source tables of a folder."""
-    return SourceTables(**{table: read_source(spark, data_dir, table) for table in schemas.SOURCE_COLUMNS})
+    tables = concurrently(spark, [partial(read_source, spark, data_dir, table) for table in schemas.SOURCE_COLUMNS])
+    return SourceTables(**dict(zip(schemas.SOURCE_COLUMNS, tables)))
 
 
 def require_core_tables(tables: SourceTables) -> None:
@@ -135,7 +138,7 @@ def _read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One file is ordered by its records. A folder of parts has no such order, so its ``id`` column decides."""
     columns = schemas.SOURCE_COLUMNS[table]
     if not Folder(spark, path).exists():
-        return source_from_text(read_csv_file(spark, path, columns), table, order="_order")
+        return source_from_text(read_csv_file(spark, path, columns, with_typed_numbers), table, order="_order")
     parts = read_csv_parts(spark, path)
     if table in schemas.ORDERED_TABLES:
         require_columns(parts, ["id"])

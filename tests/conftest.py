@@ -21,6 +21,7 @@ def spark():
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
             ),
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.unix.domain.socket.enabled": "true",
         },
     )

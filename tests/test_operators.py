@@ -11,6 +11,7 @@ import pytest
 
 from larder.operators import evaluation, joins, outliers
 from larder.operators.features import Scaler, feature_columns
+from larder.operators.measurements import first_units
 from larder.operators.medians import with_median_input
 from larder.operators.ranking import with_row_number
 from larder.operators.sampling import sample_per_group
@@ -100,6 +101,17 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
         assert largest_task_share(in_ranges.where("number > 0")) < 0.4 < largest_task_share(in_one.where("number > 0"))
 
 
+@pytest.mark.parametrize("step", [2, 500, 10_000])
+def test_the_first_unit_is_found_behind_any_number_of_other_foods(spark, step):
+    names = [(0, "Energy", None), (1, "Energy", "kJ"), (2, "Energy", "KCAL"), (3, "Protein", "G")]
+    nutrient = small_table(spark, names, "id bigint, name string, unit_name string")
+    measured = spark.range(30_000).selectExpr("id", "id DIV 2 AS fdc_id", "IF(id = 0, 3, id % 3) AS nutrient_id")
+    given = range(step, 15_000, step)
+    first = next(names[n % 3][2] for n in range(30_000) if n // 2 in given and n % 3)
+    food_ids = small_table(spark, zip(given), "fdc_id bigint")
+    assert rows_in(first_units(measured, nutrient, food_ids)) == [("calories", first)]
+
+
 def classes_of(spark, sizes):
     labels = np.repeat(np.arange(len(sizes)) * 3, sizes).tolist()
     return small_table(spark, enumerate(labels), f"fdc_id bigint, {LABEL} int")

@@ -63,6 +63,11 @@ def test_an_unreadable_source_file_counts_as_empty(spark, tmp_path, caplog, cont
     assert problem in caplog.text
 
 
+def test_a_header_may_span_lines(spark, tmp_path):
+    table = read_csv_file(spark, written(tmp_path / "table.csv", b'\r\n"a\r\nb",c\r\n1,2\r\n')).drop("_order")
+    assert (table.columns, rows_in(table)) == (["a\r\nb", "c"], [("1", "2")])
+
+
 def test_source_files_are_typed_and_ordered_by_record(spark, tmp_path):
     written(tmp_path / "food_nutrient.csv", b"amount,id,fdc_id\n1e3,9,12.0\ninf,1,1.5\n")
     rows = read_source(spark, str(tmp_path), "food_nutrient").orderBy("id").drop("id")

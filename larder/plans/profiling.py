@@ -45,10 +45,6 @@ def profile_files(files: DataFrame, output_dir: str, sample_records: int = catal
 
 
 def write_samples(heads: DataFrame, output: Folder) -> None:
-    """Write each file's sample as UTF-8 CSV, in a partition of ``samples`` of its own.
-
-    The source's suffix is part of the path, because ``a.csv`` and ``a.tsv`` share a sample name.
-    """
-    tasks = output.spark.sparkContext.defaultParallelism
-    writer = catalog.sample_documents(heads).repartition(tasks, "folder", "sample_name").write.mode("overwrite")
-    writer.partitionBy("folder", "suffix", "sample_name").text(output.path_of("samples"))
+    """Write each readable file's sample as a UTF-8 CSV file of its own, under ``samples``."""
+    documents = catalog.sample_documents(heads).repartition(output.spark.sparkContext.defaultParallelism, "path")
+    log.info("Wrote %d samples", output.write_files("samples", documents))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # Standard CSV: quotes are doubled, and spaces, backslashes and line breaks are left as they are.
@@ -78,6 +82,27 @@ class Folder:
         """Write one JSON record per line."""
         rows.write.json(self.path_of(name), mode="overwrite")
 
+    def write_files(self, name: str, documents: DataFrame) -> int:
+        """Write each row's ``text`` as the UTF-8 file ``<name>/<path>``, and return how many there are.
+
+        Tasks write the files themselves: Spark's writer cannot name a file, and it would commit a
+        partition for each from one process. A retried task writes the same bytes again.
+        """
+        file_system, root = _resolve(self.spark, self.path_of(name))
+        uri = re.sub("^s3[an]:", "s3:", file_system.makeQualified(root).toUri().toASCIIString())
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = FileSystem.from_uri(uri)
+            for batch in batches:
+                for document in batch.to_pylist():
+                    path = f"{base}/{document['path']}"
+                    store.create_dir(posixpath.dirname(path))
+                    with store.open_output_stream(path, compression=None) as stream:
+                        stream.write(document["text"].encode())
+                yield pa.record_batch({"files": [batch.num_rows]})
+
+        return documents.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
+
     def write_text(self, name: str, text: str) -> None:
         """Write a short UTF-8 document as a plain file."""
         file_system, path = _resolve(self.spark, self.path_of(name))

@@ -86,8 +86,8 @@ def test_a_folder_of_csv_files_builds_alone_as_it_does_among_deliveries(spark, s
     assert_same_rows(alone, read_table(spark, f"{tmp_path}/among/delivered_nutrition.parquet").drop("folder"))
     assert cli.main(["merge-deliveries", f"{small_data}/food.parquet", str(source.parent), f"{tmp_path}/merged"]) == 0
     assert cli.main(["profile", str(source), f"{tmp_path}/profile", "--sample-records", "2"]) == 0
-    sample = tmp_path / "profile/samples/folder=repeats/suffix=csv/sample_name=nutrient_SAMPLE_2rows.csv"
-    assert read_csv_output(sample).name.tolist() == ["Protein", "Total lipid"]
+    sample = tmp_path / "profile/samples/folder=repeats/csv/nutrient_SAMPLE_2rows.csv"
+    assert pd.read_csv(sample).name.tolist() == ["Protein", "Total lipid"]
 
 
 @pytest.fixture(scope="module")

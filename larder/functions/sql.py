@@ -47,3 +47,8 @@ def rows_of(records: Iterable[dict[str, str]]) -> str:
     """A generator that turns each input row into one row per record of named expressions."""
     structs = (", ".join(f"{sql} AS {quoted(name)}" for name, sql in record.items()) for record in records)
     return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+
+
+def computed_once(expression: str) -> str:
+    """An expression as a one-row generator, so that a filter on its result does not compute it all again."""
+    return f"explode(array({expression}))"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from larder.functions import delimited
-from larder.functions.sql import literal, named
+from larder.functions.sql import computed_once, first_match, literal, named
 from larder.operators.ranking import with_row_number
 from larder.sources.deliveries import with_text
 from larder.sources.schemas import SOURCE_COLUMNS
@@ -42,7 +42,7 @@ def file_heads(files: DataFrame, sample_records: int = SAMPLE_RECORDS) -> DataFr
     suffix = literal(r"\.[a-z]+\z")
     return (
         with_text(files.selectExpr("*", f"{IS_TABULAR} AS tabular", f"{_SEPARATOR} AS separator"), "tabular")
-        .selectExpr("*", f"{delimited.header_names('text', 'separator')} AS column_names")
+        .selectExpr("*", f"{computed_once(delimited.header_names('text', 'separator'))} AS column_names")
         .selectExpr("*", f"{start} AS start")
         .selectExpr(
             "folder",
@@ -109,8 +109,11 @@ def sample_documents(heads: DataFrame) -> DataFrame:
 
 def unreadable_files(heads: DataFrame) -> DataFrame:
     """The tabular files that give no sample, with the ``problem``."""
-    problem = "IF(column_names IS NULL, 'no readable header', 'a sampled record is faulty')"
-    return heads.where("tabular AND sample IS NULL").selectExpr("folder", "file_name", f"{problem} AS problem")
+    problem = first_match(
+        [("column_names IS NULL", "no readable header"), ("sample IS NULL", "a sampled record is faulty")]
+    )
+    judged = heads.where("tabular").selectExpr("folder", "file_name", f"{computed_once(problem)} AS problem")
+    return judged.where("problem IS NOT NULL")
 
 
 def run_statistics(heads: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def restaurant_foods(food: DataFrame, branded_food: DataFrame, scope: Sequence[s
 
 def restaurant_food_ids(food: DataFrame, branded_food: DataFrame) -> DataFrame:
     """The ``fdc_id`` of each food that has a restaurant-style pair, not multiplied by its brand rows."""
-    chain_owned = branded_food.where(CHAIN_OWNED).selectExpr("fdc_id", "true AS chain_owned").distinct()
+    chain_owned = branded_food.where(CHAIN_OWNED).select("fdc_id").distinct().selectExpr("*", "true AS chain_owned")
     return (
         food.where(IS_SERVABLE)
         .selectExpr("fdc_id", f"{OWN_ADMISSION} IS NOT NULL AS admitted", f"{IS_BRANDED} AS branded")

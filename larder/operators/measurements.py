@@ -37,6 +37,11 @@ def standard_nutrients(nutrient: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return categorised_nutrients(nutrient, scope).where("nutrient_category IS NOT NULL").drop("name")
 
 
+def standard_measurements(measurements: DataFrame, nutrient: DataFrame) -> DataFrame:
+    """The measurements of standard nutrients, with no column added, so that they stay narrow for a shuffle."""
+    return measurements.join(standard_nutrients(nutrient), "nutrient_id", "left_semi")
+
+
 def wide_nutrients(measurements: DataFrame, nutrient: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per food with a usable measurement, holding the first amount of each standard nutrient.
 
@@ -94,7 +99,7 @@ def first_units(measurements: DataFrame, nutrient: DataFrame, food_ids: DataFram
     def first_of_given_foods(rows: DataFrame) -> DataFrame:
         return rows.join(food_ids, "fdc_id").groupBy("nutrient_id").agg(*named(id="min(id)"))
 
-    standard = measurements.join(standard_nutrients(nutrient), "nutrient_id", "left_semi")
+    standard = standard_measurements(measurements, nutrient)
     early = standard.groupBy("nutrient_id", *named(bucket=f"pmod(hash(fdc_id), {_EARLY_BUCKETS})")).agg(
         *named(id="min(id)", fdc_id="min_by(fdc_id, id)")
     )

@@ -86,8 +86,8 @@ def nutrient_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_nutrient_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements of standard nutrients in restaurant-style foods, with typed amounts."""
     food, branded, measured, nutrient = _sources(spark, data_dir, "food", "branded_food", "food_nutrient", "nutrient")
-    standard = measured.join(measurements.standard_nutrients(nutrient), "nutrient_id")
-    return foods.of_restaurant_foods(standard, food, branded).select(
+    kept = foods.of_restaurant_foods(measurements.standard_measurements(measured, nutrient), food, branded)
+    return kept.join(measurements.standard_nutrients(nutrient), "nutrient_id").select(
         "id", "fdc_id", "nutrient_id", "nutrient_category", "unit_name", "amount"
     )
 

@@ -79,13 +79,13 @@ def mirror_aggregate(aggregate: DataFrame, keys: list[str], output: Folder) -> D
             rows.write.format("noop").mode("append").save()
 
     table = UpsertTable(output.child(TABLE), stamped(aggregate, 0).schema, latest)
-    with _state_on_disk(output.spark):
-        _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output)
+    _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output)
     return table.read().drop("batch")
 
 
 def _run(writer: DataStreamWriter, output: Folder) -> None:
-    query = writer.option("checkpointLocation", output.path_of(CHECKPOINT)).trigger(availableNow=True).start()
+    with _state_on_disk(output.spark):
+        query = writer.option("checkpointLocation", output.path_of(CHECKPOINT)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -94,7 +94,7 @@ def _run(writer: DataStreamWriter, output: Folder) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB, as it outgrows the heap, unless the session has chosen a store itself."""
+    """Start streams with their state in RocksDB, as it outgrows the heap, unless the session names a store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

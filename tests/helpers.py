@@ -1,7 +1,8 @@
 """Building small tables, and comparing Spark results with expected rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -99,6 +100,12 @@ def read_csv_output(path: Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in parts], ignore_index=True)
 
 
+def side_by_side(cases: Iterable, run: Callable) -> dict[object, Future]:
+    """Run all cases at once, as small jobs leave most cores idle. Each keeps its own result or failure."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

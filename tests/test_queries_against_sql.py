@@ -14,7 +14,7 @@ from larder.queries import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, side_by_side
 
 STATED_IN_SQL = {
     nutrition.build_restaurant_nutrition: nutrition_sql.NUTRITION_TABLE,
@@ -65,6 +65,11 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, any_data):
+    return side_by_side(STATED_IN_SQL, lambda q: assert_matches_sql(q(spark, any_data), STATED_IN_SQL[q], any_data))
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), STATED_IN_SQL[query], any_data)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -54,6 +54,13 @@ def test_delivered_files_are_decoded_once_and_spread_by_block(spark, small_data)
     assert gate.count("isValid") == gate.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [deliveries.missing_source_columns, deliveries.unreadable_tabular_files, deliveries.catalog_run_stats]
+)
+def test_no_filter_decodes_a_profiled_file_again(spark, small_data, query):
+    assert executed_plan(query(spark, small_data)).count("isValid") == 1
+
+
 def test_scores_shed_their_texts_and_probabilities_before_copies_are_removed(spark, small_data):
     plan = executed_plan(scores.confusion_matrix(spark, small_data))
     assert "description" not in plan and not re.search(r"Exchange .*probabilities", plan)

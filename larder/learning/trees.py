@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from larder.functions.sql import literal
+from larder.functions.sql import literal, named
 from larder.learning.passes import PointSet
 
 BINS = 32
@@ -12,6 +12,7 @@ BINS = 32
 # A cut that no bin exceeds, so that every row goes left.
 NO_CUT = BINS
 
+_SKETCH_ACCURACY = 1_000
 _VISITS_PER_STEP = 65_536
 
 
@@ -45,8 +46,12 @@ class Trees:
 def bin_edges(points: PointSet) -> np.ndarray:
     """Per feature, the quantiles that part its values into ``BINS`` bins. Labels play no role."""
     shares = literal([step / BINS for step in range(1, BINS)])
-    quantiles = (f"percentile_approx(point[{axis}], {shares}, {32 * BINS})" for axis in range(points.width))
-    edges = np.array(points.rows.selectExpr(*quantiles).first())
+    quantiles = (
+        points.rows.selectExpr("posexplode(point) AS (axis, value)")
+        .groupBy("axis")
+        .agg(*named(edges=f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})"))
+    )
+    edges = np.array([row.edges for row in sorted(quantiles.collect())])
     # A quantile is a value that occurs; a hair above it, rounding cannot move that value to the next bin.
     return edges + 1e-12 * (1 + np.abs(edges))
 

@@ -206,7 +206,9 @@ def test_the_chain_resumes_after_a_stop_and_redoes_only_what_is_stale(spark, sma
 
     runs, rows = finished_runs(tmp_path), rows_in(scored)
     assert cli.main(["run", small_data, str(tmp_path)]) == 0
+    resumed = classification.source_to_validated_model(spark, small_data, str(tmp_path))
     assert finished_runs(tmp_path) == runs
+    assert_same_rows(resumed, reloaded.select(resumed.columns))
     assert_same_rows(chain.run(), rows)
 
     replace(chain, learners=BRIEF_LEARNERS[5:]).run_stage("training")

@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,9 @@ from larder.plans.workflow import STAGES, Workflow
 from larder.queries import streams
 from larder.session import start_session
 from larder.sources.file_trees import read_deliveries, read_for_profiling
-from larder.sources.tables import PREVIEW_ROWS, preview, read_table
+from larder.sources.tables import preview, read_table
+
+SHOWN_ROWS = 10
 
 STREAMS = {
     "restaurant-foods": streams.stream_restaurant_foods,
@@ -48,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("larder").setLevel(logging.INFO)
     job, spark = options.pop("job"), start_session(options.pop("master"))
     try:
-        job(spark, **options).show(PREVIEW_ROWS * 2)
+        job(spark, **options).show(SHOWN_ROWS)
     except (InputError, SetupError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1
@@ -68,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     profile = add("profile", _profile, "catalogue and sample delimited files", "files_path", "output_dir")
-    profile.add_argument("--sample-records", type=int, default=SAMPLE_RECORDS, help="records per sample")
+    profile.add_argument("--sample-records", type=_positive, default=SAMPLE_RECORDS, help="records per sample")
     add("build", build_nutrition, "build the nutrition table and its reports", "source_dir", "output_dir")
     cluster = add("cluster", _cluster, "group foods into named clusters", "table_path", "output_dir")
     cluster.add_argument(
@@ -91,10 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
+    return int(text)
+
+
 def _cluster_count(text: str) -> int | None:
-    if text != "auto" and not (text.isdecimal() and int(text) > 0):
-        raise argparse.ArgumentTypeError("expected a positive number or 'auto'")
-    return None if text == "auto" else int(text)
+    return None if text == "auto" else _positive(text)
 
 
 def _files(spark: SparkSession, path: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
@@ -102,7 +109,8 @@ def _files(spark: SparkSession, path: str, read_folder: Callable[[SparkSession,
 
 
 def _profile(spark: SparkSession, files_path: str, output_dir: str, sample_records: int) -> DataFrame:
-    return profile_files(_files(spark, files_path, read_for_profiling), output_dir, sample_records)
+    files = _files(spark, files_path, partial(read_for_profiling, records=sample_records))
+    return profile_files(files, output_dir, sample_records)
 
 
 def _cluster(spark: SparkSession, table_path: str, output_dir: str, clusters: int | None) -> DataFrame:

@@ -8,20 +8,20 @@ from larder.learning.cluster_model import ClusterModel
 from larder.operators.confidence import IS_UNSURE
 from larder.operators.features import Scaler, complete_foods
 from larder.sources.folders import Folder
-from larder.sources.tables import read_table, require_columns
+from larder.sources.tables import read_job_input, require_columns
 
 
 def assign_clusters(spark: SparkSession, model_dir: str, table_path: str, output_dir: str) -> DataFrame:
     """Write and return each complete food's nearest cluster under a saved clustering."""
     model = ClusterModel.load(Folder(spark, model_dir))
-    placed = model.assign(_foods_for(model.scaler, read_table(spark, table_path))).drop(*model.scaler.features)
+    placed = model.assign(_foods_for(model.scaler, read_job_input(spark, table_path))).drop(*model.scaler.features)
     return Folder(spark, output_dir).write_parquet("assigned_foods.parquet", placed)
 
 
 def classify_foods(spark: SparkSession, model_dir: str, table_path: str, output_dir: str) -> DataFrame:
     """Write and return each complete food's class under a saved classifier, flagging the uncertain ones."""
     classifier = Classifier.load(Folder(spark, model_dir))
-    scored = classifier.score(_foods_for(classifier.scaler, read_table(spark, table_path)))
+    scored = classifier.score(_foods_for(classifier.scaler, read_job_input(spark, table_path)))
     flagged = scored.selectExpr("fdc_id", "predicted_cluster", "confidence", f"{IS_UNSURE} AS low_confidence")
     return Folder(spark, output_dir).write_parquet("classified_foods.parquet", flagged)
 

@@ -10,7 +10,9 @@ from larder.functions.sql import named
 from larder.sources.folders import Folder
 
 WHOLE_FILE_BYTES = 32 << 20
-HEAD_LINES = 1_000
+
+# How many lines of a large file are kept for each record wanted, as a record may span lines.
+LINES_PER_RECORD = 150
 
 _PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
@@ -28,8 +30,10 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_for_profiling(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The delimited files of one folder, with enough content to tell their header and first records.
+def read_for_profiling(
+    spark: SparkSession, folder: str, records: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The delimited files of one folder, with enough content to tell their header and first ``records``.
 
     No task holds a large file: all its lines are scanned in parallel to decide the encoding, and
     the leading ones stand in for it.
@@ -42,7 +46,7 @@ def read_for_profiling(spark: SparkSession, folder: str, whole_file_bytes: int =
         lines.where("offset = 0")
         .selectExpr("*", "monotonically_increasing_id() AS position")
         .selectExpr("*", "row_number() OVER (PARTITION BY path ORDER BY position) AS line_no")
-        .where(f"line_no <= {HEAD_LINES}")
+        .where(f"line_no <= {(records + 1) * LINES_PER_RECORD}")
         .groupBy("path")
         .agg(*named(start=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"))
     )

@@ -110,6 +110,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr(*(f"{_parsed(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns))
 
 
+def read_job_input(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet or CSV table that a job will pass over many times; CSV is parsed only once."""
+    table = read_table(spark, path)
+    return staged(table) if str(path).rstrip("/").endswith(".csv") else table
+
+
 def preview(spark: SparkSession, table_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few rows of a Parquet or CSV table, for a first look."""
     return read_table(spark, table_path).limit(rows)

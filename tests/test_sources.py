@@ -127,10 +127,10 @@ def test_large_files_are_profiled_like_small_ones(spark, tmp_path):
     written(tmp_path / "late byte.csv", "é,b\n".encode() + b'"1\n",2\n' * 2000 + b"\xe9")
     written(tmp_path / "marked.tsv", "\ufeffé\tb\r\n".encode() + b"1\t2\r\n" * 2000)
     written(tmp_path / "old" / "ignored.csv", b"a\n" * 2000)
-    whole = rows_in(catalog.file_heads(read_for_profiling(spark, str(tmp_path))))
+    whole = rows_in(catalog.file_heads(read_for_profiling(spark, str(tmp_path), 5)))
     assert sorted(row[3] for row in whole if row[2]) == [["Ã©", "b"], ["é", "b"]]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        assert_same_rows(catalog.file_heads(read_for_profiling(spark, str(tmp_path), whole_file_bytes=100)), whole)
+        assert_same_rows(catalog.file_heads(read_for_profiling(spark, str(tmp_path), 5, whole_file_bytes=100)), whole)
 
 
 @pytest.fixture

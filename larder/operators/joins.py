@@ -1,16 +1,20 @@
 """Joins that stay parallel when one key owns a large share of a table.
 
 Adaptive execution splits a hot key only on the left of a left join, and only if both sides come
-straight from a shuffle. So these joins count the keys of the side that may be skewed, and salt the
-hottest into pieces that each meet a copy of the other side's rows. All other keys take the ordinary
-join, and without hot keys the plan is the ordinary one. Null keys match nothing.
+straight from a shuffle. So these joins count the keys of the tables that may be skewed. A hot key
+becomes a grid with one axis per table: a row takes one place along its own table's axis and is
+copied along the others, so any combination of rows meets in exactly one cell. All other keys take
+the ordinary join, and without hot keys the plan is the ordinary one. Null keys match nothing.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.sql import named, quoted
 from larder.sources.scratch import staged
 from larder.sources.small_tables import small_table
 
@@ -19,25 +23,45 @@ MAX_PIECES = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
 
-def fan_out_join(left: DataFrame, many: DataFrame, keys: Sequence[str], piece_rows: int = ROWS_PER_PIECE) -> DataFrame:
+class Side(NamedTuple):
+    """A table, how it is joined to the tables before it, and whether a key may have many rows in it."""
+
+    rows: DataFrame
+    how: str = "inner"
+    repeats: bool = False
+
+
+def balanced_join(keys: Sequence[str], *sides: Side, piece_rows: int | None = None) -> DataFrame:
+    """Join tables in turn (inner, left or left_semi) on the same keys, shuffling each of them once."""
+    hot = _hot_keys(keys, sides, piece_rows or ROWS_PER_PIECE)
+    if hot is None:
+        return reduce(lambda rows, side: rows.join(side.rows, list(keys), side.how), sides[1:], sides[0].rows)
+    joined = _in_cells(sides[0].rows, 0, hot, keys)
+    for axis, side in enumerate(sides[1:], 1):
+        rows = _in_cells(side.rows, axis, hot, keys).selectExpr("* EXCEPT (_pieces)", "true AS _matched")
+        joined = joined.join(rows, [*keys, "_salt"], side.how)
+        if side.how == "left":
+            # A key that is split along this axis has matches, if not in every cell.
+            joined = joined.where(f"_matched OR coalesce(_pieces[{axis}], 1) = 1")
+        joined = joined.drop("_matched")
+    return joined.drop("_pieces", "_salt")
+
+
+def fan_out_join(left: DataFrame, many: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
     """Pair each left row with all its rows in ``many``, or with nulls."""
-    pieces = _pieces_of_hot_keys(many, keys, piece_rows)
-    if pieces is None:
-        return left.join(many, list(keys), "left")
-    return (
-        _copied(left, pieces, keys)
-        .join(_salted(many, pieces, keys).selectExpr("*", "true AS _matched"), [*keys, "_salt"], "left")
-        .where("_matched OR _pieces IS NULL")
-        .drop("_pieces", "_salt", "_matched")
-    )
+    return balanced_join(keys, Side(left), Side(many, "left", repeats=True), piece_rows=piece_rows)
+
 
+def lookup_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", piece_rows: int | None = None
+) -> DataFrame:
+    """Join rows whose keys may be hot, or mostly null, to a table with few rows per key."""
+    return balanced_join(keys, Side(many, repeats=True), Side(few, how), piece_rows=piece_rows)
 
-def semi_join(many: DataFrame, wanted: DataFrame, keys: Sequence[str], piece_rows: int = ROWS_PER_PIECE) -> DataFrame:
+
+def semi_join(many: DataFrame, wanted: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
     """The rows of ``many`` whose key is in ``wanted``."""
-    pieces = _pieces_of_hot_keys(many, keys, piece_rows)
-    if pieces is None:
-        return many.join(wanted, list(keys), "left_semi")
-    return _salted(many, pieces, keys).join(_copied(wanted, pieces, keys), [*keys, "_salt"], "left_semi").drop("_salt")
+    return lookup_join(many, wanted, keys, "left_semi", piece_rows)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -45,31 +69,52 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
     Spark cannot foresee how small an aggregate is, and would shuffle all the rows by its few groups.
     """
-    rows = summary.take(MAX_BROADCAST_ROWS + 1)
-    if len(rows) > MAX_BROADCAST_ROWS:
-        return staged(summary)
-    return F.broadcast(small_table(summary.sparkSession, rows, summary.schema))
+    small = as_broadcast(summary)
+    return staged(summary) if small is None else small
 
 
-def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame | None:
+def as_broadcast(table: DataFrame) -> DataFrame | None:
+    """A narrow table as a broadcast relation, or None if it has too many rows for that."""
+    rows = table.take(MAX_BROADCAST_ROWS + 1)
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return None
+    return F.broadcast(small_table(table.sparkSession, rows, table.schema))
+
+
+def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> DataFrame | None:
+    """The hottest keys, as ``_hot0``, ``_hot1``, ..., with their number of ``_pieces`` in each table."""
+    occurrences = [
+        (side.rows.dropna(subset=list(keys)) if axis else side.rows).selectExpr(*keys, f"{axis} AS _axis")
+        for axis, side in enumerate(sides)
+        if side.repeats
+    ]
+    pieces = ", ".join(
+        f"greatest(1, least(ceil(count_if(_axis = {axis}) / {piece_rows}), {MAX_PIECES}))" for axis in range(len(sides))
+    )
     hottest = (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .count()
-        .where(f"count > {piece_rows}")
-        .selectExpr(*keys, f"int(least(ceil(count / {piece_rows}), {MAX_PIECES})) AS _pieces")
-        .orderBy(F.desc("_pieces"))
+        reduce(DataFrame.union, occurrences)
+        .groupBy(*named(**{f"_hot{index}": key for index, key in enumerate(keys)}))
+        .agg(*named(_pieces=f"array({pieces})"))
+        .where("array_max(_pieces) > 1")
+        .orderBy(F.array_max("_pieces").desc())
     )
-    hot_keys = hottest.take(MAX_BROADCAST_ROWS)
-    return F.broadcast(small_table(rows.sparkSession, hot_keys, hottest.schema)) if hot_keys else None
+    rows = hottest.take(MAX_BROADCAST_ROWS)
+    return F.broadcast(small_table(hottest.sparkSession, rows, hottest.schema)) if rows else None
 
 
-def _salted(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_cells(rows: DataFrame, axis: int, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every cell of its key's grid that it belongs in, numbered in ``_salt``."""
+    before = f"aggregate(slice(_pieces, 1, {axis}), 1L, (cells, pieces) -> cells * pieces)"
+    after = f"aggregate(slice(_pieces, {axis + 2}, size(_pieces)), 1L, (cells, pieces) -> cells * pieces)"
     # The input partition separates identical rows, and unlike a random salt it is the same on a retry.
-    salt = "IF(_pieces IS NULL, 0, pmod(hash(*, spark_partition_id()), _pieces))"
-    return rows.join(pieces, list(keys), "left").selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
-
-
-def _copied(rows: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salts = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
-    return rows.join(pieces, list(keys), "left").selectExpr("*", f"{salts} AS _salt")
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    place = f"pmod(hash({', '.join(hashable)}) + bigint(spark_partition_id()), _pieces[{axis}])"
+    cell = f"(copy div _before * _pieces[{axis}] + _place) * _before + copy % _before"
+    cells = f"IF(_pieces IS NULL, array(0L), transform(sequence(0, _before * {after} - 1), copy -> {cell}))"
+    is_hot = " AND ".join(f"{key} <=> _hot{index}" for index, key in enumerate(keys))
+    return (
+        rows.join(hot, F.expr(is_hot), "left")
+        .drop(*hot.columns[:-1])
+        .selectExpr("*", f"{place} AS _place", f"{before} AS _before")
+        .selectExpr("* EXCEPT (_place, _before)", f"explode({cells}) AS _salt")
+    )

@@ -56,14 +56,14 @@ class SecretFilter:
         it, and ``is_secret``. Those without a label or a proper span are left out. The dictionary is made of
         the words around them. Without any finding this raises ``InputError``.
         """
-        examples = staged(
+        usable = (
             findings.selectExpr("coalesce(path, '') AS path", "text", "start", "end", "double(is_secret) AS label")
             .where("label IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
-            .distinct()
-            .selectExpr("*", "xxhash64(*) AS lot")
-            .orderBy("lot")
-            .limit(max_examples)
+            .selectExpr("*", f"{uniform('*')} AS lot")
         )
+        # Thinned first, or every partition would send its own best rows to the one task that takes the limit.
+        likely = usable.where(f"lot * {usable.count()} < {2 * max_examples}")
+        examples = staged(likely.distinct().orderBy("lot").limit(max_examples))
         if examples.isEmpty():
             raise InputError("there are no labelled findings to learn from")
         dictionary = _dictionary(examples)

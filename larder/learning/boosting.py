@@ -1,29 +1,28 @@
 """Gradient-boosted trees for any number of classes; MLlib's handle only two.
 
-Each tree is fitted to the softmax residuals of all classes at once, and its leaves take a Newton
-step per class. Growing the trees one after another would need a pass per tree and level. Here they
-overlap: every pass starts a tree, deepens each of the last few by one level, and sets the leaves of
-the oldest. So upper splits see residuals that are a few trees old, leaves see exact ones, and 150
-trees of depth 7 take 157 passes, not 1,200.
+Each tree is fitted to the softmax residuals of all classes at once, and its leaves take a Newton step
+per class. Trees grow strictly one after another, a level per pass, so every split is chosen on the
+residuals of its own round. The fits of all folds share each pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.learning import trees
 from larder.learning.passes import Batch, PointSet, as_lists, as_numpy, uniforms
 from larder.learning.training_set import TrainingSet, softmax
-from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, bin_edges, binned, descend, shares_of_gain
-from larder.sources.scratch import cached
+from larder.learning.trees import BINS, NO_CUT, Trees, descend, leaf_sums, ranked
+from larder.sources.scratch import cached, checkpointed
 
-# Each row's score under the finished trees is cached anew after this many passes.
-_PASSES_PER_REFRESH = 32
+# Rows carry running scores, to which the newest trees are added after this many rounds.
+_ROUNDS_PER_REFRESH = 10
 
 _MIN_GAIN = 1e-12
 
@@ -33,7 +32,7 @@ class BoostedTrees(Trees):
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The softmax of the summed leaf values."""
-        return softmax(self.leaf_sums(binned(points, self.edges)))
+        return softmax(self.leaf_sums(points))
 
 
 @dataclass(frozen=True)
@@ -47,131 +46,143 @@ class GradientBoosting:
     leaf_penalty: float = 1.0
 
     name = "Gradient Boosting"
-    description = f"softmax boosting with one tree for all classes per step; splits lie on {BINS} quantile bins"
+    description = f"softmax boosting with one tree for all classes per round; each node cuts on {BINS} bins of its own"
 
     def fit(self, training: TrainingSet) -> list[BoostedTrees]:
         """One ensemble per left-out fold."""
-        edges = bin_edges(training.points)
-        ensembles = [_Ensemble(self, edges, training.classes, fold) for fold in training.left_out]
-        passes = self.tree_count + self.max_depth
-        for first in range(0, passes, _PASSES_PER_REFRESH):
-            scored = max(first - self.max_depth, 0)
-            with _with_scores(training.points, [ensemble.model(0, scored) for ensemble in ensembles]) as points:
-                for newest in range(first, min(first + _PASSES_PER_REFRESH, passes)):
-                    self._advance(points, ensembles, scored, newest)
+        quantiles = trees.fit_quantiles(training)
+        ensembles = [_Ensemble(self, *fit, training.classes) for fit in zip(quantiles, training.left_out)]
+        no_scores = F.array_repeat(F.lit(0.0), len(ensembles) * training.classes)
+        rows = training.points.rows.withColumns({"ranks": _ranks(quantiles), "scores": no_scores}).drop("point")
+        for first in range(0, self.tree_count, _ROUNDS_PER_REFRESH):
+            rounds = range(first, min(first + _ROUNDS_PER_REFRESH, self.tree_count))
+            with cached(checkpointed(rows)) as rows:
+                for tree in rounds:
+                    self._grow(replace(training.points, rows=rows), ensembles, first, tree)
+            rows = rows.withColumn("scores", _added_scores([each.model(first, rounds.stop) for each in ensembles]))
         return [ensemble.model(0, self.tree_count) for ensemble in ensembles]
 
-    def _advance(self, points: PointSet, ensembles: list[_Ensemble], scored: int, newest: int) -> None:
-        """One pass, in which tree ``newest - depth`` is ``depth`` levels deep."""
-        finished, end = max(newest - self.max_depth, 0), min(newest + 1, self.tree_count)
-        views = [
-            _View(
-                fit=fit,
-                left_out=ensemble.left_out,
-                unscored=ensemble.model(scored, finished),
-                growing=ensemble.model(finished, end),
-                growing_numbers=np.arange(finished, end),
-                inner_nodes=ensemble.inner,
-                subsample=self.subsample,
-            )
-            for fit, ensemble in enumerate(ensembles)
-        ]
-        totals = points.total(lambda batch: np.stack([_gradient_sums(batch, view) for view in views]))
-        for ensemble, sums in zip(ensembles, totals):
-            ensemble.absorb(sums, depths={tree: newest - tree for tree in range(finished, end)})
-
-
-@dataclass(frozen=True)
-class _View:
-    """What tasks need to know of one ensemble in a pass; ``unscored`` trees are not in the cached scores yet."""
-
-    fit: int
-    left_out: int
-    unscored: BoostedTrees
-    growing: BoostedTrees
-    growing_numbers: np.ndarray
-    inner_nodes: int
-    subsample: float
+    def _grow(self, points: PointSet, ensembles: list[_Ensemble], scored: int, tree: int) -> None:
+        """Grow one tree of every ensemble; the rows' scores hold the first ``scored`` trees."""
+        growing = True
+        for ensemble in ensembles:
+            ensemble.plant(tree)
+        for depth in range(1, self.max_depth + 1):
+            is_last = depth == self.max_depth or not growing
+            levels = [ensemble.level(scored, is_last) for ensemble in ensembles]
+            sums = points.total(partial(_sums_of_all_fits, levels))
+            ends = np.cumsum([len(ensemble.leaves) for ensemble in ensembles])
+            growing = any([ensemble.split(own) for ensemble, own in zip(ensembles, np.split(sums, ends, axis=2))])
+            if is_last:
+                break
 
 
 class _Ensemble:
-    """Complete binary trees in heap order. A node without a split passes its rows to its left child."""
+    """Trees in heap order, and the ``leaves`` of the one that is growing."""
 
-    def __init__(self, settings: GradientBoosting, edges: np.ndarray, classes: int, left_out: int) -> None:
-        self.settings, self.edges, self.left_out = settings, edges, left_out
-        self.inner = 2**settings.max_depth - 1
-        shape = (settings.tree_count, 2 * self.inner + 1)
-        self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.int8)
+    def __init__(self, settings: GradientBoosting, quantiles: np.ndarray, left_out: int, classes: int) -> None:
+        self.settings, self.quantiles, self.left_out, self.classes = settings, quantiles, left_out, classes
+        shape = (settings.tree_count, 2 ** (settings.max_depth + 1) - 1)
+        self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.int32)
         self.child = np.tile(np.arange(shape[1], dtype=np.int32), (shape[0], 1))
-        self.gain, self.values = np.zeros(shape), np.zeros((*shape, classes), np.float32)
+        self.values, self.gains = np.zeros((*shape, classes), np.float32), np.zeros((shape[0], len(quantiles)))
+        self.plant(0)
+
+    def plant(self, tree: int) -> None:
+        """Begin a tree."""
+        self.tree, self.leaves, self.spans = tree, np.zeros(1, int), trees.full_spans(1, len(self.quantiles))
 
     def model(self, start: int, stop: int) -> BoostedTrees:
         """A run of the trees as a model."""
         run, roots = slice(start, stop), np.arange(stop - start, dtype=np.int32) * self.child.shape[1]
         return BoostedTrees(
-            edges=self.edges,
+            quantiles=self.quantiles,
             roots=roots,
             feature=self.feature[run].ravel(),
             cut=self.cut[run].ravel(),
             child=(self.child[run] + roots[:, None]).ravel(),
-            values=self.values[run].reshape(-1, self.values.shape[2]),
-            importances=shares_of_gain(self.feature[run], self.gain[run], len(self.edges)),
+            values=self.values[run].reshape(-1, self.classes),
+            gains=self.gains[run].sum(axis=0),
         )
 
-    def absorb(self, sums: np.ndarray, depths: dict[int, int]) -> None:
-        """Use a pass's sums to split the deepest level of each growing tree, or to set its leaves."""
-        classes = self.values.shape[2]
-        leaf_sums, histograms = np.split(sums, [2 * classes * (self.inner + 1)])
-        histograms = histograms.reshape(classes + 1, BINS, self.inner, -1)
-        feature, cut, gain = best_splits(histograms[1:].swapaxes(0, 1), histograms[0], min_leaf=1)
-        for tree, depth in depths.items():
-            level = np.arange(2**depth - 1, 2 ** (depth + 1) - 1)
-            if depth < self.settings.max_depth:
-                split = level[gain[level] > _MIN_GAIN]
-                self.feature[tree, split], self.cut[tree, split] = feature[split], cut[split]
-                self.gain[tree, split], self.child[tree, level] = gain[split], 2 * level + 1
-            else:
-                residual, curvature = leaf_sums.reshape(2, classes, -1)
-                newton_step = residual / (curvature + self.settings.leaf_penalty)
-                self.values[tree, level] = self.settings.learning_rate * newton_step.T
-
-
-@contextmanager
-def _with_scores(points: PointSet, models: list[BoostedTrees]) -> Iterator[PointSet]:
-    """The rows with their ``bins`` and each model's class ``scores``, derived afresh so that lineage stays short."""
-
-    @F.arrow_udf("bins array<tinyint>, scores array<float>")
-    def scored(point: pa.Array) -> pa.Array:
-        bins = binned(as_numpy(point), models[0].edges)
-        scores = np.hstack([model.leaf_sums(bins) for model in models], dtype=np.float32)
-        return pa.StructArray.from_arrays([as_lists(bins), as_lists(scores)], ["bins", "scores"])
-
-    rows = points.rows.withColumn("scored", scored("point")).select("label", "fold", "draw", "scored.*")
-    with cached(rows):
-        yield replace(points, rows=rows)
-
-
-def _gradient_sums(batch: Batch, view: _View) -> np.ndarray:
-    """Residuals and curvatures per leaf, then counts and residuals per bin, inner node and feature.
-
-    The growing trees are all of different depths, so their deepest levels fill one heap.
+    def level(self, scored: int, with_curvatures: bool) -> partial:
+        """``_gradient_sums`` for the present leaves, given rows whose scores hold the first ``scored`` trees."""
+        recent = self.model(scored, self.tree + 1)
+        return partial(
+            _gradient_sums,
+            recent=(recent.links, recent.roots, recent.values),
+            sample=(self.left_out, self.tree, self.settings.subsample),
+            leaves=self.leaves,
+            grids=trees.grids(self.spans),
+            with_curvatures=with_curvatures,
+        )
+
+    def split(self, sums: np.ndarray) -> bool:
+        """Split the leaves that gain by it, and say whether any did. Sums with curvatures also set the values."""
+        counts, residuals = sums[0], sums[1 : 1 + self.classes].swapaxes(0, 1)
+        feature, last_bin, gain = trees.best_splits(residuals, counts, counts, min_leaf=1)
+        each, made = np.arange(len(self.leaves)), gain > _MIN_GAIN
+        parents, cut = self.leaves[made], trees.cut_after(last_bin, self.spans[each, feature])[made]
+        self.feature[self.tree, parents], self.cut[self.tree, parents] = feature[made], cut
+        self.child[self.tree, parents] = 2 * parents + 1
+        np.add.at(self.gains[self.tree], feature[made], gain[made])
+        self.leaves = np.concatenate([self.leaves[~made], (2 * parents[:, None] + [1, 2]).ravel()])
+        self.spans = np.concatenate([self.spans[~made], trees.child_spans(self.spans[made], feature[made], cut)])
+        if len(sums) > 1 + self.classes:
+            up_to = sums[1:, :, each, feature].cumsum(axis=1)
+            left, whole = up_to[:, last_bin, each].T, up_to[:, -1].T
+            by_leaf = np.vstack([whole[~made], np.hstack([left, whole - left])[made].reshape(-1, 2 * self.classes)])
+            residual, curvature = np.hsplit(by_leaf, 2)
+            newton_step = residual / (curvature + self.settings.leaf_penalty)
+            self.values[self.tree, self.leaves] = self.settings.learning_rate * newton_step
+        return made.any()
+
+
+def _ranks(quantiles: np.ndarray) -> Column:
+    """The ranks of ``point`` under the quantiles of each fit in turn."""
+
+    @F.arrow_udf("array<int>")
+    def ranks(point: pa.Array) -> pa.Array:
+        return as_lists(np.hstack([ranked(as_numpy(point), own) for own in quantiles]))
+
+    return ranks("point")
+
+
+def _added_scores(models: list[BoostedTrees]) -> Column:
+    """The running ``scores`` of each fit in turn, with its newest trees added."""
+    newest = [(model.links, model.roots, model.values) for model in models]
+
+    @F.arrow_udf("array<double>")
+    def added(scores: pa.Array, ranks: pa.Array) -> pa.Array:
+        by_fit = map(np.ascontiguousarray, np.hsplit(as_numpy(ranks), len(newest)))
+        return as_lists(as_numpy(scores) + np.hstack([leaf_sums(*own, ranks) for own, ranks in zip(newest, by_fit)]))
+
+    return added("scores", "ranks")
+
+
+def _sums_of_all_fits(levels: list[partial], batch: Batch) -> np.ndarray:
+    by_fit = zip(levels, np.hsplit(batch["ranks"], len(levels)), np.hsplit(batch["scores"], len(levels)))
+    sums = [level(batch | {"ranks": ranks, "scores": scores}) for level, ranks, scores in by_fit]
+    return np.concatenate(sums, axis=2)
+
+
+def _gradient_sums(
+    batch: Batch, recent: tuple, sample: tuple, leaves: np.ndarray, grids: tuple, with_curvatures: bool
+) -> np.ndarray:
+    """The rows' count, their residuals and perhaps their curvatures, each summed by bin, leaf and feature.
+
+    The last of the ``recent`` trees is growing; the others are finished, but not yet in the scores.
     """
-    batch = {name: column[batch["fold"] != view.left_out] for name, column in batch.items()}
-    bins, growing, inner, classes = batch["bins"], view.growing, view.inner_nodes, view.growing.values.shape[1]
-    cached_scores = batch["scores"][:, view.fit * classes : (view.fit + 1) * classes]
-    chances = softmax(cached_scores + view.unscored.leaf_sums(bins)).T
-    residuals = (batch["label"] == np.arange(classes)[:, None]) - chances
-
-    tree, rows = np.nonzero(uniforms(batch["draw"], view.growing_numbers[:, None]) < view.subsample)
-    roots = growing.roots[tree]
-    nodes = descend(growing.feature, growing.cut, growing.child, roots, bins, rows) - roots
-
-    at_leaf = nodes >= inner
-    leaf_terms = np.vstack([residuals, chances * (1 - chances)])[:, rows[at_leaf]]
-    leaf_sums = [np.bincount(nodes[at_leaf] - inner, terms, inner + 1) for terms in leaf_terms]
-
-    rows, nodes, width = rows[~at_leaf], nodes[~at_leaf], bins.shape[1]
-    cells = ((bins.T[:, rows].astype(np.intp) * inner + nodes) * width + np.arange(width)[:, None]).ravel()
-    counts = np.bincount(cells, minlength=BINS * inner * width)
-    sums = [np.bincount(cells, np.tile(residual[rows], width), len(counts)) for residual in residuals]
-    return np.concatenate([*leaf_sums, counts, *sums], dtype=np.float32)
+    (links, roots, values), (left_out, tree, share), (low, shift) = recent, sample, grids
+    used = (batch["fold"] != left_out) & (uniforms(batch["draw"], tree) < share)
+    ranks = batch["ranks"][used]
+    chances = softmax(batch["scores"][used] + leaf_sums(links, roots[:-1], values, ranks)).T
+    residuals = (batch["label"][used] == np.arange(len(chances))[:, None]) - chances
+    terms = [np.ones(len(ranks)), *residuals, *(chances * (1 - chances) if with_curvatures else ())]
+    place_of = np.zeros(leaves.max() + 1, np.intp)
+    place_of[leaves] = np.arange(len(leaves))
+    leaf = place_of[descend(links, roots[-1:], ranks, np.arange(len(ranks))) - roots[-1]]
+    bins, width = (ranks - low[leaf]) >> shift[leaf], ranks.shape[1]
+    cells = ((bins * len(leaves) + leaf[:, None]) * width + np.arange(width)).ravel()
+    sums = [np.bincount(cells, term.repeat(width), BINS * low.size) for term in terms]
+    return np.array(sums, np.float64).reshape(len(terms), BINS, len(leaves), width)

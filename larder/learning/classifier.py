@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +18,19 @@ from larder.learning.boosting import BoostedTrees
 from larder.learning.forest import Forest
 from larder.learning.logistic import LinearModel
 from larder.learning.network import Network
-from larder.learning.passes import as_numpy
+from larder.learning.passes import as_lists, as_numpy
+from larder.learning.stored_models import StoredForest, StoredPart, parts_of
 from larder.learning.svm import KernelMachine
 from larder.learning.training_set import Model
+from larder.learning.trees import Trees
 from larder.operators.features import Scaler
 from larder.operators.splits import Stratification
 from larder.sources.folders import Folder
-from larder.sources.small_tables import small_table
+from larder.sources.scratch import staged
 
 DESCRIPTION_FILE = "classifier.json"
-PARAMETERS_TABLE = "parameters.parquet"
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (BoostedTrees, Forest, KernelMachine, LinearModel, Network)}
-_PARAMETERS_SCHEMA = "part int, npz binary"
-_PART_BYTES = 1 << 20
 
 # Matrix products can differ in their last bits with a row's place in its batch; rounding hides that.
 _PROBABILITY_DECIMALS = 9
@@ -48,38 +45,37 @@ class Classifier:
     scaler: Scaler
     classes: list[int]
     split: Stratification
-    model: Model
+    model: Model | StoredForest
 
-    def prediction(self) -> Column:
-        """A struct of ``predicted_cluster``, the lowest class on ties, and its probability as ``confidence``."""
-        model, classes = self.model, np.array(self.classes, np.int32)
-
-        @F.arrow_udf("predicted_cluster int, confidence double")
-        def predict(point: pa.Array) -> pa.Array:
-            chances = model.probabilities(as_numpy(point)).round(_PROBABILITY_DECIMALS)
-            columns = [classes[chances.argmax(axis=1)], chances.max(axis=1).clip(1 / len(classes), 1)]
-            return pa.StructArray.from_arrays(columns, ["predicted_cluster", "confidence"])
-
-        return predict(F.expr(self.scaler.point()))
+    def with_prediction(self, foods: DataFrame, name: str) -> DataFrame:
+        """Add a struct of ``predicted_cluster``, the lowest class on ties, and its probability as ``confidence``."""
+        foods = foods.withColumn(name, F.array_repeat(F.lit(0.0), len(self.classes)))
+        for number, part in enumerate(parts_of(self.model)):
+            # Staged between the groups of a large forest, so that no task holds two. A stream cannot be.
+            foods = staged(foods) if number and not foods.isStreaming else foods
+            foods = foods.withColumn(name, _added_probabilities(part, F.col(name), F.expr(self.scaler.point())))
+        return foods.withColumn(name, _likeliest(self.classes, F.col(name)))
 
     def score(self, foods: DataFrame) -> DataFrame:
         """Add ``predicted_cluster`` and ``confidence`` to complete foods, in batches or streams."""
-        scored = foods.withColumn("_prediction", self.prediction()).drop("predicted_cluster", "confidence")
+        scored = self.with_prediction(foods, "_prediction").drop("predicted_cluster", "confidence")
         return scored.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the gain of all splits, 0 without any; empty if the model has no trees."""
+        if not isinstance(self.model, Trees | StoredForest):
+            return {}
+        return dict(zip(self.scaler.features, (self.model.gains / (self.model.gains.sum() or 1)).tolist()))
+
     def save(self, folder: Folder) -> None:
-        """Save the arrays as Parquet and, last, all else as JSON, with their checksum. Nothing is pickled."""
-        archive = io.BytesIO()
-        np.savez(archive, allow_pickle=False, **vars(self.model))
-        packed = archive.getvalue()
-        parts = enumerate(packed[start : start + _PART_BYTES] for start in range(0, len(packed), _PART_BYTES))
-        folder.write_parquet(PARAMETERS_TABLE, small_table(folder.spark, parts, _PARAMETERS_SCHEMA))
+        """Save the arrays as Parquet and, last, all else as JSON, with their checksums."""
+        parts = [StoredPart.write(part, folder, number) for number, part in enumerate(parts_of(self.model))]
         description = {
             "name": self.name,
             "description": self.description,
-            "model_type": type(self.model).__name__,
+            "model_type": parts[0].kind.__name__,
             "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
-            "parameters_sha256": sha256(packed).hexdigest(),
+            "parameters_sha256": [part.checksum for part in parts],
             "classes": self.classes,
             "scaler": asdict(self.scaler),
             "split": asdict(self.split),
@@ -97,24 +93,36 @@ class Classifier:
         if not cls.is_saved(folder):
             raise InputError(f"there is no saved classifier in {folder.path}")
         saved = json.loads(folder.read_text(DESCRIPTION_FILE))
-        parts = folder.spark.read.schema(_PARAMETERS_SCHEMA).parquet(folder.path_of(PARAMETERS_TABLE))
-        packed = b"".join(parts.toArrow().sort_by("part")["npz"].to_pylist())
-        if sha256(packed).hexdigest() != saved["parameters_sha256"]:
-            raise InputError(f"the classifier in {folder.path} was only partly saved")
-        model = _MODEL_TYPES[saved["model_type"]](**np.load(io.BytesIO(packed)))
+        kind, checksums = _MODEL_TYPES[saved["model_type"]], saved["parameters_sha256"]
+        parts = [StoredPart(folder, number, kind, checksum) for number, checksum in enumerate(checksums)]
+        model = parts[0].read() if len(parts) == 1 else StoredForest(parts, sum(part.read().gains for part in parts))
         split = Stratification(**saved["split"])
         return cls(saved["name"], saved["description"], Scaler(**saved["scaler"]), saved["classes"], split, model)
 
 
 def predictions_of(classifiers: Sequence[Classifier], foods: DataFrame) -> DataFrame:
     """Score foods with several classifiers in one scan: one row per food and ``model_name``."""
-    columns = {f"_prediction_{index}": classifier.prediction() for index, classifier in enumerate(classifiers)}
-    per_model = rows_of(
-        {"model_name": literal(classifier.name), "_prediction": column}
-        for classifier, column in zip(classifiers, columns)
-    )
-    return (
-        foods.withColumns(columns)
-        .selectExpr(f"* EXCEPT ({', '.join(columns)})", per_model)
-        .selectExpr("* EXCEPT (_prediction)", "_prediction.*")
-    )
+    columns = {f"_prediction_{index}": classifier for index, classifier in enumerate(classifiers)}
+    for column, classifier in columns.items():
+        foods = classifier.with_prediction(foods, column)
+    per_model = rows_of({"model_name": literal(each.name), "_prediction": column} for column, each in columns.items())
+    stacked = foods.selectExpr(f"* EXCEPT ({', '.join(columns)})", per_model)
+    return stacked.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
+
+
+def _added_probabilities(model: Model, so_far: Column, point: Column) -> Column:
+    @F.arrow_udf("array<double>")
+    def added(chances: pa.Array, points: pa.Array) -> pa.Array:
+        return as_lists(as_numpy(chances) + model.probabilities(as_numpy(points)))
+
+    return added(so_far, point)
+
+
+def _likeliest(classes: list[int], probabilities: Column) -> Column:
+    @F.arrow_udf("predicted_cluster int, confidence double")
+    def likeliest(column: pa.Array) -> pa.Array:
+        chances = as_numpy(column).round(_PROBABILITY_DECIMALS)
+        fields = [np.array(classes, np.int32)[chances.argmax(axis=1)], chances.max(axis=1).clip(1 / len(classes), 1)]
+        return pa.StructArray.from_arrays(fields, ["predicted_cluster", "confidence"])
+
+    return likeliest(probabilities)

@@ -19,7 +19,6 @@ from larder.learning.network import NeuralNetwork
 from larder.learning.passes import point_set
 from larder.learning.svm import SupportVectorMachine
 from larder.learning.training_set import NO_FOLD, Learner, TrainingSet
-from larder.learning.trees import Trees
 from larder.operators.evaluation import IS_CORRECT
 from larder.operators.features import Scaler
 from larder.operators.sampling import SEED
@@ -122,8 +121,6 @@ def importance_table(spark: SparkSession, classifiers: Sequence[Classifier]) ->
     """For each tree-based classifier, the features ranked by their share of the gain of its splits."""
     rows = []
     for classifier in classifiers:
-        if isinstance(classifier.model, Trees):
-            shares = zip(classifier.scaler.features, classifier.model.importances.tolist())
-            ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
-            rows += [(classifier.name, *pair, place) for place, pair in enumerate(ranked, 1)]
+        ranked = sorted(classifier.importances().items(), key=lambda pair: (-pair[1], pair[0]))
+        rows += [(classifier.name, *pair, place) for place, pair in enumerate(ranked, 1)]
     return small_table(spark, rows, "model string, feature string, importance double, place int")

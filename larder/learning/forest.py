@@ -1,99 +1,116 @@
-"""Random forests and single decision trees, grown level by level.
+"""Random forests and single decision trees, grown level by level in groups of bounded size.
 
-One Spark job grows a level of all trees of all folds. Tasks count their rows by open node, feature,
+One Spark job grows a level of all trees of a group. Tasks count their rows by open node, feature,
 bin and class; the non-zero counts are shuffled by range of nodes, and the receiving tasks choose the
-splits. MLlib's forest has no minimum size for a node that splits, and it shuffles a dense histogram
-per node and task, which makes it several times slower on deep trees.
+splits. A forest of several groups is stored as they finish, and scored one group at a time. MLlib's
+forest has no minimum size for a node that splits, and it shuffles a dense histogram per node and task,
+which makes it several times slower on deep trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil, exp, factorial, isqrt, prod
 
 import numpy as np
 import pyarrow as pa
 
-from larder.learning.passes import Batch, PointSet, as_batch, as_lists, as_numpy, uniforms
+from larder.learning import trees
+from larder.learning.passes import Batch, PointSet, as_batch, as_lists, as_numpy, uniforms, whole_partition
+from larder.learning.stored_models import StoredForest, StoredPart
 from larder.learning.training_set import TrainingSet
-from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, bin_edges, binned, descend, shares_of_gain
+from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, descend, ranked
+from larder.sources.scratch import output_folder
+
+# A group has as many trees as cannot outgrow this together, some 170 MB. It changes no tree.
+NODES_PER_GROUP = 2**22
 
 # A bootstrap sample holds each row a Poisson-distributed number of times, with mean 1.
-_POISSON_STEPS = np.cumsum([exp(-1) / factorial(copies) for copies in range(7)])
+_MAX_COPIES = 7
+_POISSON_STEPS = np.cumsum([exp(-1) / factorial(copies) for copies in range(_MAX_COPIES)])
 
-_NODES_PER_JOB = 1_000_000
 _NODES_PER_RANGE = 1_024
 _RANGES_PER_TASK = 4
 _VISITS_PER_STEP = 65_536
 _MIN_GAIN = 1e-9
 
-_COUNTS_SCHEMA = "node_range bigint, cells binary, counts binary"
-_SPLITS_SCHEMA = "slot bigint, candidate bigint, cut bigint, gain double, left array<double>, all array<double>"
+_COUNTS_SCHEMA = "node_range bigint, cells binary, weights binary, rows binary"
+_SPLITS_SCHEMA = "slot bigint, candidate bigint, bin bigint, gain double, left array<double>, all array<double>"
 
 
+@dataclass(frozen=True)
 class Forest(Trees):
-    """Trees whose leaves hold class shares."""
+    """Some or all of the ``tree_count`` trees of a forest. Their leaves hold class shares."""
+
+    tree_count: int
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
-        """The mean of the class shares in the leaves that a point reaches."""
-        return self.leaf_sums(binned(points, self.edges)) / len(self.roots)
+        """These trees' part of the mean of the class shares in the leaves that a point reaches."""
+        return self.leaf_sums(points) / self.tree_count
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Gini trees on bootstrap samples, each split chosen among the square root of the features.
 
-    ``max_leaves`` bounds the model that scoring tasks receive, at some 250 MB. It takes about a
-    million rows to reach; a tree then makes only its most useful splits, still chosen on all rows.
+    A row that a sample holds several times weighs that much, but is one row for ``min_split`` and ``min_leaf``.
     """
 
     tree_count: int = 200
     max_depth: int = 20
     min_split: int = 5
     min_leaf: int = 2
-    max_leaves: int = 16_384
     randomised: bool = True
 
     name = "Random Forest"
-    description = f"Gini trees on bootstrap samples; splits lie on {BINS} quantile bins per feature"
+    description = f"Gini trees on bootstrap samples; each node cuts on {BINS} bins of its own"
 
-    def fit(self, training: TrainingSet) -> list[Forest]:
+    def fit(self, training: TrainingSet) -> list[Forest | StoredForest]:
         """One forest per left-out fold."""
-        fits, random = len(training.left_out), np.random.default_rng(training.seed)
-        nodes = _Nodes(fits * self.tree_count, training.classes, bin_edges(training.points))
-        open_nodes = np.arange(fits * self.tree_count, dtype=np.int32)
+        fits = list(zip(training.left_out, trees.fit_quantiles(training)))
+        most_nodes = min(2 ** (self.max_depth + 1), 2 * training.points.count // self.min_leaf + 1)
+        group_size, numbers = max(1, NODES_PER_GROUP // most_nodes), range(self.tree_count)
+        if group_size < self.tree_count:
+            return [self._grow_and_store(training, fit, group_size) for fit in fits]
+        together = batched(fits, group_size // self.tree_count)
+        return [forest for some in together for forest in self._grow(training, some, numbers)]
+
+    def _grow_and_store(self, training: TrainingSet, fit: tuple, group_size: int) -> StoredForest:
+        folder, groups, gains = output_folder(training.points.rows.sparkSession), [], 0
+        for numbers in batched(range(self.tree_count), group_size):
+            (group,) = self._grow(training, [fit], numbers)
+            groups.append(StoredPart.write(group, folder, len(groups)))
+            gains = gains + group.gains
+        return StoredForest(groups, gains)
+
+    def _grow(self, training: TrainingSet, fits: Sequence[tuple], numbers: Sequence[int]) -> list[Forest]:
+        """The trees of these numbers for each fit, a pair of its left-out fold and its quantiles."""
+        width, numbers = training.points.width, np.array(numbers)
+        nodes = _Nodes(np.tile(_lots(np.array([training.seed]), numbers), len(fits)), training.classes, width)
         for _ in range(self.max_depth):
-            jobs = np.array_split(open_nodes, ceil(len(open_nodes) / _NODES_PER_JOB))
-            open_nodes = np.concatenate([self._grow(nodes, job, training, random) for job in jobs])
-            if not len(open_nodes):
+            candidates = np.tile(np.arange(width, dtype=np.int16), (len(nodes.open), 1))
+            if self.randomised:
+                shuffled = uniforms(nodes.lots[:, None], 2 + np.arange(width)).argsort(axis=1)
+                candidates = shuffled[:, : isqrt(width)].astype(np.int16)
+            level = _Level(
+                fits=fits,
+                tree_numbers=numbers,
+                links=(nodes.feature, nodes.cut, nodes.child),
+                open_nodes=nodes.open,
+                candidates=candidates,
+                grids=trees.grids(np.take_along_axis(nodes.spans, candidates[..., None], axis=1)),
+                growing_trees=np.unique(nodes.tree[nodes.open]),
+                bootstrap=self.randomised,
+                histogram_shape=(BINS, training.classes, _NODES_PER_RANGE, candidates.shape[1]),
+            )
+            splits = _choose_splits(training.points, level, self.min_leaf)
+            nodes.split(splits | {"feature": candidates[splits["slot"], splits["candidate"]]}, self.min_split)
+            if not len(nodes.open):
                 break
-        return list(nodes.forests(fits))
-
-    def _grow(
-        self, nodes: _Nodes, parents: np.ndarray, training: TrainingSet, random: np.random.Generator
-    ) -> np.ndarray:
-        """Split open nodes in one Spark job, and return those of their children that may split in turn."""
-        width = training.points.width
-        candidates = np.tile(np.arange(width, dtype=np.int16), (len(parents), 1))
-        if self.randomised:
-            candidates = random.permuted(candidates, axis=1)[:, : isqrt(width)]
-        level = _Level(
-            edges=nodes.edges,
-            links=(nodes.feature, nodes.cut, nodes.child),
-            open_nodes=parents,
-            candidates=candidates,
-            growing_trees=np.unique(nodes.tree[parents]),
-            left_out_by_tree=training.left_out.repeat(self.tree_count),
-            bootstrap=self.randomised,
-            histogram_shape=(BINS, training.classes, _NODES_PER_RANGE, candidates.shape[1]),
-        )
-        splits = _choose_splits(training.points, level, self.min_leaf)
-        splits |= {"node": parents[splits["slot"]], "feature": candidates[splits["slot"], splits["candidate"]]}
-        children, class_counts = nodes.split(splits, self.max_leaves)
-        is_mixed = np.count_nonzero(class_counts, axis=1) > 1
-        has_room = nodes.leaves_per_tree()[nodes.tree[children]] < self.max_leaves
-        return children[is_mixed & has_room & (class_counts.sum(axis=1) >= self.min_split)]
+        by_fit = np.arange(len(fits) * len(numbers)).reshape(len(fits), -1)
+        return [nodes.forest(roots, quantiles, self.tree_count) for roots, (_, quantiles) in zip(by_fit, fits)]
 
 
 @dataclass(frozen=True)
@@ -104,83 +121,83 @@ class DecisionTree(RandomForest):
     max_depth: int = 15
     min_split: int = 10
     min_leaf: int = 1
-    max_leaves: int = 2**20
     randomised: bool = False
 
     name = "Decision Tree"
-    description = f"one Gini tree; splits lie on {BINS} quantile bins per feature"
+    description = f"one Gini tree; each node cuts on {BINS} bins of its own"
 
 
 class _Nodes:
-    """The nodes of all growing trees in order of creation, so that node ``t`` is the root of tree ``t``."""
-
-    def __init__(self, tree_count: int, classes: int, edges: np.ndarray) -> None:
-        self.edges = edges
-        self.tree, self.child = np.empty(0, np.int32), np.empty(0, np.int32)
-        self.feature, self.cut = np.empty(0, np.int16), np.empty(0, np.int8)
-        self.gain, self.shares_by_step = np.empty(0, np.float32), []
-        self._add_leaves(np.arange(tree_count, dtype=np.int32), np.ones((tree_count, classes)))
-
-    def leaves_per_tree(self) -> np.ndarray:
-        """The number of leaves that each tree has so far."""
-        return (np.bincount(self.tree) + 1) // 2
-
-    def split(self, splits: Batch, max_leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """Make the splits that gain anything and that their tree has room for.
-
-        ``splits`` must be in order of their trees. Returns the new leaves and their class counts.
-        """
-        tree = self.tree[splits["node"]]
-        is_root = splits["node"] == tree
-        self.shares_by_step[0][tree[is_root]] = _shares(splits["all"][is_root])
-        rank_in_tree = np.lexsort((-splits["gain"], tree)).argsort() - tree.searchsorted(tree)
-        made = (splits["gain"] > _MIN_GAIN) & (self.leaves_per_tree()[tree] + rank_in_tree < max_leaves)
-        parents, left, total = splits["node"][made], splits["left"][made], splits["all"][made]
-        class_counts = np.hstack([left, total - left]).reshape(-1, total.shape[1])
-        children = self._add_leaves(tree[made].repeat(2), class_counts)
+    """The nodes of a group in order of creation, so that node ``t`` is the root of its tree ``t``.
+
+    The ``open`` ones may still split. Each has its ``spans``, and one of the ``lots`` from which its
+    candidate features follow, whatever other trees grow beside it.
+    """
+
+    def __init__(self, lots: np.ndarray, classes: int, width: int) -> None:
+        self.tree, self.child, self.cut = np.empty((3, 0), np.int32)
+        self.feature, self.gain, self.shares_by_level = np.empty(0, np.int16), np.empty(0, np.float32), []
+        self.open = self._add_leaves(np.arange(len(lots), dtype=np.int32), np.ones((len(lots), classes)))
+        self.lots, self.spans = lots, trees.full_spans(len(lots), width)
+
+    def split(self, splits: Batch, min_split: int) -> None:
+        """Make the splits that gain anything. Their ``left`` and ``all`` hold the class weights, then the rows."""
+        if len(self.shares_by_level) == 1:
+            self.shares_by_level[0][splits["slot"]] = _shares(splits["all"][:, :-1])
+        made = (splits["gain"] > _MIN_GAIN) & (splits["all"][:, -1] >= min_split)
+        slot, feature, left, total = (splits[name][made] for name in ("slot", "feature", "left", "all"))
+        parents, cut = self.open[slot], trees.cut_after(splits["bin"][made], self.spans[slot, feature])
+        tallies = np.hstack([left, total - left]).reshape(-1, total.shape[1])
+        children = self._add_leaves(self.tree[parents].repeat(2), tallies[:, :-1])
         self.child[parents], self.gain[parents] = children[::2], splits["gain"][made]
-        self.feature[parents], self.cut[parents] = splits["feature"][made], splits["cut"][made]
-        return children, class_counts
-
-    def forests(self, count: int) -> Iterator[Forest]:
-        """The trees, in order, as ``count`` models of equally many."""
-        shares = np.vstack(self.shares_by_step)
-        for trees in np.arange(len(self.shares_by_step[0])).reshape(count, -1):
-            chosen = (self.tree >= trees[0]) & (self.tree <= trees[-1])
-            renumbered = np.cumsum(chosen, dtype=np.int32) - 1
-            yield Forest(
-                edges=self.edges,
-                roots=renumbered[trees],
-                feature=self.feature[chosen],
-                cut=self.cut[chosen],
-                child=renumbered[self.child[chosen]],
-                values=shares[chosen],
-                importances=shares_of_gain(self.feature[chosen], self.gain[chosen], len(self.edges)),
-            )
+        self.feature[parents], self.cut[parents] = feature, cut
+        may_split = (np.count_nonzero(tallies[:, :-1], axis=1) > 1) & (tallies[:, -1] >= min_split)
+        self.open, self.spans = children[may_split], trees.child_spans(self.spans[slot], feature, cut)[may_split]
+        self.lots = _lots(self.lots[slot, None], np.arange(2)).ravel()[may_split]
+
+    def forest(self, roots: np.ndarray, quantiles: np.ndarray, tree_count: int) -> Forest:
+        """A run of the trees as a model."""
+        chosen = (self.tree >= roots[0]) & (self.tree <= roots[-1])
+        renumbered = np.cumsum(chosen, dtype=np.int32) - 1
+        return Forest(
+            quantiles=quantiles,
+            roots=renumbered[roots],
+            feature=self.feature[chosen],
+            cut=self.cut[chosen],
+            child=renumbered[self.child[chosen]],
+            values=np.vstack(self.shares_by_level)[chosen],
+            gains=np.bincount(self.feature[chosen], self.gain[chosen], len(quantiles)),
+            tree_count=tree_count,
+        )
 
-    def _add_leaves(self, tree: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
+    def _add_leaves(self, tree: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
         leaves = np.arange(len(self.tree), len(self.tree) + len(tree), dtype=np.int32)
         self.tree, self.child = np.append(self.tree, tree), np.append(self.child, leaves)
         self.feature, self.gain = np.pad(self.feature, (0, len(tree))), np.pad(self.gain, (0, len(tree)))
         self.cut = np.pad(self.cut, (0, len(tree)), constant_values=NO_CUT)
-        self.shares_by_step.append(_shares(class_counts))
+        self.shares_by_level.append(_shares(class_weights))
         return leaves
 
 
-def _shares(class_counts: np.ndarray) -> np.ndarray:
-    return (class_counts / class_counts.sum(axis=1, keepdims=True)).astype(np.float32)
+def _shares(class_weights: np.ndarray) -> np.ndarray:
+    return (class_weights / class_weights.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _lots(parents: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    return uniforms(parents, branches).view(np.int64)
 
 
 @dataclass(frozen=True)
 class _Level:
     """What tasks need to count a level. An open node's *slot* is its place in ``open_nodes``."""
 
-    edges: np.ndarray
+    fits: Sequence[tuple]
+    tree_numbers: np.ndarray
     links: tuple[np.ndarray, np.ndarray, np.ndarray]
     open_nodes: np.ndarray
     candidates: np.ndarray
+    grids: tuple[np.ndarray, np.ndarray]
     growing_trees: np.ndarray
-    left_out_by_tree: np.ndarray
     bootstrap: bool
     histogram_shape: tuple[int, int, int, int]
 
@@ -190,9 +207,8 @@ def _choose_splits(points: PointSet, level: _Level, min_leaf: int) -> Batch:
     shape = level.histogram_shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [{"bins": binned(batch.pop("point"), level.edges), **batch} for batch in map(as_batch, batches)]
-        if parts:
-            yield from _sparse_counts({name: np.concatenate([p[name] for p in parts]) for name in parts[0]}, level)
+        if partition := whole_partition(map(as_batch, batches)):
+            yield from _sparse_counts(partition, level)
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _splits_of_range(key[0].as_py(), batches, shape, min_leaf)
@@ -203,59 +219,70 @@ def _choose_splits(points: PointSet, level: _Level, min_leaf: int) -> Batch:
     return {name: as_numpy(splits[name].combine_chunks()) for name in splits.column_names}
 
 
-def _open_visits(partition: Batch, level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few trees at a time, the rows that reach an open node, once per copy, and that node's slot."""
-    slot_of = np.full(len(level.links[0]), -1, np.int32)
+def _open_visits(partition: Batch, level: _Level) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few trees at a time, the label, weight, node slot and candidates' bins of each row in an open node."""
+    slot_of, (low, shift) = np.full(len(level.links[0]), -1, np.int32), level.grids
     slot_of[level.open_nodes] = np.arange(len(level.open_nodes))
-    step = max(1, _VISITS_PER_STEP // len(partition["bins"]))
-    for first in range(0, len(level.growing_trees), step):
-        roots = level.growing_trees[first : first + step]
-        copies = (partition["fold"] != level.left_out_by_tree[roots, None]).astype(np.int8)
-        if level.bootstrap:
-            chance = uniforms(partition["draw"], roots[:, None])
-            copies *= sum((chance > limit).view(np.int8) for limit in _POISSON_STEPS)
-        tree, rows = np.nonzero(copies)
-        slots = slot_of.take(descend(*level.links, roots[tree], partition["bins"], rows))
-        repeats = np.where(slots >= 0, copies[tree, rows], 0)
-        if repeats.any():
-            yield rows.repeat(repeats), slots.repeat(repeats)
+    step = max(1, _VISITS_PER_STEP // len(partition["point"]))
+    for fit, (left_out, quantiles) in enumerate(level.fits):
+        ranks = ranked(partition["point"], quantiles)
+        for roots in batched(level.growing_trees[level.growing_trees // len(level.tree_numbers) == fit], step):
+            copies = np.tile(partition["fold"] != left_out, (len(roots), 1)).astype(np.int8)
+            if level.bootstrap:
+                chance = uniforms(partition["draw"], level.tree_numbers.take(roots, mode="wrap")[:, None])
+                copies *= sum((chance > limit).view(np.int8) for limit in _POISSON_STEPS)
+            tree, rows = np.nonzero(copies)
+            slots = slot_of.take(descend(level.links, np.take(roots, tree), ranks, rows))
+            tree, rows, slots = (column[slots >= 0] for column in (tree, rows, slots))
+            if len(slots):
+                own_ranks = ranks.take(rows[:, None] * ranks.shape[1] + level.candidates.take(slots, axis=0))
+                bins = (own_ranks - low.take(slots, axis=0)) >> shift.take(slots, axis=0)
+                yield partition["label"][rows], copies[tree, rows], slots.astype(np.int64), bins.T.astype(np.int64)
 
 
 def _sparse_counts(partition: Batch, level: _Level) -> Iterator[pa.RecordBatch]:
-    """A partition's non-zero histogram cells and their counts, packed by range of open nodes."""
+    """A partition's non-zero histogram cells with their weights and rows, packed by range of open nodes."""
     cells_per_range, tried = prod(level.histogram_shape), level.candidates.shape[1]
-    for rows, slots in _open_visits(partition, level):
-        node_range, node = np.divmod(slots.astype(np.int64), _NODES_PER_RANGE)
-        first_cell = node_range * cells_per_range + (partition["label"][rows] * _NODES_PER_RANGE + node) * tried
-        bins = partition["bins"][rows, level.candidates[slots].T].astype(np.int64)
+    for labels, copies, slots, bins in _open_visits(partition, level):
+        node_range, node = np.divmod(slots, _NODES_PER_RANGE)
+        first_cell = node_range * cells_per_range + (labels * _NODES_PER_RANGE + node) * tried
         hits = first_cell + np.arange(tried)[:, None] + bins * (cells_per_range // BINS)
-        cells, counts = np.unique(hits, return_counts=True)
-        ranges, starts = np.unique(cells // cells_per_range, return_index=True)
+        # The weight rides in the lowest bits, as sorting is much faster than finding the sorting order.
+        hits = np.sort(hits << _MAX_COPIES.bit_length() | copies, axis=None)
+        cells = hits >> _MAX_COPIES.bit_length()
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
+        ends = np.append(firsts[1:], len(hits))
+        node_range, cells = np.divmod(cells[firsts], cells_per_range)
+        columns = {"cells": cells, "weights": np.diff((hits & _MAX_COPIES).cumsum()[ends - 1], prepend=0)}
+        starts = np.flatnonzero(np.diff(node_range, prepend=-1))
         packed = {
             name: [part.tobytes() for part in np.split(column.astype(np.int32), starts[1:])]
-            for name, column in (("cells", cells % cells_per_range), ("counts", counts))
+            for name, column in (columns | {"rows": ends - firsts}).items()
         }
-        yield pa.record_batch({"node_range": ranges, **packed})
+        yield pa.record_batch({"node_range": node_range[starts], **packed})
 
 
 def _splits_of_range(node_range: int, batches: Iterator[pa.RecordBatch], shape: tuple, min_leaf: int) -> pa.RecordBatch:
     """Add up the counts of one range of nodes as they stream by, and choose each node's split."""
-    histograms = np.zeros(shape)
+    weights, rows = np.zeros((2, *shape))
     for batch in batches:
         for part in batch.to_pylist():
-            histograms.ravel()[np.frombuffer(part["cells"], np.int32)] += np.frombuffer(part["counts"], np.int32)
-    (nodes,) = np.nonzero(histograms.sum(axis=(0, 1))[:, 0])
-    histograms = histograms.take(nodes, axis=2)
-    candidate, cut, gain = best_splits(histograms, histograms.sum(axis=1), min_leaf)
-    chosen = histograms[:, :, np.arange(len(nodes)), candidate]
-    goes_left = np.arange(BINS)[:, None, None] <= cut
+            cells = np.frombuffer(part["cells"], np.int32)
+            weights.ravel()[cells] += np.frombuffer(part["weights"], np.int32)
+            rows.ravel()[cells] += np.frombuffer(part["rows"], np.int32)
+    rows = rows.sum(axis=1)
+    (nodes,) = np.nonzero(rows[..., 0].sum(axis=0))
+    weights, rows = weights.take(nodes, axis=2), rows.take(nodes, axis=1)
+    candidate, last_bin, gain = best_splits(weights, weights.sum(axis=1), rows, min_leaf)
+    each = np.arange(len(nodes))
+    up_to = np.hstack([weights[:, :, each, candidate], rows[:, None, each, candidate]]).cumsum(axis=0)
     return pa.record_batch(
         {
             "slot": node_range * _NODES_PER_RANGE + nodes,
             "candidate": candidate,
-            "cut": cut,
+            "bin": last_bin,
             "gain": gain,
-            "left": as_lists((chosen * goes_left).sum(axis=0).T),
-            "all": as_lists(chosen.sum(axis=0).T),
+            "left": as_lists(up_to[last_bin, :, each]),
+            "all": as_lists(up_to[-1].T),
         }
     )

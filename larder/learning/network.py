@@ -1,25 +1,29 @@
 """A feed-forward network with rectified units and early stopping; MLlib's has neither.
 
-In each pass every partition runs Adam over its own rows from the shared weights, and the results
-are averaged (iterative parameter mixing, McDonald et al. 2010). The same pass measures the shared
-weights on a held-back share of the rows.
+In each pass every shard of the rows runs Adam from the shared weights, and the results are averaged
+(iterative parameter mixing, McDonald et al. 2010). The same pass measures the shared weights on a
+held-back share of the rows. Shards follow from the rows and the seed alone, and so does the model.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.learning.passes import Batch, uniforms
+from larder.learning.passes import Batch, PointSet, uniforms, whole_partition
 from larder.learning.training_set import TrainingSet, softmax
+from larder.sources.scratch import cached, checkpointed
 
 # Adam's decay rates for the mean and the square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
-# Small partitions take smaller steps, so that a pass still makes this many.
-_STEPS_PER_PASS = 64
-_MIN_STEP_ROWS, _MAX_STEP_ROWS = 16, 200
+_SHARD_ROWS = 2_048
+_STEP_ROWS = 32
+_COPIES_PER_BLOCK = 100_000
 
 # The drop in mean log loss that counts as progress.
 _MIN_IMPROVEMENT = 1e-3
@@ -72,14 +76,16 @@ class NeuralNetwork:
     weight_penalty: float = 1e-4
 
     name = "Neural Network"
-    description = "rectified feed-forward network, trained by Adam with weights averaged across partitions"
+    description = "rectified feed-forward network, trained by Adam with weights averaged across shards"
 
     def fit(self, training: TrainingSet) -> list[Network]:
         """Per left-out fold, the network with the lowest held-back loss."""
-        points = training.points
+        with cached(checkpointed(_in_shards(training.points))) as rows:
+            return self._train(replace(training.points, rows=rows), training)
+
+    def _train(self, points: PointSet, training: TrainingSet) -> list[Network]:
         widths = np.array([points.width, *self.hidden, training.classes])
-        step_rows = int(np.clip(points.count // points.partitions // _STEPS_PER_PASS, _MIN_STEP_ROWS, _MAX_STEP_ROWS))
-        recipe = _Recipe(widths, step_rows, self.held_back, self.learning_rate, self.weight_penalty, training.seed)
+        recipe = _Recipe(widths, self.held_back, self.learning_rate, self.weight_penalty, training.seed)
         runs = active = [_Run(fold, _initial_parameters(widths, training.seed)) for fold in training.left_out]
         for number in range(self.max_passes):
             starts = [(run.left_out, run.state) for run in active]
@@ -97,7 +103,6 @@ class _Recipe:
     """The settings that tasks need."""
 
     widths: np.ndarray
-    step_rows: int
     held_back: float
     learning_rate: float
     weight_penalty: float
@@ -140,32 +145,52 @@ def _activations(layers: list[np.ndarray], points: np.ndarray) -> list[np.ndarra
     return [*outputs, outputs[-1] @ layers[-1][:-1] + layers[-1][-1]]
 
 
+def _in_shards(points: PointSet) -> DataFrame:
+    """The rows sorted into shards by their hash. Copies of a row are numbered, so that they spread out."""
+    first_copy = f"block * {_COPIES_PER_BLOCK}"
+    return (
+        points.rows.groupBy(F.col("point").cast("array<float>").alias("point"), "label", "fold", "draw")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, (count - 1) div {_COPIES_PER_BLOCK})) AS block")
+        .repartition(points.partitions, "draw", "point", "block")
+        .selectExpr("*", f"explode(sequence({first_copy} + 1, least({first_copy} + {_COPIES_PER_BLOCK}, count)))")
+        .selectExpr("point", "label", "fold", "draw", "xxhash64(draw, point, label, col) AS lot")
+        .selectExpr("*", f"pmod(lot, {ceil(points.count / _SHARD_ROWS)}) AS shard")
+        .repartitionById(points.partitions, F.expr(f"int(shard % {points.partitions})"))
+        .sortWithinPartitions("shard", "lot")
+    )
+
+
 def _train_partition(
     batches: Iterator[Batch], starts: list[tuple[int, np.ndarray]], recipe: _Recipe, number: int
 ) -> np.ndarray:
-    """Per run: rows trained on, rows held back, their summed loss, and the new state times the rows trained on."""
-    random = np.random.default_rng([recipe.seed, number])
-    tallies, states = np.zeros((len(starts), 3)), np.array([state for _, state in starts])
-    for batch in batches:
-        points, labels = batch["point"].astype(np.float32), batch["label"]
-        held_back = uniforms(batch["draw"], 0) < recipe.held_back
-        for (fold, shared), state, tally in zip(starts, states, tallies):
-            used = batch["fold"] != fold
-            trained, checked = random.permutation(np.flatnonzero(used & ~held_back)), np.flatnonzero(used & held_back)
-            loss = Network(recipe.widths, shared[: len(shared) // 3]).log_loss(points[checked], labels[checked])
-            tally += len(trained), len(checked), loss
-            _run_adam(state, points[trained], labels[trained], recipe)
-    return np.hstack([tallies, states * tallies[:, :1]])
+    """Per run, the outcomes of a partition's shards added up."""
+    rows, total = whole_partition(batches), 0
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(rows["shard"])) + 1, None]):
+        shard = {name: column[first:end] for name, column in rows.items()}
+        total = total + np.array([_train_shard(shard, *start, recipe, number) for start in starts])
+    return total
+
+
+def _train_shard(shard: Batch, left_out: int, shared: np.ndarray, recipe: _Recipe, number: int) -> np.ndarray:
+    """Rows trained on, rows held back, their summed loss, and the new state times the rows trained on."""
+    points, labels, used = shard["point"], shard["label"], shard["fold"] != left_out
+    checked = used & (uniforms(shard["draw"], 0) < recipe.held_back)
+    trained = np.random.default_rng([recipe.seed, number]).permutation(np.flatnonzero(used & ~checked))
+    loss = Network(recipe.widths, shared[: len(shared) // 3]).log_loss(points[checked], labels[checked])
+    state = shared.copy()
+    _run_adam(state, points[trained], labels[trained], recipe)
+    return np.r_[len(trained), checked.sum(), loss, state.astype(np.float64) * len(trained)]
 
 
 def _run_adam(state: np.ndarray, points: np.ndarray, labels: np.ndarray, recipe: _Recipe) -> None:
     """Update a state in place with one sweep over some rows."""
     parameters, mean, square = state[:-1].reshape(3, -1)
     network = Network(recipe.widths, parameters)
-    for start in range(0, len(points), recipe.step_rows):
-        rows = slice(start, start + recipe.step_rows)
+    for start in range(0, len(points), _STEP_ROWS):
+        rows = slice(start, start + _STEP_ROWS)
         gradient = network.gradient(points[rows], labels[rows]) + recipe.weight_penalty * parameters
-        gradient /= recipe.step_rows
+        gradient /= _STEP_ROWS
         state[-1] += 1
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (np.square(gradient) - square)

@@ -74,6 +74,12 @@ def as_batch(batch: pa.RecordBatch) -> Batch:
     return {name: as_numpy(column) for name, column in zip(batch.schema.names, batch.columns)}
 
 
+def whole_partition(batches: Iterable[Batch]) -> Batch:
+    """The batches of a partition, whose size is bounded, as one; empty if there are none."""
+    batches = list(batches)
+    return {name: np.concatenate([batch[name] for batch in batches]) for name in (batches[0] if batches else ())}
+
+
 def as_numpy(column: pa.Array) -> np.ndarray:
     """An Arrow column as a vector or, if it holds equally long lists, as a matrix."""
     if pa.types.is_list(column.type):

@@ -98,7 +98,8 @@ class SupportVectorMachine:
             best, lowest = np.where(improved, trial, best), np.minimum(objective, lowest)
             trial = np.where(improved, newton, (best + trial) / 2)
             if np.all(lowest - attainable <= _TOLERANCE * np.maximum(lowest, 1)):
-                break
+                return best
+        log.warning("The support vector machine has not converged after %d steps", _MAX_STEPS)
         return best
 
 

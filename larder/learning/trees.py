@@ -1,18 +1,25 @@
-"""What the tree classifiers share: binned features, node arrays and the choice of a split."""
+"""What the tree classifiers share: ranked features, node arrays and the choice of a split.
+
+A value is replaced by its *rank*, an integer that follows the quantiles of its feature. Every node lays
+its own grid of bins over the *span* of ranks that its ancestors' cuts leave it. So each cut makes the
+grid below it finer, and a tree can home in on any threshold.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
 from larder.functions.sql import literal, named
-from larder.learning.passes import PointSet
+from larder.learning.training_set import TrainingSet
 
 BINS = 32
+RANKS = 2**30
 
-# A cut that no bin exceeds, so that every row goes left.
-NO_CUT = BINS
+# A cut that no rank exceeds, so that every row goes left.
+NO_CUT = RANKS
 
-_SKETCH_ACCURACY = 1_000
+_QUANTILES = 1_024
+_SKETCH_ACCURACY = 10_000
 _VISITS_PER_STEP = 65_536
 
 
@@ -20,52 +27,80 @@ _VISITS_PER_STEP = 65_536
 class Trees:
     """Trees in flat node arrays.
 
-    A row goes from a node to ``child``, or to ``child + 1`` if its bin of ``feature`` exceeds ``cut``.
-    A leaf is its own child. ``values`` has a row of class scores for each node.
+    A row goes from a node to ``child``, or to ``child + 1`` if its rank of ``feature`` exceeds ``cut``.
+    A leaf is its own child. ``values`` has a row of class scores for each node, and ``gains`` the summed
+    gain of each feature's splits.
     """
 
-    edges: np.ndarray
+    quantiles: np.ndarray
     roots: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     child: np.ndarray
     values: np.ndarray
-    importances: np.ndarray
-
-    def leaf_sums(self, bins: np.ndarray) -> np.ndarray:
-        """Per binned point, the sum over all trees of its leaf's values."""
-        step = max(1, _VISITS_PER_STEP // max(1, len(self.roots)))
-        sums = np.empty((len(bins), self.values.shape[1]))
-        for start in range(0, len(bins), step):
-            rows = np.arange(start, min(start + step, len(bins)))
-            leaves = descend(self.feature, self.cut, self.child, self.roots[:, None], bins, rows)
-            sums[rows] = self.values.take(leaves, axis=0).sum(axis=0, dtype=np.float64)
-        return sums
-
-
-def bin_edges(points: PointSet) -> np.ndarray:
-    """Per feature, the quantiles that part its values into ``BINS`` bins. Labels play no role."""
-    shares = literal([step / BINS for step in range(1, BINS)])
-    quantiles = (
-        points.rows.selectExpr("posexplode(point) AS (axis, value)")
-        .groupBy("axis")
-        .agg(*named(edges=f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})"))
+    gains: np.ndarray
+
+    @property
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arrays that ``descend`` follows."""
+        return self.feature, self.cut, self.child
+
+    def leaf_sums(self, points: np.ndarray) -> np.ndarray:
+        """Per point, the sum over all trees of its leaf's values."""
+        return leaf_sums(self.links, self.roots, self.values, ranked(points, self.quantiles))
+
+
+def fit_quantiles(training: TrainingSet) -> np.ndarray:
+    """Per left-out fold and feature, the quantiles of the rows in the other folds. Labels play no role."""
+    shares = literal(np.linspace(0, 1, _QUANTILES + 1))
+    found = (
+        training.points.rows.selectExpr("*", f"posexplode({literal(training.left_out)}) AS (fit, left_out)")
+        .where("fold != left_out")
+        .selectExpr("fit", "posexplode(point) AS (axis, value)")
+        .groupBy("fit", "axis")
+        .agg(*named(quantiles=f"percentile_approx(value, {shares}, {_SKETCH_ACCURACY})"))
     )
-    edges = np.array([row.edges for row in sorted(quantiles.collect())])
-    # A quantile is a value that occurs; a hair above it, rounding cannot move that value to the next bin.
-    return edges + 1e-12 * (1 + np.abs(edges))
+    quantiles = np.zeros((len(training.left_out), training.points.width, _QUANTILES + 1))
+    for fit, axis, values in found.collect():
+        quantiles[fit, axis] = values
+    return quantiles
+
+
+def ranked(points: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+    """Each coordinate's rank: distinct quantiles lie evenly apart, and values between them in proportion."""
+    ranks = [
+        np.interp(axis, scale, np.linspace(0, RANKS - 1, len(scale)).round())
+        for scale, axis in zip(map(np.unique, quantiles), points.T)
+    ]
+    return np.column_stack(ranks).round().astype(np.int32)
+
+
+def full_spans(nodes: int, width: int) -> np.ndarray:
+    """Per root and feature, the lowest and the highest rank."""
+    return np.tile(np.array([0, RANKS - 1], np.int32), (nodes, width, 1))
+
+
+def child_spans(spans: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The spans of the left and the right child of each node in turn."""
+    children, left = spans.repeat(2, axis=0), 2 * np.arange(len(spans))
+    children[left, feature, 1], children[left + 1, feature, 0] = cut, cut + 1
+    return children
 
 
-def binned(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each coordinate's bin."""
-    return np.column_stack([cuts.searchsorted(axis) for cuts, axis in zip(edges, points.T)]).astype(np.int8)
+def grids(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``low`` and ``shift`` of each span's grid, on which a rank falls in bin ``(rank - low) >> shift``."""
+    return spans[..., 0], np.frexp((spans[..., 1] - spans[..., 0]) // BINS)[1].astype(np.int8)
 
 
-def descend(
-    feature: np.ndarray, cut: np.ndarray, child: np.ndarray, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
-    """The leaves that ``rows`` of ``bins`` reach from ``nodes``; the two are broadcast."""
-    row_starts, flat = rows * bins.shape[1], bins.ravel()
+def cut_after(bins: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The highest rank in a bin of each span's grid."""
+    low, shift = grids(spans)
+    return low + ((bins + 1) << shift) - 1
+
+
+def descend(links: tuple, nodes: np.ndarray, ranks: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The leaves that ``rows`` of ``ranks`` reach from ``nodes``; the two are broadcast."""
+    (feature, cut, child), row_starts, flat = links, rows * ranks.shape[1], ranks.ravel()
     while True:
         below = child.take(nodes) + (flat.take(row_starts + feature.take(nodes)) > cut.take(nodes))
         if (below == nodes).all():
@@ -73,27 +108,36 @@ def descend(
         nodes = below
 
 
-def best_splits(sums: np.ndarray, counts: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the candidate feature, cut and gain of the split that most reduces squared error.
+def leaf_sums(links: tuple, roots: np.ndarray, values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Per row of ``ranks``, the sum of the ``values`` of the leaves that it reaches from all ``roots``."""
+    step = max(1, _VISITS_PER_STEP // max(1, len(roots)))
+    sums = np.empty((len(ranks), values.shape[1]))
+    for start in range(0, len(ranks), step):
+        rows = np.arange(start, min(start + step, len(ranks)))
+        sums[rows] = values.take(descend(links, roots[:, None], ranks, rows), axis=0).sum(axis=0, dtype=np.float64)
+    return sums
+
 
-    ``counts[bin, node, candidate]`` holds the rows in a bin, and ``sums[bin, class, node, candidate]``
-    their summed targets. With class indicators as targets, the gain is the drop in Gini impurity
-    times the node's rows. It is 0 if no split leaves ``min_leaf`` rows on both sides.
+def best_splits(
+    sums: np.ndarray, weights: np.ndarray, rows: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the candidate feature, last left bin and gain of the split that most reduces squared error.
+
+    ``rows[bin, node, candidate]`` counts the rows in a bin, ``weights`` adds up their weights, and
+    ``sums[bin, class, node, candidate]`` their weighted targets. With class indicators as targets, the gain is
+    the drop in Gini impurity times the node's weight. It is 0 if no split leaves ``min_leaf`` rows on both sides.
     """
-    total = counts.sum(axis=0, dtype=np.float64)
-    mean = sums.sum(axis=0, dtype=np.float64) / np.maximum(total, 1)
-    left, surplus, gains = np.zeros_like(total), np.zeros_like(mean), np.zeros((*total.shape, BINS - 1))
+    total, all_rows = weights.sum(axis=0), rows.sum(axis=0)
+    mean = sums.sum(axis=0) / np.maximum(total, 1)
+    left, left_rows, surplus = np.zeros_like(total), np.zeros_like(total), np.zeros_like(mean)
+    gains = np.zeros((*total.shape, BINS - 1))
     for cut in range(BINS - 1):
-        left += counts[cut]
-        surplus += sums[cut] - counts[cut] * mean
+        left += weights[cut]
+        left_rows += rows[cut]
+        surplus += sums[cut] - weights[cut] * mean
         spread = np.einsum("knc,knc->nc", surplus, surplus) * total
-        np.divide(spread, left * (total - left), out=gains[..., cut], where=np.minimum(left, total - left) >= min_leaf)
+        allowed = np.minimum(left_rows, all_rows - left_rows) >= min_leaf
+        np.divide(spread, left * (total - left), out=gains[..., cut], where=allowed)
     gains = gains.reshape(len(total), -1)
     candidate, cut = np.divmod(gains.argmax(axis=1), BINS - 1)
     return candidate, cut, gains.max(axis=1)
-
-
-def shares_of_gain(feature: np.ndarray, gain: np.ndarray, width: int) -> np.ndarray:
-    """Each feature's share of the gain of all splits; zeros if there is none."""
-    totals = np.bincount(feature.ravel(), gain.ravel(), width)
-    return totals / (totals.sum() or 1)

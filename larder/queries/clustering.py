@@ -44,6 +44,12 @@ def cluster_foods(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.cluster_table(spark, table_path, output_folder(spark, output_dir).path)
 
 
+def cluster_foods_best_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The foods grouped afresh into as many named clusters, from 2 to 14, as give the best silhouette."""
+    table_path = Folder(spark, data_dir).path_of("labelled_food.parquet")
+    return job.cluster_table(spark, table_path, output_folder(spark, output_dir).path, job.ClusterSettings(None))
+
+
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quality of k-means for every k from 2 to 14, with the best k by each score flagged."""
     foods, _ = job.without_outliers(read_stored(spark, data_dir, "labelled_food"))

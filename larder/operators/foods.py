@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.functions import keywords, vocabulary
-from larder.functions.sql import named
-from larder.operators.joins import fan_out_join, semi_join
+from larder.functions.sql import computed_once, named
+from larder.operators.joins import dictionary_join, fan_out_join, semi_join
 from larder.sources.schemas import BRAND_COLUMNS
 
 IS_SERVABLE = keywords.is_servable("description")
@@ -18,26 +18,41 @@ OWN_ADMISSION = keywords.own_admission("description", "data_type")
 CHAIN_OWNED = keywords.names_chain("brand_owner")
 
 
-def restaurant_foods(food: DataFrame, branded_food: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Pair foods with their brand rows and keep the restaurant-style pairs, with the ``reason`` why.
+def with_admission(food: DataFrame) -> DataFrame:
+    """Add the ``admission`` that a food's own texts give it, unless the table already has it.
 
-    A servable food is kept if it comes from the dietary survey, if its description names a dish, or
-    if it is branded and its description or this pair's brand owner names a restaurant chain.
+    A servable food is admitted as 'survey' if it comes from the dietary survey, as 'dish' if its description
+    names one, and as 'chain' if it is branded and names a restaurant chain. For other branded foods it is up
+    to the 'owner'. All the rest get null.
     """
-    key = [*scope, "fdc_id"]
-    pairs = fan_out_join(food.where(IS_SERVABLE), branded_food.select(*key, *BRAND_COLUMNS), key)
-    reason = f"coalesce({OWN_ADMISSION}, IF({IS_BRANDED} AND {CHAIN_OWNED}, 'chain', NULL))"
-    return pairs.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    if "admission" in food.columns:
+        return food
+    admission = f"IF({IS_SERVABLE}, coalesce({OWN_ADMISSION}, IF({IS_BRANDED}, 'owner', NULL)), NULL)"
+    return food.selectExpr("*", f"{computed_once(admission)} AS admission")
+
+
+def admitted_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs of food and brand row that the food's admission or a chain as owner admits, with the ``reason``."""
+    reason = f"IF(admission = 'owner', IF({CHAIN_OWNED}, 'chain', NULL), admission)"
+    return pairs.selectExpr("* EXCEPT (admission)", f"{reason} AS reason").where("reason IS NOT NULL")
+
+
+def restaurant_foods(food: DataFrame, branded_food: DataFrame) -> DataFrame:
+    """Pair foods with their brand rows and keep the restaurant-style pairs, with the ``reason`` why."""
+    candidates = with_admission(food).where("admission IS NOT NULL")
+    return admitted_pairs(fan_out_join(candidates, branded_food.select("fdc_id", *BRAND_COLUMNS), ["fdc_id"]))
 
 
 def restaurant_food_ids(food: DataFrame, branded_food: DataFrame) -> DataFrame:
     """The ``fdc_id`` of each food that has a restaurant-style pair, not multiplied by its brand rows."""
     chain_owned = branded_food.where(CHAIN_OWNED).select("fdc_id").distinct().selectExpr("*", "true AS chain_owned")
     return (
-        food.where(IS_SERVABLE)
-        .selectExpr("fdc_id", f"{OWN_ADMISSION} IS NOT NULL AS admitted", f"{IS_BRANDED} AS branded")
+        with_admission(food)
+        .where("admission IS NOT NULL")
+        .groupBy("fdc_id")
+        .agg(*named(admitted="any(admission != 'owner')"))
         .join(chain_owned, "fdc_id", "left")
-        .where("admitted OR branded AND chain_owned")
+        .where("admitted OR chain_owned")
         .select("fdc_id")
     )
 
@@ -56,25 +71,27 @@ def with_cooking_method(foods: DataFrame) -> DataFrame:
     )
 
 
-def with_categories(
-    foods: DataFrame,
-    food_category: DataFrame,
-    survey_food: DataFrame,
-    survey_category: DataFrame,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``category_name`` and the dietary-survey category. Several matches multiply a food's rows."""
+def with_category_name(food: DataFrame, food_category: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``category_name``. Several matches multiply a food's rows."""
     names = food_category.selectExpr(*scope, "id AS food_category_id", "description AS category_name")
-    survey_names = survey_category.selectExpr(
+    return dictionary_join(food, names, [*scope, "food_category_id"], "left")
+
+
+def survey_categories(survey_food: DataFrame, survey_category: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each survey row as its food and the description of its category."""
+    names = survey_category.selectExpr(
         *scope, "wweia_food_category AS wweia_category_code", "wweia_food_category_description"
     )
     codes = survey_food.select(*scope, "fdc_id", "wweia_category_code")
-    return (
-        fan_out_join(foods, codes, [*scope, "fdc_id"])
-        .join(survey_names, [*scope, "wweia_category_code"], "left")
-        .join(names, [*scope, "food_category_id"], "left")
-        .drop("wweia_category_code")
-    )
+    return dictionary_join(codes, names, [*scope, "wweia_category_code"], "left").drop("wweia_category_code")
+
+
+def with_categories(
+    food: DataFrame, food_category: DataFrame, survey_food: DataFrame, survey_category: DataFrame
+) -> DataFrame:
+    """Add ``category_name`` and the dietary-survey category. Several matches multiply a food's rows."""
+    surveyed = survey_categories(survey_food, survey_category)
+    return fan_out_join(with_category_name(food, food_category), surveyed, ["fdc_id"])
 
 
 def dish_keywords(food: DataFrame) -> DataFrame:

@@ -20,15 +20,24 @@ from larder.sources.small_tables import small_table
 
 ROWS_PER_PIECE = 100_000
 MAX_PIECES = 10_000
+MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
 
 class Side(NamedTuple):
-    """A table, how it is joined to the tables before it, and whether a key may have many rows in it."""
+    """A table and how it is joined to the tables before it.
+
+    If a key may have many rows in it, ``counts`` holds keys with a ``count`` that adds up to their number.
+    """
 
     rows: DataFrame
     how: str = "inner"
-    repeats: bool = False
+    counts: DataFrame | None = None
+
+
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``counts`` of a table whose keys have not been counted yet."""
+    return rows.selectExpr(*keys, "1L AS count")
 
 
 def balanced_join(keys: Sequence[str], *sides: Side, piece_rows: int | None = None) -> DataFrame:
@@ -49,14 +58,22 @@ def balanced_join(keys: Sequence[str], *sides: Side, piece_rows: int | None = No
 
 def fan_out_join(left: DataFrame, many: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
     """Pair each left row with all its rows in ``many``, or with nulls."""
-    return balanced_join(keys, Side(left), Side(many, "left", repeats=True), piece_rows=piece_rows)
+    return balanced_join(keys, Side(left), Side(many, "left", key_counts(many, keys)), piece_rows=piece_rows)
 
 
 def lookup_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", piece_rows: int | None = None
 ) -> DataFrame:
     """Join rows whose keys may be hot, or mostly null, to a table with few rows per key."""
-    return balanced_join(keys, Side(many, repeats=True), Side(few, how), piece_rows=piece_rows)
+    return balanced_join(keys, Side(many, counts=key_counts(many, keys)), Side(few, how), piece_rows=piece_rows)
+
+
+def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on few distinct keys: by broadcast if the dictionary is within the session's limit, else salted."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        return rows.join(F.broadcast(dictionary), list(keys), how)
+    return lookup_join(rows, dictionary, keys, how)
 
 
 def semi_join(many: DataFrame, wanted: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
@@ -69,27 +86,22 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
     Spark cannot foresee how small an aggregate is, and would shuffle all the rows by its few groups.
     """
-    small = as_broadcast(summary)
-    return staged(summary) if small is None else small
-
-
-def as_broadcast(table: DataFrame) -> DataFrame | None:
-    """A narrow table as a broadcast relation, or None if it has too many rows for that."""
-    rows = table.take(MAX_BROADCAST_ROWS + 1)
+    rows = summary.take(MAX_BROADCAST_ROWS + 1)
     if len(rows) > MAX_BROADCAST_ROWS:
-        return None
-    return F.broadcast(small_table(table.sparkSession, rows, table.schema))
+        return staged(summary)
+    return F.broadcast(small_table(summary.sparkSession, rows, summary.schema))
 
 
 def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> DataFrame | None:
     """The hottest keys, as ``_hot0``, ``_hot1``, ..., with their number of ``_pieces`` in each table."""
     occurrences = [
-        (side.rows.dropna(subset=list(keys)) if axis else side.rows).selectExpr(*keys, f"{axis} AS _axis")
+        (side.counts.dropna(subset=list(keys)) if axis else side.counts).selectExpr(*keys, "count", f"{axis} AS _axis")
         for axis, side in enumerate(sides)
-        if side.repeats
+        if side.counts is not None
     ]
     pieces = ", ".join(
-        f"greatest(1, least(ceil(count_if(_axis = {axis}) / {piece_rows}), {MAX_PIECES}))" for axis in range(len(sides))
+        f"greatest(1, least(ceil(sum(IF(_axis = {axis}, count, 0)) / {piece_rows}), {MAX_PIECES}))"
+        for axis in range(len(sides))
     )
     hottest = (
         reduce(DataFrame.union, occurrences)
@@ -98,7 +110,7 @@ def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> Da
         .where("array_max(_pieces) > 1")
         .orderBy(F.array_max("_pieces").desc())
     )
-    rows = hottest.take(MAX_BROADCAST_ROWS)
+    rows = hottest.take(MAX_HOT_KEYS)
     return F.broadcast(small_table(hottest.sparkSession, rows, hottest.schema)) if rows else None
 
 

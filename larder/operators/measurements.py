@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from larder.functions.keywords import nutrient_category
 from larder.functions.numbers import rounded
-from larder.functions.sql import named
-from larder.operators.joins import broadcast_if_small
+from larder.functions.sql import literal, named
+from larder.operators.joins import dictionary_join
 from larder.sources.schemas import NUTRIENTS
 
 # Energy in kcal per gram of each macronutrient.
@@ -21,7 +21,6 @@ KCAL_PER_GRAM = {"protein": 4, "fat": 9, "carbohydrate": 4}
 _ENERGY_SHARES = {"protein_pct": "protein", "fat_pct": "fat", "carb_pct": "carbohydrate"}
 _DENSITIES = {"protein_per_100cal": "protein", "fiber_per_100cal": "fiber"}
 
-_EARLY_BUCKETS = 256
 _MEDIAN_SKETCH_ACCURACY = 1_000
 _DISTINCT_SKETCH_BITS = 14
 
@@ -42,31 +41,42 @@ def standard_measurements(measurements: DataFrame, nutrient: DataFrame) -> DataF
     return measurements.join(standard_nutrients(nutrient), "nutrient_id", "left_semi")
 
 
-def wide_nutrients(measurements: DataFrame, nutrient: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per food with a usable measurement, holding the first amount of each standard nutrient.
+def summarise_measurements(measurements: DataFrame, nutrient: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per measured food with all that the build needs to know of its measurements.
 
-    The categories are numbered so that all sixteen columns come from one hash aggregate over
-    numbers; ``pivot`` would shuffle twice.
+    These are the first amount of each standard nutrient, the ``firsts`` that have a unit, and the number of
+    ``measurements`` and of ``standard`` ones. The categories are numbered bits so that everything comes from
+    one hash aggregate over numbers, of which Spark computes only what is used; ``pivot`` would shuffle twice.
     """
-    numbering = " ".join(f"WHEN '{name}' THEN {slot}" for slot, name in enumerate(NUTRIENTS))
-    slots = (
-        standard_nutrients(nutrient, scope)
-        .selectExpr(*scope, "nutrient_id", f"CASE nutrient_category {numbering} END AS slot")
-        .distinct()
-    )
-    firsts = {
-        name: f"min_by(amount, id) FILTER (WHERE slot = {slot} AND amount IS NOT NULL)"
+    bit = f"shiftleft(1, int(array_position({literal(NUTRIENTS)}, nutrient_category)) - 1)"
+    meanings = named(means=f"bit_or({bit})", has_unit=f"bit_or(IF(unit_name IS NULL, 0, {bit}))", standard="count(*)")
+    key = [*scope, "nutrient_id"]
+    dictionary = standard_nutrients(nutrient, scope).groupBy(key).agg(*meanings)
+    amounts = {
+        name: f"min_by(amount, id) FILTER (WHERE means & {1 << slot} > 0 AND amount IS NOT NULL)"
         for slot, name in enumerate(NUTRIENTS)
     }
+    with_unit = (f"FILTER (WHERE has_unit & {1 << slot} > 0)" for slot in range(len(NUTRIENTS)))
+    firsts = (f"struct(min(id) {only} AS id, min_by(nutrient_id, id) {only} AS nutrient_id)" for only in with_unit)
+    counts = named(measurements="count(*)", standard="sum(standard)", measured="bit_or(means)")
     return (
-        measurements.where("fdc_id IS NOT NULL")
-        .join(slots, [*scope, "nutrient_id"])
+        dictionary_join(measurements, dictionary, key, "left")
         .groupBy(*scope, "fdc_id")
-        .agg(*named(**firsts))
-        .dropna(how="all", subset=list(NUTRIENTS))
+        .agg(*named(**amounts, firsts=f"array({', '.join(firsts)})"), *counts)
     )
 
 
+def first_amounts(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Of a measurement summary, the foods with a usable measurement and their sixteen amounts."""
+    wide = summary.where("fdc_id IS NOT NULL").select(*scope, "fdc_id", *NUTRIENTS)
+    return wide.dropna(how="all", subset=list(NUTRIENTS))
+
+
+def wide_nutrients(measurements: DataFrame, nutrient: DataFrame) -> DataFrame:
+    """One row per food with a usable measurement, holding the first amount of each standard nutrient."""
+    return first_amounts(summarise_measurements(measurements, nutrient))
+
+
 def with_derived_metrics(wide: DataFrame) -> DataFrame:
     """Keep the foods with at least one macronutrient, and add calories, energy shares and densities.
 
@@ -88,33 +98,18 @@ def with_derived_metrics(wide: DataFrame) -> DataFrame:
     )
 
 
-def first_units(measurements: DataFrame, nutrient: DataFrame, food_ids: DataFrame) -> DataFrame:
-    """Per standard ``nutrient`` measured in the given foods, the ``unit`` of its first measurement with one.
-
-    Joining all measurements to the foods would shuffle the largest table for sixteen rows. But any
-    measurement of a given food bounds the first one. So a few early ones are joined to get bounds,
-    and then all that could still beat them. ``food_ids`` is read twice.
-    """
-
-    def first_of_given_foods(rows: DataFrame) -> DataFrame:
-        return rows.join(food_ids, "fdc_id").groupBy("nutrient_id").agg(*named(id="min(id)"))
-
-    standard = standard_measurements(measurements, nutrient)
-    early = standard.groupBy("nutrient_id", *named(bucket=f"pmod(hash(fdc_id), {_EARLY_BUCKETS})")).agg(
-        *named(id="min(id)", fdc_id="min_by(fdc_id, id)")
-    )
-    bounds = broadcast_if_small(first_of_given_foods(early).withColumnRenamed("id", "bound"))
-    rivals = (
-        standard.join(bounds, "nutrient_id", "left")
-        .where("bound IS NULL OR id <= bound")
-        .groupBy("nutrient_id", "fdc_id")
-        .agg(*named(id="min(id)"))
-    )
+def first_units(summary: DataFrame, nutrient: DataFrame, food_ids: DataFrame) -> DataFrame:
+    """Per standard ``nutrient`` in the given foods' measurement summary, the ``unit`` of the first one with any."""
+    units = standard_nutrients(nutrient).selectExpr("nutrient_category AS nutrient", "nutrient_id", "unit_name")
     return (
-        first_of_given_foods(rivals)
-        .join(standard_nutrients(nutrient), "nutrient_id")
-        .groupBy(*named(nutrient="nutrient_category"))
-        .agg(*named(unit="min_by(unit_name, id) FILTER (WHERE unit_name IS NOT NULL)"))
+        summary.join(food_ids, "fdc_id", "left_semi")
+        .selectExpr("measured", "posexplode(firsts) AS (slot, first)")
+        .where("bit_get(measured, slot) = 1")
+        .groupBy(*named(nutrient=f"{literal(NUTRIENTS)}[slot]"))
+        .agg(*named(nutrient_id="min_by(first.nutrient_id, first.id)"))
+        .join(units, ["nutrient", "nutrient_id"], "left")
+        .groupBy("nutrient")
+        .agg(*named(unit="min(unit_name)"))
     )
 
 

@@ -19,6 +19,13 @@ def build_restaurant_nutrition(spark: SparkSession, data_dir: str, output_dir: s
     return job.build_nutrition(spark, data_dir, output_folder(spark, output_dir).path)
 
 
+def build_nutrition_from_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The nutrition table and its outputs, built from nothing but a CSV export of the source tables."""
+    exported = output_folder(spark).path
+    job.export_sources(spark, data_dir, exported)
+    return job.build_nutrition(spark, exported, output_folder(spark, output_dir).path)
+
+
 def macros_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The macronutrient projection, published as Parquet and CSV and returned as read from the CSV."""
     output = output_folder(spark, output_dir)
@@ -41,7 +48,9 @@ def cooking_method_summary(spark: SparkSession, data_dir: str, output_dir: str |
 
 def nutrient_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The unit of each standard nutrient column: that of its first measurement."""
-    return job.publish_units(read_sources(spark, data_dir), output_folder(spark, output_dir))
+    tables = read_sources(spark, data_dir)
+    measured = measurements.summarise_measurements(tables.food_nutrient, tables.nutrient)
+    return job.publish_units(tables, measured, output_folder(spark, output_dir))
 
 
 def restaurant_food_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,21 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import evaluation, joins, outliers
 from larder.operators.features import Scaler, feature_columns
-from larder.operators.measurements import first_units
+from larder.operators.measurements import first_units, summarise_measurements
 from larder.operators.medians import with_median_input
+from larder.operators.nutrition import nutrition_table
 from larder.operators.ranking import with_row_number
 from larder.operators.sampling import sample_per_group
 from larder.operators.splits import fit_folds, fit_split
 from larder.queries import clustering, clustering_sql, features, nutrition, nutrition_sql, scores, scores_sql
 from larder.queries.features_sql import LABELLED_FOODS
-from larder.sources.schemas import FEATURES, LABEL
+from larder.sources.schemas import FEATURES, LABEL, SOURCE_COLUMNS
 from larder.sources.small_tables import small_table
+from larder.sources.tables import SourceTables, read_sources
 from tests import plain_learning as plain
 from tests.helpers import assert_same_rows, read_csv_output, rows_in, run_sql, settings, store, stored_rows
 
@@ -57,8 +60,46 @@ def test_semi_join_spreads_a_hot_key_and_equals_a_semi_join(spark, skewed, keys)
         assert largest_task_share(salted) < 0.25 < largest_task_share(ordinary)
 
 
+def test_a_key_that_is_hot_in_several_tables_is_spread_over_a_grid(spark):
+    first, second, third = (
+        spark.range(size).selectExpr(f"IF(id < 30, 1, nullif(id % {size // 4}, 3)) AS key", f"id AS value{size}")
+        for size in (120, 80, 60)
+    )
+    tables = zip((first, second, third), ("inner", "left", "left"))
+    sides = (joins.Side(rows, how, joins.key_counts(rows, ["key"])) for rows, how in tables)
+    with settings(spark, SHUFFLED_JOINS):
+        joined = joins.balanced_join(["key"], *sides, piece_rows=8)
+        assert_same_rows(joined, first.join(second, "key", "left").join(third, "key", "left"))
+        assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("crowded", ["food", "branded_food"])
+def test_no_join_of_the_build_gathers_a_hot_folder_or_food(spark, small_data, monkeypatch, crowded):
+    """One folder holds all rows, and one food with null categories half of those in one table."""
+    sources = read_sources(spark, small_data)
+    tables = {name: getattr(sources, name) for name in SOURCE_COLUMNS}
+    hot_id = nutrition_table(sources).where("description ILIKE '%soup%'").first().fdc_id
+    hot_row = {"fdc_id": F.lit(hot_id), "description": F.lit("soup"), "nutrient_id": F.lit(sources.nutrient.first().id)}
+    for name in (crowded, "food_nutrient"):
+        copies = spark.range(0, max(600, tables[name].count()), numPartitions=40).withColumns(hot_row)
+        tables[name] = tables[name].unionByName(copies, allowMissingColumns=True).select(tables[name].columns)
+    scoped = {name: rows.withColumn("folder", F.lit("hot")) for name, rows in tables.items()}
+    expected, join, joined = rows_in(nutrition_table(SourceTables(**tables))), type(copies).join, []
+
+    def recorded_join(left, right, on, how="inner"):
+        joined.append(join(left, right, on, how))
+        return joined[-1] if isinstance(on, list) else joined.pop()
+
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
+    monkeypatch.setattr(type(copies), "join", recorded_join)
+    with settings(spark, SHUFFLED_JOINS | {"spark.sql.shuffle.partitions": 16}):
+        assert_same_rows(nutrition_table(SourceTables(**scoped, scope=("folder",))).drop("folder"), expected)
+        assert len(joined) == 8 and max(map(largest_task_share, joined)) < 0.25
+
+
 def test_joins_stay_whole_beyond_the_broadcast_limit(skewed, keys, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
     assert_same_rows(joins.fan_out_join(keys, skewed, ["key"], piece_rows=20), keys.join(skewed, "key", "left"))
     assert_same_rows(joins.broadcast_if_small(keys), keys)
 
@@ -109,7 +150,8 @@ def test_the_first_unit_is_found_behind_any_number_of_other_foods(spark, step):
     given = range(step, 15_000, step)
     first = next(names[n % 3][2] for n in range(30_000) if n // 2 in given and n % 3)
     food_ids = small_table(spark, zip(given), "fdc_id bigint")
-    assert rows_in(first_units(measured, nutrient, food_ids)) == [("calories", first)]
+    summary = summarise_measurements(measured.selectExpr("*", "double(NULL) AS amount"), nutrient)
+    assert rows_in(first_units(summary, nutrient, food_ids)) == [("calories", first)]
 
 
 def classes_of(spark, sizes):

@@ -6,7 +6,8 @@ import pytest
 
 from larder.operators.deliveries import typed_measurements
 from larder.operators.nutrition import nutrition_table
-from larder.queries import deliveries, features, nutrition, scores
+from larder.queries import clustering, deliveries, features, nutrition, scores
+from larder.sources.folders import Folder
 from larder.sources.tables import read_sources, read_stored
 from tests.helpers import executed_plan, settings
 
@@ -31,6 +32,24 @@ def test_the_joins_of_the_build_share_one_partitioning_by_food(spark, small_data
     assert "ingredients" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_the_whole_build_scans_the_measurements_and_judges_the_foods_once(spark, small_data, tmp_path, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = Folder.write_parquet, frame.checkpoint
+
+    def noted(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(Folder, "write_parquet", lambda folder, name, rows: write(folder, name, noted(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    nutrition.build_restaurant_nutrition(spark, small_data, str(tmp_path))
+    assert "".join(plans).count("food_nutrient.parquet") == "".join(plans).count("yeast") == 1
+
+
+def test_new_foods_are_assigned_without_python(spark, small_data):
+    assert "Python" not in executed_plan(clustering.assign_new_foods(spark, small_data))
+
+
 def test_portion_descriptions_are_cut_to_three_before_they_are_shuffled_by_food(spark, small_data):
     plan = executed_plan(nutrition.portion_summary(spark, small_data))
     assert re.search(r"WindowGroupLimit .*row_number\(\), 3, Partial", plan)

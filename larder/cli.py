@@ -20,7 +20,8 @@ from larder.plans.validation import validate_classifier
 from larder.plans.workflow import STAGES, Workflow
 from larder.queries import streams
 from larder.session import start_session
-from larder.sources.file_trees import read_deliveries, read_for_profiling
+from larder.sources.file_trees import DeliveryTree, read_for_profiling
+from larder.sources.folders import Folder
 from larder.sources.tables import preview, read_table
 
 SHOWN_ROWS = 10
@@ -104,12 +105,17 @@ def _cluster_count(text: str) -> int | None:
     return None if text == "auto" else _positive(text)
 
 
-def _files(spark: SparkSession, path: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    return read_table(spark, path) if path.rstrip("/").endswith(".parquet") else read_folder(spark, path)
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _deliveries(spark: SparkSession, path: str) -> DataFrame | DeliveryTree:
+    return read_table(spark, path) if _is_table(path) else DeliveryTree(Folder(spark, path))
 
 
 def _profile(spark: SparkSession, files_path: str, output_dir: str, sample_records: int) -> DataFrame:
-    files = _files(spark, files_path, partial(read_for_profiling, records=sample_records))
+    read = read_table if _is_table(files_path) else partial(read_for_profiling, records=sample_records)
+    files = read(spark, files_path)
     return profile_files(files, output_dir, sample_records)
 
 
@@ -123,11 +129,11 @@ def _run(spark: SparkSession, source_dir: str, output_dir: str, stage: str | Non
 
 
 def _build_deliveries(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
-    return build_delivered_nutrition(_files(spark, files_path, read_deliveries), output_dir)
+    return build_delivered_nutrition(_deliveries(spark, files_path), output_dir)
 
 
 def _merge_deliveries(spark: SparkSession, food_path: str, files_path: str, output_dir: str) -> DataFrame:
-    return merge_delivered_foods(read_table(spark, food_path), _files(spark, files_path, read_deliveries), output_dir)
+    return merge_delivered_foods(read_table(spark, food_path), _deliveries(spark, files_path), output_dir)
 
 
 def _stream(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:

@@ -19,6 +19,8 @@ MISSING_MARKERS = (
     "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+IS_TABULAR = "file_name RLIKE " + literal(r"\A[^/]*\.(?:csv|tsv|txt)\z")
+
 COMMA = literal(",")
 TAB = literal("\t")
 
@@ -28,6 +30,9 @@ _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:\r?\n|\z)"
 _NEXT_RECORD = rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
+# Matches all of a line that starts and ends outside quotes, in Java and in Python.
+CLOSED_LINE = f"{_FIELD}(?:,{_FIELD})*+"
+
 # A record is sound if it closes its quotes and has no more fields than the header.
 _HEADER_WIDTH = "<header width>"
 _SOUND_RECORD = rf"{_FIELD}(?:,{_FIELD}){_HEADER_WIDTH}{_RECORD_END}{_EMPTY_LINES}"
@@ -104,5 +109,5 @@ def csv_line(values: str) -> str:
 def leaves_quote_open(line: str, starts_open: bool = False) -> str:
     """True where a comma-separated line ends inside a quoted field, given whether it starts in one."""
     text = f"""concat('"', {line})""" if starts_open else line
-    closed = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    closed = literal(rf"\A{CLOSED_LINE}\z")
     return f"""IF(contains({line}, '"'), NOT {text} RLIKE {closed}, {starts_open})"""

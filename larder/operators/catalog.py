@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from larder.functions import delimited
+from larder.functions.delimited import IS_TABULAR
 from larder.functions.sql import computed_once, first_match, literal, named
 from larder.operators.ranking import with_row_number
 from larder.sources.deliveries import with_text
@@ -14,7 +15,6 @@ SAMPLE_RECORDS = 5
 FILE_TYPE = "CSV"
 SHEET_NAME = "Data"
 
-IS_TABULAR = "file_name RLIKE " + literal(r"\A[^/]*\.(?:csv|tsv|txt)\z")
 _SEPARATOR = f"IF(endswith(file_name, '.tsv'), {delimited.TAB}, {delimited.COMMA})"
 
 

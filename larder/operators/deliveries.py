@@ -70,21 +70,17 @@ def stored_food_versions(food: DataFrame) -> DataFrame:
     )
 
 
-def delivered_food_versions(files: DataFrame) -> DataFrame:
+def delivered_food_versions(records: DataFrame) -> DataFrame:
     """The delivered food records that have a valid id, each with where and when it came."""
-    return (
-        table_records(files, "food", SOURCE_COLUMNS["food"])
-        .selectExpr(
-            f"{whole_number('fdc_id')} AS fdc_id",
-            "false AS in_food",
-            "arrived_at",
-            "file_id",
-            "record_no",
-            "folder",
-            *FOOD_TEXTS,
-        )
-        .where("fdc_id IS NOT NULL")
-    )
+    return records.selectExpr(
+        f"{whole_number('fdc_id')} AS fdc_id",
+        "false AS in_food",
+        "arrived_at",
+        "file_id",
+        "record_no",
+        "folder",
+        *FOOD_TEXTS,
+    ).where("fdc_id IS NOT NULL")
 
 
 def latest_food_versions(versions: DataFrame) -> DataFrame:

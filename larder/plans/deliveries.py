@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from larder.operators import deliveries
 from larder.operators.nutrition import nutrition_table
 from larder.sources.deliveries import LOADED, file_records, open_files
+from larder.sources.file_trees import DeliveryTree
 from larder.sources.folders import Folder
 from larder.sources.schemas import SOURCE_COLUMNS
 from larder.sources.tables import SourceTables, source_from_text
@@ -22,20 +23,21 @@ _ONE_ROW_PER_FILE = "record_no = 0"
 def scan_delivered_table(files: DataFrame, table: str, output_dir: str) -> DataFrame:
     """The records of one table over all deliveries, as text. Files that give none are reported."""
     output = Folder(files.sparkSession, output_dir)
-    landed = _land(files, [table], output)
+    landed = _land(_parsed(files, [table]), output)
     output.write_csv("unloaded_files.csv", deliveries.unloaded_files(landed.where(_ONE_ROW_PER_FILE), table))
     return _records_of(landed, table).select("folder", "record_no", "encoding", *SOURCE_COLUMNS[table])
 
 
-def build_delivered_nutrition(files: DataFrame, output_dir: str) -> DataFrame:
+def build_delivered_nutrition(files: DataFrame | DeliveryTree, output_dir: str) -> DataFrame:
     """Build, publish and return the nutrition table of every accepted delivery, by ``folder``.
 
     All deliveries go through one plan with the folder in every key, so a large delivery is spread
     over the cluster like many small ones. Those whose required tables do not load are rejected and
     listed in ``rejected_deliveries.csv``. A rerun replaces the outputs.
     """
-    output = Folder(files.sparkSession, output_dir)
-    landed = _land(files, list(SOURCE_COLUMNS), output)
+    records = _parsed(files, list(SOURCE_COLUMNS))
+    output = Folder(records.sparkSession, output_dir)
+    landed = _land(records, output)
     gate = output.write_parquet("load_gate.parquet", deliveries.load_gate(landed.where(_ONE_ROW_PER_FILE)))
     rejected = gate.where(f"required AND status != '{LOADED}'").select("folder", "table_name", "status")
     output.write_csv("rejected_deliveries.csv", rejected)
@@ -48,23 +50,31 @@ def build_delivered_nutrition(files: DataFrame, output_dir: str) -> DataFrame:
     return output.write_parquet("delivered_nutrition.parquet", built.sortWithinPartitions("folder"))
 
 
-def merge_delivered_foods(food: DataFrame, files: DataFrame, table_dir: str) -> DataFrame:
+def merge_delivered_foods(food: DataFrame, files: DataFrame | DeliveryTree, table_dir: str) -> DataFrame:
     """Upsert delivered foods into the table stored at ``table_dir`` and return it; the latest delivery wins.
 
     The first run starts the table from ``food``. Deliveries may be applied in any order, or twice.
     """
-    changes = deliveries.delivered_food_versions(files)
-    table = UpsertTable(Folder(files.sparkSession, table_dir), changes.schema, deliveries.latest_food_versions)
+    files = files if isinstance(files, DeliveryTree) else files.where("file_name = 'food.csv'")
+    changes = deliveries.delivered_food_versions(_parsed(files, ["food"]).where("record_no > 0"))
+    folder = Folder(food.sparkSession, table_dir)
+    table = UpsertTable(folder, changes.schema, ["fdc_id"], deliveries.latest_food_versions)
     batch = table.last_batch() + 1
     table.upsert(changes if batch else changes.unionByName(deliveries.stored_food_versions(food)), batch)
     return deliveries.foods_with_origin(table.read())
 
 
-def _land(files: DataFrame, tables: Sequence[str], output: Folder) -> DataFrame:
-    """Parse the files once, into Parquet partitioned by table, with at least one row per file."""
+def _parsed(files: DataFrame | DeliveryTree, tables: Sequence[str]) -> DataFrame:
+    """The records of some tables, and one row for each file, from a table of files or a tree on disk."""
     columns = list(dict.fromkeys(column for table in tables for column in SOURCE_COLUMNS[table]))
-    records = file_records(open_files(files.select("folder", "file_name", "file_bytes"), tables), columns)
-    return output.write_parquet("delivered_records.parquet", records, partition_by=["table_name"])
+    if isinstance(files, DeliveryTree):
+        return files.records(tables, columns)
+    return file_records(open_files(files, tables), columns)
+
+
+def _land(records: DataFrame, output: Folder) -> DataFrame:
+    """Parse the files once, into Parquet partitioned by table."""
+    return output.write_parquet("delivered_records.parquet", records.drop("file_id", "arrived_at"), ["table_name"])
 
 
 def _records_of(landed: DataFrame, table: str) -> DataFrame:

@@ -1,144 +1,198 @@
-"""Messy CSV files of any size, read in parallel and by the same rules as delivered files.
+"""Messy CSV files of any size and number, read in parallel and by the same rules as delivered files.
 
-Spark's CSV source gives a whole file to one task once fields may hold line breaks, and turns bytes
-that are not UTF-8 into replacement characters. Here a file is scanned as splittable lines: one pass
-picks the encoding, and only a file with line breaks inside quotes pays for the shuffle that puts
-its records together again.
+Spark's CSV source gives a whole file to one task once fields may hold line breaks, applies one header to
+all files, and turns bytes that are not UTF-8 into replacement characters. Here files are scanned as
+splittable lines, each file with its own header and encoding. Only splits with line breaks inside quotes
+pay for the shuffle that puts their records together again.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.errors import InputError
 from larder.functions import delimited
-from larder.functions.sql import named
+from larder.functions.sql import first_match, literal, named
+from larder.operators.joins import dictionary_join
 from larder.sources.deliveries import with_named_fields, with_raw_fields
-from larder.sources.folders import CSV_DIALECT
+from larder.sources.folders import CSV_DIALECT, File, Folder, glob_escaped
 from larder.sources.scratch import staged
 from larder.sources.small_tables import small_table
 
-# ``monotonically_increasing_id`` keeps the number of the scan's split above these bits.
-_LINE_BITS = 33
+Convert = Callable[[DataFrame], DataFrame]
 
 
 def read_csv_file(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    convert: Callable[[DataFrame], DataFrame] = lambda text: text,
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, convert: Convert = lambda text: text
 ) -> DataFrame:
-    """Parse one file into a staged table, with a column ``_order`` that rises in file order.
+    """Parse a file, or a folder of parts in name order, with a column ``_order`` that rises in that order.
 
-    ``columns`` picks fields by header name, null where absent; by default all are read. They are text
-    unless ``convert`` types them before they are staged. Raises ``InputError`` if the file has no
+    ``columns`` picks fields by header name, null where absent; by default, those of the first header. They
+    are text unless ``convert`` types them before they are staged. Raises ``InputError`` if any part has no
     header, an unclosed quote or a record longer than its header.
     """
-    lines, spans_lines = _decoded_lines(spark, path)
-    records = _as_records(_rejoined(lines, path) if spans_lines else lines)
-    # The first line is nearly always the whole header, and finding it takes no scan.
-    header = _header(_as_records(lines)) or _header(records.selectExpr("min_by(record, _order) AS record"))
-    if header is None:
-        raise InputError(f"{path} has no header")
-
-    places = {name: str(header.index(name) if name in header else -1) for name in columns or header}
-    split = with_raw_fields(records).selectExpr("*", "array_size(raw_fields) AS _width")
-    table = staged(convert(with_named_fields(split, places)))
-    widest, header_order = table.selectExpr("max(_width)", "min(_order)").first()
-    if widest > len(header):
-        raise InputError(f"{path} has a record that is longer than its header")
-    return table.where(f"_order > {header_order}").drop("_width")
+    parts = [file for file in Folder(spark, path).files() if not file.name.startswith(("_", "."))]
+    if not parts:
+        raise InputError(f"{path} holds no file")
+    verdicts, records = read_csv_files(spark, parts, columns, convert)
+    if broken := verdicts.where("problem IS NOT NULL").first():
+        raise InputError(f"{parts[broken.file_no].path} {broken.problem}")
+    return records.drop("_file_no")
+
+
+def read_csv_files(
+    spark: SparkSession, files: Sequence[File], columns: Sequence[str] | None, convert: Convert = lambda text: text
+) -> tuple[DataFrame, DataFrame]:
+    """A verdict on each file, and the data records of all files, sound or not.
+
+    Verdicts have ``file_no``, the place in ``files``, with ``encoding``, ``row_count`` and a ``problem`` or
+    null. Records have ``_file_no``, a positive ``_order`` that rises through the files, and their fields.
+    """
+    lines = _lines(spark, files)
+    splits = _splits(lines, files)
+    records = _records(lines, splits)
+    header_lines = staged(records.groupBy("_file_no").agg(*named(_order="min(_order)")))
+    headers = staged(
+        records.join(header_lines, ["_file_no", "_order"]).selectExpr(
+            "_file_no", "_order AS _header_order", f"{delimited.header_names('record')} AS _header"
+        )
+    )
+    columns = columns or list(dict.fromkeys(headers.selectExpr("min_by(_header, _file_no)").first()[0] or [""]))
+    places = ", ".join(f"int(array_position(_header, {literal(name)})) - 1" for name in columns)
+    layouts = headers.selectExpr("* EXCEPT (_header)", f"array({places}) AS _places", "array_size(_header) AS _width")
+    split = with_raw_fields(dictionary_join(records, layouts, ["_file_no"]).where("_order > _header_order"))
+    fields = with_named_fields(
+        split.selectExpr("* EXCEPT (_width, _header_order)", "array_size(raw_fields) > _width AS _too_long"),
+        {name: f"_places[{index}]" for index, name in enumerate(columns)},
+    )
+    table = staged(convert(fields.drop("_places")))
+    return _verdicts(len(files), splits, headers, table), table.drop("_too_long")
 
 
 def read_csv_parts(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of well-formed UTF-8 parts, as Spark writes them, with text columns and a task per part."""
-    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
-
+    """A table that a job wrote as CSV, with text columns. Parts whose headers differ are refused."""
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n", enforceSchema=False)
 
-def _decoded_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
-    """A file's lines as text, and whether any of them ends inside a quoted field."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr("monotonically_increasing_id() AS _order", "value AS line")
-    is_latin, spans_lines = lines.selectExpr(
-        "any(NOT is_valid_utf8(line))", f"any({delimited.leaves_quote_open('line')})"
-    ).first()
-    if is_latin:
-        lines = lines.selectExpr("_order", "decode(binary(line), 'ISO-8859-1') AS line")
-    return lines, bool(spans_lines)
 
+def _lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """All lines, and whether each ends inside quotes if it starts outside (``opens``) or inside (``stays_open``).
 
-def _as_records(lines: DataFrame) -> DataFrame:
-    """The lines that are not empty, without the CR of a CRLF."""
-    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    return lines.where(r"line NOT IN ('', '\r')").selectExpr("_order", f"{record} AS record")
-
+    They are staged, so that all later passes see the same splits even if the cluster changes size.
+    """
+    return staged(
+        spark.read.text([glob_escaped(file.path) for file in files], lineSep="\n").selectExpr(
+            "xxhash64(_metadata.file_path) AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+            "binary(value) AS line",
+            "is_valid_utf8(value) AS is_utf8",
+            f"{delimited.leaves_quote_open('value')} AS opens",
+            f"{delimited.leaves_quote_open('value', starts_open=True)} AS stays_open",
+        )
+    )
 
-def _header(records: DataFrame) -> list[str] | None:
-    first = records.selectExpr(delimited.header_names("record")).first()
-    return first[0] if first else None
 
+def _splits(lines: DataFrame, files: Sequence[File]) -> DataFrame:
+    """Per split: how to number and decode its lines, any record ``carried`` into it, and its file's ``unclosed`` one.
 
-def _rejoined(lines: DataFrame, path: str) -> DataFrame:
-    """Join the lines of each record, also across splits, under the ``_order`` of its first line."""
-    # Staged, so that both passes below see the same splits even if the cluster changes size.
-    lines = staged(
-        lines.selectExpr(
-            "*",
-            f"shiftright(_order, {_LINE_BITS}) AS split",
-            f"{delimited.leaves_quote_open('line')} AS opens",
-            f"{delimited.leaves_quote_open('line', starts_open=True)} AS stays_open",
-        )
+    Every split is traced both ways, starting inside and outside quotes. It then acts like one long line,
+    and tracing the splits of a file in the same way settles which start is true.
+    """
+    listing, bytes_before = [], 0
+    for number, file in enumerate(files):
+        listing.append((number, file.uri, bytes_before))
+        bytes_before += file.size
+    listed = small_table(lines.sparkSession, listing, "_file_no bigint, uri string, bytes_before bigint")
+    extents = staged(
+        lines.groupBy("file", "split")
+        .agg(*named(first="min(position)", is_utf8="every(is_utf8)", has_breaks="any(opens)"))
+        .join(listed.selectExpr("* EXCEPT (uri)", "xxhash64(uri) AS file"), "file")
+        # No split has twice as many lines as bytes, so these numbers rise through all splits of all files.
+        .selectExpr("*", "2 * (bytes_before + split) - first AS offset")
     )
-    carried = lines.join(F.broadcast(_records_carried_into_splits(lines, path)), "split", "left")
-    traced = _with_record_starts(carried.selectExpr("*", "carried IS NOT NULL AS split_starts_open"))
-    traced = traced.selectExpr("_order", "line", "open_after", "coalesce(record_start, carried) AS record_start")
-    stands_alone = "record_start = _order AND NOT open_after"
-    joined = (
-        traced.where(f"NOT ({stands_alone})")
-        .groupBy("record_start")
-        .agg(*named(line=r"array_join(sort_array(collect_list(struct(_order, line))).line, '\n')"))
+    outcomes = {
+        f"{name}_if_{state}": f"{value} FILTER (WHERE starts_open = {state == 'open'})"
+        for name, value in (("ends_open", "max_by(open_after, position)"), ("last_start", "max(start + offset)"))
+        for state in ("open", "closed")
+    }
+    telling = lines.join(extents, ["file", "split"]).where("opens OR NOT stays_open OR position = first")
+    as_lines = (
+        _with_record_starts(telling.drop("is_utf8").selectExpr("*", "explode(array(false, true)) AS starts_open"))
+        .groupBy("file", "split")
+        .agg(*named(**outcomes))
+        .join(extents, ["file", "split"])
+        .selectExpr("*", "ends_open_if_closed AS opens", "ends_open_if_open AS stays_open", "false AS starts_open")
+    )
+    before = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_file, last_start = "OVER (PARTITION BY file)", "max(IF(open_before, last_start_if_open, last_start_if_closed))"
+    return staged(
+        _with_quote_states(as_lines, "OVER (PARTITION BY file ORDER BY split)").selectExpr(
+            "file",
+            "split",
+            "_file_no",
+            "offset",
+            f"IF(every(is_utf8) {in_file}, 'utf-8', 'latin-1') AS encoding",
+            "has_breaks OR open_before AS has_breaks",
+            "open_before AS starts_open",
+            f"{last_start} {before} AS carried",
+            f"IF(max_by(open_after, split) {in_file}, {last_start} {in_file}, NULL) AS unclosed",
+        )
     )
-    return traced.where(stands_alone).select("_order", "line").union(joined)
-
 
-def _records_carried_into_splits(lines: DataFrame, path: str) -> DataFrame:
-    """For each split that begins inside a quoted field, the first line of that record.
 
-    Every split is traced both ways, starting inside and outside quotes; chaining these two outcomes
-    per split settles which is true. The result has at most one row per split of the file.
-    """
-    matters = f"opens OR NOT stays_open OR _order = shiftleft(split, {_LINE_BITS})"
-    both_ways = lines.where(matters).selectExpr("*", "explode(array(false, true)) AS split_starts_open")
-    outcomes = (
-        _with_record_starts(both_ways)
-        .groupBy("split", "split_starts_open")
-        .agg(*named(ends_open="max_by(open_after, _order)", last_start="max(record_start)"))
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each ``record`` as text, under the ``_order`` of its first line, without empty lines and the CR of a CRLF."""
+    lines = lines.join(splits, ["file", "split"]).selectExpr(
+        "* EXCEPT (line)",
+        "position + offset AS _order",
+        "IF(encoding = 'utf-8', string(line), decode(line, 'ISO-8859-1')) AS line",
+    )
+    columns = ["_file_no", "_order", "line"]
+    whole = lines.where("NOT has_breaks").select(columns)
+    if not splits.where("has_breaks").isEmpty():
+        start = "coalesce(start + offset, carried) AS start"
+        traced = _with_record_starts(lines.where("has_breaks"))
+        traced = staged(traced.selectExpr(*columns, "open_before OR open_after AS is_piece", start, "unclosed"))
+        # A record that never closes its quote could be most of a huge file, so it is not put together.
+        pieces = traced.where("is_piece AND NOT start <=> unclosed")
+        in_order = r"array_join(sort_array(collect_list(struct(_order, line))).line, '\n')"
+        joined = pieces.groupBy("_file_no", "start").agg(*named(line=in_order))
+        whole = whole.union(traced.where("NOT is_piece").select(columns)).union(joined)
+    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return whole.where(r"line NOT IN ('', '\r')").selectExpr("_file_no", "_order", f"{record} AS record")
+
+
+def _verdicts(file_count: int, splits: DataFrame, headers: DataFrame, table: DataFrame) -> DataFrame:
+    scanned = splits.groupBy("_file_no").agg(*named(encoding="first(encoding)", unclosed="first(unclosed)"))
+    parsed = table.groupBy("_file_no").agg(*named(row_count="count(*)", too_long="any(_too_long)"))
+    problems = [
+        ("unclosed IS NOT NULL", "ends inside a quoted field"),
+        ("_header IS NULL", "has no header"),
+        ("too_long", "has a record that is longer than its header"),
+    ]
+    files = table.sparkSession.range(file_count, numPartitions=1).toDF("_file_no")
+    for findings in (scanned, headers, parsed):
+        files = files.join(findings, "_file_no", "left")
+    return files.selectExpr(
+        "_file_no AS file_no", "encoding", "coalesce(row_count, 0) AS row_count", f"{first_match(problems)} AS problem"
     )
-    outcome_of = {(row.split, row.split_starts_open): row for row in outcomes.collect()}
-    carried, open_record = [], None
-    for split in sorted({split for split, _ in outcome_of}):
-        carried.append((split, open_record))
-        outcome = outcome_of[split, open_record is not None]
-        if not outcome.ends_open:
-            open_record = None
-        elif outcome.last_start is not None:
-            open_record = outcome.last_start
-    if open_record is not None:
-        raise InputError(f"{path} ends inside a quoted field")
-    return small_table(lines.sparkSession, carried, "split bigint, carried bigint")
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add ``open_after`` and ``record_start``, which is null until a record starts within the split.
+    """Add the position at which a line's record has its ``start``; null if that lies before the split."""
+    so_far = "OVER (PARTITION BY file, split, starts_open ORDER BY position)"
+    return _with_quote_states(lines, so_far).selectExpr("*", f"max(IF(open_before, NULL, position)) {so_far} AS start")
+
+
+def _with_quote_states(lines: DataFrame, so_far: str) -> DataFrame:
+    """Add whether a quote is ``open_before`` and ``open_after`` each line of a window that ``starts_open`` or not.
 
     A line either ends the same way however it starts, or flips the quote state, or leaves it. So
     the state is that of the last line of the first kind, flipped as often as has happened since.
     """
-    so_far = "OVER (PARTITION BY split, split_starts_open ORDER BY _order)"
     settled = f"last(IF(opens = stays_open, int(opens) - flips, NULL), true) {so_far}"
     return (
         lines.selectExpr("*", f"sum(int(opens AND NOT stays_open)) {so_far} AS flips")
-        .selectExpr("*", f"pmod(coalesce({settled}, int(split_starts_open)) + flips, 2) = 1 AS open_after")
-        .selectExpr("*", f"coalesce(lag(open_after) {so_far}, split_starts_open) AS open_before")
-        .selectExpr("*", f"max(IF(open_before, NULL, _order)) {so_far} AS record_start")
+        .selectExpr("*", f"pmod(coalesce({settled}, int(starts_open)) + flips, 2) = 1 AS open_after")
+        .selectExpr("*", f"coalesce(lag(open_after) {so_far}, starts_open) AS open_before")
     )

@@ -1,76 +1,138 @@
-"""Folders of files on disk or in object storage, as the *files* table that the delivery jobs take.
-
-Spark does not list files without bytes, so here these count as missing and not as unreadable.
-"""
-
+"""Folders of files on disk or in object storage, as input for the delivery jobs. No task holds a whole file."""
+
+import codecs
+import io
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import InputError
+from larder.functions import delimited
 from larder.functions.sql import named
-from larder.sources.folders import Folder
-
-WHOLE_FILE_BYTES = 32 << 20
-
-# How many lines of a large file are kept for each record wanted, as a record may span lines.
-LINES_PER_RECORD = 150
-
-_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
-
-def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its content; each subfolder of ``root`` is one delivery."""
-    files = _reader(spark, root).format("binaryFile").load(str(root))
-    files = files.selectExpr(f"{_PATH} AS path", "modificationTime", "content")
-    return _with_names(files, _depth(spark, root) + 1).where("file_name != ''").selectExpr(
-        "xxhash64(folder, file_name) AS file_id",
-        "folder",
-        "file_name",
-        "convert_timezone('UTC', modificationTime) AS arrived_at",
-        "content AS file_bytes",
-    )
-
-
-def read_for_profiling(
-    spark: SparkSession, folder: str, records: int, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The delimited files of one folder, with enough content to tell their header and first ``records``.
-
-    No task holds a large file: all its lines are scanned in parallel to decide the encoding, and
-    the leading ones stand in for it.
+from larder.operators.joins import dictionary_join
+from larder.sources.csv_files import read_csv_files
+from larder.sources.deliveries import EMPTY, LOADED, UNREADABLE
+from larder.sources.folders import Folder, arrow_uri
+from larder.sources.scratch import staged
+from larder.sources.small_tables import small_table
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A file's encoding is checked in pieces of this size, side by side.
+PIECE_BYTES = 32 << 20
+
+_CONTINUATION_BYTES = re.compile(rb"[\x80-\xbf]{0,3}")
+_CLOSED_LINE = delimited.CLOSED_LINE.encode()
+_LISTING = "file_id bigint, folder string, file_name string, table_name string, arrived_at timestamp_ntz"
+
+
+@dataclass(frozen=True)
+class DeliveryTree:
+    """A folder with one subfolder per delivery."""
+
+    root: Folder
+
+    def records(self, tables: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """The records of the files ``<table>.csv`` as ``file_records`` gives them, but with gaps in ``record_no``.
+
+        A file arrived when it was last modified, and ids follow the order of the paths.
+        """
+        table_of, listing, wanted = {f"{table}.csv": table for table in tables}, [], []
+        for folder in _existing(self.root).subfolders():
+            for file in self.root.child(folder).files():
+                table, time = table_of.get(file.name), datetime.fromtimestamp(file.modified_ms / 1000, UTC)
+                listing.append((len(wanted) if table else None, folder, file.name, table, time.replace(tzinfo=None)))
+                wanted += [file] if table else []
+        verdicts, records = read_csv_files(self.root.spark, wanted, columns)
+        status = f"""CASE WHEN table_name IS NULL THEN NULL WHEN problem IS NOT NULL THEN '{UNREADABLE}'
+                          WHEN row_count = 0 THEN '{EMPTY}' ELSE '{LOADED}' END"""
+        files = staged(
+            small_table(self.root.spark, listing, _LISTING)
+            .join(verdicts.withColumnRenamed("file_no", "file_id"), "file_id", "left")
+            .selectExpr(
+                "* EXCEPT (problem, row_count)",
+                "IF(problem IS NULL, coalesce(row_count, 0), 0) AS row_count",
+                f"{status} AS status",
+            )
+        )
+        records = records.withColumnsRenamed({"_file_no": "file_id", "_order": "record_no"})
+        loaded = dictionary_join(records, files.where(f"status = '{LOADED}'"), ["file_id"])
+        return files.selectExpr("*", "0L AS record_no").unionByName(loaded, allowMissingColumns=True)
+
+
+def read_for_profiling(spark: SparkSession, folder: str, records: int) -> DataFrame:
+    """The delimited files of one folder as a *files* table, each in UTF-8 and cut after its first ``records``.
+
+    All of a file decides its encoding. Tasks open the files through PyArrow, because Spark's readers skip
+    those that are empty or whose names begin with an underscore or a dot.
     """
-    reader = _reader(spark, folder).option("pathGlobFilter", "*.{csv,tsv,txt}")
-    small = reader.format("binaryFile").load(str(folder)).where(f"length <= {whole_file_bytes}")
-    lines = reader.text(str(folder), lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
-    lines = lines.selectExpr(f"{_PATH} AS path", "_metadata.file_block_start AS offset", "value AS line")
-    starts = (
-        lines.where("offset = 0")
-        .selectExpr("*", "monotonically_increasing_id() AS position")
-        .selectExpr("*", "row_number() OVER (PARTITION BY path ORDER BY position) AS line_no")
-        .where(f"line_no <= {(records + 1) * LINES_PER_RECORD}")
-        .groupBy("path")
-        .agg(*named(start=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"))
+    root = _existing(Folder(spark, folder))
+    name = root.qualified_path().rstrip("/").rpartition("/")[2]
+    listing = [(name, file.name, arrow_uri(file.uri), file.size) for file in root.files()]
+    files = small_table(spark, listing, "folder string, file_name string, uri string, size bigint")
+    tasks, piece_bytes = spark.sparkContext.defaultParallelism, PIECE_BYTES
+
+    def check_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = [_is_utf8(piece["uri"], piece["start"], piece_bytes) for piece in batch.to_pylist()]
+            yield batch.append_column("is_utf8", pa.array(verdicts))
+
+    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            head = _head(file["uri"], file["is_utf8"], records + 1)
+            yield pa.record_batch({"folder": [file["folder"]], "file_name": [file["file_name"]], "file_bytes": [head]})
+
+    return (
+        files.where(delimited.IS_TABULAR)
+        .selectExpr("* EXCEPT (size)", f"explode(sequence(0, size, {piece_bytes}L)) AS start")
+        .repartition(tasks)
+        .mapInArrow(check_pieces, "folder string, file_name string, uri string, start bigint, is_utf8 boolean")
+        .repartition(tasks, "uri")
+        .groupBy("folder", "file_name", "uri")
+        .agg(*named(is_utf8="every(is_utf8)"))
+        .mapInArrow(read_heads, "folder string, file_name string, file_bytes binary")
     )
-    large = starts.join(lines.groupBy("path").agg(*named(is_utf8="every(is_valid_utf8(line))")), "path").selectExpr(
-        "path", "binary(IF(is_utf8, start, decode(binary(start), 'ISO-8859-1'))) AS file_bytes"
-    )
-    files = small.selectExpr(f"{_PATH} AS path", "content AS file_bytes").union(large)
-    return _with_names(files, _depth(spark, folder))
-
 
-def _reader(spark: SparkSession, root: str):
-    if not Folder(spark, root).exists():
-        raise InputError(f"{root} is not a folder")
-    return spark.read.option("recursiveFileLookup", True)
 
-
-def _depth(spark: SparkSession, root: str) -> int:
-    return len([part for part in Folder(spark, root).qualified_path().split("/") if part])
-
-
-def _with_names(files: DataFrame, folder_depth: int) -> DataFrame:
-    """Replace ``path`` by the name of the ``folder`` at a depth and the ``file_name`` within it."""
-    return files.selectExpr("*", "split(path, '/+') AS parts").selectExpr(
-        "* EXCEPT (path, parts)",
-        f"element_at(parts, {folder_depth}) AS folder",
-        f"array_join(slice(parts, {folder_depth + 1}, array_size(parts)), '/') AS file_name",
-    )
+def _existing(folder: Folder) -> Folder:
+    if not folder.exists():
+        raise InputError(f"{folder.path} is not a folder")
+    return folder
+
+
+def _opened(uri: str) -> io.BufferedReader:
+    store, path = FileSystem.from_uri(uri)
+    return io.BufferedReader(store.open_input_file(path))
+
+
+def _is_utf8(uri: str, start: int, size: int) -> bool:
+    """Whether a piece of a file is valid UTF-8. A character belongs to the piece in which it begins."""
+    with _opened(uri) as stream:
+        stream.seek(start)
+        piece = stream.read(size) + _CONTINUATION_BYTES.match(stream.read(3))[0]
+    try:
+        piece[_CONTINUATION_BYTES.match(piece).end() if start else 0 :].decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _head(uri: str, is_utf8: bool, records: int) -> bytes:
+    """A file's first records in UTF-8. Of one that never closes its quote, only the first line is kept."""
+    closed_line = re.compile(_CLOSED_LINE.replace(b",", b"\t" if uri.endswith(".tsv") else b","))
+    end, is_open = 0, False
+    with _opened(uri) as stream:
+        while records and (line := stream.readline()):
+            line = line.removeprefix(codecs.BOM_UTF8) if is_utf8 and not end else line
+            was_open, is_open = is_open, not closed_line.fullmatch(b'"' * is_open + line.removesuffix(b"\n"))
+            end = end if was_open and is_open else stream.tell()
+            records -= not is_open and line not in (b"\n", b"\r\n")
+        stream.seek(0)
+        return stream.read(end) if is_utf8 else stream.read(end).decode("latin-1").encode()

@@ -6,6 +6,9 @@ import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import punctuation
+from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,6 +23,16 @@ CSV_DIALECT = {
 }
 
 
+class File(NamedTuple):
+    """A listed file. ``uri`` is spelled as in the ``_metadata`` column of a scan."""
+
+    name: str
+    path: str
+    uri: str
+    size: int
+    modified_ms: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder of named tables and documents.
@@ -54,9 +67,24 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders in it."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def files(self) -> list[File]:
+        """All files in it by name, empty and hidden ones too; if the path is that of a file, just this one."""
+        found = []
+        for entry in filter(lambda entry: entry.isFile(), self._entries()):
+            path = entry.getPath().toString()
+            uri = _resolve(self.spark, path)[1].toUri().toString()
+            found.append(File(posixpath.basename(path), path, uri, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def _entries(self) -> list:
         file_system, path = _resolve(self.spark, self.path)
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return list(file_system.listStatus(path)) if file_system.exists(path) else []
 
     def write_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a snappy Parquet table and return it as read back, free of the input's lineage."""
@@ -89,7 +117,7 @@ class Folder:
         partition for each from one process. A retried task writes the same bytes again.
         """
         file_system, root = _resolve(self.spark, self.path_of(name))
-        uri = re.sub("^s3[an]:", "s3:", file_system.makeQualified(root).toUri().toASCIIString())
+        uri = arrow_uri(file_system.makeQualified(root).toUri().toString())
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, base = FileSystem.from_uri(uri)
@@ -122,6 +150,16 @@ class Folder:
             stream.close()
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow's file systems take it."""
+    return re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation))
+
+
+def glob_escaped(location: str) -> str:
+    """A location that Spark's readers take literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(location))
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _resolve(spark, location)

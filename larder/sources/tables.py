@@ -6,10 +6,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.errors import InputError
-from larder.functions.delimited import unless_missing
 from larder.functions.numbers import finite_number, number_or_infinity, whole_number
 from larder.functions.sql import quoted
 from larder.session import concurrently
@@ -51,7 +49,7 @@ def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One typed source table from ``<table>.parquet`` or ``<table>.csv``.
+    """One typed source table from ``<table>.parquet`` or ``<table>.csv``, a file or a folder of parts.
 
     If it is missing or unreadable, a required table raises ``InputError`` and any other is empty.
     """
@@ -59,7 +57,9 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if folder.has(f"{table}.parquet"):
         return with_typed_numbers(read_stored(spark, data_dir, table))
     try:
-        return _read_csv_source(spark, _existing(spark, folder.path_of(f"{table}.csv")), table)
+        path = _existing(spark, folder.path_of(f"{table}.csv"))
+        records = read_csv_file(spark, path, schemas.SOURCE_COLUMNS[table], with_typed_numbers)
+        return source_from_text(records, table, order="_order")
     except InputError as error:
         if table in schemas.REQUIRED_TABLES:
             raise InputError(f"required source table {table} cannot be read: {error}") from error
@@ -141,18 +141,6 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One file is ordered by its records. A folder of parts has no such order, so its ``id`` column decides."""
-    columns = schemas.SOURCE_COLUMNS[table]
-    if not Folder(spark, path).exists():
-        return source_from_text(read_csv_file(spark, path, columns, with_typed_numbers), table, order="_order")
-    parts = read_csv_parts(spark, path)
-    if table in schemas.ORDERED_TABLES:
-        require_columns(parts, ["id"])
-    fields = {name: F.expr(unless_missing(name) if name in parts.columns else "string(NULL)") for name in columns}
-    return source_from_text(parts.withColumns(fields), table, order="id")
-
-
 def _inferred_types(text: DataFrame) -> dict[str, str]:
     if not text.columns:
         return {}

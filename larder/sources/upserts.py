@@ -1,7 +1,8 @@
 """A keyed Parquet table that takes batches of changes without being rewritten for each."""
 
-import re
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,58 +10,59 @@ from pyspark.sql.types import StructType
 
 from larder.sources.folders import Folder
 
-_PART_NAME = re.compile(r"(\d{12})-(snapshot|changes)\.parquet")
-
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A snapshot with one row per key, plus the batches of changes written since.
+    """Rows in hash buckets of their ``keys``; a bucket consists of the parts that batches have added to it.
 
-    ``merge`` reduces any rows to one per key and must not depend on their order or on repeats. A
-    batch costs its own size; once ``max_pending`` have piled up they are folded into a new snapshot.
-    A part counts only when Spark has marked it complete, so a stop in mid-write leaves the table as
-    it was. Parts before the newest snapshot are never read again and may be expired.
+    ``merge`` reduces rows in any order to one per key. A batch costs its own size. Only buckets with several
+    parts are merged when the table is read, and only those with over ``max_pending`` are rewritten. A batch
+    counts once its manifest, which lists each bucket's parts, is complete, so a stop in mid-write leaves
+    the table as it was. Parts that the newest manifest does not list may be expired.
     """
 
     folder: Folder
     schema: StructType
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
+    buckets: int = 16
     max_pending: int = 16
 
     def last_batch(self) -> int:
         """The number of the last batch applied, or -1 for a new table."""
-        return _batch_of(self._live_parts())
+        return self._manifest()[0]
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply a numbered batch of changes. A batch that is already applied is ignored."""
-        parts = self._live_parts()
-        if batch <= _batch_of(parts):
+        applied, parts = self._manifest()
+        if batch <= applied:
             return
-        if 0 < len(parts) <= self.max_pending:
-            self.folder.write_parquet(f"{batch:012}-changes.parquet", self.merge(changes))
-        else:
-            rows = changes.unionByName(self._scan(parts)) if parts else changes
-            self.folder.write_parquet(f"{batch:012}-snapshot.parquet", self.merge(rows))
+        for bucket in self._write(name := f"{batch:012}-changes.parquet", changes, len(parts)):
+            parts[bucket].append(name)
+        if crowded := [bucket for bucket, names in enumerate(parts) if len(names) > self.max_pending]:
+            for bucket in self._write(name := f"{batch:012}-snapshot.parquet", self._scan(parts, crowded), len(parts)):
+                parts[bucket] = [name]
+        self.folder.write_text(f"manifests/{batch:012}.json", json.dumps([batch, parts]))
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        parts = self._live_parts()
-        return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*map(self.folder.path_of, parts))
+        _, parts = self._manifest()
+        changed = {bucket for bucket, names in enumerate(parts) if len(names) > 1}
+        settled = self._scan(parts, set(range(len(parts))) - changed)
+        return settled.unionByName(self.merge(self._scan(parts, changed))) if changed else settled
 
-    def _live_parts(self) -> list[str]:
-        """The complete parts from the newest back to its snapshot."""
-        parts = []
-        for name in reversed(self.folder.names()):
-            match = _PART_NAME.fullmatch(name)
-            if match and self.folder.child(name).has("_SUCCESS"):
-                parts.append(name)
-                if match[2] == "snapshot":
-                    break
-        return parts
+    def _write(self, name: str, rows: DataFrame, buckets: int) -> list[int]:
+        bucketed = self.merge(rows).selectExpr("*", f"pmod(xxhash64({', '.join(self.keys)}), {buckets}) AS bucket")
+        self.folder.write_parquet(name, bucketed.hint("rebalance", "bucket"), partition_by=["bucket"])
+        return [int(entry.removeprefix("bucket=")) for entry in self.folder.child(name).names() if "=" in entry]
 
+    def _scan(self, parts: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+        paths = (self.folder.path_of(f"{name}/bucket={bucket}") for bucket in buckets for name in parts[bucket])
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-def _batch_of(parts: list[str]) -> int:
-    return int(_PART_NAME.fullmatch(parts[0])[1]) if parts else -1
+    def _manifest(self) -> tuple[int, list[list[str]]]:
+        manifests = self.folder.child("manifests")
+        for name in reversed(manifests.names()):
+            with suppress(json.JSONDecodeError):
+                return json.loads(manifests.read_text(name))
+        return -1, [[] for _ in range(self.buckets)]

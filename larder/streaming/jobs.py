@@ -16,7 +16,7 @@ from larder.sources.deliveries import LOADED, open_files
 from larder.sources.folders import Folder
 from larder.sources.schemas import LABEL, REQUIRED_TABLES
 from larder.sources.tables import existing_columns
-from larder.streaming.runner import append_to_table, merge_into_table, mirror_aggregate, without_copies
+from larder.streaming.runner import append_to_table, merge_into_table, mirror_aggregate, sum_once_per_id
 
 
 def append_restaurant_foods(food_stream: DataFrame, branded_food: DataFrame, output: Folder) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_first_measurements(measurement_stream: DataFrame, nutrient: DataFrame,
         .join(standard_nutrients(nutrient), "nutrient_id")
         .selectExpr("fdc_id", "nutrient_category", "id AS measurement_id", "amount")
     )
-    return merge_into_table(usable, first, output)
+    return merge_into_table(usable, ["fdc_id"], first, output)
 
 
 def keep_delivery_readiness(file_stream: DataFrame, output: Folder) -> DataFrame:
@@ -73,13 +73,10 @@ def keep_delivery_readiness(file_stream: DataFrame, output: Folder) -> DataFrame
 
 def keep_daily_accuracy(score_stream: DataFrame, output: Folder) -> DataFrame:
     """Keep each model's accuracy and confidence per day of scoring; a repeated score counts once."""
-    figures = named(
-        predictions="count(*)",
-        correct=f"count_if({IS_CORRECT})",
-        low_confidence=f"count_if({IS_UNSURE})",
-        accuracy=f"count_if({IS_CORRECT}) / count(*)",
-        mean_confidence="avg(confidence)",
-    )
     keys = ["model_name", "score_date"]
     scores = usable_scores(score_stream.selectExpr("*", "date(scored_at) AS score_date"), keep=["score_date"])
-    return mirror_aggregate(without_copies(scores).groupBy(keys).agg(*figures), keys, output)
+    tallies = named(predictions="1L", correct=f"bigint({IS_CORRECT})", low_confidence=f"bigint({IS_UNSURE})")
+    sums = sum_once_per_id(scores.select("score_id", *keys, *tallies, "confidence"), "score_id", keys, output)
+    return sums.selectExpr(
+        "* EXCEPT (confidence)", "correct / predictions AS accuracy", "confidence / predictions AS mean_confidence"
+    )

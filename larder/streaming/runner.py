@@ -4,18 +4,17 @@ A stream keeps its progress in ``checkpoint`` and its result in ``table``, side
 folder. Running it again on that folder picks up exactly the files that it has not seen yet.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.sql import named
-from larder.sources.folders import Folder
+from larder.sources.folders import Folder, glob_escaped
 from larder.sources.schemas import STORED_SCHEMAS
+from larder.sources.scratch import staged
 from larder.sources.upserts import UpsertTable
 
 TABLE, CHECKPOINT = "table", "checkpoint"
@@ -30,21 +29,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a folder or a glob, and only a glob can also name a single file.
-    escaped_dir = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(Folder(spark, escaped_dir).path_of(f"{{{table}.parquet}}"))
-
-
-def without_copies(stream: DataFrame) -> DataFrame:
-    """Pass on each row once, however far apart its copies arrive.
-
-    On a stream, ``distinct`` sends all copies of a row to one task, so tasks first drop their own.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).distinct()
+    return reader.parquet(Folder(spark, glob_escaped(data_dir)).path_of(f"{{{table}.parquet}}"))
 
 
 def append_to_table(rows: DataFrame, output: Folder) -> DataFrame:
@@ -53,13 +38,40 @@ def append_to_table(rows: DataFrame, output: Folder) -> DataFrame:
     return output.spark.read.schema(rows.schema).parquet(output.path_of(TABLE))
 
 
-def merge_into_table(changes: DataFrame, merge: Callable[[DataFrame], DataFrame], output: Folder) -> DataFrame:
+def merge_into_table(
+    changes: DataFrame, keys: list[str], merge: Callable[[DataFrame], DataFrame], output: Folder
+) -> DataFrame:
     """Upsert all available changes into a keyed table, where ``merge`` picks each key's row; return the table."""
-    table = UpsertTable(output.child(TABLE), changes.schema, merge)
+    table = UpsertTable(output.child(TABLE), changes.schema, keys, merge)
     _run(changes.writeStream.foreachBatch(table.upsert), output)
     return table.read()
 
 
+def sum_once_per_id(stream: DataFrame, row_id: str, keys: list[str], output: Folder) -> DataFrame:
+    """Keep a table of the other columns' sums by ``keys``, counting each integer id once; return the table.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. Here a batch first combines its
+    own copies, and then meets the ids stored by earlier batches, of which it reads only its own range.
+    """
+    sums = {name: f"sum({name})" for name in stream.columns if name not in (row_id, *keys)}
+    schema, counted = stream.drop(row_id).schema, output.child("counted_ids")
+    table = UpsertTable(output.child(TABLE), schema, keys, lambda rows: rows.groupBy(keys).agg(*named(**sums)))
+
+    def add(rows: DataFrame, batch: int) -> None:
+        if batch <= table.last_batch():
+            return
+        rows = staged(rows.distinct())
+        if counted.exists():
+            in_range = F.col(row_id).between(*rows.agg(F.min(row_id), F.max(row_id)).first())
+            earlier = rows.sparkSession.read.schema(f"{row_id} bigint, batch bigint").parquet(counted.path)
+            rows = staged(rows.join(earlier.where(in_range).where(f"batch < {batch}"), row_id, "left_anti"))
+        counted.write_parquet(f"batch={batch}", rows.select(row_id).sortWithinPartitions(row_id))
+        table.upsert(rows.drop(row_id), batch)
+
+    _run(stream.writeStream.foreachBatch(add), output)
+    return table.read()
+
+
 def mirror_aggregate(aggregate: DataFrame, keys: list[str], output: Folder) -> DataFrame:
     """Keep a table equal to a streaming aggregate, writing only the groups that change; return the table."""
     values = ", ".join(name for name in aggregate.columns if name not in keys)
@@ -78,7 +90,7 @@ def mirror_aggregate(aggregate: DataFrame, keys: list[str], output: Folder) -> D
             # A replayed batch is stored already, but Spark advances its state only if it is read.
             rows.write.format("noop").mode("append").save()
 
-    table = UpsertTable(output.child(TABLE), stamped(aggregate, 0).schema, latest)
+    table = UpsertTable(output.child(TABLE), stamped(aggregate, 0).schema, keys, latest)
     _run(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output)
     return table.read().drop("batch")
 

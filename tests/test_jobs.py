@@ -9,6 +9,7 @@ import pytest
 
 from larder import cli
 from larder.errors import InputError
+from larder.functions.delimited import MISSING_MARKERS
 from larder.learning.classifier import Classifier
 from larder.plans import workflow
 from larder.plans.clustering import ClusterSettings
@@ -16,6 +17,7 @@ from larder.plans.nutrition import build_nutrition
 from larder.plans.training import train_and_select
 from larder.plans.validation import validate_classifier
 from larder.queries import classification, clustering, features, features_sql, nutrition_sql
+from larder.queries.nutrition import build_nutrition_from_csv_folder
 from larder.sources.folders import Folder
 from larder.sources.schemas import FEATURES, LABEL, REQUIRED_TABLES, SOURCE_COLUMNS
 from larder.sources.tables import read_table
@@ -26,6 +28,7 @@ from tests.helpers import (
     read_csv_output,
     rows_in,
     run_sql,
+    side_by_side,
     store,
     store_foods,
     stored_rows,
@@ -90,10 +93,33 @@ def test_a_folder_of_csv_files_builds_alone_as_it_does_among_deliveries(spark, s
     assert pd.read_csv(sample).name.tolist() == ["Protein", "Total lipid"]
 
 
+def test_a_csv_export_builds_like_its_tables_without_their_missing_value_markers(spark, rough_data, tmp_path):
+    for table in SOURCE_COLUMNS:
+        rows = stored_rows(rough_data, table)
+        store(tmp_path, table, ({name: v for name, v in row.items() if v not in MISSING_MARKERS} for row in rows))
+    built = build_nutrition_from_csv_folder(spark, rough_data, str(tmp_path / "out"))
+    assert_matches_sql(built, nutrition_sql.NUTRITION_TABLE, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def full_runs(spark, data, tmp_path_factory):
+    """The two jobs that cross-validate all six learners with their standard settings, each from an empty folder."""
+    queries = (classification.train_and_select_classifier, classification.source_to_validated_model)
+    outputs = {query: tmp_path_factory.mktemp("run") for query in queries}
+    return side_by_side(queries, lambda query: (query(spark, data, str(outputs[query])).toPandas(), outputs[query]))
+
+
 @pytest.fixture(scope="module")
-def trained(spark, data, tmp_path_factory):
-    output = tmp_path_factory.mktemp("trained")
-    return classification.train_and_select_classifier(spark, data, str(output)).toPandas().set_index("model"), output
+def trained(full_runs):
+    comparison, output = full_runs[classification.train_and_select_classifier].result()
+    return comparison.set_index("model"), output
+
+
+def test_the_whole_chain_learns_its_own_clusters(full_runs):
+    scored, _ = full_runs[classification.source_to_validated_model].result()
+    assert len(scored) >= 1_000 and (scored.predicted_cluster == scored[LABEL]).mean() >= 0.9
+    outcomes = scored.groupby(list(FEATURES))[[LABEL, "cluster_name", "predicted_cluster", "confidence"]]
+    assert outcomes.nunique().max().max() == 1 and scored.confidence.between(1 / 8, 1).all()
 
 
 def test_the_first_of_the_most_accurate_models_is_tested_and_saved(trained):

@@ -1,6 +1,7 @@
 """Reading CSV files and folders from disk, writing outputs, and the upsert table."""
 
 import random
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +11,12 @@ import pytest
 
 from larder.errors import InputError, SetupError
 from larder.operators import catalog
-from larder.sources import scratch
+from larder.sources import file_trees, scratch
 from larder.sources.csv_files import read_csv_file
-from larder.sources.file_trees import read_deliveries, read_for_profiling
+from larder.sources.deliveries import file_records, open_files
+from larder.sources.file_trees import DeliveryTree, read_for_profiling
 from larder.sources.folders import Folder
+from larder.sources.schemas import SOURCE_COLUMNS
 from larder.sources.small_tables import collect_per_class, small_table
 from larder.sources.tables import preview, read_source, read_table
 from larder.sources.upserts import UpsertTable
@@ -21,6 +24,7 @@ from tests import plain_csv
 from tests.helpers import assert_same_rows, read_csv_output, rows_in, settings
 from tests.odd_rows import ODD_DELIVERIES
 
+FILES = "folder string, file_name string, file_bytes binary"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1}
 
 
@@ -74,11 +78,20 @@ def test_source_files_are_typed_and_ordered_by_record(spark, tmp_path):
     assert rows_in(rows) == [(12, None, 1000.0), (None, None, None)]
 
 
-def test_a_source_table_in_parts_is_ordered_by_its_ids(spark, tmp_path):
-    written(tmp_path / "food_portion.csv" / "a.csv", b"id,fdc_id,portion_description\n9,12.0,NA\n")
-    written(tmp_path / "food_portion.csv" / "b.csv", b'id,fdc_id,portion_description\n1,x,"a\n""b"""\n')
-    rows = read_source(spark, str(tmp_path), "food_portion")
-    assert_same_rows(rows, [(9, 12, None, None, None), (1, None, None, None, 'a\n"b"')])
+def test_each_part_of_a_source_table_has_its_own_header_and_encoding(spark, tmp_path):
+    parts = tmp_path / "food_portion.csv"
+    written(parts / "a.csv", "id,fdc_id,portion_description\n9,12.0,NA\n8,13,entrée\n".encode())
+    written(parts / "b [1].csv", 'portion_description,fdc_id\r\n"entrée\n""b""",x'.encode("latin-1"))
+    written(parts / "_SUCCESS", b"")
+    rows = read_source(spark, str(tmp_path), "food_portion").orderBy("id").select("fdc_id", "portion_description")
+    assert rows_in(rows) == [(12, None), (13, "entrée"), (None, 'entrée\n"b"')]
+
+
+def test_one_broken_part_makes_its_table_unreadable(spark, tmp_path):
+    written(tmp_path / "nutrient.csv" / "a.csv", b'id,name\n1,"cut off\n')
+    written(tmp_path / "nutrient.csv" / "b.csv", b'id,name\n2,5" wide\n')
+    with pytest.raises(InputError, match="a.csv ends inside a quoted field"):
+        read_source(spark, str(tmp_path), "nutrient")
 
 
 def test_a_table_survives_being_written_as_csv(spark, tmp_path):
@@ -114,23 +127,40 @@ def test_an_output_replaces_only_its_own_name(spark, tmp_path):
     assert pq.read_metadata(next(tmp_path.glob("table.parquet/part-*"))).row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_deliveries_are_read_from_a_tree_of_folders(spark, tmp_path):
-    files = [(f"{folder}+100%", *file) for folder, files in ODD_DELIVERIES.items() for file in files.items() if file[1]]
+def test_deliveries_on_disk_are_read_in_splits_like_stored_ones(spark, tmp_path):
+    files = [(f"_{folder}+100% é", *file) for folder, files in ODD_DELIVERIES.items() for file in files.items()]
     for folder, name, content in [*files, (".", "loose.csv", b"a")]:
         written(tmp_path / folder / name, content)
-    found = read_deliveries(spark, str(tmp_path))
-    assert_same_rows(found.select("folder", "file_name", "file_bytes"), files)
+    stored = small_table(spark, [file for file in files if "/" not in file[1]], FILES)
+    tables, columns = list(SOURCE_COLUMNS), ["fdc_id", "description", "name", "amount"]
+    expected = file_records(open_files(stored, tables), columns).drop("encoding")
+    with settings(spark, TINY_SPLITS):
+        found = DeliveryTree(Folder(spark, str(tmp_path))).records(tables, columns)
+    number = "row_number() OVER (PARTITION BY folder, file_name ORDER BY record_no) - 1"
+    renumbered = found.selectExpr("* EXCEPT (record_no)", f"{number} AS record_no").select(expected.columns)
+    assert_same_rows(*(rows.where("record_no > 0") for rows in (renumbered, expected)))
+    assert_same_rows(*(rows.where("record_no = 0").drop(*columns) for rows in (renumbered, expected)))
     assert abs(found.first().arrived_at.replace(tzinfo=UTC) - datetime.now(UTC)).total_seconds() < 600
 
 
-def test_large_files_are_profiled_like_small_ones(spark, tmp_path):
-    written(tmp_path / "late byte.csv", "é,b\n".encode() + b'"1\n",2\n' * 2000 + b"\xe9")
-    written(tmp_path / "marked.tsv", "\ufeffé\tb\r\n".encode() + b"1\t2\r\n" * 2000)
-    written(tmp_path / "old" / "ignored.csv", b"a\n" * 2000)
-    whole = rows_in(catalog.file_heads(read_for_profiling(spark, str(tmp_path), 5)))
-    assert sorted(row[3] for row in whole if row[2]) == [["Ã©", "b"], ["é", "b"]]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        assert_same_rows(catalog.file_heads(read_for_profiling(spark, str(tmp_path), 5, whole_file_bytes=100)), whole)
+def test_files_on_disk_are_profiled_like_stored_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_trees, "PIECE_BYTES", 101)
+    files = {
+        "late byte.csv": "é,b\n".encode() + b'"1\n",2\n' * 2000 + b"\xe9",
+        "marked é.tsv": '\ufeff"é\n"\tb\r\n'.encode() + '豆😀\t"a,\n"\r\n'.encode() * 2000,
+        "long record.csv": b'a,b\n"' + b"line\n" * 1000 + b'",1\n' + b"2,3\n" * 9,
+        "blank lines.csv": b"a\n1\n" + b"\r\n" * 1000 + b"2\n" * 9,
+        "never closed.txt": b'a\n1\n"2\n' + b"3\n" * 1000,
+        "_notes.csv": b"a\n1",
+        ".hidden.csv": b"a\n1\n",
+        "empty.csv": b"",
+    }
+    for name, content in (files | {"old/ignored.csv": b"a\n", "readme.md": b"a\n"}).items():
+        written(tmp_path / "box" / name, content)
+    found = read_for_profiling(spark, str(tmp_path / "box"), 5)
+    stored = small_table(spark, (("box", *file) for file in files.items()), FILES)
+    assert_same_rows(catalog.file_heads(found), catalog.file_heads(stored))
+    assert dict(found.select("file_name", "file_bytes").collect())["never closed.txt"] == b'a\n1\n"2\n'
 
 
 @pytest.fixture
@@ -138,7 +168,7 @@ def lowest_values(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("key").min("value").toDF("key", "value")
 
-    return UpsertTable(Folder(spark, str(tmp_path)), changes(spark).schema, merge, max_pending=2)
+    return UpsertTable(Folder(spark, str(tmp_path)), changes(spark).schema, ["key"], merge, max_pending=2)
 
 
 def changes(spark, *rows):
@@ -154,9 +184,23 @@ def test_upserts_fold_into_snapshots_and_ignore_replays(spark, lowest_values, tm
     assert len(list(tmp_path.glob("*-snapshot.parquet"))) == 2
 
 
+def test_only_the_buckets_that_changed_are_merged_or_rewritten(spark, lowest_values, tmp_path):
+    def counting_merge(rows):
+        merged.append(rows.count())
+        return lowest_values.merge(rows)
+
+    lowest_values.upsert(changes(spark, *((key, 9) for key in range(1600))), 0)
+    merged, table = [], replace(lowest_values, merge=counting_merge)
+    for batch in (1, 2, 3):
+        table.upsert(changes(spark, (5, -batch)), batch)
+        assert_same_rows(table.read(), ((key, -batch if key == 5 else 9) for key in range(1600)))
+    assert max(merged) < 150 and len(list(tmp_path.glob("*-snapshot.parquet/bucket=*"))) == 1
+
+
 def test_a_half_written_batch_is_invisible_and_is_redone(spark, lowest_values, tmp_path):
     lowest_values.upsert(changes(spark, (1, 5)), 0)
     written(tmp_path / "000000000001-changes.parquet" / "part-0.parquet", b"made up: a write that was cut short")
+    written(tmp_path / "manifests" / "000000000001.json", b'[1, [["made up')
     assert rows_in(lowest_values.read()) == [(1, 5)]
     lowest_values.upsert(changes(spark, (1, 3)), 1)
     assert rows_in(lowest_values.read()) == [(1, 3)]

@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 from larder.errors import InputError
 from larder.functions.sql import literal, named
 from larder.llm import secret_candidates
+from larder.llm.expressions import uniform
 from larder.llm.secret_candidates import candidates, features
 from larder.llm.tables import document_key, join_documents
 from larder.llm.words import text_function

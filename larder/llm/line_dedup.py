@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql import literal, named
 from larder.llm.expressions import let, total, word_count
-from larder.llm.tables import attach, document_key, join_documents
+from larder.llm.tables import attach, document_key, join_documents, recurring
 from larder.sources.scratch import staged
 
 MIN_LINES = 3
@@ -82,15 +82,8 @@ def _fingerprints(text: str, min_lines: int, min_words: int) -> str:
 
 def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
     """The ``key``, ``first_line`` and ``last_line`` of every window that has an earlier copy."""
-    earliest = staged(
-        fingerprints.groupBy("fingerprint")
-        .agg(*named(earliest="min(struct(key, line, before, after))", positions="count(*)"))
-        .where("positions > 1")
-        .drop("positions")
-    )
     windows = staged(
-        attach(fingerprints, earliest, "fingerprint")
-        .where("key != earliest.key OR line != earliest.line")
+        _later_copies(fingerprints, "fingerprint", "key, line, before, after")
         .selectExpr("*", f"{_extension('before')} AS matched_back", f"{_extension('after')} AS matched_ahead")
         .selectExpr("*", "inline(windows)")
         .selectExpr(
@@ -101,15 +94,15 @@ def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
             "xxhash64(reverse(slice(before, 1, back)), fingerprint, slice(after, 1, ahead)) AS content",
         )
     )
-    uncovered = windows.where("NOT covered")
-    originals = staged(
-        uncovered.groupBy("content")
-        .agg(*named(original="min(struct(key, first_line))", positions="count(*)"))
-        .where("positions > 1")
-        .drop("positions")
-    )
-    copies = attach(uncovered, originals, "content").where("struct(key, first_line) != original")
-    return windows.where("covered").unionByName(copies.drop("original"))
+    copies = _later_copies(windows.where("NOT covered"), "content", "key, first_line")
+    return windows.where("covered").union(copies.select(windows.columns))
+
+
+def _later_copies(rows: DataFrame, of: str, position: str) -> DataFrame:
+    """All rows but the first for each value ``of`` a column, with the first one's ``position`` as ``earliest``."""
+    rows = recurring(rows, of)
+    earliest = staged(rows.groupBy(of).agg(*named(earliest=f"min(struct({position}))")))
+    return attach(rows, earliest, of).where(f"struct({position}) != earliest")
 
 
 def _extension(side: str) -> str:

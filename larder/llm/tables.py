@@ -6,8 +6,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from larder.functions.sql import quoted
 from larder.llm.expressions import total
-from larder.operators.joins import lookup_join
+from larder.operators.joins import Side, balanced_join, lookup_join
 from larder.sources.folders import Folder
+from larder.sources.scratch import staged
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -42,6 +43,14 @@ def attach(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return lookup_join(rows, table, keys, how)
 
 
+def recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key another row has too, staged, with their ``count``. Only keys are shuffled to count."""
+    counts = staged(rows.groupBy(key).count().where("count > 1"))
+    if is_light(counts):
+        return staged(rows.join(F.broadcast(counts), key))
+    return staged(balanced_join([key], Side(rows, counts=counts), Side(counts)))
+
+
 def is_light(table: DataFrame) -> bool:
     """Whether a table's uncompressed size, measured now, allows a broadcast."""
     row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from larder.functions.sql import named
 from larder.llm.components import connected_components
 from larder.llm.minhash import Similarity
-from larder.llm.tables import NO_ID, attach, document_key, join_documents
+from larder.llm.tables import NO_ID, attach, document_key, join_documents, recurring
 from larder.sources.scratch import staged
 
 TILE_ROWS = 512
@@ -71,8 +71,7 @@ def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linked_nodes(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is linked, directly or not, to a lesser one."""
-    banded = sets.selectExpr("node", "explode(bands) AS bucket")
-    members = staged(attach(banded, staged(banded.groupBy("bucket").count().where("count > 1")), "bucket"))
+    members = recurring(sets.selectExpr("node", "explode(bands) AS bucket"), "bucket")
     # The text that the others were copied from sits in the fullest buckets.
     centrality = staged(members.groupBy("node").agg(*named(centrality="sum(count)")))
     suspects = staged(

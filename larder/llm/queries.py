@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm.decontamination import contamination_report, longest_matches
+from larder.llm.decontamination import contamination_report
 from larder.llm.language import LanguageModel, identify_languages, page_evidence
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import cycling_weights, mixture_plan
@@ -46,11 +46,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every word of every ``benchmark`` item, the longest passage from there on that a document holds."""
-    return longest_matches(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
-
-
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document (``doc_id``) and every web page (``page_id``).
 

@@ -43,7 +43,8 @@ def test_the_whole_build_scans_the_measurements_and_judges_the_foods_once(spark,
     monkeypatch.setattr(Folder, "write_parquet", lambda folder, name, rows: write(folder, name, noted(rows)))
     monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
     nutrition.build_restaurant_nutrition(spark, small_data, str(tmp_path))
-    assert "".join(plans).count("food_nutrient.parquet") == "".join(plans).count("yeast") == 1
+    assert "".join(plans).count("food_nutrient.parquet") == 1
+    assert sum("RLIKE(lower(description" in plan for plan in plans) == 1
 
 
 def test_new_foods_are_assigned_without_python(spark, small_data):

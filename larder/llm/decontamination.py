@@ -10,13 +10,14 @@ Every row of the documents gets its own result, whatever its id. Repeated items
 without an id goes by the empty string.
 """
 
+import pickle
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,6 +184,16 @@ class _ItemBlock:
             yield np.stack([positions, lengths, self.starts[test]])
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps, classes included. A plain broadcast expects executors to have them."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
     """At least one block of items; one that measures too large is halved by the hash of its rows."""
     distinct = items.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(text)").dropna().distinct()
@@ -196,7 +207,8 @@ def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
         else:
             rows = block.toArrow()
             ids = rows["item_id"].combine_chunks().cast(pa.string())
-            yield items.sparkSession.sparkContext.broadcast(_ItemBlock(ids, rows["text"].to_pylist(), min_words))
+            suffixes = _ItemBlock(ids, rows["text"].to_pylist(), min_words)
+            yield items.sparkSession.sparkContext.broadcast(_WithCode(suffixes))
 
 
 def _matches_with(block: Broadcast, text: str) -> Column:

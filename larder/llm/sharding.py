@@ -18,6 +18,7 @@ from larder.llm.expressions import let, total, uniform
 from larder.llm.tables import is_light
 from larder.sources.scratch import output_folder, staged
 
+SHARDS_TABLE = "shards.parquet"
 SHARDS = 24
 SEED = 42
 MAX_RECEIVER_ROWS = 250_000
@@ -35,10 +36,13 @@ def shuffle_into_shards(rows: DataFrame, path: str | None = None, shards: int =
     Row counts are at most one apart, the first shards being the larger. Slots count from 0 without gaps,
     and files are sorted by them. Every row is placed, whatever its columns hold; repeated rows are placed
     independently. With fewer rows than shards the last ones stay empty. The order follows from the seed
-    and from which rows share an input partition.
+    and from which rows share an input partition. Existing shards are never replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    folder = output_folder(rows.sparkSession, path)
+    if folder.has(SHARDS_TABLE):
+        raise InputError(f"{folder.path_of(SHARDS_TABLE)} exists already")
     rows = rows.drop("shard", "slot")
     # The cache fixes the partitions, so that counting and sending see the same; lost blocks are recomputed.
     pinned = rows.selectExpr("struct(*) AS record", f"{_content_hash(rows)} AS content")
@@ -51,7 +55,7 @@ def shuffle_into_shards(rows: DataFrame, path: str | None = None, shards: int =
         matrix = communication_matrix(senders, layout.receivers(rows), seed)
         stride = max(_MIN_STRIDE, row_count // max(1, sender_count * shards * pieces))
         placed = _received(_dealt(pinned, matrix, stride, seed), layout, seed)
-        written = output_folder(rows.sparkSession, path).write_parquet("shards.parquet", placed, ["shard"])
+        written = folder.write_parquet(SHARDS_TABLE, placed, ["shard"])
     finally:
         pinned.unpersist()
     if written.count() != row_count:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from larder.errors import InputError
 from larder.llm import sharding
 from larder.llm.queries import shard_manifest
 from larder.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
@@ -47,6 +48,8 @@ def test_written_shards_are_exact_sorted_and_mixed_even_with_a_hot_row(spark, tm
     assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.04
     files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards.parquet/shard=*/part-*")]
     assert len(files) == 20 and all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
+    with pytest.raises(InputError, match="exists already"):
+        shuffle_into_shards(table, str(tmp_path))
 
 
 def test_odd_rows_and_fewer_rows_than_shards(spark):

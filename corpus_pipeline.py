@@ -10,6 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.errors import InputError
 from larder.llm.decontamination import drop_contaminated
 from larder.llm.language import LanguageModel, keep_languages
 from larder.llm.mixing import cycling_weights, mix_sources
@@ -57,6 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing ``<stage>.parquet`` to ``output_dir`` or to the scratch space."""
     folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    if any(folder.has(f"{name}.parquet") for name, _ in STAGES):
+        raise InputError(f"{folder.path} holds the tables of an earlier run; choose another folder")
     for name, stage in STAGES:
         docs = folder.write_parquet(f"{name}.parquet", stage(spark, docs, sf_dir))
     return docs

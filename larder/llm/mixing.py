@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import literal, named
 from larder.llm.expressions import let, uniform, word_count
-from larder.llm.tables import attach, document_key, packed
+from larder.llm.tables import attach, document_key, shuffle_join_documents
 from larder.operators.ranking import with_row_number
 from larder.sources.scratch import staged
 
@@ -68,8 +68,8 @@ def mix_sources(
     """Each row, with all its columns, as often as ``mixture_plan`` says."""
     plan = mixture_plan(documents, weights, scale, max_copies, seed)
     taken = staged(plan.where("copies > 0").select("key", "copies").distinct())
-    copies = packed(documents, _KEY).join(taken, "key").selectExpr("document", "explode(sequence(1, copies))")
-    return copies.select("document.*")
+    chosen = shuffle_join_documents(documents, _KEY, taken, "inner")
+    return chosen.selectExpr("document", "explode(sequence(1, copies))").select("document.*")
 
 
 def _with_targets(sized: DataFrame, weights: DataFrame, scale: float, max_copies: int) -> DataFrame:

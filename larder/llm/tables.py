@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from larder.functions.sql import quoted
 from larder.llm.expressions import total
+from larder.operators import joins
 from larder.operators.joins import Side, balanced_join, lookup_join
 from larder.sources.folders import Folder
 from larder.sources.scratch import staged
@@ -33,7 +34,17 @@ def packed(documents: DataFrame, key: str) -> DataFrame:
 
 def join_documents(documents: DataFrame, key: str, findings: DataFrame, how: str) -> DataFrame:
     """Packed documents joined to a staged table by ``key``; they are not shuffled if that table is light."""
-    return packed(documents, key).join(F.broadcast(findings) if is_light(findings) else findings, "key", how)
+    if is_light(findings):
+        return packed(documents, key).join(F.broadcast(findings), "key", how)
+    return shuffle_join_documents(documents, key, findings, how)
+
+
+def shuffle_join_documents(documents: DataFrame, key: str, findings: DataFrame, how: str) -> DataFrame:
+    """Packed documents joined to a large table by ``key``; the copies of a much repeated row are salted."""
+    # Only a hot id can make a hot key, and ids are counted without reading any text.
+    if documents.groupBy("doc_id").count().where(f"count > {joins.ROWS_PER_PIECE}").isEmpty():
+        return packed(documents, key).join(findings, "key", how)
+    return lookup_join(packed(documents, key), findings, ["key"], how)
 
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

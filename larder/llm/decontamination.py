@@ -1,8 +1,9 @@
 """Finding verbatim passages of test sets in training documents, with suffix arrays of the training text.
 
 Each task cuts its documents into shards of a few megabytes, builds a suffix array over a shard's words
-and binary-searches every suffix of every test item in it. The corpus is read once and never shuffled.
-A word that no item has cannot be part of a match, so it breaks the suffixes, which keeps sorting short.
+and binary-searches every suffix of every test item in it. A word that no item has cannot be part of a
+match, so it breaks the suffixes, which keeps sorting short. For one block of items the corpus is read once
+and never shuffled. Each further block costs a scan that keeps only its matches, and all are joined back once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and they are
 compared exactly. Null texts have no words and match nothing; texts of any length are searched whole.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql import named
 from larder.llm.suffix_array import SuffixArray, leading_words
-from larder.llm.tables import NO_ID
+from larder.llm.tables import NO_ID, attach
 from larder.llm.words import (
     LETTERS_AND_DIGITS,
     Words,
@@ -44,6 +45,7 @@ BLOCK_BYTES = 8 * 2**20
 
 _OCCURRENCES_PER_STEP = 2**19
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_TEXT_DIGEST = "unhex(sha2(document.text, 256))"
 _LONGEST = "item_id string, item_start bigint, length bigint, doc_id bigint, start bigint"
 
 
@@ -53,11 +55,12 @@ def with_matches(documents: DataFrame, items: DataFrame, min_words: int = MIN_MA
     A match cannot be extended either way, and it has at least ``min_words`` or is a whole item. It is a
     struct of ``start``, ``length``, ``item_id`` and ``item_start``, all counted in words from 0.
     """
-    rows = documents.selectExpr("struct(*) AS document", f"CAST(array() AS {_MATCHES}) AS matches")
-    for number, block in enumerate(_broadcast_blocks(items, min_words)):
-        # Staged between blocks, so that no task holds more than one of them.
-        rows = (staged(rows) if number else rows).withColumn("found", _matches_with(block, "document.text"))
-        rows = rows.selectExpr("document", "found.n_words", "sort_array(concat(matches, found.matches)) AS matches")
+    *earlier, last = _broadcast_blocks(items, min_words)
+    rows = (
+        _with_earlier_matches(documents.selectExpr("struct(*) AS document"), earlier)
+        .withColumn("found", _matches_with(last, "document.text"))
+        .selectExpr("document", "found.n_words", "sort_array(concat(earlier, found.matches)) AS matches")
+    )
     document = F.col("document").withField("n_words", F.col("n_words")).withField("matches", F.col("matches"))
     return rows.select(document.alias("document")).select("document.*")
 
@@ -195,7 +198,7 @@ class _WithCode:
 
 
 def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
-    """At least one block of items; one that measures too large is halved by the hash of its rows."""
+    """Blocks of items, empty only if there are none. One that measures too large is halved by its rows' hash."""
     distinct = items.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(text)").dropna().distinct()
     pending = [(distinct, 0)]
     while pending:
@@ -204,7 +207,7 @@ def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
         if count > 1 and size > BLOCK_BYTES:
             is_low = f"xxhash64({halvings}, item_id, text) < 0"
             pending += [(block.where(is_low), halvings + 1), (block.where(f"NOT {is_low}"), halvings + 1)]
-        else:
+        elif count or not halvings:
             rows = block.toArrow()
             ids = rows["item_id"].combine_chunks().cast(pa.string())
             suffixes = _ItemBlock(ids, rows["text"].to_pylist(), min_words)
@@ -218,6 +221,23 @@ def _matches_with(block: Broadcast, text: str) -> Column:
     return text_function(maximal_matches, f"n_words bigint, matches {_MATCHES}", SHARD_BYTES)(text)
 
 
+def _with_earlier_matches(rows: DataFrame, blocks: Sequence[Broadcast]) -> DataFrame:
+    """Each ``document`` with its matches in some blocks, ``earlier``. No task holds more than one block."""
+    none = f"CAST(array() AS {_MATCHES})"
+    if not blocks:
+        return rows.selectExpr("document", f"{none} AS earlier")
+    rows = rows.selectExpr("document", f"{_TEXT_DIGEST} AS digest")
+
+    def hits(block: Broadcast) -> DataFrame:
+        # A generator, so that the filter does not search every text a second time.
+        searched = rows.select("digest", F.inline(F.array(_matches_with(block, "document.text"))))
+        return staged(searched.where("size(matches) > 0").dropDuplicates(["digest"]))
+
+    by_text = reduce(DataFrame.union, map(hits, blocks)).groupBy("digest")
+    found = staged(by_text.agg(*named(matches="flatten(collect_list(matches))")))
+    return attach(rows, found, "digest", how="left").selectExpr("document", f"coalesce(matches, {none}) AS earlier")
+
+
 def _longest_by_task(texts: DataFrame, block: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = block.value

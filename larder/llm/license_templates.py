@@ -11,12 +11,17 @@ _NAMES = {
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL v2 license"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL v3 license"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1 license"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3 license"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
     "Unlicense": ("Unlicense",),
 }
@@ -51,7 +56,11 @@ _BSD_ENDORSEMENT = (
 _BSD_DISCLAIMER = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
     "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
-    "PARTICULAR PURPOSE ARE DISCLAIMED."
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
 # The standard header of each licence or, if it has none, its operative text.

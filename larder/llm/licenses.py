@@ -24,12 +24,18 @@ _LICENSE_FILE = literal(r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\
 
 # A notice is a run of lines with these words, at most three other lines apart, wherever it stands.
 # Its header also takes in the comment lines that follow. Both are scored.
-_CUE = r"(?i:licen[sc]|copyright|rights|permission|redistribut|warrant|liab[il]|public domain|cc[ -]?(?:by|0)\b)"
+_CUE = (
+    r"(?i:licen[sc]|copyright|rights|permission|redistribut|disclaim|endorse|warrant|liab[il]"
+    r"|public domain|cc[ -]?(?:by|0)\b)"
+)
 _CUE_LINE = rf".*?{_CUE}.*+"
 _NEXT_CUE_LINE = rf"(?:\n.*+){{0,3}}?\n{_CUE_LINE}"
 _NOTICE = literal(rf"(?md)^{_CUE_LINE}(?:{_NEXT_CUE_LINE})*+")
 _HEADER = literal(rf"(?md)^{_CUE_LINE}(?:\n[ \t]*+(?:[*#;]|//|--).*+|{_NEXT_CUE_LINE})*+")
 
+# A full legal text is far longer than any notice, so its title, after at most a short preamble, is scored too.
+_TITLE = literal(r"(?id)\A(?:.*+\n){0,12}?[ \t#]*+((?:[a-z]++ ){1,5}?licen[sc]e[\s,-]++v(?:ersion)? ?\d[\d.]*+)")
+
 # Who holds the copyright, and how a licence is introduced, say nothing about which licence it is.
 _HOLDER = literal(r"(?d)(?:copyright|\(c\)|©)(?: \(c\)| ©)? *\d{4}.*?(?=all rights|\. |\n|$)")
 _LEAD_IN = literal(
@@ -47,15 +53,16 @@ def template_table(spark: SparkSession, templates: Iterable[tuple[str, str]] = T
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per row of ``doc_id``, ``path`` and ``text``: its ``license``, and where that comes from.
 
-    ``own_license`` and ``cosine`` are the best match of the file's notices, or of its whole text if it is a
-    licence file. ``inherited_license`` is that of the best licence file in the nearest folder at or above it,
+    ``own_license`` and ``cosine`` are the best match of the file's notices and, in a licence file, of its title and
+    its whole text. ``inherited_license`` is that of the best licence file in the nearest folder at or above it,
     ``inherited_from``. The own one wins. A licence file that matches nothing is ``NOASSERTION``, which hides
     the folders above. Ties go to the first name. A null text has no notice, and a null path no folder.
     Notices are sought in the whole text, and repeated rows each get the same result.
     """
     templates = template_table(files.sparkSession) if templates is None else templates
     candidates = let(
-        "array_distinct(concat(headers, notices, IF(governs, array(text), array())))",
+        "array_distinct(concat(headers, notices, as_a_whole))",
+        as_a_whole=f"IF(governs, array(text, regexp_extract(text, {_TITLE})), array())",
         headers=f"regexp_extract_all(text, {_HEADER}, 0)",
         notices=f"flatten(transform(headers, header -> regexp_extract_all(header, {_NOTICE}, 0)))",
     )

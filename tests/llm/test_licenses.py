@@ -1,3 +1,5 @@
+import re
+import textwrap
 """All files and copyright holders here are made up for the tests."""
 
 import math
@@ -84,3 +86,21 @@ def test_files_inherit_from_the_nearest_licensed_folder(spark, nothing_is_light)
 
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [], FILES)).collect() == []
+
+
+def test_full_texts_go_by_their_title_and_a_third_bsd_clause_counts_whoever_it_names(spark):
+    # Made up for the test: real titles over filler, and a BSD licence of an invented holder in narrow lines.
+    terms = "\n".join(f"{n}. The license covers {prose(n, 12)}." for n in range(150))
+    bsd = LONGEST["BSD-3-Clause"].replace("the copyright holder", "Acme Tools Inc.")
+    clauses = re.split(r" \d\. | (?=THIS SOFTWARE IS)", bsd)
+    texts = {
+        "Apache-2.0": f"\n      Apache License\n   Version 2.0, January 2004\n\n{terms}",
+        "MPL-2.0": f"Copyright 2020 Acme\n\nSee below.\n\nMozilla Public License Version 2.0\n====\n{terms}",
+        "LGPL-2.0": f"  GNU LIBRARY GENERAL PUBLIC LICENSE\r\n  Version 2, June 1991\r\n{terms}",
+        "BSD-3-Clause": "\n\n".join(textwrap.fill(clause, 60) for clause in clauses),
+        "BSD-2-Clause": "\n\n".join(textwrap.fill(clause, 60) for clause in clauses if "endorse" not in clause),
+        "NOASSERTION": terms,
+    }
+    files = [(0, f"{name}/LICENSE", text) for name, text in texts.items()]
+    found = scan_licenses(documents(spark, files, FILES))
+    assert_same_rows(found.select("path", "license"), [(f"{name}/LICENSE", name) for name in texts])

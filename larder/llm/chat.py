@@ -87,9 +87,7 @@ def fold_messages(events: DataFrame) -> DataFrame:
     order = "ORDER BY seq NULLS LAST, kind = 'delta', kind, text, role"
     return (
         events.where(f"kind IN ({_KINDS})")
-        .selectExpr(
-            "conv_id", f"turn div {TURNS_PER_PART} AS part", "turn", "message_id", "seq", "kind", "role", "text"
-        )
+        .selectExpr("conv_id", f"{_part()} AS part", "turn", "message_id", "seq", "kind", "role", "text")
         .repartition("conv_id", "part")
         .distinct()
         .selectExpr("*", f"row_number() OVER ({in_message} {order}) AS step")
@@ -131,6 +129,19 @@ def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplat
     )
 
 
+def split_conversations(events: DataFrame) -> DataFrame:
+    """The ``conv_id`` of every conversation whose events fall in several parts, found without reading any text.
+
+    Any other is formatted as one row, so a reader that needs whole conversations has only these to gather.
+    """
+    parts = events.selectExpr("conv_id", f"{_part()} AS part").distinct()
+    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
+
+
+def _part() -> str:
+    return f"turn div {TURNS_PER_PART}"
+
+
 def _verbatim(text: str) -> str:
     """A Java pattern that matches just this text."""
     return "".join(character if character.isalnum() else f"\\x{{{ord(character):x}}}" for character in text)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from larder.llm import chat
-from larder.llm.chat import ChatTemplate, fold_messages, format_conversations
+from larder.llm.chat import ChatTemplate, fold_messages, format_conversations, split_conversations
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -72,6 +72,13 @@ def test_hostile_and_long_texts_survive_a_round_trip_through_the_parts_of_a_hot_
     assert whole.count(template.start) == whole.count(template.end) == 400 and "[INST]" not in whole
 
 
+def test_conversations_in_several_parts_are_named(spark):
+    far = chat.TURNS_PER_PART
+    turns = {1: [0, far - 1], 2: [0, far], 3: [0, None], 4: [None, None], 5: [far, far + 1], None: [0, 5 * far]}
+    events = [(conv_id, turn, 0, 0, "start", "user", "hi") for conv_id, own in turns.items() for turn in own]
+    assert_same_rows(split_conversations(documents(spark, events, EVENTS)), [(2,), (3,), (None,)])
+
+
 def test_a_template_that_cannot_be_read_back_is_refused():
     with pytest.raises(ValueError):
         ChatTemplate(escape="|")

@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet and read
-again, so no stage's work is lost with an executor and every hand-over can be inspected.
+again, so no stage's work is lost with an executor and every hand-over can be inspected. Every stage reads
+texts of any length whole, passes further columns through whatever their names, and gives no rows for none.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -15,35 +16,51 @@ from larder.llm.decontamination import drop_contaminated
 from larder.llm.language import LanguageModel, keep_languages
 from larder.llm.mixing import cycling_weights, mix_sources
 from larder.llm.near_dedup import drop_near_duplicates
-from larder.llm.sharding import shuffle_into_shards
+from larder.llm.sharding import SHARDS_TABLE, shuffle_into_shards
 from larder.llm.tables import read_corpus_table
 from larder.session import start_session
 from larder.sources.scratch import output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages that the corpus has labels for."""
+    """Keep the documents whose text is in one of the languages that the corpus has labels for.
+
+    A null or empty text goes, as does any without letters. A null id, ``lang`` or source is no reason to go,
+    and repeated rows stay or go together. If no document has a ``lang``, all stay.
+    """
     return keep_languages(docs, LanguageModel.fit(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    A null id comes last, a null or wordless text is like no other, and of a repeated row one copy stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the ``benchmark`` table."""
+    """Keep the documents that hold no passage of the ``benchmark`` table.
+
+    Only the text counts, so null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words stand as 1, 2, 3, 1, ... in order of name."""
+    """Repeat or leave out documents so that the sources' words stand as 1, 2, 3, 1, ... in order of name.
+
+    Null is the last source. A null or wordless text adds no words and goes; repeated rows are taken equally often.
+    """
     return mix_sources(docs, cycling_weights(docs))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into 24 shards of equal row counts, adding ``shard`` and ``slot``."""
-    return shuffle_into_shards(docs)
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Shuffle the documents into 24 shards of equal row counts, written to ``output_dir`` or to the scratch space.
+
+    Every row is placed, be it null or repeated. Its ``shard`` and ``slot`` replace any columns of those names.
+    """
+    return shuffle_into_shards(docs, output_dir)
 
 
 STAGES = [
@@ -56,18 +73,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing ``<stage>.parquet`` to ``output_dir`` or to the scratch space."""
+    """Apply the stages to ``documents``, writing to ``output_dir`` or to the scratch space.
+
+    A stage hands over in ``<stage>.parquet``. The last writes the result itself, as ``shards.parquet/shard=N``.
+    """
     folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
-    if any(folder.has(f"{name}.parquet") for name, _ in STAGES):
+    *preparations, (_, last_stage) = STAGES
+    if folder.has(SHARDS_TABLE) or any(folder.has(f"{name}.parquet") for name, _ in preparations):
         raise InputError(f"{folder.path} holds the tables of an earlier run; choose another folder")
-    for name, stage in STAGES:
+    for name, stage in preparations:
         docs = folder.write_parquet(f"{name}.parquet", stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir, output_dir=folder.path)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
     parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="the folder for each stage's table")
+    parser.add_argument("output", help="the folder for the shards and for each stage's table")
     arguments = parser.parse_args()
     run(start_session(), arguments.data, arguments.output)

@@ -1,7 +1,9 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from larder.errors import InputError
 from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpus import CLASHING
 
@@ -32,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_path
     columns = store_corpus(tmp_path, small_data, rows)
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    tables = [stored_rows(str(tmp_path / "out"), name) for name, _ in corpus_pipeline.STAGES]
+    names = [*(name for name, _ in corpus_pipeline.STAGES[:-1]), "shards"]
+    tables = [stored_rows(str(tmp_path / "out"), name) for name in names]
     identified, distinct, clean, mixed, sharded = ([row["doc_id"] for row in table] for table in tables)
     assert all(list(table[0]) == columns for table in tables[:-1]) and result.columns == [*columns, "shard", "slot"]
     assert {row["doc_id"] for row in rows} - set(identified) == {-1, -2, -3}
@@ -40,6 +43,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_path
     assert {-5, None} < set(clean) < set(distinct) and -6 not in clean
     assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed)
     assert_same_rows(zip(sharded), zip(mixed))
+    assert len(list((tmp_path / "out" / "shards.parquet").glob("shard=*"))) == 24
+    with pytest.raises(InputError, match="earlier run"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
 
 def test_empty_corpus(spark, small_data, tmp_path):

@@ -71,11 +71,16 @@ def lookup_join(
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on few distinct keys: by broadcast if the dictionary is within the session's limit, else salted."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    if estimated_bytes(dictionary) <= limit:
         return rows.join(F.broadcast(dictionary), list(keys), how)
     return lookup_join(rows, dictionary, keys, how)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimiser's estimate of a table's size, taken from its files without reading them."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def semi_join(many: DataFrame, wanted: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame:
     """The rows of ``many`` whose key is in ``wanted``."""
     return lookup_join(many, wanted, keys, "left_semi", piece_rows)

@@ -7,12 +7,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from larder.functions.sql import quoted
 from larder.llm.expressions import total
 from larder.operators import joins
-from larder.operators.joins import Side, balanced_join, lookup_join
+from larder.operators.joins import Side, balanced_join, estimated_bytes, lookup_join
 from larder.sources.folders import Folder
 from larder.sources.scratch import staged
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+# A table whose files are larger than this is not read just to learn that it cannot be broadcast.
+MAX_MEASURED_BYTES = 2**30
+
 # Stands for a null id in a key, so that such documents come last.
 NO_ID = 2**63 - 1
 
@@ -64,6 +67,8 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
 
 def is_light(table: DataFrame) -> bool:
     """Whether a table's uncompressed size, measured now, allows a broadcast."""
+    if estimated_bytes(table) > MAX_MEASURED_BYTES:
+        return False
     row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
     return table.selectExpr(f"coalesce(sum(8L + {row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 

@@ -2,7 +2,9 @@ from collections import Counter
 
 import pytest
 
-from larder.llm.tables import document_key, join_documents
+from larder.llm import tables
+from larder.llm.tables import document_key, is_light, join_documents
+from larder.sources.scratch import staged
 from tests.helpers import settings
 
 KEY = document_key("text")
@@ -16,3 +18,13 @@ def test_a_row_that_makes_up_half_the_table_is_spread_over_tasks(spark, nothing_
     with settings(spark, PLAIN_SHUFFLES | {"spark.sql.shuffle.partitions": 32}):
         tasks = Counter(join_documents(corpus, KEY, findings, how).selectExpr("spark_partition_id()").collect())
     assert tasks.total() == rows_kept and max(tasks.values()) <= 150
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_light(spark):
+    table = staged(spark.range(100).selectExpr("id", "array(repeat('x', 100000)) AS texts"))
+    assert is_light(table.select("id")) and not is_light(table)
+
+
+def test_a_table_with_large_files_is_not_read_to_be_measured(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_MEASURED_BYTES", 100)
+    assert not is_light(staged(spark.range(1_000)).selectExpr("string(raise_error(string(id))) AS text"))

@@ -7,11 +7,12 @@ rest of their bucket, in tiles of bounded size that emit only the pairs that the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.sql import named
 from larder.llm.components import connected_components
 from larder.llm.minhash import Similarity
-from larder.llm.tables import NO_ID, attach, document_key, join_documents, recurring
+from larder.llm.tables import NO_ID, attach, document_key, is_light, join_documents, recurring
 from larder.sources.scratch import staged
 
 TILE_ROWS = 512
@@ -94,9 +95,15 @@ def _linked_nodes(sets: DataFrame, documents: DataFrame, similarity: Similarity)
 
 
 def _with_both(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
-    """Add a column of ``node`` and that of ``other``. The latter may be a hub, so it is joined last."""
-    others = suspects.selectExpr("node AS other", f"{column} AS other_{column}")
-    return attach(attach(pairs, suspects.select("node", column), "node"), others, "other")
+    """Add a column of ``node`` and that of ``other``. The latter may be a hub, so it is joined last.
+
+    If the staged pairs are light, the suspects that they do not name are left out before any shuffle.
+    """
+    nodes, others = suspects.select("node", column), suspects.selectExpr("node AS other", f"{column} AS other_{column}")
+    if is_light(pairs):
+        nodes = nodes.join(F.broadcast(pairs), "node", "left_semi")
+        others = others.join(F.broadcast(pairs), "other", "left_semi")
+    return attach(attach(pairs, nodes, "node"), others, "other")
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,8 +1,7 @@
-import re
-import textwrap
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import re
 import textwrap
 from collections import Counter
 

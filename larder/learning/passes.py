@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ MERGE_FAN_IN = 32
 
 _ARRAY_SCHEMA = "dtype string, shape array<bigint>, values binary"
 
+# Importing NumPy, Arrow and PySpark makes many more objects than this, and a new interpreter has frozen far fewer.
+_LIBRARY_OBJECTS = 10_000
+
 
 @dataclass(frozen=True)
 class PointSet:
@@ -108,6 +112,7 @@ def _one_array_per_partition(rows: DataFrame, summarise: Callable[[Iterator[pa.R
     """One row per non-empty partition. Histograms are mostly zeros, so the array travels compressed."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_libraries()
         first = next(batches, None)
         if first is not None:
             array = np.ascontiguousarray(summarise(chain([first], batches)))
@@ -117,6 +122,12 @@ def _one_array_per_partition(rows: DataFrame, summarise: Callable[[Iterator[pa.R
     return rows.mapInArrow(task, _ARRAY_SCHEMA)
 
 
+def _freeze_libraries() -> None:
+    """Once per worker, exempt its imports from the garbage collection that follows every task and delays the next."""
+    if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def _merged(batches: Iterable[pa.RecordBatch], merge: Merge) -> np.ndarray:
     return reduce(merge, (_unpacked(**row) for batch in batches for row in batch.to_pylist()))
 

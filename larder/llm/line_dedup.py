@@ -1,6 +1,6 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing over line hashes.
 
-A *window* is the shortest run from a line on that is worth deleting. Its least line hash is selected as
+A *window* is any run of up to ``min_lines`` lines that is worth deleting. Its least line hash is selected as
 a fingerprint (Schleimer, Wilkerson and Aiken, 2003), so two copies of a window always select the same
 line. Every fingerprint is joined to its earliest position only, which keeps the join linear however
 often a passage recurs, and the match is extended both ways over the neighbouring lines. Windows inside
@@ -61,12 +61,14 @@ def _fingerprints(text: str, min_lines: int, min_words: int) -> str:
     window = let(
         "struct(start + lowest AS anchor, lowest AS back, length - 1 - lowest AS ahead, "
         "run[0].number AS first_line, run[length - 1].number AS last_line)",
-        run=f"transform(sequence(start, least(start + {min_lines}, size(lines)) - 1), at -> lines[at])",
-        length=f"array_min(filter(sequence(1, size(run)), n -> {suffices}))",
         lowest="int(array_position(run.hash, array_min(slice(run.hash, 1, length)))) - 1",
     )
+    of_all_lengths = let(
+        f"transform(filter(sequence(1, size(run)), n -> {suffices}), length -> {window})",
+        run=f"transform(sequence(start, least(start + {min_lines}, size(lines)) - 1), at -> lines[at])",
+    )
     steps = f"sequence(1, {min_lines - 1})"
-    nearby = f"transform(sequence(at - {min_lines - 1}, at), start -> get(windows, start))"
+    nearby = f"flatten(transform(sequence(greatest(at - {min_lines - 1}, 0), at), start -> windows[start]))"
     selected = (
         "struct(lines[at].hash AS fingerprint, lines[at].number AS line, "
         f"transform({steps}, step -> get(lines, at - step).hash) AS before, "
@@ -74,9 +76,9 @@ def _fingerprints(text: str, min_lines: int, min_words: int) -> str:
         f"filter({nearby}, near -> near.anchor = at) AS windows)"
     )
     return let(
-        f"transform(array_distinct(filter(windows.anchor, at -> at IS NOT NULL)), at -> {selected})",
+        f"transform(array_distinct(flatten(windows).anchor), at -> {selected})",
         lines=f"filter(transform(split({text}, '\\n'), (line, number) -> {described}), line -> line.words > 0)",
-        windows=f"transform(lines, (line, start) -> {window})",
+        windows=f"transform(lines, (line, start) -> {of_all_lengths})",
     )
 
 

@@ -20,7 +20,6 @@ def by_remembering_every_run(rows, min_lines, min_words):
                     if run in seen:
                         removed.update(range(worded[start][0], worded[stop - 1][0] + 1))
                     seen.add(run)
-                    break
         rest = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, rest, sorted(removed))
     return [results[row] for row in rows]
@@ -45,6 +44,14 @@ def test_first_passage_stays_short_repeats_stay_and_columns_pass(spark):
     assert_columns_passed_through(result)
 
 
+def test_a_repeated_run_goes_to_both_its_ends(spark):
+    shapes = [((5, 360, 7), "\n"), ((60, 1), "\n"), ((30, 30, 2), "\n"), ((1, 60, 1, 1), "\n"), ((60, 60, 60), "\n\n")]
+    texts = [gap.join(prose((shape, n), words) for n, words in enumerate(shape)) for shape, gap in shapes]
+    rows = enumerate([*texts, *texts, f"own start\n{texts[0]}\nown end"])
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, enumerate([*texts, *[""] * len(texts), "own start\nown end"]))
+
+
 def test_query_equals_brute_force(spark, data):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data, "documents")]
     assert_same_rows(deduplicated_lines(spark, data).drop("n_removed_lines"), by_remembering_every_run(rows, 3, 50))

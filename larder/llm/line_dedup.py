@@ -6,6 +6,7 @@ line. Every fingerprint is joined to its earliest position only, which keeps the
 often a passage recurs, and the match is extended both ways over the neighbouring lines. Windows inside
 the match are deleted, and overlapping windows add up to runs of any length. Where a line first occurred
 in other surroundings, the windows that its match does not cover are compared among themselves.
+Runs too short to be a window are counted exactly, to find frequent lines and copies of short documents.
 """
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,18 @@ from larder.sources.scratch import staged
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_OCCURRENCES = 3
 
 _KEY = document_key("text")
 _OUTER_SPACE = literal(" \t\r\v\f")
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_occurrences: int = MIN_OCCURRENCES
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` lines, or of ``min_words`` words, that began earlier too.
 
+    A shorter run that began earlier goes if it is its whole document, or occurs ``min_occurrences`` times or more.
     "Earlier" goes by ``doc_id``, null last, and then by line, so a document may repeat itself. The numbers of
     the deleted lines, from 0, are added as ``removed_lines``. Lines are compared by 64-bit hashes, without
     outer white space; blank ones are skipped, and go only from inside a run. No row is dropped: a copy is
@@ -33,14 +38,16 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_wo
     """
     if min_lines < 2:
         raise ValueError("min_lines must be at least 2; use min_words=1 to delete every repeated line")
-    fingerprints = staged(
-        documents.selectExpr(f"{_KEY} AS key", f"inline({_fingerprints('text', min_lines, min_words)})")
-    )
+    hashed = staged(documents.selectExpr(f"{_KEY} AS key", f"{_worded_lines('text')} AS lines"))
+    fingerprints = staged(hashed.selectExpr("key", f"inline({_fingerprints(min_lines, min_words)})"))
+    short_runs = staged(hashed.selectExpr("key", f"inline({_short_runs(min_lines, min_words)})"))
+    # Most documents lose only a line or two, and a short string takes less room in the join than an array.
     removals = staged(
         _repeated_windows(fingerprints)
+        .union(_repeated_short_runs(short_runs, min_occurrences))
         .selectExpr("key", "explode(sequence(first_line, last_line)) AS line")
         .groupBy("key")
-        .agg(*named(removed="sort_array(collect_set(line))"))
+        .agg(*named(numbers="array_join(CAST(sort_array(collect_set(line)) AS array<string>), ',')"))
     )
     rest = let(
         "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line]), '\\n')",
@@ -51,22 +58,50 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_wo
         .withField("text", F.expr(f"IF(removed IS NULL, document.text, {rest})"))
         .withField("removed_lines", F.expr("coalesce(removed, array())"))
     )
-    return join_documents(documents, _KEY, removals, "left").select(cleaned.alias("document")).select("document.*")
+    return (
+        join_documents(documents, _KEY, removals, "left")
+        .selectExpr("document", "CAST(split(numbers, ',') AS array<int>) AS removed")
+        .select(cleaned.alias("document"))
+        .select("document.*")
+    )
 
 
-def _fingerprints(text: str, min_lines: int, min_words: int) -> str:
-    """An array of a text's selected lines, with the hashes around each and the windows that selected it."""
+def _worded_lines(text: str) -> str:
+    """An array of the ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
     described = f"struct(number, xxhash64(btrim(line, {_OUTER_SPACE})) AS hash, {word_count('line')} AS words)"
-    suffices = f"n = {min_lines} OR {total('slice(run.words, 1, n)')} >= {min_words}"
+    return f"filter(transform(split({text}, '\\n'), (line, number) -> {described}), line -> line.words > 0)"
+
+
+def _suffices(min_lines: int, min_words: int) -> str:
+    """Whether the first ``length`` lines of ``run`` are a window."""
+    return f"(length = {min_lines} OR {total('slice(run.words, 1, length)')} >= {min_words})"
+
+
+def _runs(described: str, longest: int, condition: str) -> str:
+    """Per ``start`` in ``lines``, an array that describes its ``run`` at each ``length`` that meets a condition."""
+    of_all_lengths = let(
+        f"transform(filter(sequence(1, size(run)), length -> {condition}), length -> {described})",
+        run=f"transform(sequence(start, least(start + {longest}, size(lines)) - 1), at -> lines[at])",
+    )
+    return f"transform(lines, (line, start) -> {of_all_lengths})"
+
+
+def _short_runs(min_lines: int, min_words: int) -> str:
+    """An array of the runs in ``lines`` that are no windows, and whether each is the ``whole`` text."""
+    described = (
+        "struct(xxhash64(slice(run.hash, 1, length)) AS content, length = size(lines) AS whole, "
+        "run[0].number AS first_line, run[length - 1].number AS last_line)"
+    )
+    return f"flatten({_runs(described, min_lines, 'NOT ' + _suffices(min_lines, min_words))})"
+
+
+def _fingerprints(min_lines: int, min_words: int) -> str:
+    """An array of the selected ``lines``, with the hashes around each and the windows that selected it."""
     window = let(
         "struct(start + lowest AS anchor, lowest AS back, length - 1 - lowest AS ahead, "
         "run[0].number AS first_line, run[length - 1].number AS last_line)",
         lowest="int(array_position(run.hash, array_min(slice(run.hash, 1, length)))) - 1",
     )
-    of_all_lengths = let(
-        f"transform(filter(sequence(1, size(run)), n -> {suffices}), length -> {window})",
-        run=f"transform(sequence(start, least(start + {min_lines}, size(lines)) - 1), at -> lines[at])",
-    )
     steps = f"sequence(1, {min_lines - 1})"
     nearby = f"flatten(transform(sequence(greatest(at - {min_lines - 1}, 0), at), start -> windows[start]))"
     selected = (
@@ -77,8 +112,7 @@ def _fingerprints(text: str, min_lines: int, min_words: int) -> str:
     )
     return let(
         f"transform(array_distinct(flatten(windows).anchor), at -> {selected})",
-        lines=f"filter(transform(split({text}, '\\n'), (line, number) -> {described}), line -> line.words > 0)",
-        windows=f"transform(lines, (line, start) -> {of_all_lengths})",
+        windows=_runs(window, min_lines, _suffices(min_lines, min_words)),
     )
 
 
@@ -97,13 +131,19 @@ def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
         )
     )
     copies = _later_copies(windows.where("NOT covered"), "content", "key, first_line")
-    return windows.where("covered").union(copies.select(windows.columns))
+    return windows.where("covered").union(copies.select(windows.columns)).select("key", "first_line", "last_line")
+
+
+def _repeated_short_runs(runs: DataFrame, min_occurrences: int) -> DataFrame:
+    """The same for every short run that has an earlier copy, and is frequent or a whole document."""
+    copies = _later_copies(runs, "content", "key, first_line", occurrences="count(DISTINCT key, first_line)")
+    return copies.where(f"whole OR occurrences >= {min_occurrences}").select("key", "first_line", "last_line")
 
 
-def _later_copies(rows: DataFrame, of: str, position: str) -> DataFrame:
+def _later_copies(rows: DataFrame, of: str, position: str, **aggregates: str) -> DataFrame:
     """All rows but the first for each value ``of`` a column, with the first one's ``position`` as ``earliest``."""
     rows = recurring(rows, of)
-    earliest = staged(rows.groupBy(of).agg(*named(earliest=f"min(struct({position}))")))
+    earliest = staged(rows.groupBy(of).agg(*named(earliest=f"min(struct({position}))", **aggregates)))
     return attach(rows, earliest, of).where(f"struct({position}) != earliest")
 
 

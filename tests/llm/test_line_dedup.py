@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,32 +9,40 @@ from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpus import ODD_DOCUMENTS, WORD, assert_columns_passed_through, documents, prose, with_clashing_columns
 
 
-def by_remembering_every_run(rows, min_lines, min_words):
+def runs_in(text, longest):
+    lines = enumerate((text or "").split("\n"))
+    worded = [(number, line.strip(" \t\r\v\f")) for number, line in lines if WORD.search(line)]
+    for start in range(len(worded)):
+        for stop in range(start + 1, min(start + longest, len(worded)) + 1):
+            numbers, run = zip(*worded[start:stop])
+            yield run, range(numbers[0], numbers[-1] + 1), len(run) == len(worded)
+
+
+def by_remembering_every_run(rows, min_lines, min_words, min_occurrences=3):
+    counts = Counter(run for _, text in set(rows) for run, _, _ in runs_in(text, min_lines))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, removed = (text or "").split("\n"), set()
-        worded = [(number, line.strip(" \t\r\v\f")) for number, line in enumerate(lines) if WORD.search(line)]
-        for start in range(len(worded)):
-            for stop in range(start + 1, min(start + min_lines, len(worded)) + 1):
-                run = tuple(line for _, line in worded[start:stop])
-                if len(run) == min_lines or len(WORD.findall(" ".join(run))) >= min_words:
-                    if run in seen:
-                        removed.update(range(worded[start][0], worded[stop - 1][0] + 1))
-                    seen.add(run)
+        for run, numbers, whole in runs_in(text, min_lines):
+            long = len(run) == min_lines or len(WORD.findall(" ".join(run))) >= min_words
+            if run in seen and (long or whole or counts[run] >= min_occurrences):
+                removed.update(numbers)
+            seen.add(run)
         rest = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, rest, sorted(removed))
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize("min_lines, min_words", [(3, 50), (5, 12)])
-def test_equals_brute_force_where_few_lines_recur_in_many_surroundings(spark, nothing_is_light, min_lines, min_words):
+# Where no line is frequent enough to go by its count, the windows have to find every run.
+@pytest.mark.parametrize("thresholds", [(3, 50, 10**6), (5, 12, 10**6), (3, 50, 3)])
+def test_equals_brute_force_where_few_lines_recur_in_many_surroundings(spark, nothing_is_light, thresholds):
     chance = random.Random(1)
     lines = ["", "  ", *(prose(n, chance.choice([1, 2, 5, 30, 60])) for n in range(9))]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randrange(25)))) for n in range(150)]
     very_long = "\n".join(f"line {n % 15_000}" for n in range(20_000))
     rows += [*ODD_DOCUMENTS, rows[3], (200, very_long), (201, "x\n" * 30), (202, " line 7\r\nline 8\t\n\nline 9\nend")]
-    result = drop_repeated_lines(documents(spark, rows), min_lines, min_words)
-    assert_same_rows(result, by_remembering_every_run(rows, min_lines, min_words))
+    result = drop_repeated_lines(documents(spark, rows), *thresholds)
+    assert_same_rows(result, by_remembering_every_run(rows, *thresholds))
 
 
 def test_first_passage_stays_short_repeats_stay_and_columns_pass(spark):
@@ -52,6 +61,20 @@ def test_a_repeated_run_goes_to_both_its_ends(spark):
     assert_same_rows(result, enumerate([*texts, *[""] * len(texts), "own start\nown end"]))
 
 
+def test_frequent_lines_and_copies_of_short_documents_go(spark):
+    cases = [
+        (1, "one\nread more", "one\nread more"),
+        (2, "read more\ntwo", "two"),
+        (3, "three\n read more\nrare", "three\nrare"),
+        *[(4, "rare\nfour", "rare\nfour")] * 3,
+        (5, "short\n\ntext", "short\n\ntext"),
+        (6, "short\n\ntext", ""),
+        (7, "two", ""),
+    ]
+    result = drop_repeated_lines(documents(spark, [(n, text) for n, text, _ in cases]))
+    assert_same_rows(result.select("doc_id", "text"), [(n, rest) for n, _, rest in cases])
+
+
 def test_query_equals_brute_force(spark, data):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data, "documents")]
     assert_same_rows(deduplicated_lines(spark, data).drop("n_removed_lines"), by_remembering_every_run(rows, 3, 50))

@@ -10,13 +10,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.sql import literal, named, rows_of
-from larder.llm.expressions import let
+from larder.llm.expressions import let, word_count
 from larder.llm.license_templates import TEMPLATES
 from larder.llm.tables import attach, document_key
 from larder.sources.scratch import staged
 
 MIN_COSINE = 0.5
 
+# A notice of so many words states a licence's terms, and does not just name it.
+_TERMS_WORDS = 30
+
 # What SPDX calls a licence that was looked at but not recognised.
 UNRECOGNISED = "NOASSERTION"
 
@@ -31,10 +34,14 @@ _CUE = (
 _CUE_LINE = rf".*?{_CUE}.*+"
 _NEXT_CUE_LINE = rf"(?:\n.*+){{0,3}}?\n{_CUE_LINE}"
 _NOTICE = literal(rf"(?md)^{_CUE_LINE}(?:{_NEXT_CUE_LINE})*+")
-_HEADER = literal(rf"(?md)^{_CUE_LINE}(?:\n[ \t]*+(?:[*#;]|//|--).*+|{_NEXT_CUE_LINE})*+")
+_HEADER_LINES = rf"(?md)^{_CUE_LINE}(?:\n[ \t]*+(?:[*#;]|//|--).*+|{_NEXT_CUE_LINE})*+"
+_HEADER = literal(_HEADER_LINES)
+
+# A section is a header and all that follows it, up to the next one.
+_SECTION = literal(rf"{_HEADER_LINES}(?:\n(?!{_CUE_LINE}).*+)*+")
 
-# A full legal text is far longer than any notice, so its title, after at most a short preamble, is scored too.
-_TITLE = literal(r"(?id)\A(?:.*+\n){0,12}?[ \t#]*+((?:[a-z]++ ){1,5}?licen[sc]e[\s,-]++v(?:ersion)? ?\d[\d.]*+)")
+# A full legal text is far longer than any notice, so its title is scored too, on whichever line it starts.
+_TITLE = literal(r"(?imd)^[ \t#]*+((?:[a-z]++ ){1,5}?licen[sc]e[\s,-]++v(?:ersion)? ?\d[\d.]*+)")
 
 # Who holds the copyright, and how a licence is introduced, say nothing about which licence it is.
 _HOLDER = literal(r"(?d)(?:copyright|\(c\)|©)(?: \(c\)| ©)? *\d{4}.*?(?=all rights|\. |\n|$)")
@@ -56,22 +63,20 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     ``own_license`` and ``cosine`` are the best match of the file's notices and, in a licence file, of its title and
     its whole text. ``inherited_license`` is that of the best licence file in the nearest folder at or above it,
     ``inherited_from``. The own one wins. A licence file that matches nothing is ``NOASSERTION``, which hides
-    the folders above. Ties go to the first name. A null text has no notice, and a null path no folder.
-    Notices are sought in the whole text, and repeated rows each get the same result.
+    the folders above. What follows the first recognised terms in a licence file is taken to be about bundled works.
+    Ties go to a licence file's first title or section, as its terms may cite other licences, and else to the
+    first name. A null text has no notice, and a null path no folder.
+    Notices and titles are sought in the whole text, and repeated rows each get the same result.
     """
     templates = template_table(files.sparkSession) if templates is None else templates
-    candidates = let(
-        "array_distinct(concat(headers, notices, as_a_whole))",
-        as_a_whole=f"IF(governs, array(text, regexp_extract(text, {_TITLE})), array())",
-        headers=f"regexp_extract_all(text, {_HEADER}, 0)",
-        notices=f"flatten(transform(headers, header -> regexp_extract_all(header, {_NOTICE}, 0)))",
-    )
     files = files.selectExpr("doc_id", "path", "coalesce(text, '') AS text", f"path RLIKE {_LICENSE_FILE} AS governs")
-    found = named(key=document_key("path", "text"), folder=_folder("path"), notices=candidates)
+    found = named(key=document_key("path", "text"), folder=_folder("path"), notices=_candidates())
     scanned = staged(files.select("doc_id", "path", "governs", *found))
-    notices = scanned.selectExpr("key", "explode(notices) AS text").selectExpr("*", "unhex(md5(text)) AS notice")
+    notices = scanned.selectExpr("key", "inline(notices)").selectExpr(
+        "*", "unhex(md5(text)) AS notice", f"{word_count('text')} >= {_TERMS_WORDS} AS states_terms"
+    )
     matches = best_templates(notices.select("notice", "text").distinct(), templates).where(f"cosine >= {min_cosine}")
-    own = staged(_best(attach(notices.drop("text"), staged(matches), "notice"), "key"))
+    own = staged(_own(attach(notices.drop("text"), staged(matches), "notice")))
     judged = staged(
         attach(scanned.drop("notices"), own, "key", how="left").selectExpr(
             "* EXCEPT (license)", f"coalesce(license, IF(governs, '{UNRECOGNISED}', NULL)) AS license"
@@ -111,6 +116,23 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return _best(attach(vectors, postings, "term").groupBy("notice", "license", "template").agg(*cosines), "notice")
 
 
+def _candidates() -> str:
+    """An array of each ``text`` to score in a file; in a licence file, ``section`` and ``title`` are numbered."""
+    described = "struct({} AS text, {} AS section, {} AS untitled, {} AS title)".format
+    placed = described("found", "IF(governs, number, 0)", "at >= size(titles)", "least(at, size(titles))")
+    of_header = let(
+        f"transform(array_distinct(concat(titles, array(header), notices)), (found, at) -> {placed})",
+        titles=f"IF(governs, array_distinct(regexp_extract_all(sections[number], {_TITLE})), array())",
+        notices=f"regexp_extract_all(header, {_NOTICE}, 0)",
+    )
+    return let(
+        f"concat(flatten(transform(headers, (header, number) -> {of_header})), as_a_whole)",
+        as_a_whole=f"IF(governs, array({described('text', 0, 'true', 0)}), array())",
+        headers=f"regexp_extract_all(text, {_HEADER}, 0)",
+        sections=f"IF(governs, regexp_extract_all(text, {_SECTION}, 0), array())",
+    )
+
+
 def _term_frequencies(texts: DataFrame, *ids: str) -> DataFrame:
     """One row per text and ``term``, with its dampened ``frequency``; the rows of a text share a partition."""
     essence = f"regexp_replace(regexp_replace(lower(text), {_HOLDER}, ' '), {_LEAD_IN}, ' ')"
@@ -126,6 +148,23 @@ def _term_frequencies(texts: DataFrame, *ids: str) -> DataFrame:
     )
 
 
+def _own(matches: DataFrame) -> DataFrame:
+    """Per ``key``, the best match up to the first section that states a licence's terms."""
+    of_section = named(
+        best="min(struct(-cosine AS distance, untitled, section, title, license, cosine))",
+        terms_section="min(IF(states_terms, section, NULL))",
+    )
+    return (
+        matches.groupBy("key", "section")
+        .agg(*of_section)
+        .selectExpr("*", "min(terms_section) OVER (PARTITION BY key) AS first_terms")
+        .where("first_terms IS NULL OR section <= first_terms")
+        .groupBy("key")
+        .agg(*named(best="min(best)"))
+        .select("key", "best.license", "best.cosine")
+    )
+
+
 def _best(matches: DataFrame, by: str) -> DataFrame:
     best = named(best="min(struct(-coalesce(cosine, 0) AS distance, license, cosine))")
     return matches.groupBy(by).agg(*best).select(by, "best.license", "best.cosine")

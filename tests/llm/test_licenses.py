@@ -103,3 +103,19 @@ def test_full_texts_go_by_their_title_and_a_third_bsd_clause_counts_whoever_it_n
     files = [(0, f"{name}/LICENSE", text) for name, text in texts.items()]
     found = scan_licenses(documents(spark, files, FILES))
     assert_same_rows(found.select("path", "license"), [(f"{name}/LICENSE", name) for name in texts])
+
+
+def test_a_title_counts_after_any_preamble_and_before_the_licences_that_its_terms_cite(spark):
+    # Made up for the test: real titles amid filler.
+    preamble = "\n".join(prose(n, 8) for n in range(500))
+    terms = "\n".join(f"{n}. The license covers {prose(n, 12)}." for n in range(150))
+    cited = "GNU General Public License, version 2"
+    texts = {
+        "Apache-2.0": f"{preamble}\n  Apache License\n  Version 2.0, January 2004\n{terms}",
+        "MPL-2.0": f"{preamble}\nMozilla Public License Version 2.0\n{terms}\n{cited}\n{terms}",
+        "BSD-3-Clause": f"{as_header(LONGEST['BSD-3-Clause'])}\n{preamble}\n{cited}\n{terms}",
+    }
+    files = [(0, f"{name}/LICENSE", text) for name, text in texts.items()]
+    files += [(1, f"{name}/src/main.c", "code") for name in texts]
+    found = scan_licenses(documents(spark, files, FILES))
+    assert_same_rows(found.select("path", "license"), [(path, path.split("/")[0]) for _, path, _ in files])

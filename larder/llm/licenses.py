@@ -40,6 +40,13 @@ _HEADER = literal(_HEADER_LINES)
 # A section is a header and all that follows it, up to the next one.
 _SECTION = literal(rf"{_HEADER_LINES}(?:\n(?!{_CUE_LINE}).*+)*+")
 
+# Unrelated neighbours dilute a short notice, so each line and sentence of a header is also scored alone, if it has
+# a cue. Beside a grant, "all rights reserved" is a formula, which alone would match better than the licence granted.
+_SENTENCE_END = r"(?<=[.!?])\s++"
+_BREAKS = (r"\n", _SENTENCE_END, rf"\n|{_SENTENCE_END}")
+_GRANT = literal(r"(?i)licen[sc]|\bpermission\s++(?:is|to)\b|redistribut|public domain|\bcc[ -]?(?:by|0)\b")
+_RESERVATION = literal(r"(?i)(?:all\s++)?rights\s++reserved")
+
 # A full legal text is far longer than any notice, so its title is scored too, on whichever line it starts.
 _TITLE = literal(r"(?imd)^[ \t#]*+((?:[a-z]++ ){1,5}?licen[sc]e[\s,-]++v(?:ersion)? ?\d[\d.]*+)")
 
@@ -121,9 +128,10 @@ def _candidates() -> str:
     described = "struct({} AS text, {} AS section, {} AS untitled, {} AS title)".format
     placed = described("found", "IF(governs, number, 0)", "at >= size(titles)", "least(at, size(titles))")
     of_header = let(
-        f"transform(array_distinct(concat(titles, array(header), notices)), (found, at) -> {placed})",
+        f"transform(array_distinct(concat(titles, array(header), notices, pieces)), (found, at) -> {placed})",
         titles=f"IF(governs, array_distinct(regexp_extract_all(sections[number], {_TITLE})), array())",
         notices=f"regexp_extract_all(header, {_NOTICE}, 0)",
+        pieces=_cue_pieces("header"),
     )
     return let(
         f"concat(flatten(transform(headers, (header, number) -> {of_header})), as_a_whole)",
@@ -133,6 +141,15 @@ def _candidates() -> str:
     )
 
 
+def _cue_pieces(header: str) -> str:
+    """An array of a header's lines, its sentences, and the sentences of its lines, as far as they have a cue."""
+    pieces = ", ".join(f"split(wording, {literal(pattern)})" for pattern in _BREAKS)
+    return let(
+        f"filter(array_distinct(concat({pieces})), piece -> piece RLIKE {literal(_CUE)})",
+        wording=f"IF({header} RLIKE {_GRANT}, regexp_replace({header}, {_RESERVATION}, ''), {header})",
+    )
+
+
 def _term_frequencies(texts: DataFrame, *ids: str) -> DataFrame:
     """One row per text and ``term``, with its dampened ``frequency``; the rows of a text share a partition."""
     essence = f"regexp_replace(regexp_replace(lower(text), {_HOLDER}, ' '), {_LEAD_IN}, ' ')"

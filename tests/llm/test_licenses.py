@@ -119,3 +119,22 @@ def test_a_title_counts_after_any_preamble_and_before_the_licences_that_its_term
     files += [(1, f"{name}/src/main.c", "code") for name in texts]
     found = scan_licenses(documents(spark, files, FILES))
     assert_same_rows(found.select("path", "license"), [(path, path.split("/")[0]) for _, path, _ in files])
+
+
+def test_a_licence_line_counts_whatever_stands_next_to_it(spark):
+    # Made up for the test: licence lines beside code and filler that happen to hold cue words.
+    code = "import os\nfrom auth import permissions"
+    paragraph = f"{prose(1, 40)} reliable {prose(2, 40)} rights."
+    reserved = "# Copyright 2020 Acme. All rights reserved."
+    cases = [
+        ("MIT", f"# SPDX-License-Identifier: MIT\n{code}"),
+        ("MIT", f"{reserved}\n# SPDX-License-Identifier: MIT\n{code}"),
+        ("MIT", f"{paragraph}\nReleased under the MIT License.\n{paragraph}"),
+        ("CC-BY-NC-4.0", f"{paragraph} Licensed under CC BY-NC 4.0. {paragraph}"),
+        ("GPL-3.0", f"{paragraph}\n# Licensed under the GNU General Public License,\n# version 3.\n{code}"),
+        ("LicenseRef-Proprietary", f"{reserved}\n{code}\n{paragraph}"),
+        (None, f"{reserved}\n# Use of this source code is governed by a license that can be found in the root folder."),
+        (None, f"{code}\n{paragraph}"),
+    ]
+    files = documents(spark, [(n, f"f{n}.py", text) for n, (_, text) in enumerate(cases)], FILES)
+    assert_same_rows(scan_licenses(files).select("doc_id", "own_license"), enumerate(name for name, _ in cases))

@@ -71,3 +71,34 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+# The result of ``periodic_run_digests``. Equal words at one distance and at successive places make a stretch; of
+# the periods that give the same stretch, the least counts.
+PERIODIC_RUNS = f"""
+WITH places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place, len(words) AS n
+    FROM (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM documents)
+), echoes AS (
+    SELECT doc_id, one.place, other.place - one.place AS period,
+        one.place - row_number() OVER (PARTITION BY doc_id, period ORDER BY one.place) AS stretch
+    FROM places one JOIN places other USING (doc_id, word) WHERE period BETWEEN 1 AND one.n // 4
+), stretches AS (
+    SELECT doc_id, min(place) AS start, count(*) + period AS length, period
+    FROM echoes GROUP BY doc_id, period, stretch HAVING length >= greatest(6, 4 * period)
+), runs AS (
+    SELECT doc_id, start, length, min(period) AS period FROM stretches GROUP BY ALL
+), dropped AS (
+    SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs
+), kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
+    FROM places ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id
+), found AS (
+    SELECT doc_id, count(*) AS n_runs, first(runs ORDER BY length DESC, start, period) AS longest,
+        string_agg(start || ',' || length || ',' || period || chr(10), '' ORDER BY start, period) AS listed
+    FROM runs GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_runs, 0) AS n_runs, longest.start, longest.length, longest.period,
+    1000 * longest.length // longest.period AS exponent_milli,
+    sha256(coalesce(listed, '')) AS runs_sha256, sha256(coalesce(collapsed, '')) AS collapsed_sha256
+FROM documents LEFT JOIN found USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 SPACE = ord(" ")
 
@@ -24,6 +27,7 @@ def _alphabet(is_in_word: Callable[[bytes], bool]) -> bytes:
 NON_SPACES = _alphabet(lambda character: not character.isspace())
 LETTERS_AND_DIGITS = _alphabet(bytes.isalnum)
 LETTERS = _alphabet(bytes.isalpha)
+PUNCTUATION = bytes(code if chr(code) in punctuation else SPACE for code in range(256))
 
 
 class Words:
@@ -108,6 +112,11 @@ def mixed(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type that a function must return for a Spark type."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Named columns as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -4,12 +4,15 @@
 |---|---|
 | ``language`` | Identify languages from text, markup and address |
 | ``quality`` | Remove bad lines, and reject documents that lose too much |
+| ``quality_classifier`` | Learn from labelled documents to score the quality of any text |
+| ``periodic_runs`` | Find and collapse stretches of words that repeat in a loop |
 | ``line_dedup`` | Delete runs of lines that occurred earlier in the corpus |
 | ``near_dedup`` | Group near copies and keep one of each group |
 | ``decontamination`` | Find and remove verbatim passages of test sets |
 | ``licenses`` | Name each file's licence, from its own notice or its folders |
 | ``secret_scan`` | Find and redact credentials |
 | ``chat`` | Rebuild conversations from event logs and render them with a loss mask |
+| ``conversation_repair`` | Make the turns of damaged conversations alternate, by the cheapest edits |
 | ``mixing`` | Repeat or thin out sources to target weights |
 | ``sharding`` | Shuffle uniformly into shards of exact sizes |
 

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm.decontamination import contamination_report
+from larder.llm.expressions import WORD
 from larder.llm.language import LanguageModel, identify_languages, page_evidence
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import cycling_weights, mixture_plan
 from larder.llm.near_dedup import near_duplicate_groups
+from larder.llm.periodic_runs import with_periodic_runs
 from larder.llm.quality import with_quality
+from larder.llm.quality_classifier import MIN_SCORE, QualityClassifier
 from larder.llm.sharding import shuffle_into_shards
 from larder.llm.tables import read_corpus_table
 
+_IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier, and which lines those were."""
@@ -76,3 +81,34 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score by a classifier of ``labels.quality`` that saw no label of the ``held_out`` fifth."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    learnt_from = labels.where(f"NOT {_IS_HELD_OUT}").selectExpr("doc_id", "quality AS label")
+    return (
+        QualityClassifier.fit(documents, learnt_from)
+        .with_score(documents)
+        .selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", f"int(score >= {MIN_SCORE}D) AS predicted")
+    )
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest of them, and digests of all and of the words kept."""
+    by_length = "transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length))"
+    listed = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return (
+        with_periodic_runs(documents.select("doc_id", "text"))
+        .selectExpr("*", f"array_min({by_length}) AS longest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.start",
+            "longest.length",
+            "longest.period",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+            f"sha2(concat_ws(' ', regexp_extract_all(collapsed_text, {WORD}, 0)), 256) AS collapsed_sha256",
+        )
+    )

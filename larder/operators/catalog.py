@@ -94,7 +94,7 @@ def sampled_records(heads: DataFrame) -> DataFrame:
 
 
 def sample_documents(heads: DataFrame) -> DataFrame:
-    """Each readable file's header and sample as the ``text`` of a comma-separated file, with its ``path``.
+    """Each readable file's header and sample as the ``content`` of a comma-separated file, with its ``path``.
 
     The folder's name is prefixed and escaped, so that it cannot lead anywhere else. The source's
     suffix is part of the path, because ``a.csv`` and ``a.tsv`` share a sample name.
@@ -103,7 +103,7 @@ def sample_documents(heads: DataFrame) -> DataFrame:
     lines = f"transform(array_prepend(sample, column_names), record -> {delimited.csv_line('record')})"
     return heads.where("sample IS NOT NULL").selectExpr(
         f"concat_ws('/', {folder}, right(file_name, 3), sample_name) AS path",
-        rf"concat(array_join({lines}, '\n'), '\n') AS text",
+        rf"concat(array_join({lines}, '\n'), '\n') AS content",
     )
 
 

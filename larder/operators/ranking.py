@@ -1,6 +1,9 @@
-"""Numbering the rows of groups of any size."""
+"""Numbering the rows of groups of any size, and running totals over them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from larder.operators.joins import ROWS_PER_PIECE
 from larder.sources.scratch import staged
@@ -12,16 +15,29 @@ def largest_group(rows: DataFrame, *by: str) -> int:
 
 
 def with_row_number(rows: DataFrame, group: str, order: str, name: str, max_rows: int = ROWS_PER_PIECE) -> DataFrame:
-    """Number each group's rows from 1 by ``order``.
+    """Number each group's rows from 1 by ``order``."""
+    numbered = with_running_totals(rows, [group], [order], max_rows, **{name: "1"})
+    return numbered.withColumn(name, F.col(name).cast("int"))
+
+
+def with_running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], max_rows: int | None = None, **addends: str
+) -> DataFrame:
+    """Add, under each name, the sum of an SQL expression over the group's rows up to and including this one.
 
-    A window sorts a whole group in one task. If one is too large for that, the rows are cut into
-    ranges instead, and each range is numbered on from the count of those before it.
+    A window sorts a whole group in one task. If one has over ``max_rows`` rows, the rows are cut into
+    ranges instead, and each range sums on from the totals of those before it.
     """
-    if largest_group(rows, group) <= max_rows:
-        return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS {name}")
+    in_order = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(F.expr(addend)) for name, addend in addends.items()}
+    if largest_group(rows, *groups) <= (max_rows or ROWS_PER_PIECE):
+        return rows.withColumns({name: total.over(in_order.partitionBy(*groups)) for name, total in sums.items()})
     # Staged, because the ranges come from a sample and must be the same for both readers.
-    ranged = staged(rows.repartitionByRange(group, order).selectExpr("*", "spark_partition_id() AS _range"))
-    before = f"sum(count) OVER (PARTITION BY {group} ORDER BY _range) - count"
-    offsets = ranged.groupBy(group, "_range").count().selectExpr(group, "_range", f"int({before}) AS _before")
-    number = f"_before + row_number() OVER (PARTITION BY {group}, _range ORDER BY {order})"
-    return ranged.join(offsets, [group, "_range"]).selectExpr("* EXCEPT (_range, _before)", f"{number} AS {name}")
+    key = F.struct(F.struct(F.lit(0), *groups).alias("group"), F.spark_partition_id().alias("number"))
+    ranged = staged(rows.repartitionByRange(*groups, *order).withColumn("_range", key))
+    earlier = Window.partitionBy("_range.group").orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums))
+    totals = ranged.groupBy("_range").agg(*(total.alias(name) for name, total in sums.items()))
+    offsets, in_range = staged(totals.select("_range", before.alias("_before"))), in_order.partitionBy("_range")
+    running = {name: F.col("_before")[name] + total.over(in_range) for name, total in sums.items()}
+    return ranged.join(offsets, "_range").withColumns(running).drop("_range", "_before")

@@ -1,198 +1,137 @@
 """Messy CSV files of any size and number, read in parallel and by the same rules as delivered files.
 
 Spark's CSV source gives a whole file to one task once fields may hold line breaks, applies one header to
-all files, and turns bytes that are not UTF-8 into replacement characters. Here files are scanned as
-splittable lines, each file with its own header and encoding. Only splits with line breaks inside quotes
-pay for the shuffle that puts their records together again.
+all files, and turns bytes that are not UTF-8 into replacement characters. Here each file keeps its own header
+and encoding, and is read in two passes over byte ranges (after Ge et al. 2019):
+
+1. Each range is traced as if it began outside quotes, and as if inside. Chaining a file's traces shows which
+   is true, and so where to cut it between records.
+2. Tasks fetch the bytes between the cuts, and Spark parses them.
+
+No record is shuffled or stored on the way, however many lines it spans.
 """
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.errors import InputError
 from larder.functions import delimited
 from larder.functions.sql import first_match, literal, named
-from larder.operators.joins import dictionary_join
+from larder.operators.ranking import with_running_totals
+from larder.sources import byte_ranges
 from larder.sources.deliveries import with_named_fields, with_raw_fields
-from larder.sources.folders import CSV_DIALECT, File, Folder, glob_escaped
+from larder.sources.folders import CSV_DIALECT, Folder
+from larder.sources.listing import Listing, list_files
 from larder.sources.scratch import staged
-from larder.sources.small_tables import small_table
 
-Convert = Callable[[DataFrame], DataFrame]
+_TOO_LONG = "has a record that is longer than its header"
+_IS_COMPRESSED = "file_name RLIKE " + literal(r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z")
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Listed files after the first pass.
+
+    Each has a ``file_no`` from 1 by folder and name, an ``encoding``, a ``header``, and a ``problem`` or null.
+    Whether one of its records is too long shows only in the second pass.
+    """
+
+    store: FileSystem
+    files: DataFrame
+    tasks: int
+
+    @classmethod
+    def traced(cls, listing: Listing) -> CsvFiles:
+        """Make the first pass. It keeps a few numbers per range, and one row per file."""
+        store, tasks = listing.store, listing.task_count()
+        problems = [
+            (_IS_COMPRESSED, "is compressed"),
+            ("layout.ends_in_quotes", "ends inside a quoted field"),
+            ("header IS NULL", "has no header"),
+        ]
+        numbered = with_running_totals(listing.files, [], ["folder", "file_name"], file_no="1", _bytes_so_far="size")
+        files = (
+            Listing(store, numbered)
+            .pieces(tasks)
+            .withColumn("trace", listing.from_file(byte_ranges.trace, byte_ranges.TRACE, "start", "end"))
+            .repartition(tasks, "path")
+            .groupBy(numbered.columns)
+            .agg(*named(pieces="sort_array(collect_list(struct(end, trace)))"))
+            .withColumn("layout", listing.from_file(byte_ranges.layout, byte_ranges.LAYOUT, "pieces"))
+            .selectExpr("* EXCEPT (pieces)", "IF(layout.is_utf8, 'utf-8', 'latin-1') AS encoding")
+            .selectExpr("*", f"{delimited.header_names(delimited.decoded('layout.head', 'encoding'))} AS header")
+            .selectExpr("* EXCEPT (layout)", "layout.cuts AS _cuts", f"{first_match(problems)} AS problem")
+        )
+        return cls(store, staged(files), tasks)
+
+    def records(self, columns: Sequence[str], *keep: str) -> DataFrame:
+        """The second pass, not yet run: the data records of the files without a problem.
+
+        ``columns`` picks fields by header name, null where absent, and ``keep`` is SQL for values of their file.
+        Records also have a positive ``_order`` that rises through all files, and whether they are ``_too_long``.
+        """
+        store = self.store
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, piece in enumerate(batch["_piece"].to_pylist()):
+                    with store.open_input_file(piece["path"]) as file:
+                        block = file.read_at(piece["end"] - piece["start"], piece["start"])
+                    yield batch.take([row]).append_column("_block", pa.array([block]))
+
+        places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+        piece = "struct(path, start AS start, end AS end, _bytes_so_far - size + start AS first_order)"
+        pieces = self.files.where("problem IS NULL").selectExpr(
+            *keep,
+            "encoding AS _encoding",
+            "array_size(header) AS _width",
+            f"CAST(array({places}) AS array<int>) AS _places",
+            f"explode(zip_with(_cuts, slice(_cuts, 2, size(_cuts)), (start, end) -> {piece})) AS _piece",
+        )
+        text = "IF(_encoding = 'utf-8', string(_block), decode(_block, 'ISO-8859-1'))"
+        records = (
+            pieces.where("_piece.end IS NOT NULL")
+            .repartition(self.tasks)
+            .mapInArrow(fetch, pieces.selectExpr("*", "binary(NULL) AS _block").schema)
+            .selectExpr("* EXCEPT (_piece, _block, _encoding)", "_piece.first_order AS _first", f"{text} AS _text")
+            .selectExpr("* EXCEPT (_text)", f"posexplode({delimited.records('_text')}) AS (_place, record)")
+            .selectExpr("* EXCEPT (_first, _place)", "_first + _place AS _order")
+        )
+        measured = with_raw_fields(records).selectExpr("*", "array_size(raw_fields) > _width AS _too_long")
+        fields = with_named_fields(measured, {name: f"_places[{index}]" for index, name in enumerate(columns)})
+        return fields.drop("_places", "_width")
 
 
 def read_csv_file(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, convert: Convert = lambda text: text
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda text: text,
 ) -> DataFrame:
     """Parse a file, or a folder of parts in name order, with a column ``_order`` that rises in that order.
 
-    ``columns`` picks fields by header name, null where absent; by default, those of the first header. They
-    are text unless ``convert`` types them before they are staged. Raises ``InputError`` if any part has no
-    header, an unclosed quote or a record longer than its header.
-    """
-    parts = [file for file in Folder(spark, path).files() if not file.name.startswith(("_", "."))]
-    if not parts:
-        raise InputError(f"{path} holds no file")
-    verdicts, records = read_csv_files(spark, parts, columns, convert)
-    if broken := verdicts.where("problem IS NOT NULL").first():
-        raise InputError(f"{parts[broken.file_no].path} {broken.problem}")
-    return records.drop("_file_no")
-
-
-def read_csv_files(
-    spark: SparkSession, files: Sequence[File], columns: Sequence[str] | None, convert: Convert = lambda text: text
-) -> tuple[DataFrame, DataFrame]:
-    """A verdict on each file, and the data records of all files, sound or not.
-
-    Verdicts have ``file_no``, the place in ``files``, with ``encoding``, ``row_count`` and a ``problem`` or
-    null. Records have ``_file_no``, a positive ``_order`` that rises through the files, and their fields.
+    ``columns`` picks fields by header name, null where absent; by default, those of the first header. They are
+    text unless ``convert`` types them, and are then written once, to the scratch space. Raises ``InputError`` if
+    any part has no header, an unclosed quote or a record longer than its header.
     """
-    lines = _lines(spark, files)
-    splits = _splits(lines, files)
-    records = _records(lines, splits)
-    header_lines = staged(records.groupBy("_file_no").agg(*named(_order="min(_order)")))
-    headers = staged(
-        records.join(header_lines, ["_file_no", "_order"]).selectExpr(
-            "_file_no", "_order AS _header_order", f"{delimited.header_names('record')} AS _header"
-        )
-    )
-    columns = columns or list(dict.fromkeys(headers.selectExpr("min_by(_header, _file_no)").first()[0] or [""]))
-    places = ", ".join(f"int(array_position(_header, {literal(name)})) - 1" for name in columns)
-    layouts = headers.selectExpr("* EXCEPT (_header)", f"array({places}) AS _places", "array_size(_header) AS _width")
-    split = with_raw_fields(dictionary_join(records, layouts, ["_file_no"]).where("_order > _header_order"))
-    fields = with_named_fields(
-        split.selectExpr("* EXCEPT (_width, _header_order)", "array_size(raw_fields) > _width AS _too_long"),
-        {name: f"_places[{index}]" for index, name in enumerate(columns)},
-    )
-    table = staged(convert(fields.drop("_places")))
-    return _verdicts(len(files), splits, headers, table), table.drop("_too_long")
+    parts = CsvFiles.traced(list_files(Folder(spark, path)).where("left(file_name, 1) NOT IN ('_', '.')"))
+    first_fault = "min_by(concat(path, ' ', problem), file_no) FILTER (WHERE problem IS NOT NULL)"
+    header, fault = parts.files.selectExpr("min_by(header, file_no)", first_fault).first()
+    if fault or not header:
+        raise InputError(fault or f"{path} holds no file")
+    table = staged(convert(parts.records(columns or list(dict.fromkeys(header)), "file_no AS _file_no")))
+    if number := table.where("_too_long").agg(F.min("_file_no")).first()[0]:
+        raise InputError(f"{parts.files.where(f'file_no = {number}').first().path} {_TOO_LONG}")
+    return table.drop("_file_no", "_too_long")
 
 
 def read_csv_parts(spark: SparkSession, path: str) -> DataFrame:
     """A table that a job wrote as CSV, with text columns. Parts whose headers differ are refused."""
     return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep="\n", enforceSchema=False)
-
-
-def _lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
-    """All lines, and whether each ends inside quotes if it starts outside (``opens``) or inside (``stays_open``).
-
-    They are staged, so that all later passes see the same splits even if the cluster changes size.
-    """
-    return staged(
-        spark.read.text([glob_escaped(file.path) for file in files], lineSep="\n").selectExpr(
-            "xxhash64(_metadata.file_path) AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "binary(value) AS line",
-            "is_valid_utf8(value) AS is_utf8",
-            f"{delimited.leaves_quote_open('value')} AS opens",
-            f"{delimited.leaves_quote_open('value', starts_open=True)} AS stays_open",
-        )
-    )
-
-
-def _splits(lines: DataFrame, files: Sequence[File]) -> DataFrame:
-    """Per split: how to number and decode its lines, any record ``carried`` into it, and its file's ``unclosed`` one.
-
-    Every split is traced both ways, starting inside and outside quotes. It then acts like one long line,
-    and tracing the splits of a file in the same way settles which start is true.
-    """
-    listing, bytes_before = [], 0
-    for number, file in enumerate(files):
-        listing.append((number, file.uri, bytes_before))
-        bytes_before += file.size
-    listed = small_table(lines.sparkSession, listing, "_file_no bigint, uri string, bytes_before bigint")
-    extents = staged(
-        lines.groupBy("file", "split")
-        .agg(*named(first="min(position)", is_utf8="every(is_utf8)", has_breaks="any(opens)"))
-        .join(listed.selectExpr("* EXCEPT (uri)", "xxhash64(uri) AS file"), "file")
-        # No split has twice as many lines as bytes, so these numbers rise through all splits of all files.
-        .selectExpr("*", "2 * (bytes_before + split) - first AS offset")
-    )
-    outcomes = {
-        f"{name}_if_{state}": f"{value} FILTER (WHERE starts_open = {state == 'open'})"
-        for name, value in (("ends_open", "max_by(open_after, position)"), ("last_start", "max(start + offset)"))
-        for state in ("open", "closed")
-    }
-    telling = lines.join(extents, ["file", "split"]).where("opens OR NOT stays_open OR position = first")
-    as_lines = (
-        _with_record_starts(telling.drop("is_utf8").selectExpr("*", "explode(array(false, true)) AS starts_open"))
-        .groupBy("file", "split")
-        .agg(*named(**outcomes))
-        .join(extents, ["file", "split"])
-        .selectExpr("*", "ends_open_if_closed AS opens", "ends_open_if_open AS stays_open", "false AS starts_open")
-    )
-    before = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    in_file, last_start = "OVER (PARTITION BY file)", "max(IF(open_before, last_start_if_open, last_start_if_closed))"
-    return staged(
-        _with_quote_states(as_lines, "OVER (PARTITION BY file ORDER BY split)").selectExpr(
-            "file",
-            "split",
-            "_file_no",
-            "offset",
-            f"IF(every(is_utf8) {in_file}, 'utf-8', 'latin-1') AS encoding",
-            "has_breaks OR open_before AS has_breaks",
-            "open_before AS starts_open",
-            f"{last_start} {before} AS carried",
-            f"IF(max_by(open_after, split) {in_file}, {last_start} {in_file}, NULL) AS unclosed",
-        )
-    )
-
-
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each ``record`` as text, under the ``_order`` of its first line, without empty lines and the CR of a CRLF."""
-    lines = lines.join(splits, ["file", "split"]).selectExpr(
-        "* EXCEPT (line)",
-        "position + offset AS _order",
-        "IF(encoding = 'utf-8', string(line), decode(line, 'ISO-8859-1')) AS line",
-    )
-    columns = ["_file_no", "_order", "line"]
-    whole = lines.where("NOT has_breaks").select(columns)
-    if not splits.where("has_breaks").isEmpty():
-        start = "coalesce(start + offset, carried) AS start"
-        traced = _with_record_starts(lines.where("has_breaks"))
-        traced = staged(traced.selectExpr(*columns, "open_before OR open_after AS is_piece", start, "unclosed"))
-        # A record that never closes its quote could be most of a huge file, so it is not put together.
-        pieces = traced.where("is_piece AND NOT start <=> unclosed")
-        in_order = r"array_join(sort_array(collect_list(struct(_order, line))).line, '\n')"
-        joined = pieces.groupBy("_file_no", "start").agg(*named(line=in_order))
-        whole = whole.union(traced.where("NOT is_piece").select(columns)).union(joined)
-    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    return whole.where(r"line NOT IN ('', '\r')").selectExpr("_file_no", "_order", f"{record} AS record")
-
-
-def _verdicts(file_count: int, splits: DataFrame, headers: DataFrame, table: DataFrame) -> DataFrame:
-    scanned = splits.groupBy("_file_no").agg(*named(encoding="first(encoding)", unclosed="first(unclosed)"))
-    parsed = table.groupBy("_file_no").agg(*named(row_count="count(*)", too_long="any(_too_long)"))
-    problems = [
-        ("unclosed IS NOT NULL", "ends inside a quoted field"),
-        ("_header IS NULL", "has no header"),
-        ("too_long", "has a record that is longer than its header"),
-    ]
-    files = table.sparkSession.range(file_count, numPartitions=1).toDF("_file_no")
-    for findings in (scanned, headers, parsed):
-        files = files.join(findings, "_file_no", "left")
-    return files.selectExpr(
-        "_file_no AS file_no", "encoding", "coalesce(row_count, 0) AS row_count", f"{first_match(problems)} AS problem"
-    )
-
-
-def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add the position at which a line's record has its ``start``; null if that lies before the split."""
-    so_far = "OVER (PARTITION BY file, split, starts_open ORDER BY position)"
-    return _with_quote_states(lines, so_far).selectExpr("*", f"max(IF(open_before, NULL, position)) {so_far} AS start")
-
-
-def _with_quote_states(lines: DataFrame, so_far: str) -> DataFrame:
-    """Add whether a quote is ``open_before`` and ``open_after`` each line of a window that ``starts_open`` or not.
-
-    A line either ends the same way however it starts, or flips the quote state, or leaves it. So
-    the state is that of the last line of the first kind, flipped as often as has happened since.
-    """
-    settled = f"last(IF(opens = stays_open, int(opens) - flips, NULL), true) {so_far}"
-    return (
-        lines.selectExpr("*", f"sum(int(opens AND NOT stays_open)) {so_far} AS flips")
-        .selectExpr("*", f"pmod(coalesce({settled}, int(starts_open)) + flips, 2) = 1 AS open_after")
-        .selectExpr("*", f"coalesce(lag(open_after) {so_far}, starts_open) AS open_before")
-    )

@@ -85,7 +85,7 @@ def with_named_fields(records: DataFrame, places: dict[str, str]) -> DataFrame:
     """Replace ``raw_fields`` by one text column per entry of ``places``, which gives its index as SQL."""
     names = [quoted(name) for name in places]
     picked = (f"get(raw_fields, {place}) AS {name}" for name, place in zip(names, places.values()))
-    others = f"* EXCEPT ({', '.join(names)})"
+    others = f"* EXCEPT ({', '.join(names)})" if names else "*"
     return (
         records.selectExpr("* EXCEPT (raw_fields)", *picked)
         .selectExpr(others, *(f"{delimited.unquoted(name)} AS {name}" for name in names))

@@ -1,36 +1,23 @@
 """Folders of files on disk or in object storage, as input for the delivery jobs. No task holds a whole file."""
 
-import codecs
-import io
-import re
-import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import BinaryIO
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import InputError
 from larder.functions import delimited
-from larder.functions.sql import named
-from larder.operators.joins import dictionary_join
-from larder.sources.csv_files import read_csv_files
+from larder.functions.sql import first_match, literal, named
+from larder.sources.byte_ranges import head, is_utf8
+from larder.sources.csv_files import CsvFiles
 from larder.sources.deliveries import EMPTY, LOADED, UNREADABLE
-from larder.sources.folders import Folder, arrow_uri
+from larder.sources.folders import Folder
+from larder.sources.listing import Listing, list_files
 from larder.sources.scratch import staged
-from larder.sources.small_tables import small_table
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A file's encoding is checked in pieces of this size, side by side.
-PIECE_BYTES = 32 << 20
-
-_CONTINUATION_BYTES = re.compile(rb"[\x80-\xbf]{0,3}")
-_CLOSED_LINE = delimited.CLOSED_LINE.encode()
-_LISTING = "file_id bigint, folder string, file_name string, table_name string, arrived_at timestamp_ntz"
+_FILE_COLUMNS = ("file_id", "folder", "file_name", "table_name", "arrived_at", "encoding", "row_count", "status")
 
 
 @dataclass(frozen=True)
@@ -42,97 +29,61 @@ class DeliveryTree:
     def records(self, tables: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """The records of the files ``<table>.csv`` as ``file_records`` gives them, but with gaps in ``record_no``.
 
-        A file arrived when it was last modified, and ids follow the order of the paths.
+        A file arrived when it was last modified, and ids follow the order of the paths. Only the verdicts on the
+        files are stored, so the caller's copy of the records is the first.
         """
-        table_of, listing, wanted = {f"{table}.csv": table for table in tables}, [], []
-        for folder in _existing(self.root).subfolders():
-            for file in self.root.child(folder).files():
-                table, time = table_of.get(file.name), datetime.fromtimestamp(file.modified_ms / 1000, UTC)
-                listing.append((len(wanted) if table else None, folder, file.name, table, time.replace(tzinfo=None)))
-                wanted += [file] if table else []
-        verdicts, records = read_csv_files(self.root.spark, wanted, columns)
-        status = f"""CASE WHEN table_name IS NULL THEN NULL WHEN problem IS NOT NULL THEN '{UNREADABLE}'
-                          WHEN row_count = 0 THEN '{EMPTY}' ELSE '{LOADED}' END"""
+        listing = list_files(_existing(self.root), depth=1).where("folder != ''")
+        is_wanted = f"array_contains({literal([f'{table}.csv' for table in tables])}, file_name)"
+        wanted = CsvFiles.traced(listing.where(is_wanted))
+        tallies = named(rows="count(*)", too_long="any(_too_long)")
+        counts = wanted.records([], "file_no").groupBy("file_no").agg(*tallies)
+        status = first_match([("problem IS NOT NULL OR too_long", UNREADABLE), ("rows IS NULL", EMPTY)], LOADED)
         files = staged(
-            small_table(self.root.spark, listing, _LISTING)
-            .join(verdicts.withColumnRenamed("file_no", "file_id"), "file_id", "left")
-            .selectExpr(
-                "* EXCEPT (problem, row_count)",
-                "IF(problem IS NULL, coalesce(row_count, 0), 0) AS row_count",
-                f"{status} AS status",
-            )
+            wanted.files.join(counts, "file_no", "left")
+            .selectExpr("*", "substring_index(file_name, '.', 1) AS table_name", f"{status} AS status")
+            .selectExpr("*", f"IF(status = '{LOADED}', rows, 0) AS row_count")
+            .withColumnsRenamed({"file_no": "file_id", "modified_at": "arrived_at"})
+        )
+        unread = listing.files.where(f"NOT {is_wanted}").selectExpr("folder", "file_name", "modified_at AS arrived_at")
+        loaded = replace(wanted, files=files.where(f"status = '{LOADED}'")).records(columns, *_FILE_COLUMNS)
+        return (
+            files.select(*_FILE_COLUMNS)
+            .unionByName(unread, allowMissingColumns=True)
+            .selectExpr("*", "0L AS record_no")
+            .unionByName(loaded.drop("_too_long").withColumnRenamed("_order", "record_no"), allowMissingColumns=True)
         )
-        records = records.withColumnsRenamed({"_file_no": "file_id", "_order": "record_no"})
-        loaded = dictionary_join(records, files.where(f"status = '{LOADED}'"), ["file_id"])
-        return files.selectExpr("*", "0L AS record_no").unionByName(loaded, allowMissingColumns=True)
+
+
+def inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, at any depth, with its ``file_path`` from there, its size and its encoding."""
+    return _with_encoding(list_files(_existing(Folder(spark, folder)), depth=None)).selectExpr(
+        "concat_ws('/', nullif(folder, ''), file_name) AS file_path",
+        "size AS size_bytes",
+        "IF(is_utf8, 'utf-8', 'latin-1') AS encoding",
+    )
 
 
 def read_for_profiling(spark: SparkSession, folder: str, records: int) -> DataFrame:
-    """The delimited files of one folder as a *files* table, each in UTF-8 and cut after its first ``records``.
+    """The delimited files of one folder as a *files* table, each in UTF-8 and cut after its first ``records``."""
+
+    def head_in_utf8(stream: BinaryIO, file_name: str, all_utf8: bool) -> bytes:
+        found = head(stream, all_utf8, records + 1, b"\t" if file_name.endswith(".tsv") else b",")
+        return found if all_utf8 else found.decode("latin-1").encode()
 
-    All of a file decides its encoding. Tasks open the files through PyArrow, because Spark's readers skip
-    those that are empty or whose names begin with an underscore or a dot.
-    """
     root = _existing(Folder(spark, folder))
-    name = root.qualified_path().rstrip("/").rpartition("/")[2]
-    listing = [(name, file.name, arrow_uri(file.uri), file.size) for file in root.files()]
-    files = small_table(spark, listing, "folder string, file_name string, uri string, size bigint")
-    tasks, piece_bytes = spark.sparkContext.defaultParallelism, PIECE_BYTES
-
-    def check_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts = [_is_utf8(piece["uri"], piece["start"], piece_bytes) for piece in batch.to_pylist()]
-            yield batch.append_column("is_utf8", pa.array(verdicts))
-
-    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            head = _head(file["uri"], file["is_utf8"], records + 1)
-            yield pa.record_batch({"folder": [file["folder"]], "file_name": [file["file_name"]], "file_bytes": [head]})
-
-    return (
-        files.where(delimited.IS_TABULAR)
-        .selectExpr("* EXCEPT (size)", f"explode(sequence(0, size, {piece_bytes}L)) AS start")
-        .repartition(tasks)
-        .mapInArrow(check_pieces, "folder string, file_name string, uri string, start bigint, is_utf8 boolean")
-        .repartition(tasks, "uri")
-        .groupBy("folder", "file_name", "uri")
-        .agg(*named(is_utf8="every(is_utf8)"))
-        .mapInArrow(read_heads, "folder string, file_name string, file_bytes binary")
-    )
+    listing, name = list_files(root).where(delimited.IS_TABULAR), posixpath.basename(root.qualified_path())
+    content = listing.from_file(head_in_utf8, "binary", "file_name", "is_utf8")
+    return _with_encoding(listing).select(*named(folder=literal(name)), "file_name", content.alias("file_bytes"))
+
+
+def _with_encoding(listing: Listing) -> DataFrame:
+    """Add whether all of a file ``is_utf8``. Its pieces are checked side by side."""
+    tasks = listing.task_count()
+    checked = listing.pieces(tasks).withColumn("is_utf8", listing.from_file(is_utf8, "boolean", "start", "end"))
+    return checked.repartition(tasks, "path").groupBy(listing.files.columns).agg(*named(is_utf8="every(is_utf8)"))
 
 
 def _existing(folder: Folder) -> Folder:
     if not folder.exists():
         raise InputError(f"{folder.path} is not a folder")
     return folder
-
-
-def _opened(uri: str) -> io.BufferedReader:
-    store, path = FileSystem.from_uri(uri)
-    return io.BufferedReader(store.open_input_file(path))
-
-
-def _is_utf8(uri: str, start: int, size: int) -> bool:
-    """Whether a piece of a file is valid UTF-8. A character belongs to the piece in which it begins."""
-    with _opened(uri) as stream:
-        stream.seek(start)
-        piece = stream.read(size) + _CONTINUATION_BYTES.match(stream.read(3))[0]
-    try:
-        piece[_CONTINUATION_BYTES.match(piece).end() if start else 0 :].decode()
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _head(uri: str, is_utf8: bool, records: int) -> bytes:
-    """A file's first records in UTF-8. Of one that never closes its quote, only the first line is kept."""
-    closed_line = re.compile(_CLOSED_LINE.replace(b",", b"\t" if uri.endswith(".tsv") else b","))
-    end, is_open = 0, False
-    with _opened(uri) as stream:
-        while records and (line := stream.readline()):
-            line = line.removeprefix(codecs.BOM_UTF8) if is_utf8 and not end else line
-            was_open, is_open = is_open, not closed_line.fullmatch(b'"' * is_open + line.removesuffix(b"\n"))
-            end = end if was_open and is_open else stream.tell()
-            records -= not is_open and line not in (b"\n", b"\r\n")
-        stream.seek(0)
-        return stream.read(end) if is_utf8 else stream.read(end).decode("latin-1").encode()

@@ -7,13 +7,14 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import punctuation
-from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from larder.errors import SetupError
+
 # Standard CSV: quotes are doubled, and spaces, backslashes and line breaks are left as they are.
 CSV_DIALECT = {
     "header": True,
@@ -23,16 +24,6 @@ CSV_DIALECT = {
 }
 
 
-class File(NamedTuple):
-    """A listed file. ``uri`` is spelled as in the ``_metadata`` column of a scan."""
-
-    name: str
-    path: str
-    uri: str
-    size: int
-    modified_ms: int
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder of named tables and documents.
@@ -67,24 +58,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def subfolders(self) -> list[str]:
-        """The sorted names of the folders in it."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
-
-    def files(self) -> list[File]:
-        """All files in it by name, empty and hidden ones too; if the path is that of a file, just this one."""
-        found = []
-        for entry in filter(lambda entry: entry.isFile(), self._entries()):
-            path = entry.getPath().toString()
-            uri = _resolve(self.spark, path)[1].toUri().toString()
-            found.append(File(posixpath.basename(path), path, uri, entry.getLen(), entry.getModificationTime()))
-        return sorted(found)
-
-    def _entries(self) -> list:
         file_system, path = _resolve(self.spark, self.path)
-        return list(file_system.listStatus(path)) if file_system.exists(path) else []
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def in_arrow(self) -> tuple[FileSystem, str]:
+        """The PyArrow file system through which tasks can open this folder, and its path there."""
+        file_system, path = _resolve(self.spark, self.path)
+        uri = quote(file_system.makeQualified(path).toUri().toString(), safe=punctuation)
+        try:
+            return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        except (pa.ArrowException, OSError) as error:
+            raise SetupError(f"tasks cannot open {self.path} through PyArrow: {error}") from error
 
     def write_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a snappy Parquet table and return it as read back, free of the input's lineage."""
@@ -111,25 +96,25 @@ class Folder:
         rows.write.json(self.path_of(name), mode="overwrite")
 
     def write_files(self, name: str, documents: DataFrame) -> int:
-        """Write each row's ``text`` as the UTF-8 file ``<name>/<path>``, and return how many there are.
+        """Write each row's ``content``, bytes or text, as the file ``<name>/<path>``, and return how many there are.
 
         Tasks write the files themselves: Spark's writer cannot name a file, and it would commit a
         partition for each from one process. A retried task writes the same bytes again.
         """
-        file_system, root = _resolve(self.spark, self.path_of(name))
-        uri = arrow_uri(file_system.makeQualified(root).toUri().toString())
+        store, base = self.child(name).in_arrow()
+        store.create_dir(base)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, base = FileSystem.from_uri(uri)
             for batch in batches:
                 for document in batch.to_pylist():
                     path = f"{base}/{document['path']}"
                     store.create_dir(posixpath.dirname(path))
                     with store.open_output_stream(path, compression=None) as stream:
-                        stream.write(document["text"].encode())
+                        stream.write(document["content"])
                 yield pa.record_batch({"files": [batch.num_rows]})
 
-        return documents.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
+        written = documents.selectExpr("path", "binary(content) AS content").mapInArrow(write, "files bigint")
+        return written.selectExpr("coalesce(sum(files), 0)").first()[0]
 
     def write_text(self, name: str, text: str) -> None:
         """Write a short UTF-8 document as a plain file."""
@@ -150,11 +135,6 @@ class Folder:
             stream.close()
 
 
-def arrow_uri(uri: str) -> str:
-    """A Hadoop URI as PyArrow's file systems take it."""
-    return re.sub("^s3[an]:", "s3:", quote(uri, safe=punctuation))
-
-
 def glob_escaped(location: str) -> str:
     """A location that Spark's readers take literally."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(location))

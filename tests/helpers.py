@@ -1,6 +1,7 @@
 """Building small tables, and comparing Spark results with expected rows."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -65,6 +66,12 @@ def store_foods(data_dir: Path, values: np.ndarray, labels: Sequence[int | None]
     return store(data_dir, "labelled_food", rows)
 
 
+def written(path: Path, content: bytes) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    return str(path)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
@@ -106,6 +113,18 @@ def side_by_side(cases: Iterable, run: Callable) -> dict[object, Future]:
         return {case: pool.submit(run, case) for case in cases}
 
 
+def jobs_of[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, int]:
+    """What an action returns, and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -1,68 +1,82 @@
-"""A keyed Parquet table that takes batches of changes without being rewritten for each."""
+"""Upserts into Parquet that is partitioned by batch and by hash bucket of the keys."""
 
-import json
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from larder.operators.joins import estimated_bytes
 from larder.sources.folders import Folder
+from larder.sources.scratch import staged
+
+BUCKET_BYTES = 256 << 20
+
+_COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Rows in hash buckets of their ``keys``; a bucket consists of the parts that batches have added to it.
+    """A keyed table in folders ``batch=N/buckets=K/bucket=B``, of which each bucket's newest one counts.
 
-    ``merge`` reduces rows in any order to one per key. A batch costs its own size. Only buckets with several
-    parts are merged when the table is read, and only those with over ``max_pending`` are rewritten. A batch
-    counts once its manifest, which lists each bucket's parts, is complete, so a stop in mid-write leaves
-    the table as it was. Parts that the newest manifest does not list may be expired.
+    ``merge`` reduces rows in any order to one per key. A batch is merged with the buckets that it touches, and
+    writes these anew; the others stay as they are. When the buckets outgrow ``bucket_bytes``, a batch writes all
+    rows into twice as many as they need. A batch counts once its write is complete, so a stop leaves the table as
+    it was. Older folders of a bucket are never read again and may be expired.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    buckets: int = 16
-    max_pending: int = 16
+    bucket_bytes: int = BUCKET_BYTES
 
     def last_batch(self) -> int:
         """The number of the last batch applied, or -1 for a new table."""
-        return self._manifest()[0]
+        return next(self._complete_batches(), -1)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply a numbered batch of changes. A batch that is already applied is ignored."""
-        applied, parts = self._manifest()
-        if batch <= applied:
+        if batch <= self.last_batch():
             return
-        for bucket in self._write(name := f"{batch:012}-changes.parquet", changes, len(parts)):
-            parts[bucket].append(name)
-        if crowded := [bucket for bucket, names in enumerate(parts) if len(names) > self.max_pending]:
-            for bucket in self._write(name := f"{batch:012}-snapshot.parquet", self._scan(parts, crowded), len(parts)):
-                parts[bucket] = [name]
-        self.folder.write_text(f"manifests/{batch:012}.json", json.dumps([batch, parts]))
+        rows, (buckets, paths) = staged(self.merge(changes)), self._current_buckets()
+        needed = ceil((estimated_bytes(rows) + estimated_bytes(self._scan(paths.values()))) / self.bucket_bytes) or 1
+        if needed > buckets:
+            buckets, touched = 2 * needed, list(paths.values())
+        else:
+            changed = rows.selectExpr(self._bucket(buckets)).distinct().collect()
+            touched = [paths[bucket] for (bucket,) in changed if bucket in paths]
+        merged = self.merge(self._scan(touched).unionByName(rows)) if touched else rows
+        placed = merged.selectExpr("*", f"{buckets} AS buckets", self._bucket(buckets)).hint("rebalance", "bucket")
+        self.folder.write_parquet(f"batch={batch}", placed, partition_by=["buckets", "bucket"])
+        if not self.folder.has(marker := f"batch={batch}/{_COMPLETE}"):
+            self.folder.write_text(marker, "")
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        _, parts = self._manifest()
-        changed = {bucket for bucket, names in enumerate(parts) if len(names) > 1}
-        settled = self._scan(parts, set(range(len(parts))) - changed)
-        return settled.unionByName(self.merge(self._scan(parts, changed))) if changed else settled
-
-    def _write(self, name: str, rows: DataFrame, buckets: int) -> list[int]:
-        bucketed = self.merge(rows).selectExpr("*", f"pmod(xxhash64({', '.join(self.keys)}), {buckets}) AS bucket")
-        self.folder.write_parquet(name, bucketed.hint("rebalance", "bucket"), partition_by=["bucket"])
-        return [int(entry.removeprefix("bucket=")) for entry in self.folder.child(name).names() if "=" in entry]
-
-    def _scan(self, parts: list[list[str]], buckets: Iterable[int]) -> DataFrame:
-        paths = (self.folder.path_of(f"{name}/bucket={bucket}") for bucket in buckets for name in parts[bucket])
+        """The current rows, one per key, as a plain scan."""
+        return self._scan(self._current_buckets()[1].values())
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.keys)}), {buckets}) AS bucket"
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def _manifest(self) -> tuple[int, list[list[str]]]:
-        manifests = self.folder.child("manifests")
-        for name in reversed(manifests.names()):
-            with suppress(json.JSONDecodeError):
-                return json.loads(manifests.read_text(name))
-        return -1, [[] for _ in range(self.buckets)]
+    def _complete_batches(self) -> Iterator[int]:
+        newest_first = sorted(_partitions(self.folder), reverse=True)
+        return (batch for batch in newest_first if self.folder.has(f"batch={batch}/{_COMPLETE}"))
+
+    def _current_buckets(self) -> tuple[int, dict[int, str]]:
+        """The number of buckets, and the newest folder of each that has rows."""
+        buckets, paths = 0, {}
+        for batch in self._complete_batches():
+            for count, written in _partitions(self.folder.child(f"batch={batch}")).items():
+                if count < buckets or len(paths) == count:
+                    return buckets, paths
+                buckets, paths = count, {bucket: own.path for bucket, own in _partitions(written).items()} | paths
+        return buckets, paths
+
+
+def _partitions(folder: Folder) -> dict[int, Folder]:
+    return {int(name.partition("=")[2]): folder.child(name) for name in folder.names() if "=" in name}

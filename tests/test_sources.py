@@ -11,7 +11,7 @@ import pytest
 
 from larder.errors import InputError, SetupError
 from larder.operators import catalog
-from larder.sources import file_trees, scratch
+from larder.sources import listing, scratch
 from larder.sources.csv_files import read_csv_file
 from larder.sources.deliveries import file_records, open_files
 from larder.sources.file_trees import DeliveryTree, read_for_profiling
@@ -21,19 +21,13 @@ from larder.sources.small_tables import collect_per_class, small_table
 from larder.sources.tables import preview, read_source, read_table
 from larder.sources.upserts import UpsertTable
 from tests import plain_csv
-from tests.helpers import assert_same_rows, read_csv_output, rows_in, settings
+from tests.helpers import assert_same_rows, executed_plan, read_csv_output, rows_in, settings, written
 from tests.odd_rows import ODD_DELIVERIES
 
 FILES = "folder string, file_name string, file_bytes binary"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1}
 
 
-def written(path, content):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    return str(path)
-
-
 def in_file_order(spark, path):
     return [list(row) for row in read_csv_file(spark, path).orderBy("_order").drop("_order").collect()]
 
@@ -144,7 +138,7 @@ def test_deliveries_on_disk_are_read_in_splits_like_stored_ones(spark, tmp_path)
 
 
 def test_files_on_disk_are_profiled_like_stored_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(file_trees, "PIECE_BYTES", 101)
+    monkeypatch.setattr(listing, "PIECE_BYTES", 101)
     files = {
         "late byte.csv": "é,b\n".encode() + b'"1\n",2\n' * 2000 + b"\xe9",
         "marked é.tsv": '\ufeff"é\n"\tb\r\n'.encode() + '豆😀\t"a,\n"\r\n'.encode() * 2000,
@@ -168,39 +162,44 @@ def lowest_values(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("key").min("value").toDF("key", "value")
 
-    return UpsertTable(Folder(spark, str(tmp_path)), changes(spark).schema, ["key"], merge, max_pending=2)
+    return UpsertTable(Folder(spark, str(tmp_path)), changes(spark).schema, ["key"], merge)
 
 
 def changes(spark, *rows):
     return small_table(spark, rows, "key int, value int")
 
 
-def test_upserts_fold_into_snapshots_and_ignore_replays(spark, lowest_values, tmp_path):
+def test_upserts_ignore_replays_and_are_read_by_a_plain_scan(spark, lowest_values):
     assert lowest_values.read().isEmpty()
     for batch in range(5):
         lowest_values.upsert(changes(spark, (0, -batch), (1, batch), (batch + 2, 0)), batch)
         lowest_values.upsert(changes(spark, (0, -99)), batch)
         assert_same_rows(lowest_values.read(), [(0, -batch), *((key, 0) for key in range(1, batch + 3))])
-    assert len(list(tmp_path.glob("*-snapshot.parquet"))) == 2
+    lowest_values.upsert(changes(spark), 5)
+    assert lowest_values.last_batch() == 5 and lowest_values.read().count() == 7
+    assert "Aggregate" not in executed_plan(lowest_values.read())
 
 
-def test_only_the_buckets_that_changed_are_merged_or_rewritten(spark, lowest_values, tmp_path):
+def test_buckets_multiply_with_the_table_and_only_those_that_changed_are_rewritten(spark, lowest_values, tmp_path):
     def counting_merge(rows):
         merged.append(rows.count())
         return lowest_values.merge(rows)
 
-    lowest_values.upsert(changes(spark, *((key, 9) for key in range(1600))), 0)
+    table = replace(lowest_values, bucket_bytes=1_000)
+    table.upsert(changes(spark, (0, 9)), 0)
+    table.upsert(changes(spark, *((key, 9) for key in range(1, 1600))), 1)
+    assert len(list(tmp_path.glob("batch=1/*/bucket=*"))) >= 16
     merged, table = [], replace(lowest_values, merge=counting_merge)
-    for batch in (1, 2, 3):
+    for batch in (2, 3, 4):
         table.upsert(changes(spark, (5, -batch)), batch)
         assert_same_rows(table.read(), ((key, -batch if key == 5 else 9) for key in range(1600)))
-    assert max(merged) < 150 and len(list(tmp_path.glob("*-snapshot.parquet/bucket=*"))) == 1
+    assert max(merged) < 150 and len(list(tmp_path.glob("batch=[234]/*/bucket=*"))) == 3
 
 
 def test_a_half_written_batch_is_invisible_and_is_redone(spark, lowest_values, tmp_path):
     lowest_values.upsert(changes(spark, (1, 5)), 0)
-    written(tmp_path / "000000000001-changes.parquet" / "part-0.parquet", b"made up: a write that was cut short")
-    written(tmp_path / "manifests" / "000000000001.json", b'[1, [["made up')
+    for bucket in (0, 1):
+        written(tmp_path / f"batch=1/buckets=2/bucket={bucket}/part-0.parquet", b"made up: a write that was cut short")
     assert rows_in(lowest_values.read()) == [(1, 5)]
     lowest_values.upsert(changes(spark, (1, 3)), 1)
     assert rows_in(lowest_values.read()) == [(1, 3)]

@@ -62,7 +62,7 @@ def test_batch_boundaries_do_not_matter(spark, rough_data, tmp_path):
     measurements = with_typed_numbers(read_stream(spark, rough_data, "food_nutrient", files_per_batch=1))
     nutrient = read_source(spark, rough_data, "nutrient")
     stored = jobs.keep_first_measurements(measurements, nutrient, Folder(spark, str(tmp_path)))
-    assert len(list(tmp_path.glob("table/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("table/batch=*"))) == 3
     assert_matches_sql(stored, streams_sql.FIRST_MEASUREMENTS, rough_data)
 
 

@@ -3,26 +3,27 @@
 Each tree is fitted to the softmax residuals of all classes at once, and its leaves take a Newton step
 per class. Trees grow strictly one after another, a level per pass, so every split is chosen on the
 residuals of its own round. The fits of all folds share each pass.
+
+Rows carry their running scores, so a pass walks only the growing tree. It skips the leaves that are settled,
+and of two new leaves it counts the smaller: the other's histograms are its parent's less its sibling's, but
+for the feature that was cut, whose grid is now finer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
 
 from larder.learning import trees
-from larder.learning.passes import Batch, PointSet, as_lists, as_numpy, uniforms
+from larder.learning.passes import Batch, merged, uniforms
 from larder.learning.training_set import TrainingSet, softmax
-from larder.learning.trees import BINS, NO_CUT, Trees, descend, leaf_sums, ranked
-from larder.sources.scratch import cached, checkpointed
+from larder.learning.trees import BINS, NO_CUT, Trees, descend, ranked
 
-# Rows carry running scores, to which the newest trees are added after this many rounds.
-_ROUNDS_PER_REFRESH = 10
+# The running scores are checkpointed this often, so a lost executor repeats no more rounds than that.
+_ROUNDS_PER_CHECKPOINT = 10
 
 _MIN_GAIN = 1e-12
 
@@ -50,139 +51,168 @@ class GradientBoosting:
 
     def fit(self, training: TrainingSet) -> list[BoostedTrees]:
         """One ensemble per left-out fold."""
-        quantiles = trees.fit_quantiles(training)
-        ensembles = [_Ensemble(self, *fit, training.classes) for fit in zip(quantiles, training.left_out)]
-        no_scores = F.array_repeat(F.lit(0.0), len(ensembles) * training.classes)
-        rows = training.points.rows.withColumns({"ranks": _ranks(quantiles), "scores": no_scores}).drop("point")
-        for first in range(0, self.tree_count, _ROUNDS_PER_REFRESH):
-            rounds = range(first, min(first + _ROUNDS_PER_REFRESH, self.tree_count))
-            with cached(checkpointed(rows)) as rows:
-                for tree in rounds:
-                    self._grow(replace(training.points, rows=rows), ensembles, first, tree)
-            rows = rows.withColumn("scores", _added_scores([each.model(first, rounds.stop) for each in ensembles]))
-        return [ensemble.model(0, self.tree_count) for ensemble in ensembles]
-
-    def _grow(self, points: PointSet, ensembles: list[_Ensemble], scored: int, tree: int) -> None:
-        """Grow one tree of every ensemble; the rows' scores hold the first ``scored`` trees."""
-        growing = True
+        fits = list(zip(training.left_out, trees.fit_quantiles(training)))
+        ensembles = [_Ensemble(self, quantiles, training.classes) for _, quantiles in fits]
+        rows, held = training.points.blocks.map(partial(_rows_by_fit, fits, training.classes)), []
+        try:
+            for tree in range(self.tree_count):
+                held.append(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if tree and tree % _ROUNDS_PER_CHECKPOINT == 0:
+                    rows.checkpoint()
+                self._grow(rows, ensembles, tree)
+                if tree:
+                    held.pop(0).unpersist()
+                rows = rows.map(partial(_with_trees_added, [ensemble.newest_tree() for ensemble in ensembles]))
+        finally:
+            for scored in held:
+                scored.unpersist()
+        return [ensemble.model() for ensemble in ensembles]
+
+    def _grow(self, rows: RDD[list[Batch]], ensembles: list[_Ensemble], tree: int) -> None:
+        """Grow one tree of every ensemble."""
         for ensemble in ensembles:
             ensemble.plant(tree)
-        for depth in range(1, self.max_depth + 1):
-            is_last = depth == self.max_depth or not growing
-            levels = [ensemble.level(scored, is_last) for ensemble in ensembles]
-            sums = points.total(partial(_sums_of_all_fits, levels))
-            ends = np.cumsum([len(ensemble.leaves) for ensemble in ensembles])
-            growing = any([ensemble.split(own) for ensemble, own in zip(ensembles, np.split(sums, ends, axis=2))])
-            if is_last:
+        for _ in range(self.max_depth):
+            growing = {fit: ensemble for fit, ensemble in enumerate(ensembles) if len(ensemble.leaves)}
+            if not growing:
                 break
+            sums = merged(rows.map(partial(_sums_of_fits, {fit: each.level() for fit, each in growing.items()})))
+            ends = np.cumsum([ensemble.histogram_count for ensemble in growing.values()])
+            for ensemble, own in zip(growing.values(), np.split(sums, ends, axis=2)):
+                ensemble.split(own)
 
 
 class _Ensemble:
-    """Trees in heap order, and the ``leaves`` of the one that is growing."""
+    """Trees in heap order, and the open ``leaves`` of the one that is growing.
+
+    Those are the smaller children of the last splits, and then their siblings in the same order.
+    """
 
-    def __init__(self, settings: GradientBoosting, quantiles: np.ndarray, left_out: int, classes: int) -> None:
-        self.settings, self.quantiles, self.left_out, self.classes = settings, quantiles, left_out, classes
+    def __init__(self, settings: GradientBoosting, quantiles: np.ndarray, classes: int) -> None:
+        self.settings, self.quantiles, self.width, self.classes = settings, quantiles, len(quantiles), classes
         shape = (settings.tree_count, 2 ** (settings.max_depth + 1) - 1)
         self.feature, self.cut = np.zeros(shape, np.int16), np.full(shape, NO_CUT, np.int32)
         self.child = np.tile(np.arange(shape[1], dtype=np.int32), (shape[0], 1))
-        self.values, self.gains = np.zeros((*shape, classes), np.float32), np.zeros((shape[0], len(quantiles)))
+        self.values, self.gains = np.zeros((*shape, classes), np.float32), np.zeros(self.width)
         self.plant(0)
 
     def plant(self, tree: int) -> None:
         """Begin a tree."""
-        self.tree, self.leaves, self.spans = tree, np.zeros(1, int), trees.full_spans(1, len(self.quantiles))
+        self.tree, self.leaves, self.spans = tree, np.zeros(1, int), trees.full_spans(1, self.width)
+        self.parent_features, self.parent_sums = np.empty(0, int), np.empty((1 + 2 * self.classes, BINS, 0, self.width))
 
-    def model(self, start: int, stop: int) -> BoostedTrees:
-        """A run of the trees as a model."""
-        run, roots = slice(start, stop), np.arange(stop - start, dtype=np.int32) * self.child.shape[1]
-        return BoostedTrees(
-            quantiles=self.quantiles,
-            roots=roots,
-            feature=self.feature[run].ravel(),
-            cut=self.cut[run].ravel(),
-            child=(self.child[run] + roots[:, None]).ravel(),
-            values=self.values[run].reshape(-1, self.classes),
-            gains=self.gains[run].sum(axis=0),
-        )
+    @property
+    def histogram_count(self) -> int:
+        """How many histograms the next pass counts: one per feature of a smaller child, and one for its sibling."""
+        return (len(self.leaves) - len(self.parent_features)) * self.width + len(self.parent_features)
 
-    def level(self, scored: int, with_curvatures: bool) -> partial:
-        """``_gradient_sums`` for the present leaves, given rows whose scores hold the first ``scored`` trees."""
-        recent = self.model(scored, self.tree + 1)
+    def newest_tree(self) -> tuple[tuple, np.ndarray]:
+        """The links and the values of the tree that was planted last."""
+        return (self.feature[self.tree], self.cut[self.tree], self.child[self.tree]), self.values[self.tree]
+
+    def level(self) -> partial:
+        """``_gradient_sums`` for the open leaves."""
         return partial(
             _gradient_sums,
-            recent=(recent.links, recent.roots, recent.values),
-            sample=(self.left_out, self.tree, self.settings.subsample),
+            links=self.newest_tree()[0],
+            sample=(self.tree, self.settings.subsample),
             leaves=self.leaves,
+            parent_features=self.parent_features,
             grids=trees.grids(self.spans),
-            with_curvatures=with_curvatures,
         )
 
-    def split(self, sums: np.ndarray) -> bool:
-        """Split the leaves that gain by it, and say whether any did. Sums with curvatures also set the values."""
+    def split(self, counted: np.ndarray) -> None:
+        """Give the open leaves their values, and split those that gain by it. The others are settled."""
+        sums = self._with_siblings(counted)
         counts, residuals = sums[0], sums[1 : 1 + self.classes].swapaxes(0, 1)
         feature, last_bin, gain = trees.best_splits(residuals, counts, counts, min_leaf=1)
         each, made = np.arange(len(self.leaves)), gain > _MIN_GAIN
+        up_to = sums[:, :, each, feature].cumsum(axis=1)
+        left, whole = up_to[:, last_bin, each].T, up_to[:, -1].T
+        halves = np.hstack([left, whole - left])[made].reshape(-1, len(sums))
         parents, cut = self.leaves[made], trees.cut_after(last_bin, self.spans[each, feature])[made]
-        self.feature[self.tree, parents], self.cut[self.tree, parents] = feature[made], cut
-        self.child[self.tree, parents] = 2 * parents + 1
-        np.add.at(self.gains[self.tree], feature[made], gain[made])
-        self.leaves = np.concatenate([self.leaves[~made], (2 * parents[:, None] + [1, 2]).ravel()])
-        self.spans = np.concatenate([self.spans[~made], trees.child_spans(self.spans[made], feature[made], cut)])
-        if len(sums) > 1 + self.classes:
-            up_to = sums[1:, :, each, feature].cumsum(axis=1)
-            left, whole = up_to[:, last_bin, each].T, up_to[:, -1].T
-            by_leaf = np.vstack([whole[~made], np.hstack([left, whole - left])[made].reshape(-1, 2 * self.classes)])
-            residual, curvature = np.hsplit(by_leaf, 2)
-            newton_step = residual / (curvature + self.settings.leaf_penalty)
-            self.values[self.tree, self.leaves] = self.settings.learning_rate * newton_step
-        return made.any()
+        feature, children = feature[made], (2 * parents[:, None] + [1, 2]).ravel()
+        self.values[self.tree, np.r_[self.leaves, children]] = self._newton_steps(np.vstack([whole, halves]))
+        self.feature[self.tree, parents], self.cut[self.tree, parents] = feature, cut
+        self.child[self.tree, parents] = children[::2]
+        np.add.at(self.gains, feature, gain[made])
+
+        smaller = 2 * np.arange(len(parents)) + (halves[1::2, 0] < halves[::2, 0])
+        order = np.r_[smaller, smaller ^ 1]
+        self.leaves, self.spans = children[order], trees.child_spans(self.spans[made], feature, cut)[order]
+        self.parent_features, self.parent_sums = feature, sums[:, :, made]
+
+    def model(self) -> BoostedTrees:
+        """All trees as a model."""
+        roots = np.arange(len(self.child), dtype=np.int32) * self.child.shape[1]
+        return BoostedTrees(
+            quantiles=self.quantiles,
+            roots=roots,
+            feature=self.feature.ravel(),
+            cut=self.cut.ravel(),
+            child=(self.child + roots[:, None]).ravel(),
+            values=self.values.reshape(-1, self.classes),
+            gains=self.gains,
+        )
 
+    def _with_siblings(self, counted: np.ndarray) -> np.ndarray:
+        """The sums of all open leaves by term, bin, leaf and feature, from the histograms that were counted."""
+        pairs = len(self.parent_features)
+        smaller, regridded = np.split(counted, [self.histogram_count - pairs], axis=2)
+        smaller = smaller.reshape(len(counted), BINS, -1, self.width)
+        larger = self.parent_sums - smaller[:, :, :pairs]
+        larger[:, :, np.arange(pairs), self.parent_features] = regridded
+        # Subtraction leaves rounding noise in the bins without rows.
+        return np.concatenate([smaller, larger * (larger[0] > 0)], axis=2)
 
-def _ranks(quantiles: np.ndarray) -> Column:
-    """The ranks of ``point`` under the quantiles of each fit in turn."""
+    def _newton_steps(self, sums: np.ndarray) -> np.ndarray:
+        residual, curvature = np.hsplit(sums[:, 1:], 2)
+        return self.settings.learning_rate * residual / (curvature + self.settings.leaf_penalty)
 
-    @F.arrow_udf("array<int>")
-    def ranks(point: pa.Array) -> pa.Array:
-        return as_lists(np.hstack([ranked(as_numpy(point), own) for own in quantiles]))
 
-    return ranks("point")
+def _rows_by_fit(fits: list[tuple[int, np.ndarray]], classes: int, block: Batch) -> list[Batch]:
+    """For each left-out fold with its quantiles, the other rows with their ``ranks`` and no ``scores`` yet."""
+    by_fit = []
+    for left_out, quantiles in fits:
+        point, label, draw = (block[name][block["fold"] != left_out] for name in ("point", "label", "draw"))
+        scores = np.zeros((len(point), classes))
+        by_fit.append({"ranks": ranked(point, quantiles), "label": label, "draw": draw, "scores": scores})
+    return by_fit
 
 
-def _added_scores(models: list[BoostedTrees]) -> Column:
-    """The running ``scores`` of each fit in turn, with its newest trees added."""
-    newest = [(model.links, model.roots, model.values) for model in models]
+def _with_trees_added(newest: list[tuple[tuple, np.ndarray]], by_fit: list[Batch]) -> list[Batch]:
+    return [
+        rows | {"scores": rows["scores"] + values[_leaves_of(links, rows["ranks"])]}
+        for (links, values), rows in zip(newest, by_fit)
+    ]
 
-    @F.arrow_udf("array<double>")
-    def added(scores: pa.Array, ranks: pa.Array) -> pa.Array:
-        by_fit = map(np.ascontiguousarray, np.hsplit(as_numpy(ranks), len(newest)))
-        return as_lists(as_numpy(scores) + np.hstack([leaf_sums(*own, ranks) for own, ranks in zip(newest, by_fit)]))
 
-    return added("scores", "ranks")
+def _leaves_of(links: tuple, ranks: np.ndarray) -> np.ndarray:
+    return descend(links, np.zeros(1, np.int32), ranks, np.arange(len(ranks)))
 
 
-def _sums_of_all_fits(levels: list[partial], batch: Batch) -> np.ndarray:
-    by_fit = zip(levels, np.hsplit(batch["ranks"], len(levels)), np.hsplit(batch["scores"], len(levels)))
-    sums = [level(batch | {"ranks": ranks, "scores": scores}) for level, ranks, scores in by_fit]
-    return np.concatenate(sums, axis=2)
+def _sums_of_fits(levels: dict[int, partial], by_fit: list[Batch]) -> np.ndarray:
+    return np.concatenate([level(by_fit[fit]) for fit, level in levels.items()], axis=2)
 
 
 def _gradient_sums(
-    batch: Batch, recent: tuple, sample: tuple, leaves: np.ndarray, grids: tuple, with_curvatures: bool
+    rows: Batch, links: tuple, sample: tuple, leaves: np.ndarray, parent_features: np.ndarray, grids: tuple
 ) -> np.ndarray:
-    """The rows' count, their residuals and perhaps their curvatures, each summed by bin, leaf and feature.
-
-    The last of the ``recent`` trees is growing; the others are finished, but not yet in the scores.
-    """
-    (links, roots, values), (left_out, tree, share), (low, shift) = recent, sample, grids
-    used = (batch["fold"] != left_out) & (uniforms(batch["draw"], tree) < share)
-    ranks = batch["ranks"][used]
-    chances = softmax(batch["scores"][used] + leaf_sums(links, roots[:-1], values, ranks)).T
-    residuals = (batch["label"][used] == np.arange(len(chances))[:, None]) - chances
-    terms = [np.ones(len(ranks)), *residuals, *(chances * (1 - chances) if with_curvatures else ())]
-    place_of = np.zeros(leaves.max() + 1, np.intp)
+    """The sampled rows' count, residuals and curvatures, each summed by bin and histogram."""
+    (tree, share), (low, shift), width = sample, grids, rows["ranks"].shape[1]
+    is_counted = np.arange(width) == parent_features[:, None]
+    is_counted = np.vstack([np.ones((len(leaves) - len(is_counted), width), bool), is_counted])
+    place_of = np.full(len(links[0]), -1)
     place_of[leaves] = np.arange(len(leaves))
-    leaf = place_of[descend(links, roots[-1:], ranks, np.arange(len(ranks))) - roots[-1]]
-    bins, width = (ranks - low[leaf]) >> shift[leaf], ranks.shape[1]
-    cells = ((bins * len(leaves) + leaf[:, None]) * width + np.arange(width)).ravel()
-    sums = [np.bincount(cells, term.repeat(width), BINS * low.size) for term in terms]
-    return np.array(sums, np.float64).reshape(len(terms), BINS, len(leaves), width)
+    places = place_of[_leaves_of(links, rows["ranks"])]
+    (used,) = np.nonzero((places >= 0) & (uniforms(rows["draw"], tree) < share))
+    chances = softmax(rows["scores"][used]).T
+    residuals = (rows["label"][used] == np.arange(len(chances))[:, None]) - chances
+
+    row, feature = np.nonzero(is_counted[places[used]])
+    grid, histograms = places[used][row] * width + feature, is_counted.sum()
+    bins = (rows["ranks"].take(used[row] * width + feature) - low.take(grid)) >> shift.take(grid)
+    cells = bins * histograms + (is_counted.cumsum() - 1).take(grid)
+    terms = [np.ones(len(used)), *residuals, *(chances * (1 - chances))]
+    sums = [np.bincount(cells, term.take(row), BINS * histograms) for term in terms]
+    return np.array(sums, np.float64).reshape(len(terms), BINS, histograms)

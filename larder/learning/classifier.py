@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -15,22 +15,26 @@ from pyspark.sql import functions as F
 from larder.errors import InputError
 from larder.functions.sql import literal, rows_of
 from larder.learning.boosting import BoostedTrees
-from larder.learning.forest import Forest
+from larder.learning.forest_models import Forest, StoredForest
 from larder.learning.logistic import LinearModel
 from larder.learning.network import Network
-from larder.learning.passes import as_lists, as_numpy
-from larder.learning.stored_models import StoredForest, StoredPart, parts_of
+from larder.learning.passes import as_lists, as_numpy, gathered
+from larder.learning.stored_models import load_model, save_model
 from larder.learning.svm import KernelMachine
 from larder.learning.training_set import Model
 from larder.learning.trees import Trees
 from larder.operators.features import Scaler
 from larder.operators.splits import Stratification
 from larder.sources.folders import Folder
-from larder.sources.scratch import staged
 
 DESCRIPTION_FILE = "classifier.json"
 
-_MODEL_TYPES = {kind.__name__: kind for kind in (BoostedTrees, Forest, KernelMachine, LinearModel, Network)}
+_MODEL_TYPES = {
+    kind.__name__: kind for kind in (BoostedTrees, Forest, StoredForest, KernelMachine, LinearModel, Network)
+}
+
+# A task reads through a stored forest once for this many rows.
+_ROWS_PER_FOREST_READ = 500_000
 
 # Matrix products can differ in their last bits with a row's place in its batch; rounding hides that.
 _PROBABILITY_DECIMALS = 9
@@ -45,16 +49,15 @@ class Classifier:
     scaler: Scaler
     classes: list[int]
     split: Stratification
-    model: Model | StoredForest
+    model: Model
 
     def with_prediction(self, foods: DataFrame, name: str) -> DataFrame:
         """Add a struct of ``predicted_cluster``, the lowest class on ties, and its probability as ``confidence``."""
-        foods = foods.withColumn(name, F.array_repeat(F.lit(0.0), len(self.classes)))
-        for number, part in enumerate(parts_of(self.model)):
-            # Staged between the groups of a large forest, so that no task holds two. A stream cannot be.
-            foods = staged(foods) if number and not foods.isStreaming else foods
-            foods = foods.withColumn(name, _added_probabilities(part, F.col(name), F.expr(self.scaler.point())))
-        return foods.withColumn(name, _likeliest(self.classes, F.col(name)))
+        chances = _probabilities(self.model, F.expr(self.scaler.point()))
+        highest = F.array_max(chances)
+        likeliest = F.element_at(F.lit(self.classes), F.array_position(chances, highest).cast("int")).cast("int")
+        confidence = F.least(F.greatest(highest, F.lit(1 / len(self.classes))), F.lit(1.0))
+        return foods.withColumn(name, F.struct(likeliest.alias("predicted_cluster"), confidence.alias("confidence")))
 
     def score(self, foods: DataFrame) -> DataFrame:
         """Add ``predicted_cluster`` and ``confidence`` to complete foods, in batches or streams."""
@@ -68,14 +71,14 @@ class Classifier:
         return dict(zip(self.scaler.features, (self.model.gains / (self.model.gains.sum() or 1)).tolist()))
 
     def save(self, folder: Folder) -> None:
-        """Save the arrays as Parquet and, last, all else as JSON, with their checksums."""
-        parts = [StoredPart.write(part, folder, number) for number, part in enumerate(parts_of(self.model))]
+        """Save the arrays as Parquet and, last, all else as JSON, with their checksum."""
+        checksum = save_model(self.model, folder)
         description = {
             "name": self.name,
             "description": self.description,
-            "model_type": parts[0].kind.__name__,
+            "model_type": type(self.model).__name__,
             "saved_at": datetime.now(UTC).isoformat(timespec="seconds"),
-            "parameters_sha256": [part.checksum for part in parts],
+            "parameters_sha256": checksum,
             "classes": self.classes,
             "scaler": asdict(self.scaler),
             "split": asdict(self.split),
@@ -93,9 +96,7 @@ class Classifier:
         if not cls.is_saved(folder):
             raise InputError(f"there is no saved classifier in {folder.path}")
         saved = json.loads(folder.read_text(DESCRIPTION_FILE))
-        kind, checksums = _MODEL_TYPES[saved["model_type"]], saved["parameters_sha256"]
-        parts = [StoredPart(folder, number, kind, checksum) for number, checksum in enumerate(checksums)]
-        model = parts[0].read() if len(parts) == 1 else StoredForest(parts, sum(part.read().gains for part in parts))
+        model = load_model(_MODEL_TYPES[saved["model_type"]], folder, saved["parameters_sha256"])
         split = Stratification(**saved["split"])
         return cls(saved["name"], saved["description"], Scaler(**saved["scaler"]), saved["classes"], split, model)
 
@@ -110,19 +111,12 @@ def predictions_of(classifiers: Sequence[Classifier], foods: DataFrame) -> DataF
     return stacked.selectExpr("* EXCEPT (_prediction)", "_prediction.*")
 
 
-def _added_probabilities(model: Model, so_far: Column, point: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def added(chances: pa.Array, points: pa.Array) -> pa.Array:
-        return as_lists(as_numpy(chances) + model.probabilities(as_numpy(points)))
-
-    return added(so_far, point)
-
+def _probabilities(model: Model, point: Column) -> Column:
+    def probabilities(points: pa.Array) -> pa.Array:
+        return as_lists(model.probabilities(as_numpy(points)).astype(np.float64).round(_PROBABILITY_DECIMALS))
 
-def _likeliest(classes: list[int], probabilities: Column) -> Column:
-    @F.arrow_udf("predicted_cluster int, confidence double")
-    def likeliest(column: pa.Array) -> pa.Array:
-        chances = as_numpy(column).round(_PROBABILITY_DECIMALS)
-        fields = [np.array(classes, np.int32)[chances.argmax(axis=1)], chances.max(axis=1).clip(1 / len(classes), 1)]
-        return pa.StructArray.from_arrays(fields, ["predicted_cluster", "confidence"])
+    def in_large_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for several in gathered(batches, _ROWS_PER_FOREST_READ):
+            yield probabilities(pa.concat_arrays(several))
 
-    return likeliest(probabilities)
+    return F.arrow_udf(in_large_batches if isinstance(model, StoredForest) else probabilities, "array<double>")(point)

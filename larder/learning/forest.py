@@ -1,54 +1,47 @@
-"""Random forests and single decision trees, grown level by level in groups of bounded size.
+"""Random forests and single decision trees of any size, with all trees of all folds growing together.
 
-One Spark job grows a level of all trees of a group. Tasks count their rows by open node, feature,
-bin and class; the non-zero counts are shuffled by range of nodes, and the receiving tasks choose the
-splits. A forest of several groups is stored as they finish, and scored one group at a time. MLlib's
-forest has no minimum size for a node that splits, and it shuffles a dense histogram per node and task,
-which makes it several times slower on deep trees.
+Growth has two phases, as in PLANET (Panda et al. 2009):
+
+1. While a node has too many rows for one task, it is split from histograms that tasks count and Spark adds up.
+   One pass serves a level of every tree and fold. These nodes are the *crown*.
+2. Then the rows are shuffled, once, by fold, tree and node. Each task grows its subtrees to their leaves and
+   writes their nodes as rows. A row travels to a task once, however many of that task's trees it is in.
+
+So the number of passes follows the depth of the crown, not the number of trees or folds. MLlib's forest has no
+minimum size for a node that splits, makes a pass for every few thousand nodes, and must fit in Spark's driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched
-from math import ceil, exp, factorial, isqrt, prod
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import batched, groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from larder.learning import trees
-from larder.learning.passes import Batch, PointSet, as_batch, as_lists, as_numpy, uniforms, whole_partition
-from larder.learning.stored_models import StoredForest, StoredPart
+from larder.learning.forest_growth import NODES_SCHEMA, Crown, Grower, OpenNodes, Splits, in_steps, stacked, subset
+from larder.learning.forest_models import MAX_DEPTH, ROOT, Forest, StoredForest, forests_of
+from larder.learning.passes import BLOCK_ROWS, Batch, as_batch, as_lists, as_numpy, gathered, whole_partition
 from larder.learning.training_set import TrainingSet
-from larder.learning.trees import BINS, NO_CUT, Trees, best_splits, descend, ranked
-from larder.sources.scratch import output_folder
+from larder.learning.trees import BINS, fit_quantiles, full_spans, ranked
+from larder.sources.scratch import cached, staged
+from larder.sources.small_tables import small_table
 
-# A group has as many trees as cannot outgrow this together, some 170 MB. It changes no tree.
-NODES_PER_GROUP = 2**22
+# A task finishes subtrees of about this many rows in all; fewer, down to the minimum, if cores would be idle.
+MAX_TASK_ROWS = 2**20
+MIN_TASK_ROWS = 2**12
 
-# A bootstrap sample holds each row a Poisson-distributed number of times, with mean 1.
-_MAX_COPIES = 7
-_POISSON_STEPS = np.cumsum([exp(-1) / factorial(copies) for copies in range(_MAX_COPIES)])
+# The crown is broadcast, so trees grow in waves whose crowns cannot outgrow this. One wave holds 200 trees on
+# 900 million rows. None of these sizes changes a tree.
+MAX_CROWN_NODES = 2**22
 
-_NODES_PER_RANGE = 1_024
-_RANGES_PER_TASK = 4
-_VISITS_PER_STEP = 65_536
-_MIN_GAIN = 1e-9
-
-_COUNTS_SCHEMA = "node_range bigint, cells binary, weights binary, rows binary"
-_SPLITS_SCHEMA = "slot bigint, candidate bigint, bin bigint, gain double, left array<double>, all array<double>"
-
-
-@dataclass(frozen=True)
-class Forest(Trees):
-    """Some or all of the ``tree_count`` trees of a forest. Their leaves hold class shares."""
-
-    tree_count: int
-
-    def probabilities(self, points: np.ndarray) -> np.ndarray:
-        """These trees' part of the mean of the class shares in the leaves that a point reaches."""
-        return self.leaf_sums(points) / self.tree_count
+_NODES_PER_CHOOSER = 64
+_SAMPLE_SCHEMA = "fit int, ranks array<int>, label int, draw bigint"
+_SPLITS_SCHEMA = "slot bigint, feature bigint, cut bigint, gain double, left array<double>, whole array<double>"
 
 
 @dataclass(frozen=True)
@@ -67,50 +60,21 @@ class RandomForest:
     name = "Random Forest"
     description = f"Gini trees on bootstrap samples; each node cuts on {BINS} bins of its own"
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
+
     def fit(self, training: TrainingSet) -> list[Forest | StoredForest]:
         """One forest per left-out fold."""
-        fits = list(zip(training.left_out, trees.fit_quantiles(training)))
-        most_nodes = min(2 ** (self.max_depth + 1), 2 * training.points.count // self.min_leaf + 1)
-        group_size, numbers = max(1, NODES_PER_GROUP // most_nodes), range(self.tree_count)
-        if group_size < self.tree_count:
-            return [self._grow_and_store(training, fit, group_size) for fit in fits]
-        together = batched(fits, group_size // self.tree_count)
-        return [forest for some in together for forest in self._grow(training, some, numbers)]
-
-    def _grow_and_store(self, training: TrainingSet, fit: tuple, group_size: int) -> StoredForest:
-        folder, groups, gains = output_folder(training.points.rows.sparkSession), [], 0
-        for numbers in batched(range(self.tree_count), group_size):
-            (group,) = self._grow(training, [fit], numbers)
-            groups.append(StoredPart.write(group, folder, len(groups)))
-            gains = gains + group.gains
-        return StoredForest(groups, gains)
-
-    def _grow(self, training: TrainingSet, fits: Sequence[tuple], numbers: Sequence[int]) -> list[Forest]:
-        """The trees of these numbers for each fit, a pair of its left-out fold and its quantiles."""
-        width, numbers = training.points.width, np.array(numbers)
-        nodes = _Nodes(np.tile(_lots(np.array([training.seed]), numbers), len(fits)), training.classes, width)
-        for _ in range(self.max_depth):
-            candidates = np.tile(np.arange(width, dtype=np.int16), (len(nodes.open), 1))
-            if self.randomised:
-                shuffled = uniforms(nodes.lots[:, None], 2 + np.arange(width)).argsort(axis=1)
-                candidates = shuffled[:, : isqrt(width)].astype(np.int16)
-            level = _Level(
-                fits=fits,
-                tree_numbers=numbers,
-                links=(nodes.feature, nodes.cut, nodes.child),
-                open_nodes=nodes.open,
-                candidates=candidates,
-                grids=trees.grids(np.take_along_axis(nodes.spans, candidates[..., None], axis=1)),
-                growing_trees=np.unique(nodes.tree[nodes.open]),
-                bootstrap=self.randomised,
-                histogram_shape=(BINS, training.classes, _NODES_PER_RANGE, candidates.shape[1]),
-            )
-            splits = _choose_splits(training.points, level, self.min_leaf)
-            nodes.split(splits | {"feature": candidates[splits["slot"], splits["candidate"]]}, self.min_split)
-            if not len(nodes.open):
-                break
-        by_fit = np.arange(len(fits) * len(numbers)).reshape(len(fits), -1)
-        return [nodes.forest(roots, quantiles, self.tree_count) for roots, (_, quantiles) in zip(by_fit, fits)]
+        grower = Grower(**asdict(self), classes=training.classes, seed=training.seed)
+        quantiles = fit_quantiles(training)
+        too_large = sum(min(2**depth, training.points.count // MAX_TASK_ROWS) for depth in range(self.max_depth))
+        waves = batched(range(len(quantiles) * self.tree_count), max(1, MAX_CROWN_NODES // (1 + 2 * too_large)))
+        with cached(_ranked_samples(training, quantiles)) as samples:
+            grown = [_grow(grower, samples, _roots(np.array(trees), training)) for trees in waves]
+        numbered = (f"int(tree div {self.tree_count}) AS fit", f"int(tree % {self.tree_count}) AS tree")
+        nodes = reduce(DataFrame.union, grown).selectExpr(*numbered, "* EXCEPT (tree)")
+        return forests_of(nodes, quantiles, training.classes)
 
 
 @dataclass(frozen=True)
@@ -127,162 +91,121 @@ class DecisionTree(RandomForest):
     description = f"one Gini tree; each node cuts on {BINS} bins of its own"
 
 
-class _Nodes:
-    """The nodes of a group in order of creation, so that node ``t`` is the root of its tree ``t``.
+def _roots(trees: np.ndarray, training: TrainingSet) -> OpenNodes:
+    rows, spans = np.full_like(trees, training.points.count), full_spans(len(trees), training.points.width)
+    return OpenNodes(trees, np.full_like(trees, ROOT), rows, spans)
 
-    The ``open`` ones may still split. Each has its ``spans``, and one of the ``lots`` from which its
-    candidate features follow, whatever other trees grow beside it.
-    """
 
-    def __init__(self, lots: np.ndarray, classes: int, width: int) -> None:
-        self.tree, self.child, self.cut = np.empty((3, 0), np.int32)
-        self.feature, self.gain, self.shares_by_level = np.empty(0, np.int16), np.empty(0, np.float32), []
-        self.open = self._add_leaves(np.arange(len(lots), dtype=np.int32), np.ones((len(lots), classes)))
-        self.lots, self.spans = lots, trees.full_spans(len(lots), width)
-
-    def split(self, splits: Batch, min_split: int) -> None:
-        """Make the splits that gain anything. Their ``left`` and ``all`` hold the class weights, then the rows."""
-        if len(self.shares_by_level) == 1:
-            self.shares_by_level[0][splits["slot"]] = _shares(splits["all"][:, :-1])
-        made = (splits["gain"] > _MIN_GAIN) & (splits["all"][:, -1] >= min_split)
-        slot, feature, left, total = (splits[name][made] for name in ("slot", "feature", "left", "all"))
-        parents, cut = self.open[slot], trees.cut_after(splits["bin"][made], self.spans[slot, feature])
-        tallies = np.hstack([left, total - left]).reshape(-1, total.shape[1])
-        children = self._add_leaves(self.tree[parents].repeat(2), tallies[:, :-1])
-        self.child[parents], self.gain[parents] = children[::2], splits["gain"][made]
-        self.feature[parents], self.cut[parents] = feature, cut
-        may_split = (np.count_nonzero(tallies[:, :-1], axis=1) > 1) & (tallies[:, -1] >= min_split)
-        self.open, self.spans = children[may_split], trees.child_spans(self.spans[slot], feature, cut)[may_split]
-        self.lots = _lots(self.lots[slot, None], np.arange(2)).ravel()[may_split]
-
-    def forest(self, roots: np.ndarray, quantiles: np.ndarray, tree_count: int) -> Forest:
-        """A run of the trees as a model."""
-        chosen = (self.tree >= roots[0]) & (self.tree <= roots[-1])
-        renumbered = np.cumsum(chosen, dtype=np.int32) - 1
-        return Forest(
-            quantiles=quantiles,
-            roots=renumbered[roots],
-            feature=self.feature[chosen],
-            cut=self.cut[chosen],
-            child=renumbered[self.child[chosen]],
-            values=np.vstack(self.shares_by_level)[chosen],
-            gains=np.bincount(self.feature[chosen], self.gain[chosen], len(quantiles)),
-            tree_count=tree_count,
-        )
-
-    def _add_leaves(self, tree: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
-        leaves = np.arange(len(self.tree), len(self.tree) + len(tree), dtype=np.int32)
-        self.tree, self.child = np.append(self.tree, tree), np.append(self.child, leaves)
-        self.feature, self.gain = np.pad(self.feature, (0, len(tree))), np.pad(self.gain, (0, len(tree)))
-        self.cut = np.pad(self.cut, (0, len(tree)), constant_values=NO_CUT)
-        self.shares_by_level.append(_shares(class_weights))
-        return leaves
-
-
-def _shares(class_weights: np.ndarray) -> np.ndarray:
-    return (class_weights / class_weights.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def _lots(parents: np.ndarray, branches: np.ndarray) -> np.ndarray:
-    return uniforms(parents, branches).view(np.int64)
+def _ranked_samples(training: TrainingSet, quantiles: np.ndarray) -> DataFrame:
+    """Each row once for every fit that learns from it, ranked under that fit's quantiles; a partition by fit."""
+    fits = list(zip(training.left_out, quantiles))
 
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = list(map(as_batch, batches))
+        for fit, (left_out, own) in enumerate(fits):
+            for block in blocks:
+                point, label, draw = (block[name][block["fold"] != left_out] for name in ("point", "label", "draw"))
+                columns = {"ranks": as_lists(ranked(point, own)), "label": label, "draw": draw}
+                yield pa.record_batch({"fit": np.full(len(point), fit, np.int32), **columns})
+
+    return training.points.rows.mapInArrow(rank, _SAMPLE_SCHEMA)
 
-@dataclass(frozen=True)
-class _Level:
-    """What tasks need to count a level. An open node's *slot* is its place in ``open_nodes``."""
 
-    fits: Sequence[tuple]
-    tree_numbers: np.ndarray
-    links: tuple[np.ndarray, np.ndarray, np.ndarray]
-    open_nodes: np.ndarray
-    candidates: np.ndarray
-    grids: tuple[np.ndarray, np.ndarray]
-    growing_trees: np.ndarray
-    bootstrap: bool
-    histogram_shape: tuple[int, int, int, int]
+def _grow(grower: Grower, samples: DataFrame, nodes: OpenNodes) -> DataFrame:
+    """All nodes of the trees with these roots, as a table in the scratch space."""
+    spark, decided = samples.sparkSession, []
+    task_rows = min(max(nodes.rows.sum() // spark.sparkContext.defaultParallelism, MIN_TASK_ROWS), MAX_TASK_ROWS)
+    while (is_large := nodes.rows > task_rows).any():
+        large, waiting = subset(nodes, is_large), subset(nodes, ~is_large)
+        slots, splits = _split_from_histograms(samples, Crown.of(grower, decided, large, waiting))
+        if len(slots):
+            newly_decided, children, _ = grower.divide(subset(large, slots), splits)
+            decided, waiting = decided + newly_decided, stacked([waiting, children])
+        nodes = waiting
+    ends = subset(nodes, np.lexsort((nodes.node, nodes.tree)))
+    grown = _finish_in_tasks(samples, Crown.of(grower, decided, ends, subset(ends, slice(0))), task_rows)
+    if decided:
+        grown = grown.union(spark.createDataFrame(pa.Table.from_batches(decided).combine_chunks(), NODES_SCHEMA))
+    return staged(grown)
 
 
-def _choose_splits(points: PointSet, level: _Level, min_leaf: int) -> Batch:
-    """The best split of every open node that holds rows, in order of slot."""
-    shape = level.histogram_shape
+def _split_from_histograms(samples: DataFrame, crown: Crown) -> tuple[np.ndarray, Splits | None]:
+    """The slots of the crown's ends that hold any row, and their best splits."""
+    context = samples.sparkSession.sparkContext
+    shared, grower = context.broadcast(crown), crown.grower
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if partition := whole_partition(map(as_batch, batches)):
-            yield from _sparse_counts(partition, level)
-
-    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _splits_of_range(key[0].as_py(), batches, shape, min_leaf)
-
-    choosers = min(ceil(len(level.open_nodes) / (_RANGES_PER_TASK * _NODES_PER_RANGE)), 4 * points.partitions)
-    counts = points.rows.mapInArrow(count, _COUNTS_SCHEMA).repartition(choosers, "node_range")
-    splits = counts.groupBy("node_range").applyInArrow(choose, _SPLITS_SCHEMA).toArrow().sort_by("slot")
-    return {name: as_numpy(splits[name].combine_chunks()) for name in splits.column_names}
-
-
-def _open_visits(partition: Batch, level: _Level) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few trees at a time, the label, weight, node slot and candidates' bins of each row in an open node."""
-    slot_of, (low, shift) = np.full(len(level.links[0]), -1, np.int32), level.grids
-    slot_of[level.open_nodes] = np.arange(len(level.open_nodes))
-    step = max(1, _VISITS_PER_STEP // len(partition["point"]))
-    for fit, (left_out, quantiles) in enumerate(level.fits):
-        ranks = ranked(partition["point"], quantiles)
-        for roots in batched(level.growing_trees[level.growing_trees // len(level.tree_numbers) == fit], step):
-            copies = np.tile(partition["fold"] != left_out, (len(roots), 1)).astype(np.int8)
-            if level.bootstrap:
-                chance = uniforms(partition["draw"], level.tree_numbers.take(roots, mode="wrap")[:, None])
-                copies *= sum((chance > limit).view(np.int8) for limit in _POISSON_STEPS)
-            tree, rows = np.nonzero(copies)
-            slots = slot_of.take(descend(level.links, np.take(roots, tree), ranks, rows))
-            tree, rows, slots = (column[slots >= 0] for column in (tree, rows, slots))
-            if len(slots):
-                own_ranks = ranks.take(rows[:, None] * ranks.shape[1] + level.candidates.take(slots, axis=0))
-                bins = (own_ranks - low.take(slots, axis=0)) >> shift.take(slots, axis=0)
-                yield partition["label"][rows], copies[tree, rows], slots.astype(np.int64), bins.T.astype(np.int64)
-
-
-def _sparse_counts(partition: Batch, level: _Level) -> Iterator[pa.RecordBatch]:
-    """A partition's non-zero histogram cells with their weights and rows, packed by range of open nodes."""
-    cells_per_range, tried = prod(level.histogram_shape), level.candidates.shape[1]
-    for labels, copies, slots, bins in _open_visits(partition, level):
-        node_range, node = np.divmod(slots, _NODES_PER_RANGE)
-        first_cell = node_range * cells_per_range + (labels * _NODES_PER_RANGE + node) * tried
-        hits = first_cell + np.arange(tried)[:, None] + bins * (cells_per_range // BINS)
-        # The weight rides in the lowest bits, as sorting is much faster than finding the sorting order.
-        hits = np.sort(hits << _MAX_COPIES.bit_length() | copies, axis=None)
-        cells = hits >> _MAX_COPIES.bit_length()
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
-        ends = np.append(firsts[1:], len(hits))
-        node_range, cells = np.divmod(cells[firsts], cells_per_range)
-        columns = {"cells": cells, "weights": np.diff((hits & _MAX_COPIES).cumsum()[ends - 1], prepend=0)}
-        starts = np.flatnonzero(np.diff(node_range, prepend=-1))
-        packed = {
-            name: [part.tobytes() for part in np.split(column.astype(np.int32), starts[1:])]
-            for name, column in (columns | {"rows": ends - firsts}).items()
-        }
-        yield pa.record_batch({"node_range": node_range[starts], **packed})
-
-
-def _splits_of_range(node_range: int, batches: Iterator[pa.RecordBatch], shape: tuple, min_leaf: int) -> pa.RecordBatch:
-    """Add up the counts of one range of nodes as they stream by, and choose each node's split."""
-    weights, rows = np.zeros((2, *shape))
-    for batch in batches:
-        for part in batch.to_pylist():
-            cells = np.frombuffer(part["cells"], np.int32)
-            weights.ravel()[cells] += np.frombuffer(part["weights"], np.int32)
-            rows.ravel()[cells] += np.frombuffer(part["rows"], np.int32)
-    rows = rows.sum(axis=1)
-    (nodes,) = np.nonzero(rows[..., 0].sum(axis=0))
-    weights, rows = weights.take(nodes, axis=2), rows.take(nodes, axis=1)
-    candidate, last_bin, gain = best_splits(weights, weights.sum(axis=1), rows, min_leaf)
-    each = np.arange(len(nodes))
-    up_to = np.hstack([weights[:, :, each, candidate], rows[:, None, each, candidate]]).cumsum(axis=0)
-    return pa.record_batch(
-        {
-            "slot": node_range * _NODES_PER_RANGE + nodes,
-            "candidate": candidate,
-            "bin": last_bin,
-            "gain": gain,
-            "left": as_lists(up_to[last_bin, :, each]),
-            "all": as_lists(up_to[-1].T),
-        }
+        ends = shared.value.ends
+        for sample in _samples_of_one_fit(batches):
+            for visits in shared.value.visits(sample, ends.tree):
+                for slots, nodes, own in in_steps(ends, visits):
+                    by_slot = np.moveaxis(grower.histograms(nodes, sample, own), 2, 0).reshape(len(slots), -1)
+                    yield pa.record_batch({"slot": slots, "histogram": as_lists(by_slot.astype(np.int32))})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in map(as_batch, batches):
+            for slot, histogram in zip(batch["slot"], batch["histogram"]):
+                sums[slot] = sums.get(slot, 0.0) + histogram
+        slots = np.array(list(sums))
+        by_slot = np.reshape(list(sums.values()), (len(slots), BINS, grower.classes + 1, -1))
+        splits = grower.best(subset(shared.value.ends, slots), np.moveaxis(by_slot, 0, 2))
+        tallies = {"left": as_lists(splits.left), "whole": as_lists(splits.whole)}
+        yield pa.record_batch({"slot": slots, **splits._asdict(), **tallies})
+
+    choosers = ceil(len(crown.ends.node) / _NODES_PER_CHOOSER)
+    chosen = (
+        samples.mapInArrow(count, "slot bigint, histogram array<int>")
+        .selectExpr("*", f"slot div {_NODES_PER_CHOOSER} AS chooser")
+        .repartition(min(choosers, 4 * context.defaultParallelism), "chooser")
+        .groupBy("chooser")
+        .applyInArrow(choose, _SPLITS_SCHEMA)
+        .toArrow()
+    )
+    shared.destroy()
+    if not len(chosen):
+        return np.empty(0, int), None
+    slots, *columns = (as_numpy(column.combine_chunks()) for column in chosen.columns)
+    return slots, Splits(*columns)
+
+
+def _finish_in_tasks(samples: DataFrame, crown: Crown, task_rows: int) -> DataFrame:
+    """The subtrees below the crown's ends, which are in order. A task takes neighbouring ends of one fit."""
+    if not len(crown.ends.node):
+        return small_table(samples.sparkSession, [], NODES_SCHEMA)
+    rows_before, fits = crown.ends.rows.cumsum() - crown.ends.rows, crown.ends.tree // crown.grower.tree_count
+    task_of_slot = np.unique(rows_before // task_rows + fits, return_inverse=True)[1].astype(np.int32)
+    shared = samples.sparkSession.sparkContext.broadcast((crown, task_of_slot))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown, task_of_slot = shared.value
+        for sample in _samples_of_one_fit(batches):
+            rows = pa.record_batch(sample | {"ranks": as_lists(sample["ranks"])})
+            last_task = np.full(len(rows), -1)
+            for visits in crown.visits(sample, crown.ends.tree):
+                tasks = task_of_slot.take(visits.slot)
+                unsent = np.flatnonzero(tasks != last_task.take(visits.row))
+                last_task[visits.row] = tasks
+                for some in (unsent[first : first + BLOCK_ROWS] for first in range(0, len(unsent), BLOCK_ROWS)):
+                    yield rows.take(visits.row[some]).append_column("task", pa.array(tasks[some]))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown, task_of_slot = shared.value
+        if sample := whole_partition(map(as_batch, batches)):
+            is_own = task_of_slot == sample["task"][0]
+            by_tree = crown.visits(sample, crown.ends.tree[is_own])
+            visits = stacked([subset(each, is_own[each.slot]) for each in by_tree])
+            yield from crown.grower.finish(crown.ends, sample, visits)
+
+    dealt = samples.mapInArrow(deal, f"{_SAMPLE_SCHEMA}, task int").repartitionById(int(task_of_slot[-1]) + 1, "task")
+    return dealt.mapInArrow(finish, NODES_SCHEMA)
+
+
+def _samples_of_one_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    """A partition's rows in pieces that are large, but of bounded size and of a single fit."""
+    pieces = (
+        (fit, batch.filter(batch["fit"].to_numpy() == fit)) for batch in batches for fit in np.unique(batch["fit"])
     )
+    for _, own in groupby(pieces, key=lambda piece: piece[0]):
+        for several in gathered((batch for _, batch in own), MAX_TASK_ROWS):
+            yield whole_partition(map(as_batch, several))

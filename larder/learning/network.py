@@ -7,6 +7,7 @@ held-back share of the rows. Shards follow from the rows and the seed alone, and
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.learning.passes import Batch, PointSet, uniforms, whole_partition
+from larder.learning.passes import Batch, PointSet, merged, uniforms, whole_partition
 from larder.learning.training_set import TrainingSet, softmax
 from larder.sources.scratch import cached, checkpointed
 
@@ -80,8 +81,9 @@ class NeuralNetwork:
 
     def fit(self, training: TrainingSet) -> list[Network]:
         """Per left-out fold, the network with the lowest held-back loss."""
-        with cached(checkpointed(_in_shards(training.points))) as rows:
-            return self._train(replace(training.points, rows=rows), training)
+        points = replace(training.points, rows=checkpointed(_in_shards(training.points)))
+        with cached(points.blocks):
+            return self._train(points, training)
 
     def _train(self, points: PointSet, training: TrainingSet) -> list[Network]:
         widths = np.array([points.width, *self.hidden, training.classes])
@@ -89,7 +91,7 @@ class NeuralNetwork:
         runs = active = [_Run(fold, _initial_parameters(widths, training.seed)) for fold in training.left_out]
         for number in range(self.max_passes):
             starts = [(run.left_out, run.state) for run in active]
-            totals = points.total_of_partitions(lambda batches: _train_partition(batches, starts, recipe, number))
+            totals = merged(points.blocks.mapPartitions(partial(_train_partition, starts, recipe, number)))
             for run, total in zip(active, totals):
                 run.absorb(total)
             active = [run for run in active if run.stale_passes < self.patience]
@@ -162,14 +164,14 @@ def _in_shards(points: PointSet) -> DataFrame:
 
 
 def _train_partition(
-    batches: Iterator[Batch], starts: list[tuple[int, np.ndarray]], recipe: _Recipe, number: int
-) -> np.ndarray:
-    """Per run, the outcomes of a partition's shards added up."""
-    rows, total = whole_partition(batches), 0
-    for first, end in pairwise([0, *np.flatnonzero(np.diff(rows["shard"])) + 1, None]):
-        shard = {name: column[first:end] for name, column in rows.items()}
-        total = total + np.array([_train_shard(shard, *start, recipe, number) for start in starts])
-    return total
+    starts: list[tuple[int, np.ndarray]], recipe: _Recipe, number: int, blocks: Iterator[Batch]
+) -> Iterator[np.ndarray]:
+    """For each of a partition's shards, the outcomes of all runs."""
+    if rows := whole_partition(blocks):
+        rows["point"] = rows["point"].astype(np.float32)
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(rows["shard"])) + 1, None]):
+            shard = {name: column[first:end] for name, column in rows.items()}
+            yield np.array([_train_shard(shard, *start, recipe, number) for start in starts])
 
 
 def _train_shard(shard: Batch, left_out: int, shared: np.ndarray, recipe: _Recipe, number: int) -> np.ndarray:

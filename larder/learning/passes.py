@@ -1,19 +1,23 @@
-"""Passes over a cached table of points: tasks see NumPy batches and return arrays that add up."""
+"""Passes over a cached table of points: tasks see blocks of NumPy arrays and return arrays that add up.
+
+As in MLlib's own learners, the blocks are a cached RDD and ``treeReduce`` merges the results, because a fit
+makes hundreds of passes and a query plan for each would cost more than the pass.
+"""
 
 from __future__ import annotations
 
-import gc
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain
-from math import ceil, prod
+from functools import cached_property
+from itertools import batched
+from math import ceil, log
 from operator import iadd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 
 from larder.operators.features import Scaler
 from larder.operators.sampling import SEED, random_draw
@@ -24,13 +28,9 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
+BLOCK_ROWS = 10_000
 MERGE_FAN_IN = 32
 
-_ARRAY_SCHEMA = "dtype string, shape array<bigint>, values binary"
-
-# Importing NumPy, Arrow and PySpark makes many more objects than this, and a new interpreter has frozen far fewer.
-_LIBRARY_OBJECTS = 10_000
-
 
 @dataclass(frozen=True)
 class PointSet:
@@ -41,21 +41,14 @@ class PointSet:
     width: int
     partitions: int
 
+    @cached_property
+    def blocks(self) -> RDD[Batch]:
+        """The rows in blocks of bounded size, with an array per column."""
+        return self.rows.rdd.mapPartitions(_in_blocks)
+
     def total(self, statistic: Callable[[Batch], np.ndarray], merge: Merge = iadd) -> np.ndarray:
-        """Merge a statistic, whose size must not depend on the rows, over all batches."""
-        return self.total_of_partitions(lambda batches: reduce(merge, map(statistic, batches)), merge)
-
-    def total_of_partitions(
-        self, statistic: Callable[[Iterator[Batch]], np.ndarray], merge: Merge = iadd
-    ) -> np.ndarray:
-        """Merge one statistic per partition, in a tree, so that no step receives more than a few."""
-        merged = partial(_merged, merge=merge)
-        partials = _one_array_per_partition(self.rows, lambda batches: statistic(map(as_batch, batches)))
-        partitions = self.partitions
-        while partitions > MERGE_FAN_IN:
-            partitions = ceil(partitions / MERGE_FAN_IN)
-            partials = _one_array_per_partition(partials.repartition(partitions), merged)
-        return merged(partials.toArrow().to_batches())
+        """Merge a statistic, whose size must not depend on the rows, over all blocks."""
+        return merged(self.blocks.map(statistic), merge)
 
 
 @contextmanager
@@ -70,7 +63,14 @@ def point_set(foods: DataFrame, scaler: Scaler, *columns: str, seed: int = SEED)
     draw = random_draw("fdc_id", "learning", seed)
     rows = foods.selectExpr(f"{scaler.point()} AS point", f"{draw} AS draw", *columns)
     with cached(checkpointed(rows.repartition(partitions).sortWithinPartitions("draw"))) as spread:
-        yield PointSet(spread, spread.count(), len(scaler.features), partitions)
+        points = PointSet(spread, spread.count(), len(scaler.features), partitions)
+        with cached(points.blocks):
+            yield points
+
+
+def merged(statistics: RDD[np.ndarray], merge: Merge = iadd) -> np.ndarray:
+    """All the arrays as one, merged in as many steps as leave each step only a few."""
+    return statistics.treeReduce(merge, depth=max(1, ceil(log(statistics.getNumPartitions(), MERGE_FAN_IN))))
 
 
 def as_batch(batch: pa.RecordBatch) -> Batch:
@@ -84,6 +84,19 @@ def whole_partition(batches: Iterable[Batch]) -> Batch:
     return {name: np.concatenate([batch[name] for batch in batches]) for name in (batches[0] if batches else ())}
 
 
+def gathered(batches: Iterable[Sized], rows: int) -> Iterator[list]:
+    """Consecutive batches in lists, each closed as soon as it has this many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield held
+            held, count = [], 0
+    if held:
+        yield held
+
+
 def as_numpy(column: pa.Array) -> np.ndarray:
     """An Arrow column as a vector or, if it holds equally long lists, as a matrix."""
     if pa.types.is_list(column.type):
@@ -108,29 +121,6 @@ def uniforms(draws: np.ndarray, streams: np.ndarray | int) -> np.ndarray:
     return ((bits >> 12) + 0.5) / 2.0**52
 
 
-def _one_array_per_partition(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> DataFrame:
-    """One row per non-empty partition. Histograms are mostly zeros, so the array travels compressed."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_libraries()
-        first = next(batches, None)
-        if first is not None:
-            array = np.ascontiguousarray(summarise(chain([first], batches)))
-            values = pa.compress(array, asbytes=True)
-            yield pa.record_batch({"dtype": [array.dtype.str], "shape": [array.shape], "values": [values]})
-
-    return rows.mapInArrow(task, _ARRAY_SCHEMA)
-
-
-def _freeze_libraries() -> None:
-    """Once per worker, exempt its imports from the garbage collection that follows every task and delays the next."""
-    if gc.get_freeze_count() < _LIBRARY_OBJECTS:
-        gc.freeze()
-
-
-def _merged(batches: Iterable[pa.RecordBatch], merge: Merge) -> np.ndarray:
-    return reduce(merge, (_unpacked(**row) for batch in batches for row in batch.to_pylist()))
-
-
-def _unpacked(dtype: str, shape: list[int], values: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(values, prod(shape) * np.dtype(dtype).itemsize), dtype).reshape(shape)
+def _in_blocks(rows: Iterable[Row]) -> Iterator[Batch]:
+    for block in batched(rows, BLOCK_ROWS):
+        yield dict(zip(block[0].asDict(), map(np.array, zip(*block))))

@@ -1,63 +1,47 @@
-"""Models as Parquet tables of their NumPy arrays. Nothing is pickled."""
-
-from __future__ import annotations
+"""Models as Parquet tables of their NumPy arrays, and a stored forest as its table of nodes. Nothing is pickled."""
 
 import io
-from collections.abc import Iterator
-from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
 
 from larder.errors import InputError
+from larder.learning.forest_models import StoredForest, read_nodes
 from larder.learning.training_set import Model
 from larder.sources.folders import Folder
 from larder.sources.small_tables import small_table
 
+_ARRAYS, _NODES = "parameters.parquet", "nodes.parquet"
 _SCHEMA = "part int, npz binary"
 _ROW_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class StoredPart:
-    """The numbered table in a folder that holds a model of one ``kind``, and the checksum of its arrays."""
-
-    folder: Folder
-    number: int
-    kind: type
-    checksum: str
-
-    @classmethod
-    def write(cls, model: Model, folder: Folder, number: int) -> StoredPart:
-        """Store a model."""
-        archive = io.BytesIO()
-        np.savez(archive, allow_pickle=False, **vars(model))
-        packed = archive.getvalue()
-        rows = enumerate(packed[start : start + _ROW_BYTES] for start in range(0, len(packed), _ROW_BYTES))
-        folder.write_parquet(_table_name(number), small_table(folder.spark, rows, _SCHEMA))
-        return cls(folder, number, type(model), sha256(packed).hexdigest())
-
-    def read(self) -> Model:
-        """Load the model, refusing one that differs from what was stored."""
-        rows = self.folder.spark.read.schema(_SCHEMA).parquet(self.folder.path_of(_table_name(self.number)))
-        packed = b"".join(rows.toArrow().sort_by("part")["npz"].to_pylist())
-        if sha256(packed).hexdigest() != self.checksum:
-            raise InputError(f"the classifier in {self.folder.path} was only partly saved")
-        return self.kind(**np.load(io.BytesIO(packed)))
-
-
-@dataclass(frozen=True)
-class StoredForest:
-    """A forest too large to hold at once: stored groups of trees whose probabilities add up."""
-
-    groups: list[StoredPart]
-    gains: np.ndarray
-
-
-def parts_of(model: Model | StoredForest) -> Iterator[Model]:
-    """The models whose probabilities add up to those of this one, loaded one at a time."""
-    return map(StoredPart.read, model.groups) if isinstance(model, StoredForest) else iter([model])
-
-
-def _table_name(number: int) -> str:
-    return f"parameters-{number}.parquet"
+def save_model(model: Model, folder: Folder) -> str:
+    """Store a model, and return the checksum that ``load_model`` asks for."""
+    arrays, archive = vars(model), io.BytesIO()
+    if isinstance(model, StoredForest):
+        source = Folder(folder.spark, model.location)
+        if source.qualified_path() != folder.child(_NODES).qualified_path():
+            folder.write_parquet(_NODES, read_nodes(source), partition_by=["group"])
+        arrays = {name: arrays[name] for name in ("quantiles", "gains", "classes")}
+    np.savez(archive, allow_pickle=False, **arrays)
+    packed = archive.getvalue()
+    rows = enumerate(packed[start : start + _ROW_BYTES] for start in range(0, len(packed), _ROW_BYTES))
+    folder.write_parquet(_ARRAYS, small_table(folder.spark, rows, _SCHEMA))
+    return _checksum(type(model), packed, folder)
+
+
+def load_model(kind: type, folder: Folder, checksum: str) -> Model:
+    """Load a model, refusing one that differs from what was stored."""
+    rows = folder.spark.read.schema(_SCHEMA).parquet(folder.path_of(_ARRAYS))
+    packed = b"".join(rows.toArrow().sort_by("part")["npz"].to_pylist())
+    if _checksum(kind, packed, folder) != checksum:
+        raise InputError(f"the classifier in {folder.path} was only partly saved")
+    arrays = np.load(io.BytesIO(packed))
+    return StoredForest.at(folder.child(_NODES), **arrays) if kind is StoredForest else kind(**arrays)
+
+
+def _checksum(kind: type, packed: bytes, folder: Folder) -> str:
+    if kind is StoredForest:
+        packed += str(read_nodes(folder.child(_NODES)).selectExpr("bit_xor(xxhash64(*))").first()[0]).encode()
+    return sha256(packed).hexdigest()

@@ -6,6 +6,7 @@ grid below it finer, and a tree can home in on any threshold.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -135,7 +136,8 @@ def best_splits(
         left += weights[cut]
         left_rows += rows[cut]
         surplus += sums[cut] - weights[cut] * mean
-        spread = np.einsum("knc,knc->nc", surplus, surplus) * total
+        # Added class by class, so that no gain depends in its last bits on the nodes beside it.
+        spread = reduce(np.add, np.square(surplus)) * total
         allowed = np.minimum(left_rows, all_rows - left_rows) >= min_leaf
         np.divide(spread, left * (total - left), out=gains[..., cut], where=allowed)
     gains = gains.reshape(len(total), -1)

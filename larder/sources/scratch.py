@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import SetupError
@@ -44,9 +45,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached[Rows: (DataFrame, RDD)](rows: Rows) -> Iterator[Rows]:
     """Keep rows in the executors for a run of passes. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:

@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import InputError, SetupError
+from larder.learning.neighbours import NEIGHBOURS
 from larder.operators.catalog import SAMPLE_RECORDS
+from larder.plans.advice import find_substitutes, recommend
 from larder.plans.clustering import ClusterSettings, cluster_table
-from larder.plans.deliveries import build_delivered_nutrition, merge_delivered_foods
+from larder.plans.deliveries import build_delivered_nutrition, merge_delivered_foods, take_inventory, unpack_deliveries
 from larder.plans.nutrition import build_nutrition
 from larder.plans.profiling import profile_files
 from larder.plans.scoring import assign_clusters, classify_foods
@@ -37,6 +39,7 @@ STREAMS = {
 _PATH_HELP = {
     "source_dir": "folder of the source tables, each as NAME.parquet or NAME.csv",
     "files_path": "folder of files, or a .parquet table of delivered files",
+    "folder": "folder of files, at any depth",
     "table_path": "a .parquet or .csv table",
     "food_path": "the .parquet food table to start from",
     "model_dir": "folder of a saved model",
@@ -87,6 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGES, help="run just this stage, even if it is finished")
     add("assign", assign_clusters, "place foods in saved clusters", "model_dir", "table_path", "output_dir")
     add("classify", classify_foods, "label foods with a saved classifier", "model_dir", "table_path", "output_dir")
+    add("recommend", recommend, "rank foods by goal and diet", "model_dir", "table_path", "source_dir", "output_dir")
+    similar = add("similar", find_substitutes, "find each food's nearest substitutes", "table_path", "output_dir")
+    similar.add_argument("--count", type=_positive, default=NEIGHBOURS, help="substitutes per food")
+    similar.add_argument("--exact", action="store_true", help="search until no nearer food can exist")
+    add("inventory", take_inventory, "list files with their size and encoding", "folder", "output_dir")
+    add("unpack", _unpack, "write a table of delivered files out as folders", "table_path", "output_dir")
     add("build-deliveries", _build_deliveries, "build a nutrition table per delivery", "files_path", "output_dir")
     add("merge-deliveries", _merge_deliveries, "upsert delivered foods", "food_path", "files_path", "output_dir")
     stream = add("stream", _stream, "bring a streamed table up to date", "data_dir", "output_dir")
@@ -128,6 +137,10 @@ def _run(spark: SparkSession, source_dir: str, output_dir: str, stage: str | Non
     return workflow.run_stage(stage) if stage else workflow.run()
 
 
+def _unpack(spark: SparkSession, table_path: str, output_dir: str) -> DataFrame:
+    return unpack_deliveries(read_table(spark, table_path), output_dir)
+
+
 def _build_deliveries(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
     return build_delivered_nutrition(_deliveries(spark, files_path), output_dir)
 

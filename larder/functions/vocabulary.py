@@ -73,3 +73,13 @@ NUTRIENT_PATTERNS = {
     "vitamin_a": ("%vitamin a%",),
     "vitamin_d": ("%vitamin d%",),
 }
+
+# What a diet rules out, in a food's description or ingredients.
+BANNED_BY_DIET = {
+    "gluten_free": ("barley", "malt", "rye", "spelt", "wheat"),
+    "vegan": (
+        "anchovy", "bacon", "beef", "butter", "cheddar", "cheese", "chicken", "cod", "cream", "crème",
+        "duck", "egg", "fish", "gruyère", "halloumi", "honey", "lamb", "meat", "milk", "pork", "salami",
+        "shrimp", "trout", "turkey", "venison", "whey",
+    ),
+}

@@ -33,6 +33,10 @@ SUMMARY_METRICS = {
 
 IS_CORRECT = f"predicted_cluster = {LABEL}"
 
+# An empty array has no extremes, and array_contains is null if an element is.
+IS_USABLE_SCORE = f"""{LABEL} IS NOT NULL AND array_min(probabilities) > -{INFINITY}
+                      AND array_max(probabilities) < {INFINITY} AND NOT array_contains(probabilities, double('NaN'))"""
+
 _SCORES = ("precision", "recall", "f1_score")
 
 
@@ -42,10 +46,7 @@ def usable_scores(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The prediction is the position of the largest probability, the lowest on ties. Of the other
     columns, only ``score_id`` and ``keep`` stay.
     """
-    # An empty array has no extremes, and array_contains is null if an element is.
-    finite = f"""array_min(probabilities) > -{INFINITY} AND array_max(probabilities) < {INFINITY}
-                 AND NOT array_contains(probabilities, double('NaN'))"""
-    return score_log.where(f"{LABEL} IS NOT NULL AND {finite}").selectExpr(
+    return score_log.where(IS_USABLE_SCORE).selectExpr(
         "score_id",
         "model_name",
         *keep,

@@ -1,14 +1,15 @@
-"""Jobs over raw deliveries: land their records, build a nutrition table for each, merge their foods."""
+"""Jobs over raw deliveries: unpack them, land their records, build a nutrition table for each, merge their foods."""
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.sql import literal
 from larder.operators import deliveries
 from larder.operators.nutrition import nutrition_table
 from larder.sources.deliveries import LOADED, file_records, open_files
-from larder.sources.file_trees import DeliveryTree
+from larder.sources.file_trees import DeliveryTree, inventory
 from larder.sources.folders import Folder
 from larder.sources.schemas import SOURCE_COLUMNS
 from larder.sources.tables import SourceTables, source_from_text
@@ -19,6 +20,28 @@ log = logging.getLogger(__name__)
 _SCOPE = ("folder",)
 _ONE_ROW_PER_FILE = "record_no = 0"
 
+# A step of a path that could lead out of its folder, or that file systems do not take.
+_UNSAFE_STEP = literal(r"\A\.{0,2}\z|[\x00\\]")
+_MAX_NAME_BYTES = 255
+
+
+def unpack_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
+    """Write a table of files to ``deliveries/<folder>/<file_name>``, and return the inventory of what lies there.
+
+    Files whose names are unsafe as paths are listed in ``refused_files.csv`` instead. Files of earlier runs stay.
+    """
+    output = Folder(files.sparkSession, output_dir)
+    is_unsafe = f"exists(split(path, '/'), step -> step RLIKE {_UNSAFE_STEP} OR octet_length(step) > {_MAX_NAME_BYTES})"
+    documents = files.selectExpr("concat(folder, '/', file_name) AS path", "file_bytes AS content")
+    output.write_csv("refused_files.csv", documents.where(is_unsafe).select("path"))
+    log.info("Unpacked %d files", output.write_files("deliveries", documents.where(f"NOT {is_unsafe}")))
+    return take_inventory(output.spark, output.path_of("deliveries"), output_dir)
+
+
+def take_inventory(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Write and return the path, size and encoding of every file below a folder."""
+    return Folder(spark, output_dir).write_parquet("inventory.parquet", inventory(spark, folder))
+
 
 def scan_delivered_table(files: DataFrame, table: str, output_dir: str) -> DataFrame:
     """The records of one table over all deliveries, as text. Files that give none are reported."""

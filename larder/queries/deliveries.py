@@ -25,6 +25,11 @@ def discover_tabular_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.tabular_files(_files(spark, data_dir))
 
 
+def unpack_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The delivered files unpacked into folders, and the size and encoding of every file that is then found there."""
+    return jobs.unpack_deliveries(_files(spark, data_dir), output_folder(spark, output_dir).path)
+
+
 def file_head_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first five records of every delimited file, each sample also written as a CSV file."""
     heads = staged(catalog.file_heads(_files(spark, data_dir)))

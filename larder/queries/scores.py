@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import confidence, evaluation
+from larder.operators import confidence, evaluation, roc
 from larder.plans import validation
+from larder.sources.schemas import LABEL
 from larder.sources.scratch import output_folder, staged
 from larder.sources.tables import read_stored
 
@@ -67,3 +68,9 @@ def prediction_error_sample(spark: SparkSession, data_dir: str, output_dir: str
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by validation accuracy, with overfitting flagged and the winner's test accuracy."""
     return evaluation.leaderboard(_predictions(spark, data_dir, "data_split"))
+
+
+def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's full ROC curve for every class against the rest, with the area under it."""
+    usable = read_stored(spark, data_dir, "score_log").where(evaluation.IS_USABLE_SCORE)
+    return roc.curves(usable.select("score_id", "model_name", LABEL, "probabilities").distinct())

@@ -97,3 +97,21 @@ LEADERBOARD = f"""
                  avg(is_correct::INT) FILTER (data_split = 'test') AS on_test
           FROM ({PREDICTIONS}) GROUP BY model_name)
     WHERE val_accuracy IS NOT NULL"""
+
+# The area is the rank sum of the positives, as in the Mann-Whitney test.
+ROC_CURVES = f"""
+    WITH cases AS (SELECT model_name, (generate_subscripts(probabilities, 1) - 1)::INT AS class_id,
+                          unnest(probabilities) AS threshold, nutritional_cluster FROM ({PREDICTIONS})),
+         ranked AS (SELECT *, nutritional_cluster = class_id AS hit, dense_rank() OVER down AS point_no,
+                           count(*) FILTER (hit) OVER down AS true_positives,
+                           count(*) FILTER (NOT hit) OVER down AS false_positives,
+                           (rank() OVER down + count(*) OVER down) / 2 AS mid_rank
+                    FROM cases WINDOW down AS (PARTITION BY model_name, class_id ORDER BY threshold DESC)),
+         areas AS (SELECT model_name, class_id, nullif(max(true_positives), 0) AS p,
+                          nullif(max(false_positives), 0) AS n,
+                          1 - (sum(mid_rank) FILTER (hit) - p * (p + 1) / 2) / p / n AS auc
+                   FROM ranked GROUP BY model_name, class_id),
+         means AS (SELECT model_name, avg(auc) AS macro_auc FROM areas GROUP BY model_name)
+    SELECT DISTINCT model_name, class_id, point_no, threshold, true_positives, false_positives,
+           true_positives / p AS true_positive_rate, false_positives / n AS false_positive_rate, auc, macro_auc
+    FROM ranked JOIN areas USING (model_name, class_id) JOIN means USING (model_name)"""

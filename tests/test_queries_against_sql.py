@@ -3,8 +3,12 @@
 import pytest
 
 from larder.queries import (
+    advice,
+    advice_sql,
     clustering,
     clustering_sql,
+    deliveries,
+    deliveries_sql,
     features,
     features_sql,
     nutrition,
@@ -59,6 +63,9 @@ STATED_IN_SQL = {
     scores.confidence_histograms: scores_sql.CONFIDENCE_HISTOGRAMS,
     scores.low_confidence_predictions: scores_sql.LOW_CONFIDENCE,
     scores.model_leaderboard: scores_sql.LEADERBOARD,
+    scores.roc_curves: scores_sql.ROC_CURVES,
+    advice.recommend_foods: advice_sql.RECOMMENDATIONS,
+    deliveries.unpack_delivered_files: deliveries_sql.UNPACKED_FILES,
     streams.stream_restaurant_foods: streams_sql.PUBLISHED_RESTAURANT_FOODS,
     streams.stream_nutrient_upsert: streams_sql.FIRST_MEASUREMENTS,
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,

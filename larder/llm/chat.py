@@ -11,8 +11,8 @@ An event has ``conv_id``, ``turn`` and ``message_id``, which name its message, i
 | ``regenerate`` | Discards the answer so far and opens a new one |
 | ``delete`` | Withdraws it, until another event opens it |
 
-The log is shuffled once, by conversation and *part*, a range of turns. A conversation of ordinary length
-is one part. One that holds much of the log is spread over tasks, and its parts join up to the whole text.
+The log is shuffled once, by conversation. One that is too large for a task is instead folded message by message,
+and rendered in parts side by side.
 """
 
 from dataclasses import dataclass
@@ -20,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import literal, named
+from larder.llm.long_conversations import PART_BYTES, by_size, in_parts
 
-TURNS_PER_PART = 1_024
-
+_MESSAGE = ("conv_id", "turn", "message_id")
+_MESSAGE_ORDER = ("has_no_turn", "turn", "role", "text")
 _KINDS = "'start', 'delta', 'edit', 'regenerate', 'delete'"
 
 
@@ -76,23 +77,48 @@ class ChatTemplate:
 
 
 def fold_messages(events: DataFrame) -> DataFrame:
-    """The final ``role`` and ``text`` of each message, with its ``conv_id``, ``part``, ``turn`` and ``message_id``.
+    """The final ``role`` and ``text`` of each message, with its ``conv_id``, ``turn`` and ``message_id``.
 
     An event that is logged twice counts once, and one of an unknown or null kind not at all. Events with a
     null ``seq`` come last; on a tie, deltas follow the other kinds, and then the text decides. The role is the
     first one given. Null texts and roles are empty, and null is an id or turn like any other.
     """
-    message = ("conv_id", "part", "turn", "message_id")
-    in_message = f"PARTITION BY {', '.join(message)}"
+    return _folded(_known(events).repartition(*_MESSAGE))
+
+
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), keep_parts: bool = False, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Per ``conv_id``, the ``formatted`` text and its ``loss_spans`` (start and length in code points).
+
+    Messages are folded as by ``fold_messages`` and follow their turns, null last; those of one turn are ordered
+    by role and text. No text is cut, whatever its length. A log without events gives no rows. With ``keep_parts``,
+    a conversation of over ``part_bytes`` is not gathered in one row, but left in rows of rising ``part``.
+    """
+
+    def messages(partitioned: DataFrame) -> DataFrame:
+        return _folded(partitioned).selectExpr("*", "turn IS NULL AS has_no_turn")
+
+    ordinary, long = by_size(_known(events), part_bytes)
+    whole = _rendered(messages(ordinary.repartition("conv_id")).selectExpr("*", "0L AS part"), template)
+    if long is None:
+        return whole if keep_parts else whole.drop("part")
+    parts = _rendered(in_parts(messages(long.repartition(*_MESSAGE)), _MESSAGE_ORDER, part_bytes), template)
+    return whole.union(parts) if keep_parts else whole.drop("part").union(_joined_up(parts))
+
+
+def _known(events: DataFrame) -> DataFrame:
+    return events.where(f"kind IN ({_KINDS})").select(*_MESSAGE, "seq", "kind", "role", "text")
+
+
+def _folded(events: DataFrame) -> DataFrame:
+    in_message = f"PARTITION BY {', '.join(_MESSAGE)}"
     order = "ORDER BY seq NULLS LAST, kind = 'delta', kind, text, role"
     return (
-        events.where(f"kind IN ({_KINDS})")
-        .selectExpr("conv_id", f"{_part()} AS part", "turn", "message_id", "seq", "kind", "role", "text")
-        .repartition("conv_id", "part")
-        .distinct()
+        events.distinct()
         .selectExpr("*", f"row_number() OVER ({in_message} {order}) AS step")
         .selectExpr("*", f"step >= max(IF(kind = 'delta', 0, step)) OVER ({in_message}) AS stands")
-        .groupBy(*message)
+        .groupBy(*_MESSAGE)
         .agg(
             *named(
                 role="coalesce(min_by(role, step) FILTER (WHERE role IS NOT NULL), '')",
@@ -105,18 +131,12 @@ def fold_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per ``conv_id`` and ``part``, the ``formatted`` text and its ``loss_spans`` (start and length in code points).
-
-    Messages are folded by ``fold_messages`` and follow their turns, null last; those of one turn are ordered
-    by role and text. No text is cut, whatever its length. A log without events gives no rows.
-    """
+def _rendered(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     head = f"concat({literal(template.start)}, {template.escaped('role')}, {literal(template.body)})"
-    so_far = "PARTITION BY conv_id, part ORDER BY turn, role, text ROWS UNBOUNDED PRECEDING"
+    so_far = f"PARTITION BY conv_id, part ORDER BY {', '.join(_MESSAGE_ORDER)} ROWS UNBOUNDED PRECEDING"
     span = f"struct(int(stop - {len(template.end)} - length(body)) AS start, length(body) AS length)"
     return (
-        fold_messages(events)
-        .selectExpr("*", f"{template.escaped('text')} AS body")
+        messages.selectExpr("*", f"{template.escaped('text')} AS body")
         .selectExpr("*", f"concat({head}, body, {literal(template.end)}) AS rendered")
         .selectExpr("*", f"sum(length(rendered)) OVER ({so_far}) AS stop")
         .groupBy("conv_id", "part")
@@ -129,17 +149,14 @@ def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplat
     )
 
 
-def split_conversations(events: DataFrame) -> DataFrame:
-    """The ``conv_id`` of every conversation whose events fall in several parts, found without reading any text.
-
-    Any other is formatted as one row, so a reader that needs whole conversations has only these to gather.
-    """
-    parts = events.selectExpr("conv_id", f"{_part()} AS part").distinct()
-    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
-
-
-def _part() -> str:
-    return f"turn div {TURNS_PER_PART}"
+def _joined_up(parts: DataFrame) -> DataFrame:
+    before = "int(sum(length(formatted)) OVER (PARTITION BY conv_id ORDER BY part) - length(formatted)) AS before"
+    shifted = "transform(loss_spans, span -> struct(before + span.start AS start, span.length))"
+    whole = named(
+        formatted="concat_ws('', sort_array(collect_list(struct(part, formatted))).formatted)",
+        loss_spans=f"sort_array(flatten(collect_list({shifted})))",
+    )
+    return parts.selectExpr("*", before).groupBy("conv_id").agg(*whole)
 
 
 def _verbatim(text: str) -> str:

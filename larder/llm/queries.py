@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.llm.chat import ChatTemplate, format_conversations
 from larder.llm.decontamination import contamination_report
 from larder.llm.expressions import WORD
 from larder.llm.language import LanguageModel, identify_languages, page_evidence
@@ -94,6 +95,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per conversation of an event log, sizes and digests of what its formatted text and loss mask read back as."""
+    said = "concat_ws('', transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')))"
+    read_back = format_conversations(events, template).selectExpr(
+        "conv_id",
+        "bigint(length(formatted)) AS formatted_chars",
+        f"{template.turns_of('formatted')} AS turns",
+        f"concat_ws('', {template.trained_texts('formatted', 'loss_spans')}) AS trained",
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({said}, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def periodic_run_digests(documents: DataFrame) -> DataFrame:
     """Per document: its number of periodic runs, the longest of them, and digests of all and of the words kept."""
     by_length = "transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length))"

@@ -102,3 +102,17 @@ SELECT doc_id, coalesce(n_runs, 0) AS n_runs, longest.start, longest.length, lon
     sha256(coalesce(listed, '')) AS runs_sha256, sha256(coalesce(collapsed, '')) AS collapsed_sha256
 FROM documents LEFT JOIN found USING (doc_id) LEFT JOIN kept USING (doc_id)
 """
+
+# The leading columns of ``chat_digests``, for a log whose final messages are the rows of ``conversations``.
+CHAT_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), whole AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+FROM whole
+"""

@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from larder.llm import chat
-from larder.llm.chat import ChatTemplate, fold_messages, format_conversations, split_conversations
-from tests.helpers import assert_same_rows, executed_plan
+from larder.llm.chat import ChatTemplate, fold_messages, format_conversations
+from larder.llm.queries import chat_digests
+from larder.llm.queries_sql import CHAT_DIGESTS
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
@@ -50,33 +53,47 @@ def test_rendering_with_ties_and_nulls_takes_one_shuffle_and_no_python(spark):
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[ROLE]", "[SAYS]", "[DONE]", escape="\\")])
-def test_hostile_and_long_texts_survive_a_round_trip_through_the_parts_of_a_hot_conversation(
-    spark, monkeypatch, template
-):
-    monkeypatch.setattr(chat, "TURNS_PER_PART", 50)
+def test_hostile_and_long_texts_survive_a_round_trip_through_the_parts_of_a_hot_conversation(spark, template):
     chance = random.Random(2)
     pieces = [template.start, template.body, template.end, template.escape, *template.reserved, *"<|[\n\\$1😀 "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(399)] + [prose("long", 200_000)]
     turns = [(chance.choice(["assistant", "user", text[:20]]), text) for text in texts]
     events = [(1, turn, turn, 0, "start", *said) for turn, said in enumerate(turns)]
-    parts = format_conversations(documents(spark, events, EVENTS), template).selectExpr(
+    parts = format_conversations(documents(spark, events, EVENTS), template, True, part_bytes=5_000).selectExpr(
         "part",
         "formatted",
         f"{template.turns_of('formatted')} AS turns",
         f"{template.trained_texts('formatted', 'loss_spans')} AS trained",
     )
     parts = sorted(parts.collect())
-    assert len(parts) == 8 and [tuple(turn) for part in parts for turn in part.turns] == turns
+    assert len(parts) >= 7 and [tuple(turn) for part in parts for turn in part.turns] == turns
     assert [text for part in parts for text in part.trained] == [text for role, text in turns if role == "assistant"]
     whole = "".join(part.formatted for part in parts)
     assert whole.count(template.start) == whole.count(template.end) == 400 and "[INST]" not in whole
 
 
-def test_conversations_in_several_parts_are_named(spark):
-    far = chat.TURNS_PER_PART
-    turns = {1: [0, far - 1], 2: [0, far], 3: [0, None], 4: [None, None], 5: [far, far + 1], None: [0, 5 * far]}
-    events = [(conv_id, turn, 0, 0, "start", "user", "hi") for conv_id, own in turns.items() for turn in own]
-    assert_same_rows(split_conversations(documents(spark, events, EVENTS)), [(2,), (3,), (None,)])
+def odd_events():
+    """Turns far apart, tied and null, and a null id."""
+    turns = {1: [1_023, 1_024], 2: range(0, 5_000, 70), 3: [0, *[None] * 90], 4: [7] * 90, None: [-2_000, 1, 9_000] * 9}
+    return [
+        (conv_id, turn, at, 0, "start", ("user", "assistant", None)[at % 3], f"</s> {at % 40}" if at else None)
+        for conv_id, own in turns.items()
+        for at, turn in enumerate(own)
+    ]
+
+
+def test_large_conversations_are_spread_whatever_their_turns_and_come_back_whole(spark, nothing_is_light):
+    events = documents(spark, odd_events(), EVENTS)
+    parts = format_conversations(events, keep_parts=True, part_bytes=700).collect()
+    assert max(part.formatted.count("<|turn|>") for part in parts) <= 11
+    assert_same_rows(format_conversations(events, part_bytes=700), format_conversations(events))
+
+
+def test_digests_match_their_sql(spark, tmp_path):
+    names = [column.split()[0] for column in EVENTS.split(", ")]
+    pq.write_table(pa.table(list(zip(*odd_events())), names), tmp_path / "conversations.parquet")
+    digests = chat_digests(documents(spark, odd_events(), EVENTS))
+    assert_matches_sql(digests.drop("formatted_chars"), CHAT_DIGESTS, str(tmp_path))
 
 
 def test_a_template_that_cannot_be_read_back_is_refused():

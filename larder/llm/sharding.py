@@ -1,9 +1,9 @@
 """A uniform shuffle into shards of exact sizes, with one exchange and no global sort.
 
 After Gustedt (2003): in a uniform permutation, the numbers of rows that go from each input partition
-(*sender*) to each piece of the output (*receiver*) form a matrix with a multivariate hypergeometric law.
-That matrix is drawn first, by halving senders and receivers in turn. Each sender then permutes its rows
-and deals them out by its row of the matrix, and each receiver permutes what arrives.
+(*sender*) to each shard form a matrix with a multivariate hypergeometric law. That matrix is drawn first, by
+halving senders and shards in turn. Each sender then permutes its rows and deals them out by its row of the matrix.
+Each shard permutes what arrives by a random key, whose ranges spread it over several *receivers*.
 """
 
 from math import ceil
@@ -23,8 +23,11 @@ SHARDS = 24
 SEED = 42
 MAX_RECEIVER_ROWS = 250_000
 
+# Input partitions are merged, though to no fewer than there are cores, to keep the matrix fit for a broadcast.
+MAX_CELLS = 400_000
+
 _HALVINGS_PER_EXCHANGE = 4
-_MIN_STRIDE = 16
+_RANKS_PER_ARRAY = 10_000
 
 # The lower 33 bits of this id are documented to count the rows of a partition.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
@@ -36,14 +39,15 @@ def shuffle_into_shards(rows: DataFrame, path: str | None = None, shards: int =
     Row counts are at most one apart, the first shards being the larger. Slots count from 0 without gaps,
     and files are sorted by them. Every row is placed, whatever its columns hold; repeated rows are placed
     independently. With fewer rows than shards the last ones stay empty. The order follows from the seed
-    and from which rows share an input partition. Existing shards are never replaced.
+    and from which rows share an input partition. An empty table gives no shards. Existing ones are never replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     folder = output_folder(rows.sparkSession, path)
     if folder.has(SHARDS_TABLE):
         raise InputError(f"{folder.path_of(SHARDS_TABLE)} exists already")
-    rows = rows.drop("shard", "slot")
+    most_senders = max(MAX_CELLS // shards, folder.spark.sparkContext.defaultParallelism)
+    rows = rows.drop("shard", "slot").coalesce(most_senders)
     # The cache fixes the partitions, so that counting and sending see the same; lost blocks are recomputed.
     pinned = rows.selectExpr("struct(*) AS record", f"{_content_hash(rows)} AS content")
     pinned.persist(StorageLevel.MEMORY_ONLY)
@@ -51,10 +55,12 @@ def shuffle_into_shards(rows: DataFrame, path: str | None = None, shards: int =
         senders = staged(pinned.groupBy(*named(id="spark_partition_id()")).count())
         sender_count, row_count = senders.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         pieces = max(1, ceil(max(sender_count, row_count / MAX_RECEIVER_ROWS) / shards))
-        layout = _Layout(row_count, shards, pieces)
-        matrix = communication_matrix(senders, layout.receivers(rows), seed)
-        stride = max(_MIN_STRIDE, row_count // max(1, sender_count * shards * pieces))
-        placed = _received(_dealt(pinned, matrix, stride, seed), layout, seed)
+        quota = f"{row_count // shards}L + int(id < {row_count % shards}) AS count"
+        quotas = folder.spark.range(shards, numPartitions=1).selectExpr("id", quota)
+        matrix = communication_matrix(senders, quotas, seed)
+        stop = "sum(count) OVER (PARTITION BY sender ORDER BY receiver) AS stop"
+        cells = staged(matrix.selectExpr("sender", "int(receiver) AS shard", "count", stop))
+        placed = _received(_dealt(pinned, cells, seed), cells, shards, pieces, seed)
         written = folder.write_parquet(SHARDS_TABLE, placed, ["shard"])
     finally:
         pinned.unpersist()
@@ -136,50 +142,46 @@ def _halved_block(receiver_halvings: int, stream: str) -> str:
     return f"IF(size(senders) > 1, {halved}, array(struct(senders, quotas)))"
 
 
-class _Layout:
-    """Shards of equal row counts, each cut into ``pieces`` receivers of equal row counts."""
-
-    def __init__(self, rows: int, shards: int, pieces: int) -> None:
-        self.size = shards * pieces
-        self.shard = f"int(receiver div {pieces})"
-        shard_rows = f"({rows // shards}L + int({self.shard} < {rows % shards}))"
-        self.first_slot = f"({shard_rows} * (receiver % {pieces}) div {pieces})"
-        self._end_slot = f"({shard_rows} * (receiver % {pieces} + 1) div {pieces})"
-
-    def receivers(self, like: DataFrame) -> DataFrame:
-        """The ``id`` and row ``count`` of each receiver."""
-        numbers = like.sparkSession.range(self.size, numPartitions=1).toDF("receiver")
-        return numbers.selectExpr("receiver AS id", f"{self._end_slot} - {self.first_slot} AS count")
-
-
-def _dealt(pinned: DataFrame, matrix: DataFrame, stride: int, seed: int) -> DataFrame:
-    """Each record with its ``receiver``, looked up by the stride of ranks that its own rank falls in."""
-    cells = staged(
-        matrix.selectExpr("*", "sum(count) OVER (PARTITION BY sender ORDER BY receiver) AS stop")
-        .selectExpr("sender", "int(receiver)", "stop - count AS start", "stop")
-        .selectExpr("*", f"explode(sequence(start div {stride}, (stop - 1) div {stride})) AS stride")
-    )
+def _dealt(pinned: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    """Each record with its ``rank`` in its sender's permutation, and the ``shard`` whose cell holds that rank."""
+    in_order = named(cells="sort_array(collect_list(struct(stop, shard)))")
+    by_sender = cells.groupBy("sender").agg(*in_order).selectExpr("sender", "cells.stop AS stops", "cells.shard AS ids")
     # Sorting by content first gives a retried task the same order, even if its rows arrive in another.
     ranked = (
         pinned.sortWithinPartitions("content")
         .selectExpr("record", f"xxhash64({seed}, 'send', monotonically_increasing_id()) AS lot")
         .sortWithinPartitions("lot")
         .selectExpr("record", "bigint(spark_partition_id()) AS sender", f"{_ROW_IN_PARTITION} AS rank")
-        .selectExpr("*", f"rank div {stride} AS stride")
     )
-    lookup = F.broadcast(cells) if is_light(cells) else cells
-    return ranked.join(lookup, ["sender", "stride"]).where("rank >= start AND rank < stop")
-
-
-def _received(dealt: DataFrame, layout: _Layout, seed: int) -> DataFrame:
-    order = f"xxhash64({seed}, 'receive', sender, rank), sender, rank"
-    slot = f"{layout.first_slot} + row_number() OVER (PARTITION BY shard, receiver ORDER BY {order}) - 1"
-    return (
-        dealt.repartitionById(layout.size, "receiver")
-        .selectExpr("*", f"{layout.shard} AS shard")
-        .selectExpr("record", "shard", f"{slot} AS slot")
-        .select("record.*", "shard", "slot")
+    shard = "ids[size(filter(stops, stop -> stop <= rank))] AS shard"
+    return _joined(ranked, by_sender, "sender").selectExpr("record", "sender", "rank", shard)
+
+
+def _received(dealt: DataFrame, cells: DataFrame, shards: int, pieces: int, seed: int) -> DataFrame:
+    """The exchange and the second permutation.
+
+    A row's key follows from its sender and rank, so the matrix alone tells how many rows each receiver will get.
+    """
+    key = uniform(seed, "'receive'", "sender", "rank")
+    receiver, size = f"shard * {pieces} + least(int({key} * {pieces}), {pieces - 1}) AS receiver", _RANKS_PER_ARRAY
+    first_slots = (
+        cells.selectExpr("*", f"explode(sequence(stop - count, stop - 1, {size})) AS start")
+        .repartition(cells.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(sequence(start, least(start + {size}, stop) - 1)) AS rank")
+        .groupBy("shard", F.expr(receiver))
+        .count()
+        .selectExpr("receiver", "sum(count) OVER (PARTITION BY shard ORDER BY receiver) - count AS first_slot")
     )
+    slot = f"first_slot + row_number() OVER (PARTITION BY shard, receiver ORDER BY {key}, sender, rank) - 1"
+    exchanged = dealt.selectExpr("*", receiver).repartitionById(shards * pieces, "receiver")
+    slotted = _joined(exchanged, first_slots, "receiver").selectExpr("record", "shard", f"{slot} AS slot")
+    return slotted.select("record.*", "shard", "slot")
+
+
+def _joined(rows: DataFrame, table: DataFrame, task: str) -> DataFrame:
+    """Rows with their task's row of a table, by broadcast if that is light. No task's rows make a hot key."""
+    table = staged(table)
+    return rows.join(F.broadcast(table) if is_light(table) else table, task)
 
 
 def _content_hash(rows: DataFrame) -> str:

@@ -10,7 +10,8 @@ from larder.errors import InputError
 from larder.llm import sharding
 from larder.llm.queries import shard_manifest
 from larder.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
-from tests.helpers import assert_same_rows, stored_rows
+from larder.sources.folders import Folder
+from tests.helpers import assert_same_rows, executed_plan, stored_rows
 from tests.llm.corpus import ODD_DOCUMENTS, assert_columns_passed_through, documents, prose, with_clashing_columns
 
 
@@ -52,6 +53,23 @@ def test_written_shards_are_exact_sorted_and_mixed_even_with_a_hot_row(spark, tm
         shuffle_into_shards(table, str(tmp_path))
 
 
+def test_many_senders_make_a_matrix_of_senders_by_shards_and_one_exchange(spark, monkeypatch):
+    def recorded(folder, name, rows, *partitioning):
+        plans[name], written = executed_plan(rows), write(folder, name, rows, *partitioning)
+        sizes.append(written.count())
+        return written
+
+    plans, sizes, write = {}, [], Folder.write_parquet
+    monkeypatch.setattr(Folder, "write_parquet", recorded)
+    monkeypatch.setattr(sharding, "MAX_CELLS", 40 * 3)
+    rows = shuffle_into_shards(spark.range(6_000, numPartitions=80), shards=3).collect()
+    assert_even_and_gapless(rows, 3)
+    assert max(sizes[:-1]) == 40 * 3 and plans[sharding.SHARDS_TABLE].count("- Exchange") == 1
+    # As in a plain shuffle, where a row starts says nothing about where in which shard it ends.
+    table = np.bincount([row.id // 300 * 30 + row.shard * 10 + row.slot // 200 for row in rows], minlength=600)
+    assert ((table - 10) ** 2 / 10).sum() == pytest.approx(19 * 29, rel=0.2)
+
+
 def test_odd_rows_and_fewer_rows_than_shards(spark):
     given = [*ODD_DOCUMENTS, (None, None), (1, prose("long", 300_000))]
     table = with_clashing_columns(documents(spark, given)).selectExpr("*", "'old' AS shard")

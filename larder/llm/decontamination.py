@@ -3,12 +3,12 @@
 Each task cuts its documents into shards of a few megabytes, builds a suffix array over a shard's words
 and binary-searches every suffix of every test item in it. A word that no item has cannot be part of a
 match, so it breaks the suffixes, which keeps sorting short. For one block of items the corpus is read once
-and never shuffled. Each further block costs a scan that keeps only its matches, and all are joined back once.
+and never shuffled. Each further block costs a scan that keeps only its findings, and all are joined back once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and they are
 compared exactly. Null texts have no words and match nothing; texts of any length are searched whole.
 Every row of the documents gets its own result, whatever its id. Repeated items count once, and an item
-without an id goes by the empty string.
+without an id goes by the empty string. An empty table of documents gives no rows, and one of items no matches.
 """
 
 import pickle
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql import named
-from larder.llm.suffix_array import SuffixArray, leading_words
+from larder.llm.suffix_array import SuffixArray
 from larder.llm.tables import NO_ID, attach
 from larder.llm.words import (
     LETTERS_AND_DIGITS,
@@ -44,53 +44,60 @@ SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
 _OCCURRENCES_PER_STEP = 2**19
-_MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_OVERLAP = "n_words bigint, spans array<struct<start bigint, end bigint>>, item_ids array<string>, longest bigint"
+_LOCATIONS = "doc_id bigint, start bigint, length bigint, item_id string, item_start bigint"
 _TEXT_DIGEST = "unhex(sha2(document.text, 256))"
 _LONGEST = "item_id string, item_start bigint, length bigint, doc_id bigint, start bigint"
 
 
-def with_matches(documents: DataFrame, items: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
-    """Add ``n_words`` and the ``matches`` with the ``text`` of test items, in order of their start.
+def contamination_report(documents: DataFrame, items: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
+    """Per document, how many words lie in matches (``n_hit``), the sorted ``item_ids`` and the ``longest_match``.
 
-    A match cannot be extended either way, and it has at least ``min_words`` or is a whole item. It is a
-    struct of ``start``, ``length``, ``item_id`` and ``item_start``, all counted in words from 0.
+    A match with the ``text`` of a test item has at least ``min_words``, or is the whole item. A passage that many
+    items share is located once, so a row grows with its occurrences plus its items, and not with their product.
     """
-    *earlier, last = _broadcast_blocks(items, min_words)
-    rows = (
-        _with_earlier_matches(documents.selectExpr("struct(*) AS document"), earlier)
-        .withColumn("found", _matches_with(last, "document.text"))
-        .selectExpr("document", "found.n_words", "sort_array(concat(earlier, found.matches)) AS matches")
-    )
-    document = F.col("document").withField("n_words", F.col("n_words")).withField("matches", F.col("matches"))
-    return rows.select(document.alias("document")).select("document.*")
-
-
-def contamination_report(documents: DataFrame, items: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
-    """Per document, how many words lie in matches (``n_hit``), the sorted ``item_ids`` and the ``longest_match``."""
-    reach = "greatest(seen.reach, hit.start + hit.length)"
+    reach = "greatest(seen.reach, span.end)"
     covered = (
-        "aggregate(matches, struct(0L AS words, 0L AS reach), (seen, hit) -> "
-        f"struct(seen.words + {reach} - greatest(seen.reach, hit.start) AS words, {reach} AS reach)).words"
+        "aggregate(sort_array(flatten(overlaps.spans)), struct(0L AS words, 0L AS reach), (seen, span) -> "
+        f"struct(seen.words + {reach} - greatest(seen.reach, span.start) AS words, {reach} AS reach)).words"
     )
-    return with_matches(documents.select("doc_id", "text"), items, min_words).selectExpr(
-        "doc_id",
-        "n_words",
+    return _with_overlaps(documents.select("doc_id", "text"), items, min_words).selectExpr(
+        "document.doc_id",
+        "overlaps[0].n_words AS n_words",
         f"{covered} AS n_hit",
-        "sort_array(array_distinct(matches.item_id)) AS item_ids",
-        "coalesce(array_max(matches.length), 0) AS longest_match",
+        "sort_array(array_distinct(flatten(overlaps.item_ids))) AS item_ids",
+        "array_max(overlaps.longest) AS longest_match",
     )
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
     """The documents without a match, with all their columns."""
-    searched = with_matches(documents.selectExpr("text", "struct(*) AS whole"), items, min_words)
-    return searched.where("size(matches) = 0").select("whole.*")
+    return _with_overlaps(documents, items, min_words).where("array_max(overlaps.longest) = 0").select("document.*")
+
+
+def match_locations(documents: DataFrame, items: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
+    """One row per match that cannot be extended either way, with its ``start``, ``length`` and ``item_start``.
+
+    All are counted in words from 0. A passage gives a row for each of its occurrences and each item that has it.
+    """
+
+    def located(block: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                doc_ids = batch["doc_id"]
+                for (part,) in slices(batch["text"], max_bytes=SHARD_BYTES):
+                    yield from block.value.maximal_matches(doc_ids, part)
+                    doc_ids = doc_ids[len(part) :]
+
+        return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(search, _LOCATIONS)
+
+    return reduce(DataFrame.union, map(located, _broadcast_blocks(items, min_words)))
 
 
 def longest_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
     """For every test suffix whose first word occurs, the ``length`` of its longest match and one place of it.
 
-    Unlike ``with_matches`` this has no least length, so it shows how close each item comes to being leaked.
+    Unlike ``match_locations`` this has no least length, so it shows how close each item comes to being leaked.
     """
     texts = documents.selectExpr(f"coalesce(bigint(doc_id), {NO_ID}) AS doc_id", "text")
     by_task = reduce(DataFrame.union, (_longest_by_task(texts, block) for block in _broadcast_blocks(items, 1)))
@@ -124,7 +131,7 @@ class _Sequences:
 
 
 class _ItemBlock:
-    """The suffixes of some test items, sorted by their leading words so that searches run through a shard in order.
+    """The suffixes of some test items, sorted so that searches run through a shard in order.
 
     A suffix's *window* is the number of words from which a match counts.
     """
@@ -133,37 +140,55 @@ class _ItemBlock:
         words = Words(texts, LETTERS_AND_DIGITS)
         self.item_ids, self.vocabulary = item_ids, words.strings().unique()
         self.items = items = _Sequences(words, self.vocabulary)
-        keys, depth = leading_words(items.ids, len(self.vocabulary))
-        starts = np.flatnonzero(items.ids)
-        self.starts = starts[keys[starts].argsort()]
+        self.suffixes, self.min_words = SuffixArray(items.ids, len(self.vocabulary)), min_words
+        self.starts, self.keys = self.suffixes.order, self.suffixes.keys
         item, offset = items.locate(self.starts)
         self.lengths, self.windows = items.counts[item] - offset, np.minimum(items.counts[item], min_words)
-        self.keys = keys[self.starts]
-        self.past_window = (1 << len(self.vocabulary).bit_length() * np.maximum(depth - self.windows, 0)) - 1
+        unused_words = np.maximum(self.suffixes.key_words - self.windows, 0)
+        self.past_window = (1 << len(self.vocabulary).bit_length() * unused_words) - 1
 
     def index(self, texts: Sequence[bytes]) -> tuple[_Sequences, SuffixArray]:
         """A shard of training texts and its suffix array."""
         shard = _Sequences(Words(texts, LETTERS_AND_DIGITS), self.vocabulary)
         return shard, SuffixArray(shard.ids, len(self.vocabulary))
 
-    def maximal_matches(self, texts: Sequence[bytes]) -> pa.Array:
-        """Per text, its number of words and its matches."""
+    def overlaps(self, texts: Sequence[bytes]) -> pa.Array:
+        """Per text, its ``_OVERLAP``: the spans of words that matches cover, their items, and the longest."""
         shard, suffixes = self.index(texts)
-        found = np.hstack([np.empty((3, 0), np.int64), *self._extended(suffixes, *self._windows_in(suffixes))])
-        positions, lengths, item_positions = found[:, found[0].argsort()]
-        item, item_start = self.items.locate(item_positions)
-        matches = as_struct(
-            start=shard.locate(positions)[1], length=lengths, item_id=self.item_ids.take(item), item_start=item_start
+        tests, first, counts = self._windows_in(suffixes)
+        _, distinct, window_of = np.unique([first, self.windows[tests]], axis=1, return_index=True, return_inverse=True)
+        slots, window = ranges(first[distinct], counts[distinct]), np.arange(len(distinct)).repeat(counts[distinct])
+        positions, widths = suffixes.order[slots], self.windows[tests[distinct]][window]
+        text = shard.locate(positions)[0]
+
+        size, breaks = len(shard.ids), np.flatnonzero(shard.ids == 0)
+        is_covered = (np.bincount(positions, minlength=size) - np.bincount(positions + widths, minlength=size)).cumsum()
+        starts, ends = np.flatnonzero(np.diff(is_covered > 0, prepend=False)).reshape(-1, 2).T
+        spans = as_struct(start=shard.locate(starts)[1], end=shard.locate(ends)[1])
+
+        to_break, longest = breaks[breaks.searchsorted(positions)] - positions, np.zeros(len(texts), np.int64)
+        lengths, _ = self.suffixes.longest(shard.ids, positions, to_break, suffixes.keys[slots])
+        np.maximum.at(longest, text, np.where(lengths >= self.min_words, lengths, widths))
+
+        holder, item = _linked(window, text, window_of, self.items.locate(self.starts[tests])[0])
+        return as_struct(
+            n_words=shard.counts,
+            spans=as_lists(spans, starts.searchsorted(shard.starts)),
+            item_ids=as_lists(self.item_ids.take(item), holder.searchsorted(np.arange(len(texts) + 1))),
+            longest=longest,
         )
-        return as_struct(n_words=shard.counts, matches=as_lists(matches, positions.searchsorted(shard.starts)))
+
+    def maximal_matches(self, doc_ids: pa.Array, texts: Sequence[bytes]) -> Iterator[pa.RecordBatch]:
+        """The ``_LOCATIONS`` of all matches, a bounded number at a time."""
+        shard, suffixes = self.index(texts)
+        for positions, lengths, item_positions in self._extended(suffixes, *self._windows_in(suffixes)):
+            (text, start), (item, item_start) = shard.locate(positions), self.items.locate(item_positions)
+            in_item = {"item_id": self.item_ids.take(item), "item_start": item_start}
+            yield pa.record_batch({"doc_id": doc_ids.take(text), "start": start, "length": lengths, **in_item})
 
     def longest_in(self, suffixes: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
-        """Per test suffix, the length and position of its longest match, which lies next to its own slot."""
-        low, high = suffixes.keys.searchsorted(self.keys), suffixes.keys.searchsorted(self.keys, "right")
-        slots = suffixes.bisect(self.items.ids, self.starts, self.lengths, low, high, "left")
-        neighbours = np.pad(suffixes.order, 1, constant_values=len(suffixes.ids) - 1)[[slots, slots + 1]]
-        before, after = (suffixes.common_prefix(side, self.items.ids, self.starts, self.lengths) for side in neighbours)
-        return np.maximum(before, after), np.where(before > after, *neighbours)
+        """Per test suffix, the length and position of its longest match."""
+        return suffixes.longest(self.items.ids, self.starts, self.lengths, self.keys)
 
     def _windows_in(self, suffixes: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Test suffixes, with the first slot and the number of the shard's suffixes that share their window."""
@@ -214,28 +239,40 @@ def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
             yield items.sparkSession.sparkContext.broadcast(_WithCode(suffixes))
 
 
-def _matches_with(block: Broadcast, text: str) -> Column:
-    def maximal_matches(texts: Sequence[bytes]) -> pa.Array:
-        return block.value.maximal_matches(texts)
+def _linked(window: np.ndarray, text: np.ndarray, item_window: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a text and an item that have a window in common, in order."""
+    window, text = np.divmod(np.unique(window << 32 | text), 2**32)
+    item_window, item = np.divmod(np.unique(item_window << 32 | item), 2**32)
+    first, pairs = window.searchsorted(item_window), np.empty(0, np.int64)
+    counts = window.searchsorted(item_window, "right") - first
+    for run in bounded_runs(counts, _OCCURRENCES_PER_STEP):
+        pairs = np.union1d(pairs, text[ranges(first[run], counts[run])] << 32 | item[run].repeat(counts[run]))
+    return np.divmod(pairs, 2**32)
+
 
-    return text_function(maximal_matches, f"n_words bigint, matches {_MATCHES}", SHARD_BYTES)(text)
+def _overlap_with(block: Broadcast) -> Column:
+    def overlaps(texts: Sequence[bytes]) -> pa.Array:
+        return block.value.overlaps(texts)
 
+    return text_function(overlaps, _OVERLAP, SHARD_BYTES)("document.text")
 
-def _with_earlier_matches(rows: DataFrame, blocks: Sequence[Broadcast]) -> DataFrame:
-    """Each ``document`` with its matches in some blocks, ``earlier``. No task holds more than one block."""
-    none = f"CAST(array() AS {_MATCHES})"
-    if not blocks:
-        return rows.selectExpr("document", f"{none} AS earlier")
-    rows = rows.selectExpr("document", f"{_TEXT_DIGEST} AS digest")
+
+def _with_overlaps(documents: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """Each ``document`` with its ``overlaps`` with the blocks of items. No task holds more than one block."""
+    (*earlier, last), rows = _broadcast_blocks(items, min_words), documents.selectExpr("struct(*) AS document")
+    overlaps = F.array(_overlap_with(last))
 
     def hits(block: Broadcast) -> DataFrame:
         # A generator, so that the filter does not search every text a second time.
-        searched = rows.select("digest", F.inline(F.array(_matches_with(block, "document.text"))))
-        return staged(searched.where("size(matches) > 0").dropDuplicates(["digest"]))
-
-    by_text = reduce(DataFrame.union, map(hits, blocks)).groupBy("digest")
-    found = staged(by_text.agg(*named(matches="flatten(collect_list(matches))")))
-    return attach(rows, found, "digest", how="left").selectExpr("document", f"coalesce(matches, {none}) AS earlier")
+        searched = rows.select("digest", F.explode(F.array(_overlap_with(block))).alias("overlap"))
+        return staged(searched.where("overlap.longest > 0").dropDuplicates(["digest"]))
+
+    if earlier:
+        rows = rows.selectExpr("document", f"{_TEXT_DIGEST} AS digest")
+        by_text = reduce(DataFrame.union, map(hits, earlier)).groupBy("digest")
+        rows = attach(rows, staged(by_text.agg(*named(earlier="collect_list(overlap)"))), "digest", how="left")
+        overlaps = F.concat(overlaps, F.coalesce("earlier", F.array()))
+    return rows.select("document", overlaps.alias("overlaps"))
 
 
 def _longest_by_task(texts: DataFrame, block: Broadcast) -> DataFrame:

@@ -13,11 +13,11 @@ class SuffixArray:
 
     def __init__(self, ids: np.ndarray, vocabulary_size: int) -> None:
         self.ids = ids
-        keys, depth = leading_words(ids, vocabulary_size)
+        keys, self.key_words = leading_words(ids, vocabulary_size)
         positions = np.flatnonzero(ids)
         self.order = positions[keys[positions].argsort()]
         self.keys = keys[self.order]
-        self._sort_ties(depth)
+        self._sort_ties(self.key_words)
 
     def _sort_ties(self, depth: int) -> None:
         """Prefix doubling: suffixes that agree in ``depth`` words are sorted by the rank of what follows."""
@@ -34,6 +34,16 @@ class SuffixArray:
             ascending = keys.argsort()
             self.order[slots], keys, depth = positions[ascending], keys[ascending], 2 * depth
 
+    def longest(
+        self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of ``query``, the length and position of its longest match, which lies next to its own slot."""
+        low, high = self.keys.searchsorted(keys), self.keys.searchsorted(keys, "right")
+        slots = self.bisect(query, starts, lengths, low, high, "left")
+        neighbours = np.pad(self.order, 1, constant_values=len(self.ids) - 1)[np.stack([slots, slots + 1])]
+        before, after = (self.common_prefix(side, query, starts, lengths) for side in neighbours)
+        return np.maximum(before, after), np.where(before > after, *neighbours)
+
     def bisect(
         self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, low: np.ndarray, high: np.ndarray, side: str
     ) -> np.ndarray:

@@ -6,7 +6,7 @@ line. Every fingerprint is joined to its earliest position only, which keeps the
 often a passage recurs, and the match is extended both ways over the neighbouring lines. Windows inside
 the match are deleted, and overlapping windows add up to runs of any length. Where a line first occurred
 in other surroundings, the windows that its match does not cover are compared among themselves.
-Runs too short to be a window are counted exactly, to find frequent lines and copies of short documents.
+Runs too short to be a window are counted exactly, to find copies of short documents and, on request, frequent lines.
 """
 
 from pyspark.sql import DataFrame
@@ -19,22 +19,23 @@ from larder.sources.scratch import staged
 
 MIN_LINES = 3
 MIN_WORDS = 50
-MIN_OCCURRENCES = 3
 
 _KEY = document_key("text")
 _OUTER_SPACE = literal(" \t\r\v\f")
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_occurrences: int = MIN_OCCURRENCES
+    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_occurrences: int | None = None
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` lines, or of ``min_words`` words, that began earlier too.
 
-    A shorter run that began earlier goes if it is its whole document, or occurs ``min_occurrences`` times or more.
+    A shorter run that began earlier goes only if it is its whole document or, where ``min_occurrences`` is given,
+    occurs that often; that also deletes lines such as a closing brace, so it is off by default.
     "Earlier" goes by ``doc_id``, null last, and then by line, so a document may repeat itself. The numbers of
     the deleted lines, from 0, are added as ``removed_lines``. Lines are compared by 64-bit hashes, without
     outer white space; blank ones are skipped, and go only from inside a run. No row is dropped: a copy is
     left empty and a null text stays null. Rows equal in id and text are one document and get the same result.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     if min_lines < 2:
         raise ValueError("min_lines must be at least 2; use min_words=1 to delete every repeated line")
@@ -134,10 +135,11 @@ def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
     return windows.where("covered").union(copies.select(windows.columns)).select("key", "first_line", "last_line")
 
 
-def _repeated_short_runs(runs: DataFrame, min_occurrences: int) -> DataFrame:
+def _repeated_short_runs(runs: DataFrame, min_occurrences: int | None) -> DataFrame:
     """The same for every short run that has an earlier copy, and is frequent or a whole document."""
-    copies = _later_copies(runs, "content", "key, first_line", occurrences="count(DISTINCT key, first_line)")
-    return copies.where(f"whole OR occurrences >= {min_occurrences}").select("key", "first_line", "last_line")
+    is_frequent = "false" if min_occurrences is None else f"count(DISTINCT key, first_line) >= {min_occurrences}"
+    copies = _later_copies(runs, "content", "key, first_line", is_frequent=is_frequent)
+    return copies.where("whole OR is_frequent").select("key", "first_line", "last_line")
 
 
 def _later_copies(rows: DataFrame, of: str, position: str, **aggregates: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -18,14 +19,14 @@ def runs_in(text, longest):
             yield run, range(numbers[0], numbers[-1] + 1), len(run) == len(worded)
 
 
-def by_remembering_every_run(rows, min_lines, min_words, min_occurrences=3):
+def by_remembering_every_run(rows, min_lines, min_words, min_occurrences=None):
     counts = Counter(run for _, text in set(rows) for run, _, _ in runs_in(text, min_lines))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, removed = (text or "").split("\n"), set()
         for run, numbers, whole in runs_in(text, min_lines):
             long = len(run) == min_lines or len(WORD.findall(" ".join(run))) >= min_words
-            if run in seen and (long or whole or counts[run] >= min_occurrences):
+            if run in seen and (long or whole or counts[run] >= (min_occurrences or math.inf)):
                 removed.update(numbers)
             seen.add(run)
         rest = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -34,7 +35,7 @@ def by_remembering_every_run(rows, min_lines, min_words, min_occurrences=3):
 
 
 # Where no line is frequent enough to go by its count, the windows have to find every run.
-@pytest.mark.parametrize("thresholds", [(3, 50, 10**6), (5, 12, 10**6), (3, 50, 3)])
+@pytest.mark.parametrize("thresholds", [(3, 50, None), (5, 12, 10**6), (3, 50, 3)])
 def test_equals_brute_force_where_few_lines_recur_in_many_surroundings(spark, nothing_is_light, thresholds):
     chance = random.Random(1)
     lines = ["", "  ", *(prose(n, chance.choice([1, 2, 5, 30, 60])) for n in range(9))]
@@ -71,10 +72,15 @@ def test_frequent_lines_and_copies_of_short_documents_go(spark):
         (6, "short\n\ntext", ""),
         (7, "two", ""),
     ]
-    result = drop_repeated_lines(documents(spark, [(n, text) for n, text, _ in cases]))
+    result = drop_repeated_lines(documents(spark, [(n, text) for n, text, _ in cases]), min_occurrences=3)
     assert_same_rows(result.select("doc_id", "text"), [(n, rest) for n, _, rest in cases])
 
 
+def test_different_functions_keep_their_closing_braces(spark):
+    rows = [(n, f"int f{n}() {{\n    return {n};\n}}") for n in range(3)]
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_query_equals_brute_force(spark, data):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data, "documents")]
     assert_same_rows(deduplicated_lines(spark, data).drop("n_removed_lines"), by_remembering_every_run(rows, 3, 50))

@@ -49,27 +49,32 @@ class QualityRules:
     """When a line fails, and when a document does.
 
     A line is *navigation* if it has several menu separators, at least one per ``menu_item_chars``. It is
-    *boilerplate* if it is short and holds one of ``boilerplate_phrases``. It fails on *punctuation* if no
+    *boilerplate* if it is short and ``boilerplate_phrases`` cover ``phrase_share`` of it; in the first and last
+    ``edge_lines``, where a page has its frame, ``edge_phrase_share`` is enough. It fails on *punctuation* if no
     sentence ends in it, or if symbols and exclamations make up more than ``max_noise_share`` of it.
     """
 
     menu_item_chars: int = 30
     short_line_chars: int = 120
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    phrase_share: float = 0.5
+    edge_phrase_share: float = 0.3
+    edge_lines: int = 2
     max_noise_share: float = 0.12
     max_lost_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
 
-    def failure(self, line: str) -> str:
+    def failure(self, line: str, is_at_edge: str = "false") -> str:
         """SQL for the first rule that a line fails; null if it is blank or passes."""
         phrases = "|".join(rf"\Q{phrase}\E" for phrase in self.boilerplate_phrases) or "(?!)"
-        has_phrase = f"{line} RLIKE " + literal(rf"(?iu)\b(?:{phrases})\b")
-        length = f"length({line})"
+        length, pattern = f"length({line})", literal(rf"(?iu)\b(?:{phrases})\b")
+        covered = f"{length} - length(regexp_replace({line}, {pattern}, ''))"
+        enough = f"IF({is_at_edge}, {self.edge_phrase_share}, {self.phrase_share}) * {length}"
         rules = [
             (f"NOT {line} RLIKE {WORD}", None),
             (f"{_count(line, _MENU_SEPARATOR)} >= greatest(2, {length} / {self.menu_item_chars})", "navigation"),
-            (f"{length} <= {self.short_line_chars} AND {has_phrase}", "boilerplate"),
+            (f"{length} <= {self.short_line_chars} AND {covered} >= {enough}", "boilerplate"),
             (f"NOT {line} RLIKE {_SENTENCE_END}", "punctuation"),
             (f"{_count(line, _NOISE)} > greatest(3, {self.max_noise_share} * {length})", "punctuation"),
         ]
@@ -82,7 +87,7 @@ def with_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     ``base_failed`` marks a text with too few words, or too many in three-word windows that it repeats. A
     document is ``kept`` unless that holds or its failed lines have more than ``max_lost_share`` of its
     characters. A null text counts as empty, and so fails. Texts of any length count whole, and every row is
-    judged on its own, whatever its id.
+    judged on its own, whatever its id. An empty table gives an empty one.
     """
     rows = documents.selectExpr("struct(*) AS document", "coalesce(text, '') AS text")
     judged = rows.selectExpr("document", f"{computed_once(_quality('text', rules))} AS quality")
@@ -112,9 +117,11 @@ def _quality(text: str, rules: QualityRules) -> str:
         "lost_share": "lost",
         "clean_text": "array_join(filter(lines, line -> line.failure IS NULL).text, '\\n')",
     }
+    failure = rules.failure("line", f"least(number, size(raw_lines) - 1 - number) < {rules.edge_lines}")
     return let(
         f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})",
-        lines=f"transform(split({text}, '\\n'), line -> struct(line AS text, {rules.failure('line')} AS failure))",
+        raw_lines=f"split({text}, '\\n')",
+        lines=f"transform(raw_lines, (line, number) -> struct(line AS text, {failure} AS failure))",
         failed="filter(lines, line -> line.failure IS NOT NULL)",
         lost=f"length(concat_ws('', failed.text)) / greatest(1, length({text}) - size(lines) + 1)",
         worded=f"filter(lines.text, line -> line RLIKE {WORD})",

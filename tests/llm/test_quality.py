@@ -1,6 +1,8 @@
+import random
+import re
 from collections import Counter
 
-from larder.llm.quality import QualityRules, clean_documents, with_quality
+from larder.llm.quality import BOILERPLATE_PHRASES, QualityRules, clean_documents, with_quality
 from larder.llm.queries import quality_verdicts
 from larder.llm.queries_sql import QUALITY_COUNTS
 from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan, stored_rows
@@ -19,6 +21,35 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_failure(line, is_at_edge):
+    covered = sum(map(len, re.findall(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b", line)))
+    return bool(WORD.search(line)) and (
+        len(re.findall(" [|>»›·•/] ", line)) >= max(2, len(line) / 30)
+        or (len(line) <= 120 and 10 * covered >= (3 if is_at_edge else 5) * len(line))
+        or not re.search(r"[.!?:;](?:\s|$)", line)
+        or len(re.findall("[#*$%&~^=_!?]", line)) > max(3, 0.12 * len(line))
+    )
+
+
+def plain_verdict(text):
+    lines = text.split("\n")
+    clean = [line for at, line in enumerate(lines) if not plain_failure(line, at < 2 or at >= len(lines) - 2)]
+    lost = (len("".join(lines)) - len("".join(clean))) / max(1, len("".join(lines)))
+    return not plain_counts(text)[-1] and lost <= 0.3, "\n".join(clean)
+
+
+def test_verdicts_equal_plain_python_and_sentences_that_merely_hold_a_phrase_stay(spark):
+    sentences = ["The mill was powered by water until 1920.", "Children who read more learn faster."]
+    frame = ["Example Pantry Ltd, 2020. All rights reserved.", "Read more.", "a | b | c.", "BUY!! NOW!!", "", "no end"]
+    chance, texts = random.Random(1), [*sentences]
+    for n in range(150):
+        choices = [*sentences, *frame, *(prose((n, at), 25) + "." for at in range(4))]
+        texts.append("\n".join(chance.sample(choices, chance.randint(1, 12))))
+    found = with_quality(documents(spark, enumerate(texts))).select("quality.kept", "quality.clean_text").collect()
+    assert list(map(tuple, found)) == list(map(plain_verdict, texts)) and {row.kept for row in found} == {False, True}
+    assert [row.clean_text for row in found[:2]] == sentences
+
+
 def test_counts_equal_plain_python(spark):
     texts = ["a", "a a a", "a a a a", "a b c\na b c\n\n\na b c \n<#|>", prose(1, 49), prose(1, 50), prose(2, 300, 6)]
     rows = [*enumerate(texts), *ODD_DOCUMENTS, (0, "a"), (20, prose("long", 150_000, 120))]

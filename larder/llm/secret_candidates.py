@@ -6,11 +6,13 @@ from collections import Counter
 from collections.abc import Container, Iterator
 from itertools import pairwise
 
-# Generous on purpose: the forest removes the false positives. A group's name is the finding's rule.
+# Generous on purpose: values of any length are proposed, and the forest removes the false positives. A group's
+# name is the finding's rule. A value ends where an address begins, so no text is scanned twice.
 _CANDIDATE = re.compile(
     r"""(?P<private_key>-----BEGIN\ [A-Z ]{0,20}PRIVATE\ KEY-----[\w+/=\s\\]*+(?:-----END\ [A-Z ]{11,31}-----)?)
-    | ://[^\s/:@]++:(?P<url_password>[^\s/@]{6,}+)@
-    | [=:]\ *+(?:["'](?P<quoted_value>[^\s"']{8,}+)["'] | (?P<assigned_value>[^\s"'=:/][^\s"'&;,]{7,}+))
+    | ://[^\s/:@]++:(?P<url_password>[^\s/@]++)@
+    | [=:]\ *+["'](?P<quoted_value>(?:[^\s"':]++|:(?!//))++)["']
+    | [=:]\ *+(?P<assigned_value>[^\s"'=:/](?:[^\s"'&;,:]++|:(?!//))*+)
     | (?<![\w+/-])(?=[\w+/-]{16})(?P<long_token>.[a-z_+/-]*+[A-Z0-9][\w+/-]*+={0,2}(?![\w"']))""",
     re.ASCII | re.VERBOSE,
 )
@@ -44,7 +46,9 @@ FEATURES = (
     "hexadecimal",
     "dictionary_coverage",
     "known_prefix",
+    "code_punctuation",
     "is_assigned",
+    "is_quoted",
     *_PATH_KINDS,
     "secret_word_before",
     "harmless_word_before",
@@ -64,10 +68,8 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     at = 0
     while match := _CANDIDATE.search(text, at):
         start, at = match.span(match.lastgroup)
-        if (scheme_end := text.find("://", start, at)) >= 0:
-            # An address is no secret, but its password or a parameter may be.
-            at = scheme_end
-        else:
+        # An address is no secret, but its password or a parameter may be.
+        if not text.startswith("://", at):
             yield match.lastgroup, start, at
 
 
@@ -88,7 +90,9 @@ def features(path: str, text: str, start: int, end: int, dictionary: Container[s
         -sum(count * math.log2(count / len(value)) for count in Counter(value).values()) / len(value),
         *(share / len(value) for share in shares),
         bool(_KEY_PREFIX.match(value)),
+        sum(map(value.count, "._()[]{}<>%")),
         bool(_ASSIGNMENT.search(before)),
+        before.endswith(("'", '"')),
         *(bool(kind.search(path)) for kind in _PATH_KINDS.values()),
         *(_nearness(words, cues) for words in sides for cues in (SECRET_WORDS, HARMLESS_WORDS)),
     ]

@@ -17,8 +17,6 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from larder.errors import InputError
 from larder.functions.sql import literal, named
@@ -26,12 +24,11 @@ from larder.llm import secret_candidates
 from larder.llm.expressions import uniform
 from larder.llm.secret_candidates import candidates, features
 from larder.llm.tables import document_key, join_documents
-from larder.llm.words import text_function
+from larder.llm.words import arrow_type, text_function
 from larder.sources.folders import Folder
 from larder.sources.scratch import staged
 
 MAX_EXAMPLES = 10_000
-MAX_DICTIONARY_WORDS = 20_000
 MIN_PROBABILITY = 0.5
 TREES = 60
 MAX_DEPTH = 10
@@ -53,9 +50,9 @@ class SecretFilter:
     def fit(cls, findings: DataFrame, max_examples: int = MAX_EXAMPLES) -> SecretFilter:
         """Learn from at most ``max_examples`` distinct findings, chosen by hash.
 
-        A finding is a ``path``, a ``text`` such as its line, the ``start`` and ``end`` of the candidate in
+        A finding is a ``path``, a ``text`` such as its file, the ``start`` and ``end`` of the candidate in
         it, and ``is_secret``. Those without a label or a proper span are left out. The dictionary is made of
-        the words around them. Without any finding this raises ``InputError``.
+        all words that occur in two of their texts. Without any finding this raises ``InputError``.
         """
         usable = (
             findings.selectExpr("coalesce(path, '') AS path", "text", "start", "end", "double(is_secret) AS label")
@@ -103,13 +100,14 @@ def find_secrets(files: DataFrame, model: SecretFilter | None, min_probability:
     It has the file's ``key``, the ``rule`` that proposed it, its ``start`` and ``end`` in code points, the
     ``fingerprint`` that equal values share, and its ``probability``. Without a model every candidate is reported.
     Texts of any length are scanned whole. Null texts and paths count as empty, and every row is scanned on its
-    own, so a repeated row repeats its findings.
+    own, so a repeated row repeats its findings. An empty table gives none.
     """
-    dictionary, kind = model.dictionary if model else frozenset(), to_arrow_type(DataType.fromDDL(_CANDIDATES))
+    dictionary = files.sparkSession.sparkContext.broadcast(model.dictionary if model else frozenset())
+    kind = arrow_type(_CANDIDATES)
 
     def described_candidates(paths: Sequence[bytes], texts: Sequence[bytes]) -> pa.Array:
         decoded = ((path.decode(errors="replace"), text.decode(errors="replace")) for path, text in zip(paths, texts))
-        return pa.array([list(_described(path, text, dictionary)) for path, text in decoded], kind)
+        return pa.array([list(_described(path, text, dictionary.value)) for path, text in decoded], kind)
 
     found = F.inline(text_function(described_candidates, _CANDIDATES)("path", "text"))
     proposed = files.select("doc_id", "path", "text").select(*named(key=_KEY), "doc_id", "path", found)
@@ -124,7 +122,11 @@ def find_secrets(files: DataFrame, model: SecretFilter | None, min_probability:
 
 
 def redact(files: DataFrame, secrets: DataFrame, mask: str = "<SECRET>") -> DataFrame:
-    """The files, with all their columns, with ``mask`` in place of what ``find_secrets`` found in them."""
+    """The files, with all their columns, with ``mask`` in place of what ``find_secrets`` found in them.
+
+    Texts of any length are masked whole, and one without findings, such as a null or empty one, stays as it is.
+    Rows equal in id and text, be the id null, get the same masks. An empty table gives an empty one.
+    """
     spans = staged(secrets.groupBy("key").agg(*named(spans="sort_array(collect_set(struct(start, end)))")))
     resume = "coalesce(get(spans, at - 1).end, 0)"
     between = f"transform(spans, (span, at) -> substring(document.text, {resume} + 1, span.start - {resume}))"
@@ -143,13 +145,12 @@ def _described(path: str, text: str, dictionary: frozenset[str]) -> Iterator[tup
 def _dictionary(examples: DataFrame) -> frozenset[str]:
     lengths = secret_candidates.DICTIONARY_WORD_LENGTHS
     around = "lower(concat(left(text, start), ' ', substring(text, end + 1)))"
-    commonest = (
+    recurring = (
         examples.selectExpr(f"explode(array_distinct(regexp_extract_all({around}, '[a-z]+', 0))) AS word")
         .where(f"length(word) BETWEEN {lengths[0]} AND {lengths[-1]}")
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .take(MAX_DICTIONARY_WORDS)
+        .where("count > 1")
     )
     cues = secret_candidates.SECRET_WORDS | secret_candidates.HARMLESS_WORDS | secret_candidates.PLACEHOLDER_WORDS
-    return cues | {row.word for row in commonest}
+    return cues | set(recurring.toArrow()["word"].to_pylist())

@@ -4,13 +4,29 @@
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL v3 license"),
     "Apache-2.0": ("Apache License, Version 2.0",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSD-4-Clause": ("BSD 4-Clause License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("Business Source License 1.1",),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
+    "CC-BY-NC-ND-4.0": (
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "CC BY-NC-ND 4.0",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "CC BY-NC-SA 4.0",
+    ),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CDDL-1.0": ("Common Development and Distribution License, Version 1.0",),
+    "EPL-1.0": ("Eclipse Public License, version 1.0",),
+    "EPL-2.0": ("Eclipse Public License, version 2.0",),
+    "EUPL-1.2": ("European Union Public Licence, version 1.2",),
     "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
     "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
     "GPL-1.0": ("GNU General Public License, version 1",),
@@ -23,7 +39,9 @@ _NAMES = {
     "MIT": ("MIT License",),
     "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "SSPL-1.0": ("Server Side Public License, version 1",),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
 }
 
 # The header that the GNU licences recommend, and the name and version that each puts in it.

@@ -57,6 +57,20 @@ _LEAD_IN = literal(
     r"|spdx-license-identifier|(?<=\d)\.0\b|v(?=\d)"
 )
 
+# A file that says this has a licence of its own, whether or not it is recognised.
+_EXPLICIT_GRANT = literal(
+    r"(?i)\blicen[sc]ed\s++under\b|\b(?:released|distributed|published|available)\s++under\b[^\n]{0,100}?licen[sc]e"
+)
+
+# An SPDX tag, and each licence in its expression, without any exception or choice of later versions.
+_OPERAND = r"[( ]*+[\w.+-]++[) ]*+"
+_TAG = literal(rf"(?i)spdx-license-identifier:\t*+({_OPERAND}(?:(?:AND|OR|WITH)\b{_OPERAND})*+)")
+_OPERATOR = literal(r"(?i)(?<=[ )])(?:AND|OR)(?=[ (])")
+_QUALIFIER = literal(r"(?i) WITH .*|-only|-or-later")
+
+# A licence's name may be cited without these words, but not without any other.
+_OPTIONAL_WORDS = literal(["dedication", "gnu", "international", "license", "universal", "version"])
+
 
 def template_table(spark: SparkSession, templates: Iterable[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Pairs of a ``license`` and one of its ``text``s as a table."""
@@ -69,11 +83,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     ``own_license`` and ``cosine`` are the best match of the file's notices and, in a licence file, of its title and
     its whole text. ``inherited_license`` is that of the best licence file in the nearest folder at or above it,
-    ``inherited_from``. The own one wins. A licence file that matches nothing is ``NOASSERTION``, which hides
-    the folders above. What follows the first recognised terms in a licence file is taken to be about bundled works.
+    ``inherited_from``. The own one wins. It is ``NOASSERTION``, which hides the folders above, for a licence file or
+    an explicit grant that matches nothing. SPDX tags go before all else, and each of their licences must match
+    exactly; several are joined by OR if all are alternatives, and else by AND.
+
+    What follows the first recognised terms in a licence file is taken to be about bundled works.
     Ties go to a licence file's first title or section, as its terms may cite other licences, and else to the
     first name. A null text has no notice, and a null path no folder.
     Notices and titles are sought in the whole text, and repeated rows each get the same result.
+    An empty table gives an empty one.
     """
     templates = template_table(files.sparkSession) if templates is None else templates
     files = files.selectExpr("doc_id", "path", "coalesce(text, '') AS text", f"path RLIKE {_LICENSE_FILE} AS governs")
@@ -82,11 +100,17 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     notices = scanned.selectExpr("key", "inline(notices)").selectExpr(
         "*", "unhex(md5(text)) AS notice", f"{word_count('text')} >= {_TERMS_WORDS} AS states_terms"
     )
-    matches = best_templates(notices.select("notice", "text").distinct(), templates).where(f"cosine >= {min_cosine}")
-    own = staged(_own(attach(notices.drop("text"), staged(matches), "notice")))
+    operands = _tag_operands(notices)
+    texts = notices.select("notice", "text").union(operands.select("notice", "text")).distinct()
+    matches = staged(best_templates(texts, templates, whole_names=True).where(f"cosine >= {min_cosine}"))
+    by_tags = _tagged(attach(operands, matches, "notice", how="left")).selectExpr("*", "0 AS rank")
+    by_notices = _own(attach(notices.drop("text"), matches, "notice")).selectExpr("*", "1 AS rank")
+    first_ranked = named(license="min_by(license, rank)", cosine="min_by(cosine, rank)")
+    own = staged(by_tags.union(by_notices).groupBy("key").agg(*first_ranked))
+    has_own = f"governs OR exists(notices, notice -> notice.text RLIKE {_EXPLICIT_GRANT}) AS has_own"
     judged = staged(
-        attach(scanned.drop("notices"), own, "key", how="left").selectExpr(
-            "* EXCEPT (license)", f"coalesce(license, IF(governs, '{UNRECOGNISED}', NULL)) AS license"
+        attach(scanned.selectExpr("* EXCEPT (notices)", has_own), own, "key", how="left").selectExpr(
+            "* EXCEPT (license)", f"coalesce(license, IF(has_own, '{UNRECOGNISED}', NULL)) AS license"
         )
     )
     return attach(judged, _inherited(judged), "folder", how="left").selectExpr(
@@ -100,10 +124,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     )
 
 
-def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
+def best_templates(notices: DataFrame, templates: DataFrame, whole_names: bool = False) -> DataFrame:
     """The ``license`` and ``cosine`` of the closest template for each ``notice`` whose ``text`` shares a term with one.
 
     Terms are weighted by their rarity among the templates, so a file's score does not depend on other files.
+    Names of licences differ in a word or two, so with ``whole_names`` a short template counts only for a notice that
+    has all its telling words.
     """
     templates = templates.select("license", "text").dropna().distinct().selectExpr("*", "xxhash64(text) AS template")
     template_count = templates.count()
@@ -111,16 +137,39 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     rarity = staged(template_terms.groupBy("term").count())
     weight = f"frequency * (1 + ln({1 + template_count} / (1 + coalesce(count, 0))))"
     norm = f"sqrt(sum(pow({weight}, 2)) OVER (PARTITION BY {{}}))"
+    of_template = "OVER (PARTITION BY license, template)"
+    is_name = f"{whole_names} AND count(*) {of_template} < {_TERMS_WORDS}"
+    is_telling = f"{is_name} AND NOT contains(term, ' ') AND NOT array_contains({_OPTIONAL_WORDS}, term)"
     postings = staged(
-        template_terms.join(rarity, "term").selectExpr(
-            "term", "license", "template", f"{weight} / {norm.format('license, template')} AS template_weight"
-        )
+        template_terms.join(rarity, "term")
+        .selectExpr("*", f"{weight} / {norm.format('license, template')} AS template_weight", f"{is_telling} AS tells")
+        .selectExpr("* EXCEPT (frequency, count)", f"count_if(tells) {of_template} AS telling_words")
     )
     vectors = attach(_term_frequencies(notices, "notice"), rarity, "term", how="left").selectExpr(
         "notice", "term", f"{weight} / {norm.format('notice')} AS weight"
     )
-    cosines = named(cosine="round(sum(weight * template_weight), 9)")
-    return _best(attach(vectors, postings, "term").groupBy("notice", "license", "template").agg(*cosines), "notice")
+    cosines = named(cosine="round(sum(weight * template_weight), 9)", is_whole="count_if(tells) = max(telling_words)")
+    scored = attach(vectors, postings, "term").groupBy("notice", "license", "template").agg(*cosines)
+    return _best(scored.where("is_whole"), "notice")
+
+
+def _tag_operands(notices: DataFrame) -> DataFrame:
+    """Each licence in each SPDX ``expression`` of a file, as a notice of its own."""
+    return (
+        notices.where("section = 0")
+        .selectExpr("key", f"explode(regexp_extract_all(text, {_TAG})) AS expression")
+        .selectExpr("key", "trim(expression) AS expression", f"explode(split(expression, {_OPERATOR})) AS operand")
+        .selectExpr("key", "expression", f"regexp_replace(operand, {_QUALIFIER}, '') AS text")
+        .selectExpr("*", "unhex(md5(text)) AS notice")
+    )
+
+
+def _tagged(operands: DataFrame) -> DataFrame:
+    """Per ``key``, what its tags say, given the match of each operand."""
+    is_choice = "min(expression) = max(expression) AND NOT any(expression RLIKE '(?i)[ )]AND[ (]')"
+    combined = f"array_join(sort_array(collect_set(license)), IF({is_choice}, ' OR ', ' AND '))"
+    verdict = named(license=f"IF(every(cosine <=> 1), {combined}, '{UNRECOGNISED}')", cosine="min(coalesce(cosine, 0))")
+    return operands.groupBy("key").agg(*verdict)
 
 
 def _candidates() -> str:

@@ -1,6 +1,7 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -83,6 +84,43 @@ def test_files_inherit_from_the_nearest_licensed_folder(spark, nothing_is_light)
     assert_same_rows(found, [(path, name, folder) for path, _, name, folder in tree])
 
 
+def test_a_file_with_a_licence_of_its_own_never_takes_that_of_its_folder(spark):
+    tags = {
+        "GPL-2.0 WITH Linux-syscall-note": "GPL-2.0",
+        "GPL-3.0-or-later": "GPL-3.0",
+        "LGPL-2.1+": "LGPL-2.1",
+        "(MIT OR Apache-2.0)": "Apache-2.0 OR MIT",
+        "(MIT OR ISC) AND GPL-2.0-only": "GPL-2.0 AND ISC AND MIT",
+        **{name: name for name in ("EPL-2.0", "BSD-4-Clause", "CC-BY-NC-ND-4.0", "CC-BY-NC-SA-4.0")},
+        **dict.fromkeys(("OSL-3.0", "MIT AND Pantry-1.0", "CC-BY-NC-3.0", "BSD-3-Clause-No-Nuclear"), "NOASSERTION"),
+    }
+    cases = {f"/* SPDX-License-Identifier: {tag} */\nint main;": name for tag, name in tags.items()} | {
+        "Licensed under the Server Side Public License, version 1": "SSPL-1.0",
+        "Licensed under the Pantry Public License, version 2.0": "NOASSERTION",
+        "# Released under the Do As You Please license.": "NOASSERTION",
+        "# Copyright 2020 Example Pantry Ltd.": "MIT",
+    }
+    files = [(-1, "LICENSE", LONGEST["MIT"]), *((n, f"src/{n}.c", text) for n, text in enumerate(cases))]
+    found = scan_licenses(documents(spark, files, FILES)).select("doc_id", "license")
+    assert dict(found.collect()) == {-1: "MIT"} | dict(enumerate(cases.values()))
+
+
+def test_a_random_tree_of_rewrapped_licences_agrees_with_walking_up_each_path(spark):
+    chance, names = random.Random(1), sorted(LONGEST)
+    folders = {"/".join(chance.choices("abc", k=chance.randint(1, 5))) for _ in range(150)}
+    licensed = {folder: chance.choice(names) for folder in chance.sample(sorted(folders), 30)}
+    files = [(0, f"{folder}/main.c", "code") for folder in folders]
+    for folder, name in licensed.items():
+        terms = textwrap.fill(LONGEST[name].replace("this software", "this project"), chance.randint(40, 90))
+        files.append((1, f"{folder}/COPYING", f"Copyright (c) 2021 Example Pantry Ltd\n\n{terms}"))
+
+    def nearest(path):
+        return path and (licensed.get(path) or nearest(path.rpartition("/")[0])) or None
+
+    found = scan_licenses(documents(spark, files, FILES)).select("path", "license")
+    assert dict(found.collect()) == {path: nearest(path) for _, path, _ in files}
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [], FILES)).collect() == []
 

@@ -48,7 +48,7 @@ class DeliveryTree:
         loaded = replace(wanted, files=files.where(f"status = '{LOADED}'")).records(columns, *_FILE_COLUMNS)
         return (
             files.select(*_FILE_COLUMNS)
-            .unionByName(unread, allowMissingColumns=True)
+            .unionByName(unread.selectExpr("*", "0L AS row_count"), allowMissingColumns=True)
             .selectExpr("*", "0L AS record_no")
             .unionByName(loaded.drop("_too_long").withColumnRenamed("_order", "record_no"), allowMissingColumns=True)
         )

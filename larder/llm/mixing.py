@@ -5,7 +5,8 @@ and one more with the fractional part as its chance. Drawn independently, those
 the target by chance. Instead documents duel in pairs (Deville and Tillé, 1998): words of expected mass pass
 at random from one to the other until one of them is decided, and the other meets the next. A duel keeps
 both the total mass and each document's chance. Small groups are folded side by side, and their undecided
-residuals meet in a tree, so no task sees much of a large source.
+residuals meet in a tree, so no task sees much of a large source. A document that is long for its source could
+outlast all its short rivals, and leave much to the last draw, so it first duels with all shorter ones as a pool.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,9 @@ MAX_COPIES = 3
 SEED = 42
 FAN_IN = 128
 
+# A document is long if it has more than this share of its source's words, so no source has many.
+LONG_SHARE = 0.01
+
 _KEY = document_key("source", "text")
 
 
@@ -44,7 +48,7 @@ def mixture_plan(
     ``max_copies`` times its source, the excess going to the others, and each is met to within one document.
     Null is a source like any other; one without a positive weight gets nothing, and neither does a null or
     wordless text. Rows equal in id, source and text are rounded together. The result follows from the
-    rows and the seed, not from how they are stored.
+    rows and the seed, not from how they are stored. Texts of any length count whole, and an empty table gives none.
     """
     sized = staged(
         documents.selectExpr(
@@ -94,12 +98,12 @@ def _with_targets(sized: DataFrame, weights: DataFrame, scale: float, max_copies
 
 def _rounded_up(rated: DataFrame, leaves: int, seed: int) -> DataFrame:
     """The keys of the documents that get one more copy than the whole part of their rate."""
-    undecided = (
+    documents = staged(
         rated.where("rate > floor(rate)")
         .groupBy("origin", "key", *named(node=f"pmod(xxhash64({seed}, key), ceil(documents / {FAN_IN}))"))
-        .agg(*named(size="sum(size)", mass="sum(size) * max(rate - floor(rate))"))
+        .agg(*named(size="sum(size)", chance="max(rate - floor(rate))", source_size="max(source_size)"))
     )
-    winners = []
+    undecided, winners = _after_pool_duels(documents, seed), []
     while leaves:
         # Long documents go first, so that many short ones can absorb what they leave undecided.
         entrants = f"sort_array(collect_list(struct(size, xxhash64(key, {seed}) AS lot, key, mass)), false)"
@@ -115,6 +119,32 @@ def _rounded_up(rated: DataFrame, leaves: int, seed: int) -> DataFrame:
     return reduce(DataFrame.union, winners, undecided.where(f"{last_draw} * size < mass").select("key"))
 
 
+def _after_pool_duels(documents: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``mass`` once the long ones, longest first, have each met the pool of all shorter ones."""
+    duel = let(
+        "struct(array_append(pool.masses, kept) AS masses, pool.size - own AS size, pool.mass - kept AS mass)",
+        own="rival.size",
+        lowest="greatest(0, pool.mass - (pool.size - own))",
+        highest="least(pool.mass, own)",
+        kept=f"IF({uniform(seed, 'rival.key', 0)} * (highest - lowest) < pool.mass * own / pool.size - lowest, "
+        "highest, lowest)",
+    )
+    summary = named(
+        long="sort_array(collect_list(struct(size, key)), false)",
+        whole="struct(CAST(array() AS array<double>) AS masses, max(source_size) AS size, "
+        "max(source_size * chance) AS mass)",
+    )
+    outcomes = staged(
+        documents.where(f"size > {LONG_SHARE}D * source_size")
+        .groupBy("origin")
+        .agg(*summary)
+        .selectExpr("origin", "long.key AS long_keys", f"aggregate(long, whole, (pool, rival) -> {duel}) AS rest")
+    )
+    if_long = "get(rest.masses, int(array_position(long_keys, key)) - 1)"
+    mass = f"coalesce({if_long}, size * try_divide(rest.mass, rest.size), size * chance) AS mass"
+    return attach(documents, outcomes, "origin", how="left").selectExpr("origin", "node", "key", "size", mass)
+
+
 def _duels(entrants: str, seed: int) -> str:
     """Fold entrants into the keys of those that won a whole copy and the one ``holder`` of the mass left."""
     lowest, highest = "greatest(0, mass - rival.size)", "least(mass, state.holder.size)"

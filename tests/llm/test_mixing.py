@@ -46,6 +46,15 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     assert dict(plan.groupBy("size").avg("copies").collect()) == pytest.approx(dict.fromkeys(sizes, 0.3), abs=0.04)
 
 
+def test_a_long_document_is_settled_at_the_cost_of_short_ones_and_keeps_its_chance(spark):
+    sizes = [400, 150, *[40] * 10, *[9] * 120]
+    rows = [(1_000 * source + n, "w " * size, str(source)) for source in range(300) for n, size in enumerate(sizes)]
+    weights = documents(spark, [(str(source), 1.0) for source in range(300)], WEIGHTS)
+    plan = mixture_plan(documents(spark, rows, SCHEMA), weights, scale=0.42).drop("key").toPandas()
+    assert ((plan["size"] * plan.copies).groupby(plan.source).sum() - 0.42 * sum(sizes)).abs().max() <= 9
+    assert plan.groupby("size").copies.mean().to_dict() == pytest.approx(dict.fromkeys(sizes, 0.42), abs=0.08)
+
+
 def test_query_meets_its_targets_whatever_the_layout(spark, data):
     mixture = source_mixture(spark, data)
     assert_targets_are_met(mixture.toPandas())

@@ -4,10 +4,11 @@ Each stage takes the documents that the stage before it kept. Its result is writ
 again, so no stage's work is lost with an executor and every hand-over can be inspected. Every stage reads
 texts of any length whole, passes further columns through whatever their names, and gives no rows for none.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--languages en de]
 """
 
 import argparse
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,15 @@ from larder.session import start_session
 from larder.sources.scratch import output_folder
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages that the corpus has labels for.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents whose text is in one of the ``languages``; by default, any that the corpus has labels for.
 
     A null or empty text goes, as does any without letters. A null id, ``lang`` or source is no reason to go,
     and repeated rows stay or go together. If no document has a ``lang``, all stay.
     """
-    return keep_languages(docs, LanguageModel.fit(docs))
+    return keep_languages(docs, LanguageModel.fit(docs), languages)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +75,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, languages: Collection[str] | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, writing to ``output_dir`` or to the scratch space.
 
     A stage hands over in ``<stage>.parquet``. The last writes the result itself, as ``shards.parquet/shard=N``.
@@ -82,7 +87,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     if folder.has(SHARDS_TABLE) or any(folder.has(f"{name}.parquet") for name, _ in preparations):
         raise InputError(f"{folder.path} holds the tables of an earlier run; choose another folder")
     for name, stage in preparations:
-        docs = folder.write_parquet(f"{name}.parquet", stage(spark, docs, sf_dir))
+        options = {"languages": languages} if stage is identify_language else {}
+        docs = folder.write_parquet(f"{name}.parquet", stage(spark, docs, sf_dir, **options))
     return last_stage(spark, docs, sf_dir, output_dir=folder.path)
 
 
@@ -90,5 +96,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
     parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder for the shards and for each stage's table")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep; by default all that have labels")
     arguments = parser.parse_args()
-    run(start_session(), arguments.data, arguments.output)
+    run(start_session(), arguments.data, arguments.output, arguments.languages)

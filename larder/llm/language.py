@@ -98,7 +98,8 @@ def identify_languages(texts: DataFrame, model: LanguageModel, min_confidence: f
     ``host`` and ``declared`` (a tag such as ``de-AT``) are the further evidence. All null hosts count as one,
     and a null tag says nothing. ``text_language`` is what the text alone suggests, null if it has no letters.
     Such a text is not accepted, nor is one in no known language or below ``min_confidence``. Ties go to the
-    first language in the alphabet. Every row votes and gets its own result, repeated or not.
+    first language in the alphabet. Every row votes and gets its own result, repeated or not. Texts of any length
+    count whole, and an empty table gives an empty one.
     """
     tag = "nullif(regexp_extract(lower(declared), '[a-z]+', 0), '')"
     names, width = literal(model.languages), len(model.languages)

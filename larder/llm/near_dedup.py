@@ -27,7 +27,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id linked to it) and whether it is ``kept``.
 
     A null or wordless text is linked with nothing. Texts of any length count whole. Repeated rows each
-    get the same result. Null ids come last, so ``component_id`` is null only where a group has no id.
+    get the same result. Null ids come last, so ``component_id`` is null only where a group has no id. An empty table
+    gives an empty one.
     """
     return _with_leaders(documents, similarity).selectExpr(
         "doc_id", "n_shingles", f"nullif(leader.id, {NO_ID}) AS component_id", "key = leader AS kept"

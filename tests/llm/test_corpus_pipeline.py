@@ -5,7 +5,9 @@ import pytest
 import corpus_pipeline
 from larder.errors import InputError
 from tests.helpers import assert_same_rows, stored_rows
-from tests.llm.corpus import CLASHING
+from tests.llm.corpus import CLASHING, assert_columns_passed_through, documents, prose, with_clashing_columns
+
+SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 
 def store_corpus(folder, data_dir, rows):
@@ -48,6 +50,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_path
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [3, 4, 4, 5, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 4, 4, 5, None]),
+        ("mixing", [3, 4, 4, 5, None]),
+        ("sharding", [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, small_data, name, expected):
+    # Made up for the test: null, empty and very long texts, a repeated row, a tie with it, and a null id.
+    texts = [(1, None), (2, ""), (3, prose(3, 200_000)), *[(4, prose(4, 30))] * 2, (5, prose(4, 30)), (None, "w1 w2")]
+    table = with_clashing_columns(documents(spark, [(*row, row[0] and "en", None) for row in texts], SCHEMA))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, table, small_data).collect()
+    assert_same_rows((row[:2] for row in kept), ((doc_id, dict(texts)[doc_id]) for doc_id in expected))
+    assert_columns_passed_through(kept)
+
+
+def test_only_the_wanted_languages_pass_the_first_stage(spark, small_data):
+    corpus = spark.read.parquet(f"{small_data}/documents.parquet").where("n_chars > 200")
+    kept = corpus_pipeline.identify_language(spark, corpus, small_data, languages=["de", "fr"])
+    assert_same_rows(kept, corpus.where("lang IN ('de', 'fr')"))
+
+
 def test_empty_corpus(spark, small_data, tmp_path):
     store_corpus(tmp_path, small_data, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -35,7 +35,7 @@ from larder.sources.small_tables import small_table
 MAX_TASK_ROWS = 2**20
 MIN_TASK_ROWS = 2**12
 
-# The crown is broadcast, so trees grow in waves whose crowns cannot outgrow this. One wave holds 200 trees on
+# Every task gets the crown, so trees grow in waves whose crowns cannot outgrow this. One wave holds 200 trees on
 # 900 million rows. None of these sizes changes a tree.
 MAX_CROWN_NODES = 2**22
 
@@ -131,13 +131,11 @@ def _grow(grower: Grower, samples: DataFrame, nodes: OpenNodes) -> DataFrame:
 
 def _split_from_histograms(samples: DataFrame, crown: Crown) -> tuple[np.ndarray, Splits | None]:
     """The slots of the crown's ends that hold any row, and their best splits."""
-    context = samples.sparkSession.sparkContext
-    shared, grower = context.broadcast(crown), crown.grower
+    grower, ends = crown.grower, crown.ends
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = shared.value.ends
         for sample in _samples_of_one_fit(batches):
-            for visits in shared.value.visits(sample, ends.tree):
+            for visits in crown.visits(sample, ends.tree):
                 for slots, nodes, own in in_steps(ends, visits):
                     by_slot = np.moveaxis(grower.histograms(nodes, sample, own), 2, 0).reshape(len(slots), -1)
                     yield pa.record_batch({"slot": slots, "histogram": as_lists(by_slot.astype(np.int32))})
@@ -149,20 +147,19 @@ def _split_from_histograms(samples: DataFrame, crown: Crown) -> tuple[np.ndarray
                 sums[slot] = sums.get(slot, 0.0) + histogram
         slots = np.array(list(sums))
         by_slot = np.reshape(list(sums.values()), (len(slots), BINS, grower.classes + 1, -1))
-        splits = grower.best(subset(shared.value.ends, slots), np.moveaxis(by_slot, 0, 2))
+        splits = grower.best(subset(ends, slots), np.moveaxis(by_slot, 0, 2))
         tallies = {"left": as_lists(splits.left), "whole": as_lists(splits.whole)}
         yield pa.record_batch({"slot": slots, **splits._asdict(), **tallies})
 
-    choosers = ceil(len(crown.ends.node) / _NODES_PER_CHOOSER)
+    choosers = ceil(len(ends.node) / _NODES_PER_CHOOSER)
     chosen = (
         samples.mapInArrow(count, "slot bigint, histogram array<int>")
         .selectExpr("*", f"slot div {_NODES_PER_CHOOSER} AS chooser")
-        .repartition(min(choosers, 4 * context.defaultParallelism), "chooser")
+        .repartition(min(choosers, 4 * samples.sparkSession.sparkContext.defaultParallelism), "chooser")
         .groupBy("chooser")
         .applyInArrow(choose, _SPLITS_SCHEMA)
         .toArrow()
     )
-    shared.destroy()
     if not len(chosen):
         return np.empty(0, int), None
     slots, *columns = (as_numpy(column.combine_chunks()) for column in chosen.columns)
@@ -175,10 +172,8 @@ def _finish_in_tasks(samples: DataFrame, crown: Crown, task_rows: int) -> DataFr
         return small_table(samples.sparkSession, [], NODES_SCHEMA)
     rows_before, fits = crown.ends.rows.cumsum() - crown.ends.rows, crown.ends.tree // crown.grower.tree_count
     task_of_slot = np.unique(rows_before // task_rows + fits, return_inverse=True)[1].astype(np.int32)
-    shared = samples.sparkSession.sparkContext.broadcast((crown, task_of_slot))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crown, task_of_slot = shared.value
         for sample in _samples_of_one_fit(batches):
             rows = pa.record_batch(sample | {"ranks": as_lists(sample["ranks"])})
             last_task = np.full(len(rows), -1)
@@ -190,7 +185,6 @@ def _finish_in_tasks(samples: DataFrame, crown: Crown, task_rows: int) -> DataFr
                     yield rows.take(visits.row[some]).append_column("task", pa.array(tasks[some]))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crown, task_of_slot = shared.value
         if sample := whole_partition(map(as_batch, batches)):
             is_own = task_of_slot == sample["task"][0]
             by_tree = crown.visits(sample, crown.ends.tree[is_own])

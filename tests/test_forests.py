@@ -1,10 +1,13 @@
 """Forests are the same trees wherever their nodes are grown, and take no more jobs for more trees or folds."""
 
 import math
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext, cloudpickle
 
 from larder.errors import InputError
 from larder.learning import forest, forest_growth, forest_models, passes, trees
@@ -116,6 +119,21 @@ def test_a_stored_forest_scores_batches_and_streams_in_one_scan(spark, experimen
         Classifier.load(folder)
 
 
+def test_the_tasks_of_both_phases_load_where_the_library_is_not_installed(training, small_tasks, tmp_path, monkeypatch):
+    def recorded(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    tasks, map_in_arrow = [], type(training.points.rows).mapInArrow
+    monkeypatch.setattr(type(training.points.rows), "mapInArrow", recorded)
+    # A broadcast value would name its classes and not carry them.
+    monkeypatch.delattr(SparkContext, "broadcast")
+    RandomForest(tree_count=3, max_depth=3).fit(training)
+    assert {task.__name__ for task in tasks} == {"rank", "count", "deal", "finish"}
+    load = [sys.executable, "-I", "-B", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True, timeout=120)
+
+
 def test_a_depth_beyond_the_node_numbers_is_refused():
     with pytest.raises(ValueError, match="max_depth"):
         RandomForest(max_depth=63)

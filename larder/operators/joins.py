@@ -5,6 +5,7 @@ straight from a shuffle. So these joins count the keys of the tables that may be
 becomes a grid with one axis per table: a row takes one place along its own table's axis and is
 copied along the others, so any combination of rows meets in exactly one cell. All other keys take
 the ordinary join, and without hot keys the plan is the ordinary one. Null keys match nothing.
+Rows learn that their key is hot from a broadcast or, if there are too many such keys, in one more shuffle.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from larder.sources.small_tables import small_table
 
 ROWS_PER_PIECE = 100_000
 MAX_PIECES = 10_000
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
 
@@ -35,6 +36,18 @@ class Side(NamedTuple):
     counts: DataFrame | None = None
 
 
+class _HotKeys(NamedTuple):
+    """Keys, as ``_hot0``, ``_hot1``, ..., with their number of ``_pieces`` in each table.
+
+    The ``hottest`` are broadcast. If there are more, ``stored`` has every hot key ``copies`` times, numbered in
+    ``_copy``. No key outside the broadcast has more pieces than that, so looking it up gathers no more than a piece.
+    """
+
+    hottest: DataFrame
+    stored: DataFrame | None = None
+    copies: int = 0
+
+
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``counts`` of a table whose keys have not been counted yet."""
     return rows.selectExpr(*keys, "1L AS count")
@@ -97,8 +110,8 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(small_table(summary.sparkSession, rows, summary.schema))
 
 
-def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> DataFrame | None:
-    """The hottest keys, as ``_hot0``, ``_hot1``, ..., with their number of ``_pieces`` in each table."""
+def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> _HotKeys | None:
+    """The keys that have more than ``piece_rows`` rows in a table, if there are any."""
     occurrences = [
         (side.counts.dropna(subset=list(keys)) if axis else side.counts).selectExpr(*keys, "count", f"{axis} AS _axis")
         for axis, side in enumerate(sides)
@@ -108,30 +121,49 @@ def _hot_keys(keys: Sequence[str], sides: Sequence[Side], piece_rows: int) -> Da
         f"greatest(1, least(ceil(sum(IF(_axis = {axis}, count, 0)) / {piece_rows}), {MAX_PIECES}))"
         for axis in range(len(sides))
     )
-    hottest = (
+    hot = (
         reduce(DataFrame.union, occurrences)
         .groupBy(*named(**{f"_hot{index}": key for index, key in enumerate(keys)}))
         .agg(*named(_pieces=f"array({pieces})"))
         .where("array_max(_pieces) > 1")
-        .orderBy(F.array_max("_pieces").desc())
     )
-    rows = hottest.take(MAX_HOT_KEYS)
-    return F.broadcast(small_table(hottest.sparkSession, rows, hottest.schema)) if rows else None
+    rows = hot.orderBy(F.array_max("_pieces").desc()).take(MAX_BROADCAST_KEYS + 1)
+    if not rows:
+        return None
+    hottest = F.broadcast(small_table(hot.sparkSession, rows[:MAX_BROADCAST_KEYS], hot.schema))
+    if len(rows) <= MAX_BROADCAST_KEYS:
+        return _HotKeys(hottest)
+    copies = max(rows[-1]["_pieces"])
+    return _HotKeys(hottest, staged(hot.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS _copy")), copies)
 
 
-def _in_cells(rows: DataFrame, axis: int, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_cells(rows: DataFrame, axis: int, hot: _HotKeys, keys: Sequence[str]) -> DataFrame:
     """Each row once for every cell of its key's grid that it belongs in, numbered in ``_salt``."""
     before = f"aggregate(slice(_pieces, 1, {axis}), 1L, (cells, pieces) -> cells * pieces)"
     after = f"aggregate(slice(_pieces, {axis + 2}, size(_pieces)), 1L, (cells, pieces) -> cells * pieces)"
-    # The input partition separates identical rows, and unlike a random salt it is the same on a retry.
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    place = f"pmod(hash({', '.join(hashable)}) + bigint(spark_partition_id()), _pieces[{axis}])"
     cell = f"(copy div _before * _pieces[{axis}] + _place) * _before + copy % _before"
     cells = f"IF(_pieces IS NULL, array(0L), transform(sequence(0, _before * {after} - 1), copy -> {cell}))"
-    is_hot = " AND ".join(f"{key} <=> _hot{index}" for index, key in enumerate(keys))
     return (
-        rows.join(hot, F.expr(is_hot), "left")
-        .drop(*hot.columns[:-1])
-        .selectExpr("*", f"{place} AS _place", f"{before} AS _before")
+        _placed(rows, axis, hot, keys)
+        .selectExpr("*", f"{before} AS _before")
         .selectExpr("* EXCEPT (_place, _before)", f"explode({cells}) AS _salt")
     )
+
+
+def _placed(rows: DataFrame, axis: int, hot: _HotKeys, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_pieces`` of each row's key and the row's ``_place`` along its axis; null unless the key is hot."""
+    # The input partition separates identical rows, and unlike a random salt it is the same on a retry.
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    lot = f"hash({', '.join(hashable)}) + bigint(spark_partition_id())"
+    hot_columns = hot.hottest.columns[:-1]
+    is_hot = " AND ".join(f"{key} <=> {column}" for key, column in zip(keys, hot_columns))
+    marked = rows.join(hot.hottest, F.expr(is_hot), "left").drop(*hot_columns)
+    if hot.stored is None:
+        return marked.selectExpr("*", f"pmod({lot}, _pieces[{axis}]) AS _place")
+    return (
+        marked.selectExpr("* EXCEPT (_pieces)", "_pieces AS _known", f"{lot} AS _lot")
+        .join(hot.stored, F.expr(f"{is_hot} AND _copy = pmod(_lot, coalesce(_known[{axis}], {hot.copies}))"), "left")
+        .withColumn("_pieces", F.coalesce("_known", "_pieces"))
+        .withColumn("_place", F.expr(f"pmod(_lot, _pieces[{axis}])"))
+        .drop(*hot_columns, "_known", "_lot", "_copy")
+    )

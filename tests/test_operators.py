@@ -60,7 +60,9 @@ def test_semi_join_spreads_a_hot_key_and_equals_a_semi_join(spark, skewed, keys)
         assert largest_task_share(salted) < 0.25 < largest_task_share(ordinary)
 
 
-def test_a_key_that_is_hot_in_several_tables_is_spread_over_a_grid(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_key_that_is_hot_in_several_tables_is_spread_over_a_grid(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     first, second, third = (
         spark.range(size).selectExpr(f"IF(id < 30, 1, nullif(id % {size // 4}, 3)) AS key", f"id AS value{size}")
         for size in (120, 80, 60)
@@ -99,11 +101,29 @@ def test_no_join_of_the_build_gathers_a_hot_folder_or_food(spark, small_data, mo
 
 def test_joins_stay_whole_beyond_the_broadcast_limit(skewed, keys, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
     assert_same_rows(joins.fan_out_join(keys, skewed, ["key"], piece_rows=20), keys.join(skewed, "key", "left"))
     assert_same_rows(joins.broadcast_if_small(keys), keys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_keys_beyond_the_broadcast_are_spread_in_every_shuffle(spark, keys, monkeypatch, how):
+    """Keys 1, 3 and null hold 30% of the rows each, as copies."""
+    key = "CASE id % 10 div 3 WHEN 0 THEN 1 WHEN 1 THEN 3 WHEN 3 THEN id END"
+    many = spark.range(0, 4000, numPartitions=40).selectExpr(f"{key} AS key")
+    expected, join, joined = rows_in(many.join(keys, "key", how)), type(many).join, []
+
+    def recorded_join(left, right, on, how):
+        joined.append(join(left, right, on, how))
+        return joined[-1]
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(type(many), "join", recorded_join)
+    with settings(spark, SHUFFLED_JOINS):
+        assert_same_rows(joins.lookup_join(many, keys.repartition(8), ["key"], how, piece_rows=20), expected)
+        assert max(map(largest_task_share, joined)) < 0.25
+
+
 @pytest.mark.parametrize("max_values", [10, 1_000])
 def test_medians_are_exact_while_few_values_reach_one_task(spark, max_values):
     random = np.random.default_rng(0)

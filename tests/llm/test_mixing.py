@@ -8,7 +8,8 @@ from larder.llm import mixing
 from larder.llm.mixing import cycling_weights, mix_sources, mixture_plan
 from larder.llm.queries import source_mixture
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import assert_columns_passed_through, documents, prose, with_clashing_columns
+from tests.llm import plain_mixing
+from tests.llm.corpus import ODD_DOCUMENTS, assert_columns_passed_through, documents, prose, with_clashing_columns
 
 SCHEMA, WEIGHTS = "doc_id bigint, text string, source string", "source string, weight double"
 
@@ -63,6 +64,22 @@ def test_query_meets_its_targets_whatever_the_layout(spark, data):
     assert_same_rows(again.select("doc_id", "copies"), mixture.select("doc_id", "copies"))
 
 
+def test_query_equals_a_plain_version(spark, data):
+    rows = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text", "source").collect()
+    assert_same_rows(source_mixture(spark, data).drop("source", "copies"), plain_mixing.mixture(rows))
+
+
+def test_a_deep_tree_over_odd_rows_equals_a_plain_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 8)
+    chance, sources = random.Random(2), ["hot"] * 30 + [None] * 8 + ["é"] * 6 + ["Rare", "small"]
+    texts = [(n, prose(n, chance.choice([3, 3, 7, 20, 20, 41, 300]))) for n in range(600)] + ODD_DOCUMENTS
+    rows = [(doc_id, text, chance.choice(sources)) for doc_id, text in texts]
+    rows += [*rows[-40:], (700, None, "wordless")]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    mixture = source_mixture(spark, str(tmp_path)).drop("source", "copies")
+    assert_same_rows(mixture, plain_mixing.mixture(rows, fan_in=8))
+
+
 def test_rows_are_repeated_with_their_columns_and_unweighted_sources_go(spark):
     rows = [(1, "a b", "up"), (2, "c d", "up"), (3, "e f g h", "unlisted"), (4, None, "up")]
     table = with_clashing_columns(documents(spark, rows, SCHEMA))

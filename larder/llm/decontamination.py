@@ -12,7 +12,7 @@ without an id goes by the empty string. An empty table of documents gives no row
 """
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -91,7 +91,8 @@ def match_locations(documents: DataFrame, items: DataFrame, min_words: int = MIN
 
         return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(search, _LOCATIONS)
 
-    return reduce(DataFrame.union, map(located, _broadcast_blocks(items, min_words)))
+    earlier, last = _search_all_but_last(located, items, min_words)
+    return reduce(DataFrame.union, earlier, located(last))
 
 
 def longest_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def longest_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
     Unlike ``match_locations`` this has no least length, so it shows how close each item comes to being leaked.
     """
     texts = documents.selectExpr(f"coalesce(bigint(doc_id), {NO_ID}) AS doc_id", "text")
-    by_task = reduce(DataFrame.union, (_longest_by_task(texts, block) for block in _broadcast_blocks(items, 1)))
+    earlier, last = _search_all_but_last(lambda block: _longest_by_task(texts, block), items, 1)
+    by_task = reduce(DataFrame.union, earlier, _longest_by_task(texts, last))
     return (
         by_task.groupBy("item_id", "item_start")
         .agg(*named(best="min(struct(-length AS shortness, doc_id, start))"))
@@ -239,6 +241,22 @@ def _broadcast_blocks(items: DataFrame, min_words: int) -> Iterator[Broadcast]:
             yield items.sparkSession.sparkContext.broadcast(_WithCode(suffixes))
 
 
+def _search_all_but_last(
+    search: Callable[[Broadcast], DataFrame], items: DataFrame, min_words: int
+) -> tuple[list[DataFrame], Broadcast]:
+    """The staged results for all blocks of items but the last, and that block, which the caller can search lazily.
+
+    A block is freed as soon as its result is stored, so at most two are held however many items there are.
+    """
+    blocks, results = _broadcast_blocks(items, min_words), []
+    block = next(blocks)
+    for following in blocks:
+        results.append(staged(search(block)))
+        block.destroy()
+        block = following
+    return results, block
+
+
 def _linked(window: np.ndarray, text: np.ndarray, item_window: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs of a text and an item that have a window in common, in order."""
     window, text = np.divmod(np.unique(window << 32 | text), 2**32)
@@ -259,17 +277,17 @@ def _overlap_with(block: Broadcast) -> Column:
 
 def _with_overlaps(documents: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
     """Each ``document`` with its ``overlaps`` with the blocks of items. No task holds more than one block."""
-    (*earlier, last), rows = _broadcast_blocks(items, min_words), documents.selectExpr("struct(*) AS document")
-    overlaps = F.array(_overlap_with(last))
+    rows = documents.selectExpr("struct(*) AS document").selectExpr("document", f"{_TEXT_DIGEST} AS digest")
 
     def hits(block: Broadcast) -> DataFrame:
         # A generator, so that the filter does not search every text a second time.
         searched = rows.select("digest", F.explode(F.array(_overlap_with(block))).alias("overlap"))
         return staged(searched.where("overlap.longest > 0").dropDuplicates(["digest"]))
 
+    earlier, last = _search_all_but_last(hits, items, min_words)
+    overlaps = F.array(_overlap_with(last))
     if earlier:
-        rows = rows.selectExpr("document", f"{_TEXT_DIGEST} AS digest")
-        by_text = reduce(DataFrame.union, map(hits, earlier)).groupBy("digest")
+        by_text = reduce(DataFrame.union, earlier).groupBy("digest")
         rows = attach(rows, staged(by_text.agg(*named(earlier="collect_list(overlap)"))), "digest", how="left")
         overlaps = F.concat(overlaps, F.coalesce("earlier", F.array()))
     return rows.select("document", overlaps.alias("overlaps"))

@@ -8,7 +8,8 @@ and encoding, and is read in two passes over byte ranges (after Ge et al. 2019):
    is true, and so where to cut it between records.
 2. Tasks fetch the bytes between the cuts, and Spark parses them.
 
-No record is shuffled or stored on the way, however many lines it spans.
+No record is shuffled or stored on the way, however many lines it spans. Only compressed files are first unpacked
+to the scratch space.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +26,13 @@ from larder.functions import delimited
 from larder.functions.sql import first_match, literal, named
 from larder.operators.ranking import with_running_totals
 from larder.sources import byte_ranges
+from larder.sources.compressed import unpacked
 from larder.sources.deliveries import with_named_fields, with_raw_fields
 from larder.sources.folders import CSV_DIALECT, Folder
-from larder.sources.listing import Listing, list_files
+from larder.sources.listing import Listing, Store, list_files
 from larder.sources.scratch import staged
 
 _TOO_LONG = "has a record that is longer than its header"
-_IS_COMPRESSED = "file_name RLIKE " + literal(r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z")
 
 
 @dataclass(frozen=True)
@@ -43,19 +43,17 @@ class CsvFiles:
     Whether one of its records is too long shows only in the second pass.
     """
 
-    store: FileSystem
+    store: Store
     files: DataFrame
     tasks: int
 
     @classmethod
     def traced(cls, listing: Listing) -> CsvFiles:
         """Make the first pass. It keeps a few numbers per range, and one row per file."""
+        listing = unpacked(listing)
         store, tasks = listing.store, listing.task_count()
-        problems = [
-            (_IS_COMPRESSED, "is compressed"),
-            ("layout.ends_in_quotes", "ends inside a quoted field"),
-            ("header IS NULL", "has no header"),
-        ]
+        faults = [("layout.ends_in_quotes", "ends inside a quoted field"), ("header IS NULL", "has no header")]
+        problem = f"coalesce(problem, {first_match(faults)})"
         numbered = with_running_totals(listing.files, [], ["folder", "file_name"], file_no="1", _bytes_so_far="size")
         files = (
             Listing(store, numbered)
@@ -67,7 +65,7 @@ class CsvFiles:
             .withColumn("layout", listing.from_file(byte_ranges.layout, byte_ranges.LAYOUT, "pieces"))
             .selectExpr("* EXCEPT (pieces)", "IF(layout.is_utf8, 'utf-8', 'latin-1') AS encoding")
             .selectExpr("*", f"{delimited.header_names(delimited.decoded('layout.head', 'encoding'))} AS header")
-            .selectExpr("* EXCEPT (layout)", "layout.cuts AS _cuts", f"{first_match(problems)} AS problem")
+            .selectExpr("* EXCEPT (layout, problem)", "layout.cuts AS _cuts", f"{problem} AS problem")
         )
         return cls(store, staged(files), tasks)
 
@@ -119,16 +117,17 @@ def read_csv_file(
 
     ``columns`` picks fields by header name, null where absent; by default, those of the first header. They are
     text unless ``convert`` types them, and are then written once, to the scratch space. Raises ``InputError`` if
-    any part has no header, an unclosed quote or a record longer than its header.
+    any part has no header, an unclosed quote or a record longer than its header, or cannot be unpacked. Parts that
+    end in ``.gz``, ``.bz2`` or ``.zst`` may lie among plain ones.
     """
     parts = CsvFiles.traced(list_files(Folder(spark, path)).where("left(file_name, 1) NOT IN ('_', '.')"))
-    first_fault = "min_by(concat(path, ' ', problem), file_no) FILTER (WHERE problem IS NOT NULL)"
+    first_fault = "min_by(concat(source, ' ', problem), file_no) FILTER (WHERE problem IS NOT NULL)"
     header, fault = parts.files.selectExpr("min_by(header, file_no)", first_fault).first()
     if fault or not header:
         raise InputError(fault or f"{path} holds no file")
     table = staged(convert(parts.records(columns or list(dict.fromkeys(header)), "file_no AS _file_no")))
     if number := table.where("_too_long").agg(F.min("_file_no")).first()[0]:
-        raise InputError(f"{parts.files.where(f'file_no = {number}').first().path} {_TOO_LONG}")
+        raise InputError(f"{parts.files.where(f'file_no = {number}').first().source} {_TOO_LONG}")
     return table.drop("_file_no", "_too_long")
 
 

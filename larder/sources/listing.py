@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 from math import ceil
+from typing import Protocol
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -39,6 +40,13 @@ _ENTRIES_PER_BATCH = 10_000
 _IS_CHECKSUM = "file_name LIKE '.%.crc'"
 
 
+class Store(Protocol):
+    """What tasks need of a PyArrow file system in order to read listed files."""
+
+    def open_input_file(self, path: str) -> pa.NativeFile:
+        """Open a file for reading at any place."""
+
+
 @dataclass(frozen=True)
 class Listing:
     """Files that tasks can open in ``store``.
@@ -47,7 +55,7 @@ class Listing:
     leads to it from the listed one, which is empty at the top.
     """
 
-    store: FileSystem
+    store: Store
     files: DataFrame
 
     def where(self, condition: str) -> Listing:

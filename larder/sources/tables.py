@@ -12,6 +12,7 @@ from larder.functions.numbers import finite_number, number_or_infinity, whole_nu
 from larder.functions.sql import quoted
 from larder.session import concurrently
 from larder.sources import schemas
+from larder.sources.compressed import CODECS
 from larder.sources.csv_files import read_csv_file, read_csv_parts
 from larder.sources.folders import Folder, path_exists
 from larder.sources.scratch import staged
@@ -51,13 +52,15 @@ def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One typed source table from ``<table>.parquet`` or ``<table>.csv``, a file or a folder of parts.
 
+    Without either, a compressed ``<table>.csv.gz``, ``.bz2`` or ``.zst`` is read.
     If it is missing or unreadable, a required table raises ``InputError`` and any other is empty.
     """
     folder = Folder(spark, data_dir)
     if folder.has(f"{table}.parquet"):
         return with_typed_numbers(read_stored(spark, data_dir, table))
     try:
-        path = _existing(spark, folder.path_of(f"{table}.csv"))
+        names = [f"{table}.csv", *(f"{table}.csv.{suffix}" for suffix in CODECS)]
+        path = _existing(spark, folder.path_of(next(filter(folder.has, names), names[0])))
         records = read_csv_file(spark, path, schemas.SOURCE_COLUMNS[table], with_typed_numbers)
         return source_from_text(records, table, order="_order")
     except InputError as error:

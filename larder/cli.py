@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import InputError, SetupError
 from larder.learning.neighbours import NEIGHBOURS
+from larder.learning.permutation import REPEATS
 from larder.operators.catalog import SAMPLE_RECORDS
 from larder.plans.advice import find_substitutes, recommend
 from larder.plans.clustering import ClusterSettings, cluster_table
 from larder.plans.deliveries import build_delivered_nutrition, merge_delivered_foods, take_inventory, unpack_deliveries
+from larder.plans.diagnosis import audit_labels, explain_classifier, tune_forest
 from larder.plans.nutrition import build_nutrition
 from larder.plans.profiling import profile_files
 from larder.plans.scoring import assign_clusters, classify_foods
@@ -86,6 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("train", train_and_select, "compare six classifiers and save the best", "table_path", "output_dir")
     add("validate", validate_classifier, "report on a saved classifier", "model_dir", "table_path", "output_dir")
+    add("tune", tune_forest, "choose the size of a random forest and save it", "table_path", "output_dir")
+    explain = add("explain", explain_classifier, "rank a model's features", "model_dir", "table_path", "output_dir")
+    explain.add_argument("--repeats", type=_positive, default=REPEATS, help="how often each feature is shuffled")
+    add("audit-labels", audit_labels, "find foods whose label is probably wrong", "table_path", "output_dir")
     run = add("run", _run, "build, cluster, train and validate, resuming after a stop", "source_dir", "output_dir")
     run.add_argument("--stage", choices=STAGES, help="run just this stage, even if it is finished")
     add("assign", assign_clusters, "place foods in saved clusters", "model_dir", "table_path", "output_dir")

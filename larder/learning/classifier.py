@@ -37,7 +37,7 @@ _MODEL_TYPES = {
 _ROWS_PER_FOREST_READ = 500_000
 
 # Matrix products can differ in their last bits with a row's place in its batch; rounding hides that.
-_PROBABILITY_DECIMALS = 9
+PROBABILITY_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,13 @@ class Classifier:
     split: Stratification
     model: Model
 
+    def probabilities(self) -> Column:
+        """A complete food's probability of each of the ``classes``, as an array."""
+        return _probabilities(self.model, F.expr(self.scaler.point()))
+
     def with_prediction(self, foods: DataFrame, name: str) -> DataFrame:
         """Add a struct of ``predicted_cluster``, the lowest class on ties, and its probability as ``confidence``."""
-        chances = _probabilities(self.model, F.expr(self.scaler.point()))
+        chances = self.probabilities()
         highest = F.array_max(chances)
         likeliest = F.element_at(F.lit(self.classes), F.array_position(chances, highest).cast("int")).cast("int")
         confidence = F.least(F.greatest(highest, F.lit(1 / len(self.classes))), F.lit(1.0))
@@ -113,7 +117,7 @@ def predictions_of(classifiers: Sequence[Classifier], foods: DataFrame) -> DataF
 
 def _probabilities(model: Model, point: Column) -> Column:
     def probabilities(points: pa.Array) -> pa.Array:
-        return as_lists(model.probabilities(as_numpy(points)).astype(np.float64).round(_PROBABILITY_DECIMALS))
+        return as_lists(model.probabilities(as_numpy(points)).astype(np.float64).round(PROBABILITY_DECIMALS))
 
     def in_large_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for several in gathered(batches, _ROWS_PER_FOREST_READ):

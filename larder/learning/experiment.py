@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -50,13 +50,24 @@ class Fits:
         """The classifiers that learnt from all train rows."""
         return self.by_left_out[NO_FOLD]
 
+    def held_out(self) -> Iterator[tuple[int, list[Classifier], DataFrame]]:
+        """Each fold, with the classifiers that did not see it and its rows."""
+        for fold, classifiers in self.by_left_out.items():
+            if fold != NO_FOLD:
+                yield fold, classifiers, self.train.where(f"fold = {fold}")
+
+    def held_out_probabilities(self, *keep: str) -> DataFrame:
+        """Per train row and ``model_name``: the ``keep`` columns, and ``probabilities`` from the fit without it."""
+        scored = (
+            foods.select(*named(model_name=literal(each.name)), *keep, each.probabilities().alias("probabilities"))
+            for _, classifiers, foods in self.held_out()
+            for each in classifiers
+        )
+        return reduce(DataFrame.union, scored)
+
     def fold_results(self) -> DataFrame:
         """Per learner and fold, the accuracy of the classifier that did not see it, with mean and spread."""
-        held_out = (
-            predictions_of(classifiers, self.train.where(f"fold = {fold}"))
-            for fold, classifiers in self.by_left_out.items()
-            if fold != NO_FOLD
-        )
+        held_out = (predictions_of(classifiers, foods) for _, classifiers, foods in self.held_out())
         return (
             reduce(DataFrame.union, held_out)
             .groupBy(*named(model="model_name"), "fold")
@@ -93,6 +104,11 @@ class Experiment:
             raise InputError("there are too few labelled foods with all features to train on")
         return cls(foods, split, Scaler.fit(train, features), classes, seed)
 
+    @property
+    def label(self) -> str:
+        """SQL for the column ``label``: the place of a food's class among the ``classes``."""
+        return f"int(array_position({literal(self.classes)}, {LABEL})) - 1 AS label"
+
     def rows_of(self, split: str) -> DataFrame:
         """The foods of one ``data_split``."""
         return self.foods.where(f"data_split = {literal(split)}")
@@ -105,9 +121,8 @@ class Experiment:
         """Fit the learners side by side: on all train rows, and without each of ``folds`` stratified folds."""
         train = self.rows_of(TRAIN)
         train = (fit_folds(train, folds, self.seed) if folds else Stratification([0])).assign(train, "fold")
-        label = f"int(array_position({literal(self.classes)}, {LABEL})) - 1 AS label"
         left_out = [*range(folds), NO_FOLD] if on_all_rows else list(range(folds))
-        with point_set(train, self.scaler, label, "fold", seed=self.seed) as points:
+        with point_set(train, self.scaler, self.label, "fold", seed=self.seed) as points:
             training = TrainingSet(points, len(self.classes), np.array(left_out), self.seed)
             by_learner = concurrently(train.sparkSession, [partial(self._fit, each, training) for each in learners])
         return Fits(train, dict(zip(left_out, map(list, zip(*by_learner)))))

@@ -6,6 +6,7 @@ different tasks write need no renumbering to form one tree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +32,11 @@ GROUP_BYTES = 2**27
 _GROUPED_NODES = "tree int, node bigint, feature bigint, cut bigint, gain double, shares array<float>, group int"
 
 
+@dataclass(frozen=True)
 class Forest(Trees):
-    """Trees whose leaves hold class shares."""
+    """Trees whose nodes hold class shares. Their ``numbers`` skip any tree whose sample was empty."""
+
+    numbers: np.ndarray
 
     @classmethod
     def of(cls, nodes: pa.Table, quantiles: np.ndarray, classes: int) -> Forest:
@@ -47,11 +51,16 @@ class Forest(Trees):
             child=child_places(node, cut),
             values=nodes["shares"].combine_chunks().flatten().to_numpy().reshape(-1, classes),
             gains=np.bincount(feature, gain, len(quantiles)),
+            numbers=nodes["tree"].to_numpy()[node == ROOT],
         )
 
+    def parts(self) -> Iterator[Forest]:
+        """All trees in order of their numbers, as a single part."""
+        yield self
+
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The mean of the class shares in the leaves that a point reaches."""
-        return _as_shares(self.leaf_sums(points))
+        return as_shares(self.leaf_sums(points))
 
 
 @dataclass(frozen=True)
@@ -69,16 +78,20 @@ class StoredForest:
     def at(cls, table: Folder, quantiles: np.ndarray, gains: np.ndarray, classes: int) -> StoredForest:
         """The forest in a table of nodes that is partitioned by ``group``."""
         store, path = table.in_arrow()
-        groups = [f"{path}/{name}" for name in table.names() if name.startswith("group=")]
-        return cls(quantiles, gains, int(classes), table.path, store, groups)
+        groups = sorted(int(name.removeprefix("group=")) for name in table.names() if name.startswith("group="))
+        return cls(quantiles, gains, int(classes), table.path, store, [f"{path}/group={group}" for group in groups])
+
+    def parts(self) -> Iterator[Forest]:
+        """All trees in order of their numbers, a group at a time."""
+        for path in self.groups:
+            yield Forest.of(pq.read_table(path, filesystem=self.store), self.quantiles, self.classes)
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The mean of the class shares in the leaves that a point reaches."""
         ranks, sums = ranked(points, self.quantiles), np.zeros((len(points), self.classes))
-        for path in self.groups:
-            group = Forest.of(pq.read_table(path, filesystem=self.store), self.quantiles, self.classes)
+        for group in self.parts():
             sums += leaf_sums(group.links, group.roots, group.values, ranks)
-        return _as_shares(sums)
+        return as_shares(sums)
 
 
 def forests_of(nodes: DataFrame, quantiles: np.ndarray, classes: int) -> list[Forest | StoredForest]:
@@ -114,7 +127,7 @@ def child_places(node: np.ndarray, cut: np.ndarray) -> np.ndarray:
     return places
 
 
-def _as_shares(sums: np.ndarray) -> np.ndarray:
+def as_shares(sums: np.ndarray) -> np.ndarray:
     """A tree whose sample is empty has no nodes and no vote. Without any vote, all classes are equally likely."""
     votes = sums.sum(axis=1, keepdims=True)
     return np.divide(sums, votes, out=np.full_like(sums, 1 / sums.shape[1]), where=votes > 0)

@@ -51,6 +51,12 @@ class PointSet:
         return merged(self.blocks.map(statistic), merge)
 
 
+def point_rows(foods: DataFrame, scaler: Scaler, *columns: str, seed: int = SEED) -> DataFrame:
+    """Each food's standardised ``point``, its ``draw`` and any further SQL ``columns``."""
+    draw = random_draw("fdc_id", "learning", seed)
+    return foods.selectExpr(f"{scaler.point()} AS point", f"{draw} AS draw", *columns)
+
+
 @contextmanager
 def point_set(foods: DataFrame, scaler: Scaler, *columns: str, seed: int = SEED) -> Iterator[PointSet]:
     """Standardise the foods that a scaler was fitted on, with any further SQL ``columns``, and cache them.
@@ -60,8 +66,7 @@ def point_set(foods: DataFrame, scaler: Scaler, *columns: str, seed: int = SEED)
     """
     count, cores = scaler.fitted_rows, foods.sparkSession.sparkContext.defaultParallelism
     partitions = max(2, min(cores, ceil(count / MIN_PARTITION_ROWS)), ceil(count / MAX_PARTITION_ROWS))
-    draw = random_draw("fdc_id", "learning", seed)
-    rows = foods.selectExpr(f"{scaler.point()} AS point", f"{draw} AS draw", *columns)
+    rows = point_rows(foods, scaler, *columns, seed=seed)
     with cached(checkpointed(rows.repartition(partitions).sortWithinPartitions("draw"))) as spread:
         points = PointSet(spread, spread.count(), len(scaler.features), partitions)
         with cached(points.blocks):

@@ -5,6 +5,7 @@ its own grid of bins over the *span* of ranks that its ancestors' cuts leave it.
 grid below it finer, and a tree can home in on any threshold.
 """
 
+import sys
 from dataclasses import dataclass
 from functools import reduce
 
@@ -99,14 +100,17 @@ def cut_after(bins: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return low + ((bins + 1) << shift) - 1
 
 
-def descend(links: tuple, nodes: np.ndarray, ranks: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaves that ``rows`` of ``ranks`` reach from ``nodes``; the two are broadcast."""
+def descend(
+    links: tuple, nodes: np.ndarray, ranks: np.ndarray, rows: np.ndarray, levels: int = sys.maxsize
+) -> np.ndarray:
+    """Where ``rows`` of ``ranks`` get from ``nodes``: to a leaf, or ``levels`` down. Rows and nodes are broadcast."""
     (feature, cut, child), row_starts, flat = links, rows * ranks.shape[1], ranks.ravel()
-    while True:
+    for _ in range(levels):
         below = child.take(nodes) + (flat.take(row_starts + feature.take(nodes)) > cut.take(nodes))
         if (below == nodes).all():
             return below
         nodes = below
+    return nodes
 
 
 def leaf_sums(links: tuple, roots: np.ndarray, values: np.ndarray, ranks: np.ndarray) -> np.ndarray:

@@ -6,13 +6,16 @@ from larder.learning.boosting import GradientBoosting
 from larder.learning.classifier import Classifier
 from larder.learning.experiment import Experiment
 from larder.learning.forest import DecisionTree, RandomForest
+from larder.learning.forest_tuning import ForestGrid, out_of_bag_accuracy
 from larder.learning.logistic import LogisticRegression
 from larder.learning.network import NeuralNetwork
+from larder.learning.permutation import permutation_importance
 from larder.learning.svm import SupportVectorMachine
 from larder.learning.training_set import Learner
 from larder.operators.cluster_reports import with_cluster_name
 from larder.operators.confidence import IS_UNSURE
-from larder.operators.splits import FOLDS
+from larder.operators.splits import FOLDS, VALIDATION
+from larder.plans.diagnosis import audit_labels, tune_forest
 from larder.plans.training import BEST_CLASSIFIER, publish_importances, train_and_select
 from larder.plans.validation import validate_classifier
 from larder.plans.workflow import Workflow
@@ -63,6 +66,29 @@ def feature_importances(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_importances(fits.classifiers, output_folder(spark, output_dir))
 
 
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nutrients ranked by the validation accuracy that shuffling them costs a forest and a kernel machine."""
+    experiment = Experiment.prepare(given_clusters(spark, data_dir))
+    fits = experiment.fit([RandomForest(), SupportVectorMachine()])
+    return permutation_importance(fits.classifiers, experiment.rows_of(VALIDATION))
+
+
+def forest_out_of_bag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-bag accuracy of a forest on all labelled foods after each of its 200 trees."""
+    forest, experiment = RandomForest(), Experiment.prepare(given_clusters(spark, data_dir), hold_out=False)
+    return out_of_bag_accuracy(experiment, ForestGrid(range(1, forest.tree_count + 1), [forest.max_depth]))
+
+
+def tune_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Twenty sizes of forest cross-validated; the cheapest that is about as good as the best is tested and saved."""
+    return tune_forest(spark, _labelled_path(spark, data_dir), output_folder(spark, output_dir).path)
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The foods that a forest which never saw them confidently puts in another cluster than their label."""
+    return audit_labels(spark, _labelled_path(spark, data_dir), output_folder(spark, output_dir).path)
+
+
 def train_and_select_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Six classifiers compared; the best is tested on held-out foods and saved."""
     return train_and_select(spark, _labelled_path(spark, data_dir), output_folder(spark, output_dir).path)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import confidence, evaluation, roc
+from larder.operators import confidence, evaluation, label_audit, roc
+from larder.operators.splits import TEST, VALIDATION
 from larder.plans import validation
 from larder.sources.schemas import LABEL
 from larder.sources.scratch import output_folder, staged
@@ -74,3 +75,10 @@ def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full ROC curve for every class against the rest, with the area under it."""
     usable = read_stored(spark, data_dir, "score_log").where(evaluation.IS_USABLE_SCORE)
     return roc.curves(usable.select("score_id", "model_name", LABEL, "probabilities").distinct())
+
+
+def suspect_logged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged validation and test scores whose model confidently names another class than the true one."""
+    unseen = read_stored(spark, data_dir, "score_log").where(f"data_split IN ('{VALIDATION}', '{TEST}')")
+    scores = unseen.select("score_id", "model_name", "fdc_id", LABEL, "probabilities").distinct()
+    return label_audit.doubtful_labels(staged(scores))

@@ -115,3 +115,20 @@ ROC_CURVES = f"""
     SELECT DISTINCT model_name, class_id, point_no, threshold, true_positives, false_positives,
            true_positives / p AS true_positive_rate, false_positives / n AS false_positive_rate, auc, macro_auc
     FROM ranked JOIN areas USING (model_name, class_id) JOIN means USING (model_name)"""
+
+SUSPECT_LABELS = """
+    WITH usable AS (SELECT DISTINCT score_id, model_name, fdc_id, nutritional_cluster, probabilities FROM score_log
+                    WHERE data_split IN ('validation', 'test')
+                      AND nutritional_cluster BETWEEN 0 AND len(probabilities) - 1
+                      AND len([p FOR p IN probabilities IF p BETWEEN 0 AND 1]) = len(probabilities)),
+         chances AS (SELECT * EXCLUDE (probabilities), probabilities[nutritional_cluster + 1] AS label_probability,
+                            (generate_subscripts(probabilities, 1) - 1)::INT AS class, unnest(probabilities) AS chance
+                     FROM usable),
+         rated AS (SELECT *, floor(chance * 1e9 + 0.5)::HUGEINT AS units,
+                          sum(units) FILTER (class = nutritional_cluster) OVER per_class AS labelled_units,
+                          count(*) FILTER (class = nutritional_cluster) OVER per_class AS labelled
+                   FROM chances WINDOW per_class AS (PARTITION BY model_name, class))
+    SELECT score_id, model_name, fdc_id, nutritional_cluster, class AS suggested_cluster, label_probability,
+           chance AS suggested_probability
+    FROM rated WHERE units * labelled >= labelled_units AND units > floor(label_probability * 1e9 + 0.5)
+    QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY units DESC, class) = 1"""

@@ -64,6 +64,7 @@ STATED_IN_SQL = {
     scores.low_confidence_predictions: scores_sql.LOW_CONFIDENCE,
     scores.model_leaderboard: scores_sql.LEADERBOARD,
     scores.roc_curves: scores_sql.ROC_CURVES,
+    scores.suspect_logged_labels: scores_sql.SUSPECT_LABELS,
     advice.recommend_foods: advice_sql.RECOMMENDATIONS,
     deliveries.unpack_delivered_files: deliveries_sql.UNPACKED_FILES,
     streams.stream_restaurant_foods: streams_sql.PUBLISHED_RESTAURANT_FOODS,

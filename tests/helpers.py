@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -125,6 +126,21 @@ def jobs_of[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[
     return result, len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def traffic_of[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, Counter]:
+    """What an action returns, and the bytes that its tasks ``shuffled`` and ``returned``."""
+    scheduler, traffic = spark.sparkContext._jsc.sc(), Counter()
+    first = scheduler.dagScheduler().nextJobId()
+    result = action()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, scheduler.dagScheduler().nextJobId()))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark forgets skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            attempt = scheduler.statusStore().lastStageAttempt(stage)
+            traffic.update(shuffled=attempt.shuffleWriteBytes(), returned=attempt.resultSize())
+    return result, traffic
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from larder.learning import forest, passes, row_lists
+from larder.learning import forest, forest_models, passes, row_lists
 from larder.learning.experiment import Experiment
 from larder.learning.forest import RandomForest
 from larder.learning.training_set import NO_FOLD, TrainingSet
@@ -40,3 +40,14 @@ def test_a_forest_shuffles_row_numbers_and_grows_the_same_as_from_shuffled_rows(
     (expected,), by_row = traffic_of(spark, lambda: learner.fit(training))
     np.testing.assert_equal(vars(found), vars(expected))
     assert by_row["shuffled"] - by_number["shuffled"] > 30 * ROWS * learner.tree_count
+
+
+def test_storing_the_forests_of_all_folds_shuffles_no_nodes(spark, folded, monkeypatch):
+    learner, points = RandomForest(tree_count=4), np.random.default_rng(1).normal(size=(500, 12))
+    held, to_hold = traffic_of(spark, lambda: learner.fit(folded))
+    monkeypatch.setattr(forest_models, "GROUP_BYTES", 2**20)
+    stored, to_store = traffic_of(spark, lambda: learner.fit(folded))
+    assert to_store["shuffled"] - to_hold["shuffled"] < 4 * sum(len(each.child) for each in held)
+    for found, expected in zip(stored, held, strict=True):
+        assert isinstance(found, forest_models.StoredForest)
+        np.testing.assert_allclose(found.probabilities(points), expected.probabilities(points), atol=1e-12)

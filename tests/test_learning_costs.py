@@ -1,11 +1,13 @@
 """What the tree learners shuffle, store and hold does not multiply with their trees, folds and tasks."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from larder.learning import forest, forest_models, passes, row_lists
+from larder.learning import boosting, forest, forest_models, passes, row_lists
+from larder.learning.boosting import GradientBoosting
 from larder.learning.experiment import Experiment
 from larder.learning.forest import RandomForest
 from larder.learning.training_set import NO_FOLD, TrainingSet
@@ -51,3 +53,12 @@ def test_storing_the_forests_of_all_folds_shuffles_no_nodes(spark, folded, monke
     for found, expected in zip(stored, held, strict=True):
         assert isinstance(found, forest_models.StoredForest)
         np.testing.assert_allclose(found.probabilities(points), expected.probabilities(points), atol=1e-12)
+
+
+def test_boosting_stores_no_rows_and_rebuilding_its_scores_changes_no_tree(spark, folded, monkeypatch):
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    learner, before = GradientBoosting(tree_count=12, max_depth=1), set(scratch.rglob("*"))
+    expected = learner.fit(folded)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_LINEAGE", 5)
+    np.testing.assert_equal(list(map(vars, learner.fit(folded))), list(map(vars, expected)))
+    assert before and set(scratch.rglob("*")) == before

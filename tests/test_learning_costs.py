@@ -62,3 +62,21 @@ def test_boosting_stores_no_rows_and_rebuilding_its_scores_changes_no_tree(spark
     monkeypatch.setattr(boosting, "_ROUNDS_PER_LINEAGE", 5)
     np.testing.assert_equal(list(map(vars, learner.fit(folded))), list(map(vars, expected)))
     assert before and set(scratch.rglob("*")) == before
+
+
+def test_boosting_chooses_the_same_splits_in_tasks_and_returns_no_histograms(spark, training, monkeypatch):
+    learner = GradientBoosting(tree_count=2, max_depth=6)
+    (expected,) = learner.fit(training)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1_000)
+    (found,), traffic = traffic_of(spark, lambda: learner.fit(training))
+    np.testing.assert_equal(vars(found), vars(expected))
+    assert 0 < traffic["returned"] < 600_000
+
+
+def test_boosted_folds_that_share_tasks_grow_the_trees_that_each_grows_alone(training, monkeypatch):
+    learner = GradientBoosting(tree_count=2, max_depth=2)
+    alone = [learner.fit(replace(training, left_out=np.array([fold])))[0] for fold in range(2)]
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1_000)
+    for found, expected in zip(learner.fit(replace(training, left_out=np.arange(2))), alone, strict=True):
+        np.testing.assert_equal(found.links, expected.links)
+        np.testing.assert_allclose(found.values, expected.values, atol=1e-7)

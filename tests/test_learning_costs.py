@@ -1,5 +1,6 @@
 """What the tree learners shuffle, store and hold does not multiply with their trees, folds and tasks."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -80,3 +81,15 @@ def test_boosted_folds_that_share_tasks_grow_the_trees_that_each_grows_alone(tra
     for found, expected in zip(learner.fit(replace(training, left_out=np.arange(2))), alone, strict=True):
         np.testing.assert_equal(found.links, expected.links)
         np.testing.assert_allclose(found.values, expected.values, atol=1e-7)
+
+
+def test_reading_a_stored_forest_stays_within_the_memory_meant_for_a_group(training, monkeypatch):
+    monkeypatch.setattr(forest_models, "GROUP_BYTES", 2**22)
+    (stored,), point = RandomForest(tree_count=64).fit(training), np.zeros((1, 12))
+    assert sum(len(part.roots) for part in stored.parts()) == 64 and len(stored.groups) > 1
+    tracemalloc.start()
+    try:
+        stored.probabilities(point)
+        assert tracemalloc.get_traced_memory()[1] < forest_models.GROUP_BYTES / 4
+    finally:
+        tracemalloc.stop()

@@ -16,7 +16,7 @@ from larder.sources.schemas import FEATURES, LABEL
 from larder.sources.small_tables import small_table
 from larder.sources.tables import read_stored
 from tests import plain_learning as plain
-from tests.helpers import assert_matches_sql, assert_same_rows, run_sql, settings, store_foods
+from tests.helpers import assert_matches_sql, assert_same_rows, run_sql, settings, store_foods, traffic_of
 
 UNMERGED_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 CLUSTERED = (
@@ -117,6 +117,14 @@ def test_many_small_cells_keep_the_recall_and_the_bound_on_shapeless_data(spark,
     assert (found <= true[:, -1:] + 1e-9).mean() > 0.97 and (found <= true / REACH + 1e-9)[:, -1].all()
 
 
+def test_a_food_is_not_shuffled_once_for_every_cell_that_it_visits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    values = np.random.default_rng(2).normal(size=(3_000, len(FEATURES)))
+    (found, true), traffic = traffic_of(spark, lambda: nearest_of(spark, tmp_path, values, reach=1, cell_rows=50))
+    np.testing.assert_allclose(found, true, atol=1e-9)
+    assert traffic["shuffled"] < 3_000 * len(values)
+
+
 def test_a_full_reach_is_exact_among_twins_and_ties(spark, tmp_path):
     values = np.random.default_rng(1).integers(0, 2, (900, len(FEATURES))).astype(float)
     values[:300], values[300:305] = values[0], values[300]

@@ -16,7 +16,7 @@ from larder.plans.deliveries import unpack_deliveries
 from larder.sources import byte_ranges, listing, scratch
 from larder.sources.csv_files import CsvFiles, read_csv_file
 from larder.sources.folders import Folder
-from larder.sources.listing import list_files
+from larder.sources.listing import Listing, list_files
 from larder.sources.small_tables import small_table
 from larder.sources.tables import read_source
 from tests.helpers import assert_same_rows, executed_plan, read_csv_output, rows_in, settings, written
@@ -126,3 +126,12 @@ def test_unpacking_keeps_every_byte_and_stays_inside_its_folder(spark, tmp_path)
     assert len(read_csv_output(tmp_path / "out/refused_files.csv")) == 5 and not list(tmp_path.rglob("x"))
     assert cli.main(["inventory", str(tmp_path / "out/deliveries"), str(tmp_path)]) == 0
     assert_same_rows(pq.read_table(tmp_path / "inventory.parquet"), expected)
+
+
+def test_small_files_share_tasks_and_large_ones_do_not(spark):
+    def tasks_for(files, size):
+        return Listing(None, spark.range(files).selectExpr(f"{size}L AS size")).task_count()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert cores <= tasks_for(1_000_000, 500) <= max(250, 4 * cores)
+    assert tasks_for(1_000, 2**30) == 8_000
